@@ -5,6 +5,7 @@ date*, and are computed from the days before the list date. Timestamps have no z
 depends on the session's time zone.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -59,6 +60,15 @@ def history_window(today: Day, days: int = WINDOW_DAYS) -> tuple[date, date]:
     return ranking_window(shifted(today, 1), days)
 
 
+def dated(days: Iterable[Day]) -> Column:
+    """Whether ``date`` is one of ``days``.
+
+    A list prunes Parquet files better than a range does. One stray row dated 1970 or 2099 ruins a row group's minimum
+    and maximum, but its dictionary still shows that it holds none of the listed days.
+    """
+    return F.col("date").isin(sorted({as_date(day) for day in days}))
+
+
 def first_run_seeing(received_at: Column) -> Column:
     """The list date of the first run that starts at or after ``received_at``."""
     just_before = received_at - F.expr(RUN_TIME) - F.expr("INTERVAL 1 MICROSECOND")

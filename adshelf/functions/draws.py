@@ -66,12 +66,13 @@ class Draws:
             v = F.pow(1 + x / F.sqrt(9 * d), 3)
             return F.when(F.log(draws.fork("accept").uniform()) < x * x / 2 + d * (1 - v + F.log(v)), v)
 
-        accepted = F.aggregate(
-            F.sequence(F.lit(1), F.lit(GAMMA_ATTEMPTS)),
+        retried = F.aggregate(
+            F.sequence(F.lit(2), F.lit(GAMMA_ATTEMPTS)),
             F.lit(None).cast("double"),
             lambda found, number: F.coalesce(found, attempt(number)),
         )
-        return F.log(d * F.coalesce(accepted, F.lit(1.0))) + F.log(self.fork("scale").uniform()) / shape
+        accepted = F.coalesce(attempt(F.lit(1)), retried, F.lit(1.0))
+        return F.log(d * accepted) + F.log(self.fork("scale").uniform()) / shape
 
     def beta_log_odds(self, alpha: Column, beta: Column) -> Column:
         """The log odds of a Beta(``alpha``, ``beta``) draw."""

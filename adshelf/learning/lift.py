@@ -1,9 +1,9 @@
 """How many extra clicks a product gains from a day on a published list.
 
 Listed products are the popular ones, so comparing them with the rest would mostly measure popularity. The lists are
-chosen from the previous week's traffic, and so this is coarsened exact matching on that traffic: a listed product is
-compared with unlisted ones of the same day that had about the same views, impressions and clicks in the week before,
-and stand alike in the other model. That also cancels the regression to the mean after a lucky week.
+chosen from the previous week, and so this is coarsened exact matching on that week: a listed product is compared with
+unlisted ones of the same day that had about the same views, impressions and clicks, were listed on as many days, and
+stand alike in the other model. That also cancels the regression to the mean after a lucky week.
 
 It remains an observational estimate. Whatever else influences both listing and clicks stays in it, and the standard
 error treats a product's days as independent.
@@ -12,8 +12,8 @@ error treats a product's days as independent.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.functions.dates import shifted
-from adshelf.operators.frames import distinct_dates
+from adshelf.functions.dates import Day, shifted
+from adshelf.operators.frames import distinct_dates, union_all
 from adshelf.operators.rankings import CONFIDENCE_Z
 from adshelf.operators.sliding import Reach, sliding_totals
 from adshelf.operators.traffic import Traffic
@@ -35,17 +35,33 @@ LIFT = schema_of(
 )
 
 
+def _product_days(published: DataFrame, traffic: Traffic, first: Day, last: Day, days: int) -> DataFrame:
+    """Per product and date: the traffic and listings of the days before, and the day's own listings and clicks."""
+    listings = published.groupBy("advertiser_id", F.col("product_reco").alias("product_id"), "date").agg(
+        *(F.bool_or(F.col("model") == model).cast("long").alias(model) for model in MODELS)
+    )
+    daily = union_all([traffic.between(shifted(first, -days), last).totals("product_id", "date"), listings]).fillna(0)
+    totals = {name: Reach.days_before(name, days) for name in (*MEASURES, *MODELS)}
+    totals |= {f"{model}_today": Reach.same_day(model) for model in MODELS} | {"outcome": Reach.same_day("clicks")}
+    return sliding_totals(daily, PAIR, totals, first, last).where(F.greatest(*MEASURES, *MODELS) > 0)
+
+
 def _strata(product_days: DataFrame) -> DataFrame:
     """Per model and group of comparable product-days: size and mean clicks of the listed and of the unlisted."""
     roles = (
-        F.struct(F.lit(model).alias("model"), F.col(model).alias("is_listed"), F.col(other).alias("is_on_other"))
+        F.struct(
+            F.lit(model).alias("model"),
+            F.col(model).alias("days_listed"),
+            (F.col(f"{model}_today") > 0).alias("is_listed"),
+            (F.col(f"{other}_today") > 0).alias("is_on_other"),
+        )
         for model, other in zip(MODELS, reversed(MODELS))
     )
     bands = (F.floor(BANDS_PER_DOUBLING * F.log2(F.col(name) + 1)).alias(f"{name}_band") for name in MEASURES)
     listed, unlisted = (F.when(F.col("is_listed") == side, F.col("outcome")) for side in (True, False))
     return (
         product_days.select("*", F.inline(F.array(*roles)))
-        .groupBy("model", "date", "is_on_other", *bands)
+        .groupBy("model", "date", "days_listed", "is_on_other", *bands)
         .agg(
             F.count(listed).alias("listed"),
             F.count(unlisted).alias("unlisted"),
@@ -60,20 +76,13 @@ def _strata(product_days: DataFrame) -> DataFrame:
 def list_click_lift(published: DataFrame, traffic: Traffic, days: int = WINDOW_DAYS) -> DataFrame:
     """Per model, the ``extra_clicks`` per listed product and day, with a standard error and a 95% interval.
 
-    ``listed_days`` counts listed product-days with any traffic in the week before, and ``matched_days`` those that found
-    a comparable unlisted product. ``listed_clicks`` and ``unlisted_clicks`` are the two means being compared.
+    ``listed_days`` counts listed product-days with any traffic or listing in the week before, and ``matched_days``
+    those with a comparable unlisted product. ``listed_clicks`` and ``unlisted_clicks`` are the two means compared.
     """
     list_dates = distinct_dates(published)
     if not list_dates:
         return empty_frame(published.sparkSession, LIFT)
-    first, last = list_dates[0], list_dates[-1]
-    reaches = [Reach.following_days(days, **{name: name for name in MEASURES}), Reach.same_day(outcome="clicks")]
-    daily = traffic.between(shifted(first, -days), last).totals("product_id", "date")
-    candidates = sliding_totals(daily, PAIR, reaches, first, last).where(F.greatest(*MEASURES) > 0)
-    listings = published.groupBy("advertiser_id", F.col("product_reco").alias("product_id"), "date").agg(
-        *(F.bool_or(F.col("model") == model).alias(model) for model in MODELS)
-    )
-    strata = _strata(candidates.join(listings, [*PAIR, "date"], "left").fillna(False))
+    strata = _strata(_product_days(published, traffic, list_dates[0], list_dates[-1], days))
 
     weight = F.when(F.col("unlisted") > 0, F.col("listed")).otherwise(0)
 

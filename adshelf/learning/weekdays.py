@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sum_if
@@ -20,8 +20,8 @@ from adshelf.sources.files import materialize
 FLAT_WEEK_VIEWS = 30.0
 # The share of its weight that a day's evidence keeps each day: from a steady level to one that follows a sudden shift.
 MEMORIES = (0.97, 0.9, 0.75, 0.5)
-# A day counts for at most this multiple of its usual views, plus as many standard deviations of a count.
-SPIKE_FACTOR, SPIKE_DEVIATIONS = 1.5, 3.0
+# A spike counts for at most its normal views plus this many standard deviations of such a count.
+SPIKE_DEVIATIONS = 3.0
 
 SEGMENTS = 4
 SEGMENT_LEAST_VIEWS = 50
@@ -33,6 +33,19 @@ def _views_by_weekday() -> Column:
     return F.array(*(sum_if(F.weekday("date") == weekday, "views") for weekday in range(7)))
 
 
+def _damp_spikes(daily: DataFrame) -> DataFrame:
+    """Cap a day that towers over both the day before it and the next-busiest day of the same weekday."""
+    same_weekday = Window.partitionBy("advertiser_id", F.weekday("date")).orderBy(F.desc("views"), "date")
+    runner_up = F.lead("views").over(same_weekday)
+    day_before = F.lag("views").over(Window.partitionBy("advertiser_id").orderBy("date"))
+    normal = F.col("normal")
+    return (
+        daily.repartition("advertiser_id")
+        .withColumn("normal", F.greatest(F.coalesce(runner_up, "views"), day_before))
+        .withColumn("views", F.least("views", F.ceil(normal + SPIKE_DEVIATIONS * F.sqrt(normal))))
+    )
+
+
 def _weekday_factors(daily: DataFrame, logged_days: Sequence[date]) -> DataFrame:
     """Per advertiser: its views ``by_date``, its ``usual`` daily views, and seven ``factors`` that average 1."""
     days_seen = Counter(day.weekday() for day in logged_days)
@@ -59,10 +72,8 @@ def _smooth(logged_days: Sequence[date], memory: Column) -> Column:
         factor = F.get("factors", F.weekday(day))
         views = F.coalesce(F.try_element_at("by_date", day), F.lit(0))
         expected = so_far["views"] / so_far["exposure"] * factor
-        normal = F.greatest(expected, F.col("usual") * factor)
-        believed = F.least(views, SPIKE_FACTOR * normal + SPIKE_DEVIATIONS * F.sqrt(normal + 1))
         return state(
-            memory * so_far["views"] + believed,
+            memory * so_far["views"] + views,
             memory * so_far["exposure"] + factor,
             so_far["error"] + F.abs(views - expected),
         )
@@ -84,7 +95,7 @@ def forecast_views(traffic: Traffic, first: Day, last: Day, horizon: int = 7) ->
     daily = materialize(traffic.views_only().between(first, last).totals("date", views=F.sum("views")), "daily")
     logged_days = distinct_dates(daily) or date_range(first, last)
     fits = F.transform(F.lit(list(MEMORIES)), lambda memory: _smooth(logged_days, memory))
-    levels = _weekday_factors(daily, logged_days).withColumn("level", F.array_min(fits)["level"])
+    levels = _weekday_factors(_damp_spikes(daily), logged_days).withColumn("level", F.array_min(fits)["level"])
     days = levels.withColumn("date", F.explode(F.lit(date_range(shifted(last, 1), shifted(last, horizon)))))
     forecast = F.col("level") * F.get("factors", F.weekday("date"))
     return days.select("advertiser_id", "date", forecast.alias("forecast"))

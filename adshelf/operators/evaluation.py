@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sum_if, sums
-from adshelf.functions.dates import Day, as_date, shifted
+from adshelf.functions.dates import Day, date_range, dated, shifted
 from adshelf.operators.frames import distinct_dates, labelled, union_all
 from adshelf.operators.ordering import first_rows
 from adshelf.operators.rankings import best_products, scored
@@ -45,14 +45,11 @@ def backtest(traffic: Traffic, first: Day, last: Day, days: int = WINDOW_DAYS, s
 
     A product's traffic on the list date travels with its window totals, so the lists are never joined to the logs.
     """
-    outcomes = {f"listed_{name}": name for name in MEASURES}
-    reaches = [Reach.following_days(days, **{name: name for name in MEASURES}), Reach.same_day(**outcomes)]
-    daily = traffic.between(shifted(first, -days), last).totals("product_id", "date")
-    lists = best_products(scored(sliding_totals(daily, PAIR, reaches, first, last)), "score", size, "date", "model")
+    outcomes = {f"listed_{name}": Reach.same_day(name) for name in MEASURES}
+    totals = traffic.window_totals(date_range(first, last), days, **outcomes)
+    lists = best_products(scored(totals), "score", size, "date", "model")
 
-    calendar = daily.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(as_date(first)), F.lit(as_date(last)))).alias("date")
-    )
+    calendar = totals.sparkSession.tvf.explode(F.lit(date_range(first, last))).toDF("date")
     whole_days = union_all([traffic.between(first, last).totals("date").select("date", "views", "clicks"), calendar])
     parts = [lists.select("model", "date", *outcomes), whole_days.withColumn("model", F.explode(F.lit(list(MODELS))))]
     report = union_all(parts).fillna(0).groupBy("model", "date").agg(*sums("views", "clicks", *outcomes))
@@ -70,9 +67,9 @@ def sweep_windows(traffic: Traffic, first: Day, last: Day, windows: Sequence[int
     All window lengths share one pass over the daily counts, and shorter lists are the heads of the longest.
     """
     windows, sizes, traffic = sorted(set(windows)), sorted(set(sizes)), traffic.views_only()
-    reaches = [Reach.following_days(days, **{f"last_{days}": "views"}) for days in windows]
+    reaches = {f"last_{days}": Reach.days_before("views", days) for days in windows}
     daily = traffic.between(shifted(first, -windows[-1]), last).totals("product_id", "date")
-    totals = sliding_totals(daily, PAIR, [*reaches, Reach.same_day(hits="views")], first, last)
+    totals = sliding_totals(daily, PAIR, reaches | {"hits": Reach.same_day("views")}, first, last)
     by_window = (F.struct(F.lit(days).alias("window_days"), F.col(f"last_{days}").alias("score")) for days in windows)
     scores = totals.select(*PAIR, "date", "hits", F.inline(F.array(*by_window))).where(F.col("score") > 0)
 
@@ -96,7 +93,7 @@ def list_ndcg(published: DataFrame, traffic: Traffic, size: int = LIST_SIZE) ->
     A product's gain is its views for the most-viewed model and its clicks for the click-through model. The ideal list
     holds the advertiser's best products of that day, listed or not.
     """
-    events = traffic.events.where(F.col("date").isin(distinct_dates(published)))
+    events = traffic.events.where(dated(distinct_dates(published)))
     gains = {
         model: events.where(F.col(gain) > 0).select(*PAIR, "date", F.col(gain).alias("gain"))
         for model, gain in GAIN_OF_MODEL.items()

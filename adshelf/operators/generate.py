@@ -16,11 +16,12 @@ from adshelf.operators.ordering import number_rows
 from adshelf.schemas import CLICK, IMPRESSION, LOG_SCHEMAS, PAIR
 from adshelf.sources.files import materialize
 
-# The standard load test: id lengths, catalog size, share of clicks, and 62 days that leave out 31 May.
+# The standard load test: id lengths, table sizes, share of clicks, and 62 days that leave out 31 May.
 SEED = 4
 ADVERTISER_ID_LENGTH = 20
 PRODUCT_ID_LENGTH = 6
 CATALOG_SIZE = 100
+STANDARD_SIZES = {"active": 20, "inactive": 5, "products": CATALOG_SIZE, "views": 200_000, "ads": 200_000}
 CLICK_SHARE = 0.01
 LOG_DATES = tuple(day for day in date_range("2025-04-28", "2025-06-29") if day != date(2025, 5, 31))
 

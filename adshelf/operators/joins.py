@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adshelf.session import shuffle_partitions
 
-MEMBERSHIP_SALTS = 32
+MEMBERSHIP_SALTS = 16
 MOST_HOT_KEYS = 1000
 
 
@@ -35,6 +35,11 @@ def drop_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     return _test_membership(rows, members, "left_anti")
 
 
+def prune_to_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``keep_members`` if that takes no shuffle, else all rows: saves work on rows that a later join drops anyway."""
+    return keep_members(rows, members) if fits_broadcast(members) else rows
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach the columns of ``lookup``, which has one row per key, by an ``inner`` or ``left`` join.
 
@@ -67,5 +72,4 @@ def _test_membership(rows: DataFrame, members: DataFrame, how: str) -> DataFrame
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: Column, how: str) -> DataFrame:
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # The planner does not count exploded rows, and could otherwise take the copies for small enough to broadcast.
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

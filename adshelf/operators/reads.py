@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import ordered_list
 from adshelf.functions.dates import Day, day_or_today, history_window
-from adshelf.operators.joins import join_lookup
+from adshelf.operators.joins import join_lookup, prune_to_members
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import LIST_KEY, LIST_SIZE, MODELS, WINDOW_DAYS, checked_model
 
@@ -31,7 +31,8 @@ def _nested_lists(published: DataFrame, size: int) -> DataFrame:
 
 def _history_places(published: DataFrame, today: Day | None, days: int, size: int) -> DataFrame:
     recent = published.where(F.col("date").between(*history_window(day_or_today(today), days)))
-    return first_rows(recent, ["advertiser_id", "model"], [F.desc("date"), "rank", "product_reco"], days * size, "place")
+    newest_first = [F.desc("date"), "rank", "product_reco"]
+    return first_rows(recent, ["advertiser_id", "model"], newest_first, days * size, "place")
 
 
 def _history_entry() -> Column:
@@ -91,10 +92,11 @@ def is_known_model() -> Column:
 def answer_recommendation_requests(requests: DataFrame, published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """The ``status`` and ``recommendations`` of every list request, as of its own day.
 
-    Each list is cut and nested once, however many requests ask for it, and only if one does.
+    Each list is cut and nested once, however many requests ask for it.
     """
     asked = requests_to(requests, "recommendations", "advertiser_id", "model")
-    answers = join_lookup(asked, _nested_lists(published, size), LIST_KEY, "left")
+    wanted = prune_to_members(published, asked.select(*LIST_KEY).distinct())
+    answers = join_lookup(asked, _nested_lists(wanted, size), LIST_KEY, "left")
     found = F.col("recommendations")
     status = F.when(~is_known_model(), BAD_MODEL).when(found.isNull(), NOT_FOUND).otherwise(OK)
     return answers.select("request_id", status.alias("status"), F.coalesce(found, F.array()).alias("recommendations"))

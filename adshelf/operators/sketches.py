@@ -35,7 +35,8 @@ def daily_product_sketches(traffic: Traffic) -> DataFrame:
 def product_reach(sketches: DataFrame, first: Day, last: Day, days: int = WINDOW_DAYS) -> DataFrame:
     """Per advertiser and list date, the window's ``views`` and estimated distinct ``products``, from daily sketches."""
     list_dates = F.sequence(
-        F.greatest(F.date_add("date", 1), F.lit(as_date(first))), F.least(F.date_add("date", days), F.lit(as_date(last)))
+        F.greatest(F.date_add("date", 1), F.lit(as_date(first))),
+        F.least(F.date_add("date", days), F.lit(as_date(last))),
     )
     # An advertiser has one row per day, so gathering it first is safe and shuffles each sketch only once.
     return (

@@ -1,5 +1,6 @@
 """Totals over sliding windows of days, for many dates in one pass."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,51 +11,60 @@ from adshelf.functions.dates import Day, as_date
 
 
 class Reach(NamedTuple):
-    """A row adds its ``amounts`` to the totals of each date from ``first`` through ``last``.
+    """A row adds its column ``amount`` to a total from ``first`` through ``last`` days after its own date.
 
-    ``amounts`` maps the name of a total to the column that feeds it.
+    ``first`` may name a column, for rows that begin to count at different times.
     """
 
-    first: Column
-    last: Column
-    amounts: Mapping[str, str]
+    amount: str
+    first: int | str
+    last: int
 
     @classmethod
-    def following_days(cls, days: int, **amounts: str) -> "Reach":
+    def days_before(cls, amount: str, days: int) -> "Reach":
         """Each date's total covers the ``days`` days before it."""
-        return cls(F.date_add("date", 1), F.date_add("date", days), amounts)
+        return cls(amount, 1, days)
 
     @classmethod
-    def same_day(cls, **amounts: str) -> "Reach":
+    def same_day(cls, amount: str) -> "Reach":
         """Each date's total covers that date alone."""
-        return cls(F.col("date"), F.col("date"), amounts)
+        return cls(amount, 0, 0)
 
 
-def sliding_totals(daily: DataFrame, keys: Sequence[str], reaches: Sequence[Reach], first: Day, last: Day) -> DataFrame:
-    """One row per key and ``date`` from ``first`` through ``last`` on which any total is not zero.
+def _steps(totals: Mapping[str, Reach]) -> Column:
+    """For one row, the days on which it changes any total and by how much."""
+    changes = defaultdict(lambda: dict.fromkeys(totals, F.lit(0).cast("long")))
+    for name, reach in totals.items():
+        changes[reach.first][name] = F.col(reach.amount)
+        changes[reach.last + 1][name] = -F.col(reach.amount)
+
+    def step(offset: int | str) -> Column:
+        day = F.unix_date(F.date_add("date", offset)).alias("_day")
+        return F.struct(day, *(change.alias(name) for name, change in changes[offset].items()))
+
+    return F.array(*map(step, changes))
+
+
+def sliding_totals(
+    daily: DataFrame, keys: Sequence[str], totals: Mapping[str, Reach], first: Day, last: Day
+) -> DataFrame:
+    """The named ``totals`` per key and ``date`` from ``first`` through ``last``, wherever any of them is not zero.
 
     ``daily`` must be aggregated by day already, which bounds a key's rows by the calendar. Each row becomes a step up
     where its reach begins and a step down after it ends; running sums of the steps are the totals. That takes one
     shuffle of the daily rows, whatever the length of the windows.
     """
-    names = [name for reach in reaches for name in reach.amounts]
-
-    def step(reach: Reach, day: Column, sign: int) -> Column:
-        changes = {name: F.lit(0) for name in names} | {name: sign * F.col(c) for name, c in reach.amounts.items()}
-        return F.struct(F.unix_date(day).alias("_day"), *(c.cast("long").alias(name) for name, c in changes.items()))
-
-    ups = [step(reach, reach.first, 1) for reach in reaches]
-    downs = [step(reach, F.date_add(reach.last, 1), -1) for reach in reaches]
-    steps = daily.repartition(*keys).select(*keys, F.inline(F.array(*ups, *downs)))
-
-    by_day = Window.partitionBy(*keys).orderBy("_day")
+    # Sorting is quickest when its first key tells the most rows apart.
+    finest_first = list(reversed(keys))
+    by_day = Window.partitionBy(*finest_first).orderBy("_day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = daily.repartition(*finest_first).select(*keys, F.inline(_steps(totals)))
     stretches = steps.select(
         *keys,
         F.greatest("_day", F.unix_date(F.lit(as_date(first)))).alias("_from"),
         F.least(F.lead("_day").over(by_day) - 1, F.unix_date(F.lit(as_date(last)))).alias("_through"),
-        *(F.sum(name).over(so_far).alias(name) for name in names),
+        *(F.sum(name).over(so_far).alias(name) for name in totals),
     )
-    is_needed = (F.col("_from") <= F.col("_through")) & (sum(F.abs(name) for name in names) > 0)
+    is_needed = (F.col("_from") <= F.col("_through")) & (sum(F.abs(name) for name in totals) > 0)
     days = stretches.where(is_needed).withColumn("_day", F.explode(F.sequence("_from", "_through")))
-    return days.select(*keys, F.date_from_unix_date("_day").alias("date"), *names)
+    return days.select(*keys, F.date_from_unix_date("_day").alias("date"), *totals)

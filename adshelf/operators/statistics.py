@@ -141,8 +141,8 @@ def statistics_by_day(published: DataFrame, days: DataFrame | None = None) -> Da
         .where("is_asked")
     )
     subjects = F.col("board.subject")
-    leaders = boards.select("*", F.posexplode(F.slice(F.array_distinct(subjects), 1, LEADERS)).alias("index", "subject"))
-    return leaders.select(
+    leaders = F.slice(F.array_distinct(subjects), 1, LEADERS)
+    return boards.select("*", F.posexplode(leaders).alias("index", "subject")).select(
         F.col("date").alias("as_of"),
         "statistic",
         (F.col("index") + 1).alias("place"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import ordered_list, sum_if
 from adshelf.functions.dates import Day, as_date, shifted
-from adshelf.operators.joins import keep_members
+from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import LIST_KEY, LIST_SIZE, PUBLISHED, TOP_CTR, TOP_PRODUCT
 
@@ -21,14 +21,14 @@ def _best_rank(condition: Column) -> Column:
 
 
 def repaired_lists(published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """Proper lists: each product once, ordered by its best stored rank, cut and renumbered. Sound lists stay as they are."""
+    """Proper lists: each product once, ordered by its best stored rank, cut and renumbered. Sound lists stay."""
     products = published.groupBy(*LIST_KEY, "product_reco").agg(F.min("rank").alias("best_rank"))
     return first_rows(products, LIST_KEY, ["best_rank", "product_reco"], size).select(*PUBLISHED.names)
 
 
 def newest_lists(published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """Per model and advertiser, the ``date`` of the newest list and its repaired ``products`` in order."""
-    newest = keep_members(published, published.groupBy(*SERIES).agg(F.max("date").alias("date")))
+    newest = join_lookup(published, published.groupBy(*SERIES).agg(F.max("date").alias("date")), LIST_KEY)
     products = ordered_list(F.col("product_reco"), "rank").alias("products")
     return repaired_lists(newest, size).groupBy("model", "advertiser_id", "date").agg(products)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sums
-from adshelf.functions.dates import Day, as_date, date_range, first_run_seeing, ranking_window
+from adshelf.functions.dates import Day, as_date, date_range, dated, first_run_seeing, ranking_window, shifted
 from adshelf.operators.frames import union_all
 from adshelf.operators.joins import keep_members
 from adshelf.operators.sliding import Reach, sliding_totals
@@ -72,7 +72,7 @@ class Traffic:
 
     def between(self, first: Day, last: Day) -> "Traffic":
         """Only the events dated ``first`` through ``last``."""
-        return self.where(F.col("date").between(as_date(first), as_date(last)))
+        return self.where(dated(date_range(first, last)))
 
     def window(self, list_date: Day, days: int = WINDOW_DAYS) -> "Traffic":
         """Only the events that the lists of ``list_date`` are made from."""
@@ -90,29 +90,31 @@ class Traffic:
         """Per active advertiser and further ``keys``: the given aggregates, by default the three measures' sums."""
         columns = [aggregate.alias(name) for name, aggregate in aggregates.items()] or sums(*MEASURES)
         totals = self.events.groupBy("advertiser_id", *keys).agg(*columns)
-        return totals if self.advertisers is None else filter_active(totals, self.advertisers)
-
-    def window_totals(self, list_dates: Sequence[Day], days: int = WINDOW_DAYS, as_received: bool = False) -> DataFrame:
-        """Per advertiser, product and list ``date``: the three measures over that date's window.
+        if self.advertisers is None:
+            return totals
+        if all(isinstance(key, str) and key == "date" for key in keys):
+            # With at most one row per advertiser and day, no key is large enough to need salting.
+            return totals.join(self.advertisers, "advertiser_id", "left_semi")
+        return filter_active(totals, self.advertisers)
+
+    def window_totals(
+        self, list_dates: Sequence[Day], days: int = WINDOW_DAYS, as_received: bool = False, **more: Reach
+    ) -> DataFrame:
+        """Per advertiser, product and list ``date``: the three measures over that date's window, and ``more`` totals.
 
         With ``as_received``, an event counts only toward runs that started at or after its ``received_at``.
         """
         list_dates = sorted({as_date(day) for day in list_dates})
+        totals = {name: Reach(name, "wait" if as_received else 1, days) for name in MEASURES} | more
         if not list_dates:
-            return self.totals("product_id", "date").limit(0)
-        needed = sorted({day for list_date in list_dates for day in date_range(*ranking_window(list_date, days))})
-        traffic = self.where(_is_one_of(needed))
-        reach = Reach.following_days(days, **{name: name for name in MEASURES})
+            return self.totals("product_id", "date", **{name: F.sum(r.amount) for name, r in totals.items()}).limit(0)
+
+        needed = {day for list_date in list_dates for day in date_range(*ranking_window(list_date, days))}
+        ages = {age for reach in more.values() for age in range(reach.first, reach.last + 1)}
+        traffic = self.where(dated(needed | {shifted(list_date, -age) for list_date in list_dates for age in ages}))
         if as_received:
-            first_list = F.greatest(reach.first, first_run_seeing(F.col("received_at")))
-            daily = traffic.where(first_list <= reach.last).totals("product_id", "date", first_list.alias("first_list"))
-            reach = reach._replace(first=F.col("first_list"))
+            wait = F.greatest(F.lit(1), F.datediff(first_run_seeing(F.col("received_at")), "date"))
+            daily = traffic.where(wait <= days).totals("product_id", "date", wait.alias("wait"))
         else:
             daily = traffic.totals("product_id", "date")
-        return sliding_totals(daily, PAIR, [reach], list_dates[0], list_dates[-1]).where(_is_one_of(list_dates))
-
-
-def _is_one_of(days: Sequence[Day]) -> Column:
-    """Whether ``date`` is among the sorted ``days``, as a plain range where they have no gaps."""
-    in_range = F.col("date").between(days[0], days[-1])
-    return in_range if len(days) == len(date_range(days[0], days[-1])) else in_range & F.col("date").isin(days)
+        return sliding_totals(daily, PAIR, totals, list_dates[0], list_dates[-1]).where(dated(list_dates))

@@ -90,11 +90,11 @@ def view_anomalies(
     A day without any view counts as 0. Cases with fewer than ``least_views`` views in all are too thin to report.
     """
     daily = traffic.views_only().between(shifted(first, -days), last).totals("date")
-    reaches = [Reach.same_day(views="views"), Reach.following_days(days, prior_views="views")]
+    totals = {"views": Reach.same_day("views"), "prior_views": Reach.days_before("views", days)}
     views, prior = F.col("views"), F.col("prior_views")
     anomaly = F.when(days * views > factor * prior, "spike").when(days * factor * views < prior, "drop")
-    judged = sliding_totals(daily, ["advertiser_id"], reaches, first, last).withColumn("anomaly", anomaly)
-    return judged.where((views + prior >= least_views) & F.col("anomaly").isNotNull())
+    cases = sliding_totals(daily, ["advertiser_id"], totals, first, last).withColumn("anomaly", anomaly)
+    return cases.where((views + prior >= least_views) & F.col("anomaly").isNotNull())
 
 
 def weekly_rollup(traffic: Traffic) -> DataFrame:

@@ -1,6 +1,6 @@
 """The tables that the queries read, and the dates that they report on."""
 
-from dataclasses import dataclass
+import dataclasses
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ TABLE_SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Dataset:
     """A folder holding ``<table>.parquet`` for each table in ``TABLE_SCHEMAS``."""
 
@@ -69,5 +69,5 @@ class Dataset:
     def copy_published(self, base: str) -> Table:
         """Published tables under ``base`` that start as copies of the stored ones."""
         table = published_table(self.spark, base)
-        table.replace(self.published())
+        dataclasses.replace(table, sort_by=()).replace(self.published())
         return table

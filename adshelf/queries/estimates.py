@@ -9,7 +9,7 @@ from adshelf.sources.files import scratch_folder
 
 
 def approx_product_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a sketch per advertiser and day, and estimate from those the distinct products of every seven-day window."""
+    """Store a sketch per advertiser and day, and estimate from those the distinct products of every window."""
     stored = product_sketches_table(spark, scratch_folder(spark, "reach"))
     stored.replace(sketches.daily_product_sketches(Dataset(spark, sf_dir).active_views()))
     return sketches.product_reach(stored.read(), FIRST_LIST_DATE, LAST_LIST_DATE)

@@ -11,7 +11,8 @@ from adshelf.plans.ingestion import ingest, ingested_table
 from adshelf.queries import shared_sql as sql
 from adshelf.queries.dataset import Dataset
 from adshelf.schemas import ADS_VIEWS, INPUT_SCHEMAS, LOG_SCHEMAS
-from adshelf.sources.files import scratch_folder
+from adshelf.session import concurrently
+from adshelf.sources.files import materialize, scratch_folder
 
 ACTIVE_PER_INACTIVE = 4
 
@@ -121,5 +122,6 @@ def generate_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Synthetic logs as long as the real ones, drawn from the catalog and also written as CSV in date order."""
     data = Dataset(spark, sf_dir)
     logs = generate.generate_logs(data["product_catalog"], data["product_views"].count(), data["ads_views"].count())
+    logs = dict(zip(logs, concurrently(spark, lambda name: materialize(logs[name], name), logs)))
     export_inputs(spark, logs, scratch_folder(spark, "generate"), by_date=True)
     return labelled("log_name", logs).select("log_name", "row_no", *ADS_VIEWS.names)

@@ -16,8 +16,8 @@ ADVERTISER = "K7QZ0BIGSHOP4W9XT2MV"
 _NESTED_LIST = "list({'product_reco': product_reco, 'rank': rank} ORDER BY rank, product_reco)"
 _NESTED_HISTORIES = ", ".join(
     f"""coalesce((
-        list({{'date': date::VARCHAR, 'product_reco': product_reco, 'rank': rank}} ORDER BY date DESC, rank, product_reco)
-        FILTER (stored.model = '{model}')
+        list({{'date': date::VARCHAR, 'product_reco': product_reco, 'rank': rank}}
+            ORDER BY date DESC, rank, product_reco) FILTER (stored.model = '{model}')
     )[:140], []) AS {model}_history"""
     for model in MODELS
 )

@@ -169,7 +169,9 @@ def advertiser_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ADVERTISER_GROUPS_SQL = """
 WITH RECURSIVE offers AS (SELECT DISTINCT advertiser_id, product_id FROM product_catalog),
-links AS (SELECT DISTINCT a.advertiser_id AS member, b.advertiser_id AS other FROM offers a JOIN offers b USING (product_id)),
+links AS (
+    SELECT DISTINCT a.advertiser_id AS member, b.advertiser_id AS other FROM offers a JOIN offers b USING (product_id)
+),
 reached(advertiser_id, member) AS (
     SELECT advertiser_id, advertiser_id FROM offers
     UNION

@@ -32,7 +32,9 @@ def stream_filter_active(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(RECEIVED_ADS_VIEWS).parquet(f"{replay.folder}/rows").select(*RECEIVED_ADS_VIEWS.names)
 
 
-STREAM_FILTER_ACTIVE_SQL = f"SELECT advertiser_id, product_id, type, date, received_at FROM ads_views WHERE {sql.ACTIVE}"
+STREAM_FILTER_ACTIVE_SQL = f"""
+SELECT advertiser_id, product_id, type, date, received_at FROM ads_views WHERE {sql.ACTIVE}
+"""
 
 
 def stream_daily_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ bursts AS (
     SELECT *, count(*) FILTER (is_after_gap) OVER (PARTITION BY advertiser_id, product_id ORDER BY received_at) AS burst
     FROM gaps
 )
-SELECT advertiser_id, product_id, min(received_at) AS first_at, max(received_at) AS last_at, sum(clicks)::BIGINT AS clicks
+SELECT advertiser_id, product_id, min(received_at) AS first_at, max(received_at) AS last_at,
+    sum(clicks)::BIGINT AS clicks
 FROM bursts GROUP BY advertiser_id, product_id, burst HAVING sum(clicks) >= 5
 """
 

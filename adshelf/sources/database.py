@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from adshelf.schemas import LIST_SIZE, MODEL_TABLE, MODELS
 from adshelf.session import concurrently, is_local
 from adshelf.sources.tables import empty_frame
 
-ROWS_PER_INSERT = 10_000
+ROWS_PER_TRIP = 10_000
 STAGING_ATTEMPTS = 3
 
 
@@ -22,107 +23,133 @@ STAGING_ATTEMPTS = 3
 class RankingDatabase:
     """The tables ``top_product`` and ``top_ctr``, each ``advertiser_id, date, product_reco, rank``.
 
-    ``properties`` holds the JDBC user and password. ``readers`` and ``writers`` bound the connections that Spark opens
-    per table. ``text_type`` overrides the SQL type of the ids in new tables; by default it is the database's type for
+    ``properties`` holds the JDBC user and password. ``connections`` is the number of tasks that read or write a table
+    at once. ``text_type`` overrides the SQL type of the ids in new tables; by default it is the database's type for
     text of any length.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    readers: int = 4
-    writers: int = 8
+    connections: int = 4
     text_type: str | None = None
 
-    @classmethod
-    def embedded(cls, spark: SparkSession, folder: str, text_type: str | None = None) -> "RankingDatabase":
-        """A Derby database inside the Spark process, kept in a local ``folder``, for single-machine sessions.
-
-        Derby slows down with more than one writer per table. It also cannot compare its unlimited text type, so pass a
-        ``VARCHAR`` type to look advertisers up.
-        """
-        if not is_local(spark):
-            raise RuntimeError("executors cannot reach an in-process database; use the JDBC URL of a shared one")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        database = cls(spark, f"jdbc:derby:{folder.removeprefix('file:')};create=true", writers=1, text_type=text_type)
-        database.create_tables()
-        return database
-
     def create_tables(self) -> None:
         """Create both tables unless they exist."""
         for model in MODELS:
-            self._write(empty_frame(self.spark, MODEL_TABLE), model, "ignore")
+            self._create(model)
 
     def read(self) -> DataFrame:
-        """Both tables behind a ``model`` column. Filters run in the database, and readers share a table by rank."""
-        options = {**self.properties, "fetchsize": str(ROWS_PER_INSERT)}
-        tables = {
-            model: self.spark.read.jdbc(self.url, model, "rank", 1, LIST_SIZE + 1, self.readers, properties=options)
-            for model in MODELS
-        }
-        return labelled("model", {model: rows.select(*MODEL_TABLE.names) for model, rows in tables.items()})
+        """Both tables behind a ``model`` column. Filters run in the database, and tasks share a table by rank."""
+
+        def table(model: str) -> DataFrame:
+            reader = self.spark.read.options(**self.properties, fetchsize=ROWS_PER_TRIP)
+            return reader.jdbc(self.url, model, "rank", 1, LIST_SIZE + 1, self.connections).select(*MODEL_TABLE.names)
+
+        return labelled("model", {model: table(model) for model in MODELS})
 
     def bulk_load(self, published: DataFrame) -> None:
-        """Insert rows straight into the tables. Tasks commit one by one, so use this only for a first fill."""
-        concurrently(self.spark, lambda model: self._write(_rows_of(published, model), model, "append"), MODELS)
+        """Fill the empty tables directly. Tasks commit one by one, so do this before anyone reads them."""
+        if any(self._count(model) for model in MODELS):
+            raise ValueError("the tables hold rows already; use append")
+        concurrently(self.spark, lambda model: self._fill(model, _rows_of(published, model)), MODELS)
 
     def append(self, published: DataFrame, replace_dates: Sequence[Day] = ()) -> None:
         """Add both models' rows so that readers see all of them or none, after deleting ``replace_dates``.
 
         Executors fill one staging table per model, and a single transaction inside the database moves them over.
         """
-        staging = {model: f"staged_{uuid.uuid4().hex}" for model in MODELS}
-        created = []
-        try:
-            for table in staging.values():
-                self._write(empty_frame(self.spark, MODEL_TABLE), table, "error")
-                created.append(table)
-            concurrently(self.spark, lambda model: self._stage(_rows_of(published, model), staging[model]), MODELS)
-            with self._transaction() as (statement, quote):
+        with self._staging_tables() as staging:
+            concurrently(self.spark, lambda model: self._fill(staging[model], _rows_of(published, model)), MODELS)
+            with self._transaction() as statement:
+                quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
                 columns = ", ".join(f"{quote}{name}{quote}" for name in MODEL_TABLE.names)
                 for model, table in staging.items():
                     for day in replace_dates:
                         statement.execute(f"DELETE FROM {model} WHERE {quote}date{quote} = {{d '{as_date(day)}'}}")
                     statement.execute(f"INSERT INTO {model} ({columns}) SELECT {columns} FROM {table}")
+
+    @contextmanager
+    def _staging_tables(self) -> Iterator[dict[str, str]]:
+        created = {}
+        try:
+            for model in MODELS:
+                table = f"staged_{uuid.uuid4().hex}"
+                self._create(table)
+                created[model] = table
+            yield created
         finally:
-            with self._transaction() as (statement, _):
-                for table in created:
-                    statement.execute(f"DROP TABLE {table}")
+            for table in created.values():
+                self._execute(f"DROP TABLE {table}")
+
+    def _create(self, table: str) -> None:
+        writer = empty_frame(self.spark, MODEL_TABLE).write.options(**self.properties)
+        if self.text_type:
+            writer.option("createTableColumnTypes", f"advertiser_id {self.text_type}, product_reco {self.text_type}")
+        writer.jdbc(self.url, table, "ignore")
 
-    def _stage(self, rows: DataFrame, table: str) -> None:
-        """Fill a staging table. A task that is lost just after its commit runs again, so the row count is verified."""
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """Fill an empty table. A task that is lost just after its commit runs again, so the row count is verified."""
         expected = rows.count()
-        for attempt in range(STAGING_ATTEMPTS):
-            self._write(rows, table, "overwrite" if attempt else "append")
-            with self._transaction() as (statement, _):
-                result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-                result.next()
-                staged = result.getLong(1)
-            if staged == expected:
+        for _ in range(STAGING_ATTEMPTS):
+            self._insert(table, rows)
+            if self._count(table) == expected:
                 return
-        raise RuntimeError(f"staged {staged} rows instead of {expected}; nothing was published")
+            self._execute(f"DELETE FROM {table}")
+        raise RuntimeError(f"could not write exactly {expected} rows to {table}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {**self.properties, "batchsize": str(ROWS_PER_INSERT)}
-        if self.text_type:
-            options["createTableColumnTypes"] = f"advertiser_id {self.text_type}, product_reco {self.text_type}"
-        rows.repartition(self.writers).write.jdbc(self.url, table, mode, options)
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        writer = rows.repartition(self.connections).write.options(**self.properties, batchsize=ROWS_PER_TRIP)
+        writer.jdbc(self.url, table, "append")
+
+    def _count(self, table: str) -> int:
+        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+        return self.spark.read.options(**self.properties).jdbc(self.url, counted).first()[0]
+
+    def _execute(self, sql: str) -> None:
+        with self._transaction() as statement:
+            statement.execute(sql)
 
     @contextmanager
-    def _transaction(self) -> Iterator[tuple]:
-        """A JDBC statement and the database's identifier quote. Commits at the end, or rolls back on any error."""
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed at the end of the block, or rolled back on any error."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
+                yield connection.createStatement()
             except BaseException:
                 connection.rollback()
                 raise
             connection.commit()
 
 
+class EmbeddedDatabase(RankingDatabase):
+    """A Derby database inside the Spark process, for single-machine sessions. It needs no server."""
+
+    @classmethod
+    def create(cls, spark: SparkSession, folder: str, searchable: bool = False) -> "EmbeddedDatabase":
+        """Open or make the database in a local ``folder``.
+
+        Derby cannot compare text of unlimited length. A ``searchable`` database can look advertisers up, and in return
+        refuses ids of more than 32,672 characters.
+        """
+        if not is_local(spark):
+            raise RuntimeError("executors cannot reach an in-process database; use the JDBC URL of a shared one")
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        url = f"jdbc:derby:{folder.removeprefix('file:')};create=true"
+        database = cls(spark, url, text_type="VARCHAR(32672)" if searchable else None)
+        database.create_tables()
+        database._execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
+        return database
+
+    def _create(self, table: str) -> None:
+        super()._create(table)
+        # Derby loads twice as fast when writers take turns at the table as when each locks its rows.
+        self._execute(f"ALTER TABLE {table} LOCKSIZE TABLE")
+
+
 def _rows_of(published: DataFrame, model: str) -> DataFrame:
     return published.where(F.col("model") == model).select(*MODEL_TABLE.names)

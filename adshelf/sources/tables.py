@@ -26,7 +26,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """A folder of Parquet files in Spark's usual ``column=value`` layout, with one writer at a time.
 
-    A partition is addressed by its values in the order of ``partition_by``. Values are dates, integers, null or plain
+    A partition is addressed by its leading values in the order of ``partition_by``: dates, integers, null or plain
     names. ``sort_by`` orders the rows of each file, so that Parquet statistics can skip most of a partition.
     """
 
@@ -121,8 +121,8 @@ class Table:
         return f"{self.path}/_staged/note.json"
 
     def _folder(self, values: Partition) -> str:
-        names = (f"{name}={NULL_PARTITION if value is None else value}" for name, value in zip(self.partition_by, values))
-        return "/".join([self.path, *names])
+        spelt = (NULL_PARTITION if value is None else value for value in values)
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, spelt))])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))

@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its checkpoint and output under one folder and survives a restart at any point."""
+"""Structured Streaming jobs. Each keeps its checkpoint and output under one folder and survives a restart."""

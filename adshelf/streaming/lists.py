@@ -26,7 +26,7 @@ from adshelf.schemas import (
     schema_of,
 )
 from adshelf.sources.tables import Table
-from adshelf.streaming.runtime import start_batches
+from adshelf.streaming.runtime import start_batches, start_stateful
 
 LIVE_LISTS = schema_of(advertiser_id=STRING, rank=INT, product_id=STRING, views=LONG, shard=INT)
 CLOSED_LISTS = schema_of(advertiser_id=STRING, date=DATE, rank=INT, product_id=STRING, ctr=DOUBLE)
@@ -57,7 +57,7 @@ class LiveTopProduct:
         """Start or resume on streaming ``traffic``."""
         counts = traffic.views_only().window(self.list_date, self.days).totals("product_id", views=F.sum("views"))
         sharded = counts.withColumn("shard", F.pmod(F.xxhash64("advertiser_id"), F.lit(self.shards)))
-        return start_batches(sharded, self.folder, self._refresh)
+        return start_stateful(sharded, self.folder, self._refresh)
 
     def _refresh(self, changed: DataFrame, batch_id: int) -> None:
         def rerank(listed: DataFrame, viewed: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ class NightlyTopCtr:
 
     def start(self, ads_views: DataFrame) -> StreamingQuery:
         """Start or resume on the streaming ad log."""
-        return start_batches(ads_views, self.folder, self._absorb, "append")
+        return start_batches(ads_views, self.folder, self._absorb)
 
     def finish(self) -> None:
         """After the stream has ended and stopped, close the days that are still open."""

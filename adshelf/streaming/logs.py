@@ -12,7 +12,7 @@ from adshelf.operators.traffic import Traffic, filter_active
 from adshelf.schemas import CLICK, DATE, DOUBLE, LONG, MEASURES, PAIR, STRING, TIMESTAMP, schema_of
 from adshelf.sources import files
 from adshelf.sources.tables import Table
-from adshelf.streaming.runtime import start_batches
+from adshelf.streaming.runtime import start_stateful
 
 FUNNEL = schema_of(advertiser_id=STRING, date=DATE, views=LONG, impressions=LONG, clicks=LONG, ctr=DOUBLE)
 ALERTS = schema_of(
@@ -20,6 +20,9 @@ ALERTS = schema_of(
 )
 CLOSING_BATCH = -1
 
+# One product's flood of clicks is merged inside each task before it is shuffled.
+SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 def start_active_filter(log: DataFrame, advertisers: DataFrame, folder: str) -> StreamingQuery:
     """Append the active advertisers' rows to the date-partitioned table ``folder/rows``, each exactly once."""
@@ -45,7 +48,7 @@ class DailyFunnel:
 
     def start(self, traffic: Traffic) -> StreamingQuery:
         """Start or resume on streaming ``traffic``."""
-        return start_batches(traffic.totals("date"), self.folder, self._upsert)
+        return start_stateful(traffic.totals("date"), self.folder, self._upsert)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         def latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ class ClickBursts:
                 F.count("*").alias("clicks"),
             )
         )
-        return start_batches(bursts, self.folder, self._alert, "append")
+        return start_stateful(bursts, self.folder, self._alert, "append", SESSION_SETTINGS)
 
     def finish(self) -> None:
         """After the stream has ended and stopped, close the bursts that are still open in its state.
@@ -98,7 +101,8 @@ class ClickBursts:
         checkpoint = f"{self.folder}/checkpoint"
         if files.exists(self.spark, f"{checkpoint}/state"):
             state = self.spark.read.format("statestore").load(checkpoint).select("value.*")
-            self._alert(state.withColumnsRenamed({"min": "first_at", "max": "last_at", "count": "clicks"}), CLOSING_BATCH)
+            still_open = state.withColumnsRenamed({"min": "first_at", "max": "last_at", "count": "clicks"})
+            self._alert(still_open, CLOSING_BATCH)
 
     def _alert(self, bursts: DataFrame, batch_id: int) -> None:
         alerts = bursts.where(F.col("clicks") >= self.least_clicks).withColumn("batch", F.lit(batch_id))

@@ -1,30 +1,29 @@
 """What the streaming jobs share: starting a query, and telling new keys from repeated ones."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adshelf.session import cached
-
-STREAM_SETTINGS = {
-    # State grows with advertisers, products and requests, so it is kept on disk and saved as a log of changes.
+# State that grows with advertisers, products or requests is kept on disk and saved as a log of changes.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One product's flood of clicks is merged inside each task before it is shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+OnBatch = Callable[[DataFrame, int], None]
+
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session does not name itself. A query copies them when it starts."""
     named = spark.conf.getAll
-    missing = {key: value for key, value in STREAM_SETTINGS.items() if key not in named}
+    missing = {key: value for key, value in settings.items() if key not in named}
     try:
         for key, value in missing.items():
             spark.conf.set(key, value)
@@ -34,23 +33,33 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def start_batches(
-    stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], output_mode: str = "update"
-) -> StreamingQuery:
-    """Call ``on_batch(rows, batch_id)`` for each micro-batch; it may read the rows more than once.
+def start_batches(stream: DataFrame, folder: str, on_batch: OnBatch, output_mode: str = "append") -> StreamingQuery:
+    """Call ``on_batch(rows, batch_id)`` for each micro-batch, with the checkpoint under ``folder``.
 
     After a stop the last batch may come again with the same id and rows, so ``on_batch`` must be safe to repeat.
     """
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(on_batch).start()
+
+
+def start_stateful(
+    stream: DataFrame,
+    folder: str,
+    on_batch: OnBatch,
+    output_mode: str = "update",
+    settings: Mapping[str, str] = LARGE_STATE,
+) -> StreamingQuery:
+    """``start_batches`` for a stream with state. ``on_batch`` may read its rows several times, or not at all.
+
+    Computing a batch is what updates the state, so each batch is computed in full exactly once and written down.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            # State is saved only for partitions that are computed, and a repeated batch might otherwise skip them.
-            rows.write.format("noop").mode("overwrite").save()
-            on_batch(rows, batch_id)
+        batch.write.mode("overwrite").parquet(f"{folder}/last_batch")
+        on_batch(stream.sparkSession.read.schema(batch.schema).parquet(f"{folder}/last_batch"), batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with _stream_settings(stream.sparkSession):
-        return writer.foreachBatch(handle).start()
+    with _default_settings(stream.sparkSession, settings):
+        return start_batches(stream, folder, handle, output_mode)
 
 
 def count_sightings(stream: DataFrame) -> DataFrame:

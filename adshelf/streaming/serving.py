@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adshelf.functions.aggregates import sum_if, sums
+from adshelf.functions.dates import dated
 from adshelf.operators.frames import distinct_dates, union_all
 from adshelf.operators.reads import is_known_model
 from adshelf.operators.statistics import ADVERTISERS, MOST_VARIED, STATISTICS, leading_subjects
 from adshelf.schemas import DATE, INT, LIST_KEY, LONG, MODELS, STRING, TIMESTAMP, TOP_PRODUCT, schema_of
 from adshelf.sources.tables import Table, empty_frame
-from adshelf.streaming.runtime import count_sightings, start_batches
+from adshelf.streaming.runtime import count_sightings, start_stateful
 
 OUTCOMES = ("served", "not_found", "bad_model")
 HOURLY_OUTCOMES = schema_of(hour_start=TIMESTAMP, served=LONG, not_found=LONG, bad_model=LONG, date=DATE)
@@ -39,15 +40,15 @@ class RequestOutcomes:
     def start(self, requests: DataFrame) -> StreamingQuery:
         """Start or resume on the streaming request log."""
         asked = requests.where(F.col("endpoint") == "recommendations").drop("endpoint")
-        return start_batches(count_sightings(asked).where("is_new"), self.folder, self._add)
+        return start_stateful(count_sightings(asked).where("is_new"), self.folder, self._add)
 
     def _add(self, requests: DataFrame, batch_id: int) -> None:
         day = F.col("requested_at").cast("date")
         hour_start = day.cast(TIMESTAMP) + F.make_dt_interval(F.lit(0), F.hour("requested_at"))
-        questions = requests.groupBy("advertiser_id", day.alias("date"), "model", hour_start.alias("hour_start")).count()
+        questions = requests.withColumn("date", day).groupBy(*LIST_KEY, hour_start.alias("hour_start")).count()
         days = distinct_dates(questions)
         # A list meets at most 24 counted rows here, however often it was asked for.
-        lists = self.published.where(F.col("date").isin(days)).select(*LIST_KEY).distinct()
+        lists = self.published.where(dated(days)).select(*LIST_KEY).distinct()
         answered = questions.join(lists.withColumn("is_found", F.lit(True)), list(LIST_KEY), "left")
         arrivals = answered.groupBy("hour_start", "date").agg(
             sum_if(F.col("is_found").isNotNull(), "count").alias("served"),
@@ -92,7 +93,7 @@ class LiveStatistics:
         of_pair = mention(F.when(F.col("model") == TOP_PRODUCT, MOST_VARIED), "advertiser_id")
         mentions = published.select(F.inline(F.array(of_product, of_pair))).dropna(subset="statistic")
         self.table.changes.once("start", lambda: self.table.replace(self._statistics(empty_frame(self.spark, AMOUNTS))))
-        return start_batches(count_sightings(mentions), self.folder, self._refresh)
+        return start_stateful(count_sightings(mentions), self.folder, self._refresh)
 
     def _refresh(self, changed: DataFrame, batch_id: int) -> None:
         change, is_product = f"batch-{batch_id}", F.col("statistic").isin(*MODELS)
