@@ -96,6 +96,12 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse a folder of delivered CSV files into BASE/ingested, setting bad lines aside."""
     ingestion.ingest(read_lines(spark, args.source), args.base, args.delivery)
+    delivery = [(args.delivery,)]
+    for name in INPUT_SCHEMAS:
+        print(f"{name}: {ingestion.ingested_table(spark, args.base, name).read(delivery).count()} rows")
+    rejected = ingestion.rejected_lines_table(spark, args.base).read(delivery)
+    for reason, lines in sorted(rejected.groupBy("reason").count().collect()):
+        print(f"set aside as {reason}: {lines} lines")
 
 
 def _recommendations(spark: SparkSession, args: argparse.Namespace) -> int:

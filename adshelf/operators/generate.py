@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.dates import Day, as_date, date_range
 from adshelf.functions.draws import Draws
+from adshelf.operators.frames import labelled
 from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import number_rows
 from adshelf.schemas import CLICK, IMPRESSION, LOG_SCHEMAS, PAIR
@@ -55,6 +56,21 @@ def active_ids(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("active") & (F.col("slot") == 0)).select("advertiser_id")
 
 
+def _numbered_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct offers by ``offer_no``, and by ``shop_no`` each advertiser's range of consecutive offers."""
+    offers = catalog.select(*PAIR).dropna()
+    entries = labelled("kind", {"offer": offers, "shop": offers.select("advertiser_id")}).distinct()
+    numbered = materialize(number_rows(entries, ["kind"], PAIR, "number"), "catalog")
+    is_offer = F.col("kind") == "offer"
+    shops = numbered.groupBy("advertiser_id").agg(
+        F.min(F.when(~is_offer, F.col("number"))).alias("shop_no"),
+        F.min(F.when(is_offer, F.col("number"))).alias("first_offer"),
+        F.count_if(is_offer).alias("offers"),
+    )
+    shops = materialize(shops.drop("advertiser_id"), "shops")
+    return numbered.where(is_offer).select(F.col("number").alias("offer_no"), *PAIR), shops
+
+
 def generate_logs(
     catalog: DataFrame,
     view_rows: int,
@@ -69,9 +85,7 @@ def generate_logs(
     advertiser's products are consecutive, which turns both draws into joins on a number.
     """
     spark = catalog.sparkSession
-    offers = materialize(number_rows(catalog.select(*PAIR).dropna().distinct(), [], PAIR, "offer_no"), "offers")
-    ranges = offers.groupBy("advertiser_id").agg(F.min("offer_no").alias("first_offer"), F.count("*").alias("offers"))
-    shops = materialize(number_rows(ranges.drop("advertiser_id"), [], ["first_offer"], "shop_no"), "shops")
+    offers, shops = _numbered_catalog(catalog)
     shop_count = shops.count()
     if view_rows + ad_rows > 0 and not (shop_count and dates):
         raise ValueError("log rows need at least one catalog product and one date to draw from")

@@ -25,14 +25,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def keep_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``members`` in all of its columns. Nulls match nothing."""
-    return _test_membership(rows, members, "left_semi")
+def keep_members(rows: DataFrame, members: DataFrame, skewed: bool = True) -> DataFrame:
+    """The rows that equal some row of ``members`` in all of its columns. Nulls match nothing.
+
+    Turn ``skewed`` off if every key is known to have few rows, which makes salting needless.
+    """
+    return _test_membership(rows, members, "left_semi", skewed)
 
 
-def drop_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+def drop_members(rows: DataFrame, members: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows that ``keep_members`` leaves out."""
-    return _test_membership(rows, members, "left_anti")
+    return _test_membership(rows, members, "left_anti", skewed)
 
 
 def prune_to_members(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -59,9 +62,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _salted_join(marked(rows), marked(lookup), keys, salts, how).drop("_hot_key")
 
 
-def _test_membership(rows: DataFrame, members: DataFrame, how: str) -> DataFrame:
+def _test_membership(rows: DataFrame, members: DataFrame, how: str, skewed: bool) -> DataFrame:
     if fits_broadcast(members):
         joined = rows.join(F.broadcast(members), members.columns, how)
+    elif not skewed:
+        joined = rows.join(members.distinct(), members.columns, how)
     else:
         # Members are few and narrow next to the rows: copying all of them is cheaper than a pass to find hot keys.
         salts = F.lit(min(MEMBERSHIP_SALTS, shuffle_partitions(rows.sparkSession)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adshelf.functions.aggregates import sums
 from adshelf.functions.dates import first_run_seeing
 from adshelf.operators.frames import labelled
-from adshelf.operators.joins import join_lookup
+from adshelf.operators.joins import drop_members, join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import ADS_VIEWS, CLICK, IMPRESSION, WINDOW_DAYS
 
@@ -99,6 +99,6 @@ def inactive_traffic(logs: DataFrame, advertisers: DataFrame) -> DataFrame:
         F.count_if(F.col("log_name") == "ads_views").alias("ad_rows"),
     )
     plain_id = F.translate(F.trim("advertiser_id"), LOWER_CASE, LOWER_CASE.upper()).alias("plain_id")
-    rejected = counts.join(advertisers, "advertiser_id", "left_anti").select("*", plain_id)
+    rejected = drop_members(counts, advertisers.select("advertiser_id"), skewed=False).select("*", plain_id)
     matches = advertisers.groupBy(plain_id).agg(F.min("advertiser_id").alias("near_match"))
     return join_lookup(rejected, matches, ["plain_id"], "left").drop("plain_id")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import ordered_list, sum_if
 from adshelf.functions.dates import Day, as_date, shifted
-from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import LIST_KEY, LIST_SIZE, PUBLISHED, TOP_CTR, TOP_PRODUCT
 
@@ -20,17 +19,27 @@ def _best_rank(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("rank")))
 
 
+def _distinct_products(published: DataFrame) -> DataFrame:
+    return published.groupBy(*LIST_KEY, "product_reco").agg(F.min("rank").alias("best_rank"))
+
+
 def repaired_lists(published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """Proper lists: each product once, ordered by its best stored rank, cut and renumbered. Sound lists stay."""
-    products = published.groupBy(*LIST_KEY, "product_reco").agg(F.min("rank").alias("best_rank"))
+    products = _distinct_products(published)
     return first_rows(products, LIST_KEY, ["best_rank", "product_reco"], size).select(*PUBLISHED.names)
 
 
 def newest_lists(published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """Per model and advertiser, the ``date`` of the newest list and its repaired ``products`` in order."""
-    newest = join_lookup(published, published.groupBy(*SERIES).agg(F.max("date").alias("date")), LIST_KEY)
-    products = ordered_list(F.col("product_reco"), "rank").alias("products")
-    return repaired_lists(newest, size).groupBy("model", "advertiser_id", "date").agg(products)
+    newest_first = [F.desc("date"), "best_rank", "product_reco"]
+    heads = (
+        first_rows(_distinct_products(published), SERIES, newest_first, size)
+        .groupBy("model", "advertiser_id")
+        .agg(F.max("date").alias("date"), ordered_list(F.struct("date", "product_reco"), "rank").alias("products"))
+    )
+    # A short list leaves room in the head for products of older ones.
+    of_newest_list = F.filter("products", lambda entry: entry["date"] == F.col("date"))
+    return heads.withColumn("products", of_newest_list["product_reco"])
 
 
 def audit_lists(published: DataFrame, size: int = LIST_SIZE) -> DataFrame:

@@ -92,10 +92,8 @@ class Traffic:
         totals = self.events.groupBy("advertiser_id", *keys).agg(*columns)
         if self.advertisers is None:
             return totals
-        if all(isinstance(key, str) and key == "date" for key in keys):
-            # With at most one row per advertiser and day, no key is large enough to need salting.
-            return totals.join(self.advertisers, "advertiser_id", "left_semi")
-        return filter_active(totals, self.advertisers)
+        one_row_per_day = all(isinstance(key, str) and key == "date" for key in keys)
+        return keep_members(totals, self.advertisers.select("advertiser_id"), skewed=not one_row_per_day)
 
     def window_totals(
         self, list_dates: Sequence[Day], days: int = WINDOW_DAYS, as_received: bool = False, **more: Reach

@@ -12,8 +12,7 @@ from adshelf.operators.joins import drop_members
 from adshelf.operators.periods import extend_periods
 from adshelf.operators.stored_lists import newest_lists, repaired_lists
 from adshelf.operators.traffic import filter_active
-from adshelf.schemas import DATE, INT, LIST_SIZE, LONG, PUBLISHED, STRING, extended, schema_of
-from adshelf.session import cached
+from adshelf.schemas import DATE, INT, LIST_SIZE, LONG, MODELS, PUBLISHED, STRING, extended, schema_of
 from adshelf.sources.tables import Table
 
 LATEST_LISTS = schema_of(model=STRING, advertiser_id=STRING, date=DATE, products=ArrayType(STRING))
@@ -70,13 +69,13 @@ def latest_lists_table(spark: SparkSession, base: str) -> Table:
 def upsert_latest(latest: Table, batch: DataFrame, size: int = LIST_SIZE) -> None:
     """Upsert a batch of published rows. A list replaces, whole, one of the same or an older date, never a newer one."""
 
-    def newer(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        both = union_all(rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate([stored, arrivals]))
+    def with_batch(stored: DataFrame) -> DataFrame:
+        turns = enumerate([stored, newest_lists(batch, size)])
+        both = union_all(lists.withColumn("turn", F.lit(turn)) for turn, lists in turns)
         newest = both.groupBy("model", "advertiser_id").agg(F.max(F.struct("date", "turn", "products")).alias("list"))
         return newest.select("model", "advertiser_id", "list.date", "list.products")
 
-    with cached(newest_lists(batch, size)) as lists:
-        latest.merge(f"upsert-{uuid.uuid4().hex}", lists, newer)
+    latest.revise(f"upsert-{uuid.uuid4().hex}", [(model,) for model in MODELS], with_batch)
 
 
 def active_periods_table(spark: SparkSession, base: str) -> Table:

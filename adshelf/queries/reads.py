@@ -77,7 +77,7 @@ FROM stored WHERE advertiser_id = '{ADVERTISER}' AND date BETWEEN '2025-06-15' A
 def recommendation_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the day's document of every advertiser and model as JSON lines, and return them as read back."""
     documents = reads.recommendation_documents(Dataset(spark, sf_dir).published(), TODAY)
-    return export_documents(documents, scratch_folder(spark, "documents"), "recommendations", "model")
+    return export_documents(documents, f"{scratch_folder(spark, 'documents')}/recommendations", "model")
 
 
 RECOMMENDATION_DOCUMENTS_SQL = f"""
@@ -90,7 +90,7 @@ FROM stored WHERE stored.date = '2025-06-21' GROUP BY model, advertiser_id
 def history_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export every advertiser's seven-day history as JSON lines, and return them as read back."""
     documents = reads.history_documents(Dataset(spark, sf_dir).published(), TODAY)
-    return export_documents(documents, scratch_folder(spark, "documents"), "history")
+    return export_documents(documents, f"{scratch_folder(spark, 'documents')}/history")
 
 
 HISTORY_DOCUMENTS_SQL = f"""
@@ -150,7 +150,7 @@ SELECT request_id, {_STATISTICS_FIELDS} FROM asked JOIN leaders USING (as_of) GR
 def stats_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the statistics document as JSON, and return it as read back."""
     document = statistics.stats_document(Dataset(spark, sf_dir).published(), TODAY)
-    return export_documents(document, scratch_folder(spark, "documents"), "stats")
+    return export_documents(document, f"{scratch_folder(spark, 'documents')}/stats")
 
 
 STATS_DOCUMENT_SQL = f"""

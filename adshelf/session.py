@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A log row takes only a few bytes of Parquet, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -103,8 +103,10 @@ class RankingDatabase:
         writer.jdbc(self.url, table, "append")
 
     def _count(self, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        return self.spark.read.options(**self.properties).jdbc(self.url, counted).first()[0]
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
 
     def _execute(self, sql: str) -> None:
         with self._transaction() as statement:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 
-def export_documents(documents: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write one document per line to ``folder/name``, replacing an earlier export, and return it as read back."""
-    path = f"{folder}/{name}"
-    documents.write.mode("overwrite").partitionBy(*partition_by).json(path)
+def export_documents(documents: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write one document per line to the new folder ``path``, and return the documents as read back."""
+    documents.write.partitionBy(*partition_by).json(path)
     reader = documents.sparkSession.read.schema(documents.schema)
     return reader.json(path, mode="FAILFAST").select(*documents.columns)

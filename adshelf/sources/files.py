@@ -1,5 +1,6 @@
 """Small file operations on any location that Spark can address: ``hdfs://``, ``s3a://``, ``gs://`` or a local path."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -19,6 +20,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def plain_name(value: object) -> str:
+    """``value`` as part of a folder name. Anything that could lead to another folder is a ``ValueError``."""
+    if not re.fullmatch(r"[\w+-][\w+.-]*", str(value)):
+        raise ValueError(f"{value!r} cannot name a folder")
+    return str(value)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

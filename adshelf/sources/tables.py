@@ -121,7 +121,7 @@ class Table:
         return f"{self.path}/_staged/note.json"
 
     def _folder(self, values: Partition) -> str:
-        spelt = (NULL_PARTITION if value is None else value for value in values)
+        spelt = (NULL_PARTITION if value is None else files.plain_name(value) for value in values)
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, spelt))])
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ AWKWARD_TEXT = st.text(st.sampled_from('a0 ,"\'\\#\t\r\n\x00é﻿ \U0001f45f'),
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT, st.dates() | st.none()), min_size=50))
 def test_any_text_survives_a_write_and_a_read(spark, base, rows):
     rows = rows + [(text, text, june(1)) for text in ODD_PRODUCTS if text] + [(None, None, None)]
-    write_csv(frame(spark, PRODUCT_VIEWS, rows), base, "log")
+    write_csv(frame(spark, PRODUCT_VIEWS, rows), base, "log", replace=True)
     assert bag(read_written_csv(spark, f"{base}/log", PRODUCT_VIEWS)) == bag(rows)
 
 

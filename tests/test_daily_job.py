@@ -101,6 +101,13 @@ def test_the_command_line_runs_the_job_and_prints_documents(job, capsys):
     assert document["top_ctr_history"] == [{"date": "2025-06-09", "product_reco": "p1", "rank": 1}]
     assert output("history", job.base, "A", "--today", "2025-06-16", status=1) == ""
     assert json.loads(output("stats", job.base))["total_advertisers_activos"] == 1
+    assert "product_views: 4 rows" in output("ingest", job.base, f"{job.base}/raw", "1")
+
+
+def test_generating_never_replaces_existing_inputs(job):
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(["generate", job.base, "--views", "10", "--ads", "10"])
+    assert job.raw("product_views").count() == 4
 
 
 def test_generated_inputs_give_every_active_advertiser_full_lists(spark, base):

@@ -39,6 +39,11 @@ def test_replacing_empties_named_partitions_and_leaves_other_files_alone(spark,
     assert files_under(f"{table.path}/date=2025-06-01") == untouched
 
 
+def test_a_partition_value_cannot_lead_out_of_the_table(spark, table):
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        table.replace(frame(spark, AMOUNTS, []), [("2025-06-01/../..",)])
+
+
 def test_a_failing_write_changes_nothing(table):
     failing = table.read().withColumn("amount", F.when(F.col("amount") < 3, 0).otherwise(F.raise_error("broken")))
     with pytest.raises(Exception, match="broken"):
