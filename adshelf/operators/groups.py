@@ -17,7 +17,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by the one it was merged into, if any."""
-    joined = join_lookup(rows, merges.toDF(column, "_root"), [column], "left")
+    joined = join_lookup(rows, merges.withColumnsRenamed({"root": "_root", "node": column}), [column], "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 

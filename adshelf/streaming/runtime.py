@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adshelf.session import is_local
+
 # State that grows with advertisers, products or requests is kept on disk and saved as a log of changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,12 +55,16 @@ def start_stateful(
 
     Computing a batch is what updates the state, so each batch is computed in full exactly once and written down.
     """
+    spark = stream.sparkSession
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp a single machine.
+        settings = {**settings, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/last_batch")
-        on_batch(stream.sparkSession.read.schema(batch.schema).parquet(f"{folder}/last_batch"), batch_id)
+        on_batch(spark.read.schema(batch.schema).parquet(f"{folder}/last_batch"), batch_id)
 
-    with _default_settings(stream.sparkSession, settings):
+    with _default_settings(spark, settings):
         return start_batches(stream, folder, handle, output_mode)
 
 
