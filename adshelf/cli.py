@@ -16,7 +16,8 @@ from adshelf.operators.traffic import Traffic
 from adshelf.plans import ingestion, maintenance, publishing
 from adshelf.plans.daily import STEPS, DailyJob
 from adshelf.plans.exports import export_inputs
-from adshelf.queries.catalog import all_queries
+from adshelf.plans.incremental import daily_counts_table
+from adshelf.queries.registry import all_queries
 from adshelf.schemas import INPUT_SCHEMAS, LIST_SIZE, MODELS, WINDOW_DAYS
 from adshelf.session import build_session
 from adshelf.sources.csv_files import read_lines
@@ -37,7 +38,14 @@ def _published(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return (_database(spark, args) or publishing.published_table(spark, args.base)).read()
 
 
-def _raw_traffic(job: DailyJob) -> Traffic:
+def _traffic(spark: SparkSession, args: argparse.Namespace) -> Traffic:
+    job = DailyJob(spark, args.base)
+    if args.from_counts:
+        counts = daily_counts_table(spark, args.base)
+        counts.recover()
+        if not counts.changes.entries():
+            raise FileNotFoundError(f"no delivery has been counted into {counts.path}")
+        return Traffic(counts.read(), job.raw("advertiser_ids"))
     return Traffic.of(**{name: job.raw(name) for name in INPUT_SCHEMAS})
 
 
@@ -62,22 +70,22 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     database = _database(spark, args)
     if database:
         database.create_tables()
-    job = DailyJob(spark, args.base, args.days, args.size, database=database)
+    traffic = _traffic(spark, args) if args.from_counts else None
+    job = DailyJob(spark, args.base, args.days, args.size, traffic, database)
     steps = job.run(args.logical_date or shifted(day_or_today(None), -1), args.run_id, args.step or STEPS)
     print(f"ran: {', '.join(steps) or 'nothing'}")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute and replace the lists of a range of days."""
-    job = DailyJob(spark, args.base)
-    models = args.model or MODELS
-    publishing.backfill(_raw_traffic(job), job.published, args.first, args.last, models, args.days, args.size)
+    published, models = publishing.published_table(spark, args.base), args.model or MODELS
+    publishing.backfill(_traffic(spark, args), published, args.first, args.last, models, args.days, args.size)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill only the days of a range that the published tables lack."""
-    job = DailyJob(spark, args.base)
-    missed = publishing.catch_up(_raw_traffic(job), job.published, args.first, args.last, args.days, args.size)
+    published = publishing.published_table(spark, args.base)
+    missed = publishing.catch_up(_traffic(spark, args), published, args.first, args.last, args.days, args.size)
     for model, day in missed:
         print(f"missed: {model} {day}")
 
@@ -104,6 +112,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"set aside as {reason}: {lines} lines")
 
 
+def _count(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add an ingested delivery to BASE/daily_counts, once."""
+    print("counted" if ingestion.count_delivery(spark, args.base, args.delivery) else "counted before")
+
+
 def _recommendations(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print one advertiser's list of the day as JSON."""
     rows = _published(spark, args).where((F.col("advertiser_id") == args.advertiser) & (F.col("model") == args.model))
@@ -131,10 +144,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    base, shape, span, database, today = options = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    base, ranking, span, database, today = options = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
     base.add_argument("base", metavar="BASE", help="the location that holds raw/, published/ and the rest")
-    shape.add_argument("--days", type=int, default=WINDOW_DAYS, help="length of the ranking window")
-    shape.add_argument("--size", type=int, default=LIST_SIZE, help="length of a list")
+    ranking.add_argument("--days", type=int, default=WINDOW_DAYS, help="length of the ranking window")
+    ranking.add_argument("--size", type=int, default=LIST_SIZE, help="length of a list")
+    ranking.add_argument("--from-counts", action="store_true", help="rank from BASE/daily_counts, not the raw logs")
     span.add_argument("first", type=date.fromisoformat, help="first list date")
     span.add_argument("last", type=date.fromisoformat, help="last list date")
     database.add_argument("--jdbc-url", help=f"the serving database; set {' and '.join(CREDENTIAL_VARIABLES.values())}")
@@ -146,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="adshelf", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    base, shape, span, database, today = _shared_options()
+    base, ranking, span, database, today = _shared_options()
 
     def add(name: str, run: Command, *options: argparse.ArgumentParser, **details) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options, **details)
@@ -158,19 +172,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(f"--{option}", type=int, default=default, help="default: %(default)s")
     command.add_argument("--seed", type=int, default=generate.SEED)
 
-    command = add("daily", _daily, base, shape, database)
+    command = add("daily", _daily, base, ranking, database)
     command.add_argument("--logical-date", type=date.fromisoformat, help="last day of traffic; default: yesterday")
     command.add_argument("--run-id", help="pass the same id again to retry without redoing finished steps")
     command.add_argument("--step", action="append", choices=STEPS, help="run only this step; may be repeated")
 
-    add("backfill", _backfill, base, span, shape).add_argument("--model", action="append", choices=MODELS)
-    add("catch-up", _catch_up, base, span, shape)
+    add("backfill", _backfill, base, span, ranking).add_argument("--model", action="append", choices=MODELS)
+    add("catch-up", _catch_up, base, span, ranking)
     add("repair", _repair, base).add_argument("--size", type=int, default=LIST_SIZE, help="length of a list")
     add("purge", _purge, base)
 
     command = add("ingest", _ingest, base)
     command.add_argument("source", help="the folder of delivered files")
     command.add_argument("delivery", type=int, help="the delivery's number; ingesting it again replaces it")
+    add("count", _count, base).add_argument("delivery", type=int, help="the number of an ingested delivery")
 
     command = add("recommendations", _recommendations, base, today, database)
     command.add_argument("advertiser")

@@ -30,3 +30,8 @@ def wilson_lower_bound(successes: Column, trials: Column, z: float) -> Column:
 def logit(rate: Column) -> Column:
     """Log odds of a rate strictly between 0 and 1."""
     return F.log(rate / (1 - rate))
+
+
+def inverse_logit(log_odds: Column) -> Column:
+    """The rate that has the given log odds."""
+    return 1 / (1 + F.exp(-log_odds))

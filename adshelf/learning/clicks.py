@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sum_if, sums
 from adshelf.functions.dates import Day, ranking_window, shifted
-from adshelf.functions.rates import logit, shrunk_rate
+from adshelf.functions.rates import inverse_logit, logit, shrunk_rate
 from adshelf.operators.joins import join_lookup
 from adshelf.operators.rankings import best_products
 from adshelf.operators.traffic import Traffic
@@ -30,6 +30,7 @@ PRODUCT_PRIOR_TRIALS = 30.0
 ADVERTISER_PRIOR_TRIALS = 200.0
 
 RIDGE = 1e-3
+WEIGHT_DECIMALS = 6
 RATE_MARGIN = 1e-9
 
 
@@ -86,21 +87,32 @@ class ClickHistory:
             join_lookup(rows, shops, ["advertiser_id"], "left")
             .fillna(0)
             .withColumn("baseline_rate", rate)
-            .withColumn("features", array_to_vector(F.array(*(features[name] for name in FEATURES))))
+            .withColumn("features", F.array(*(features[name] for name in FEATURES)))
         )
 
 
 def _fit(examples: DataFrame, family: str, neutral_label: float) -> GeneralizedLinearRegressionModel:
     """Fit a correction to ``offset``. One observation that needs no correction acts as a prior for scarce data."""
     prior = examples.sparkSession.range(1, numPartitions=1).select(
-        array_to_vector(F.lit([0.0] * len(FEATURES))).alias("features"),
+        F.lit([0.0] * len(FEATURES)).alias("features"),
         F.lit(0.0).alias("offset"),
         F.lit(neutral_label).alias("label"),
         F.lit(1.0).alias("weight"),
     )
     regression = GeneralizedLinearRegression(family=family, offsetCol="offset", weightCol="weight", regParam=RIDGE)
-    with cached(examples.select(*prior.columns).unionByName(prior)) as rows:
-        return regression.fit(rows)
+    observations = examples.select(*prior.columns).unionByName(prior)
+    with cached(observations) as rows:
+        return regression.fit(rows.withColumn("features", array_to_vector("features")))
+
+
+def _correction(model: GeneralizedLinearRegressionModel) -> Column:
+    """The model's linear term as a plain expression on ``features``.
+
+    The last digits of a fit depend on the order in which tasks finish. Dropping them makes predictions repeatable.
+    """
+    weights = [round(float(weight), WEIGHT_DECIMALS) for weight in model.coefficients]
+    terms = (weight * F.col("features")[index] for index, weight in enumerate(weights))
+    return sum(terms, F.lit(round(model.intercept, WEIGHT_DECIMALS)))
 
 
 def train_rate_model(history: ClickHistory) -> GeneralizedLinearRegressionModel:
@@ -118,23 +130,26 @@ def train_rate_model(history: ClickHistory) -> GeneralizedLinearRegressionModel:
 
 def predict_rates(model: GeneralizedLinearRegressionModel, history: ClickHistory, products: DataFrame) -> DataFrame:
     """``products``, one row each, with a ``predicted_ctr`` strictly between 0 and 1."""
-    rows = history.features(0, products).withColumn("offset", logit(F.col("baseline_rate")))
-    rate = F.least(F.greatest("prediction", F.lit(RATE_MARGIN)), F.lit(1 - RATE_MARGIN))
-    return model.transform(rows).select(*products.columns, rate.alias("predicted_ctr"))
+    predicted = inverse_logit(logit(F.col("baseline_rate")) + _correction(model))
+    rate = F.least(F.greatest(predicted, F.lit(RATE_MARGIN)), F.lit(1 - RATE_MARGIN))
+    return history.features(0, products).select(*products.columns, rate.alias("predicted_ctr"))
 
 
 def _candidates(history: ClickHistory, week: int) -> DataFrame:
     had_traffic = F.col(f"views_{week}") + F.col(f"impressions_{week}") > 0
-    return history.features(week).where(had_traffic).withColumn("offset", F.log("baseline_rate"))
+    return history.features(week).where(had_traffic)
 
 
 def train_click_count_model(history: ClickHistory) -> GeneralizedLinearRegressionModel:
     """A Poisson model of a product's clicks in a week, which weighs how often it is shown as well as its rate."""
-    examples = _candidates(history, week=1).withColumns({"label": F.col("clicks_0"), "weight": F.lit(1.0)})
+    examples = _candidates(history, week=1).withColumns(
+        {"offset": F.log("baseline_rate"), "label": F.col("clicks_0"), "weight": F.lit(1.0)}
+    )
     return _fit(examples, "poisson", neutral_label=1.0)
 
 
 def learned_lists(model: GeneralizedLinearRegressionModel, history: ClickHistory, size: int = LIST_SIZE) -> DataFrame:
     """Lists of the last week's viewed or shown products, with the clicks expected next week as their ``score``."""
-    scores = model.transform(_candidates(history, week=0)).select(*PAIR, F.col("prediction").alias("score"))
+    expected_clicks = F.col("baseline_rate") * F.exp(_correction(model))
+    scores = _candidates(history, week=0).select(*PAIR, expected_clicks.alias("score"))
     return best_products(scores, "score", size).select("advertiser_id", "rank", "product_id", "score")

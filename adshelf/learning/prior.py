@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adshelf.functions.aggregates import sums
 from adshelf.functions.dates import Day, as_date
 from adshelf.functions.draws import Draws
-from adshelf.functions.rates import capped_clicks
+from adshelf.functions.rates import capped_clicks, inverse_logit
 from adshelf.operators.frames import union_all
 from adshelf.operators.rankings import best_products, shown_products
 from adshelf.operators.traffic import Traffic, filter_active
@@ -136,5 +136,5 @@ def exploring_lists(
         "impressions",
         "clicks",
         prior.expected_rate().alias("expected_ctr"),
-        (1 / (1 + F.exp(-F.col("log_odds")))).alias("sampled_ctr"),
+        inverse_logit(F.col("log_odds")).alias("sampled_ctr"),
     )

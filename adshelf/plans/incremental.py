@@ -26,7 +26,7 @@ from adshelf.schemas import (
     schema_of,
 )
 from adshelf.session import concurrently
-from adshelf.sources.files import Ledger
+from adshelf.sources.files import Ledger, finished_output
 from adshelf.sources.tables import Table
 
 DAILY_COUNTS = extended(PRODUCT_VIEWS, views=LONG, impressions=LONG, clicks=LONG)
@@ -111,7 +111,7 @@ class RollingViews:
 
     def totals(self) -> DataFrame:
         """The current ``views`` of every product that has any."""
-        return self.spark.read.schema(WINDOW_TOTALS).parquet(f"{self._folder}/totals")
+        return self.spark.read.schema(WINDOW_TOTALS).parquet(finished_output(self.spark, f"{self._folder}/totals"))
 
     def start(self, traffic: Traffic, list_date: Day) -> None:
         """Save the totals that the run of ``list_date`` saw."""

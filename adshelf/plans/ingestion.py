@@ -1,11 +1,14 @@
-"""Loading raw CSV deliveries into the three typed input tables."""
+"""Loading raw CSV deliveries into the three typed input tables, and from there into the daily counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshelf.operators.ingest import accepted_rows, parse_lines, rejected_lines
-from adshelf.schemas import CSV_LINES, INPUT_SCHEMAS, INT, LONG, STRING, extended
+from adshelf.operators.traffic import Traffic
+from adshelf.plans.incremental import daily_counts_table, merge_counts
+from adshelf.schemas import CSV_LINES, INPUT_SCHEMAS, INT, LOG_SCHEMAS, LONG, STRING, extended
 from adshelf.session import concurrently
+from adshelf.sources.files import Ledger
 from adshelf.sources.tables import Table
 
 
@@ -31,3 +34,16 @@ def ingest(lines: DataFrame, base: str, delivery: int = 1) -> None:
         table.replace(rows.withColumn("delivery", F.lit(delivery)), [(delivery,)])
 
     concurrently(spark, write, outputs)
+    _ingested_deliveries(spark, base).record(str(delivery))
+
+
+def count_delivery(spark: SparkSession, base: str, delivery: int = 1) -> bool:
+    """Add an ingested delivery's events to the daily counts, once; tell whether it was new."""
+    if str(delivery) not in _ingested_deliveries(spark, base):
+        raise ValueError(f"delivery {delivery} has not been ingested")
+    logs = {log: ingested_table(spark, base, log).read([(delivery,)]) for log in LOG_SCHEMAS}
+    return merge_counts(daily_counts_table(spark, base), delivery, Traffic.of(**logs))
+
+
+def _ingested_deliveries(spark: SparkSession, base: str) -> Ledger:
+    return Ledger(spark, f"{base}/ingested/_deliveries")

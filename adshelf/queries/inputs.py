@@ -6,10 +6,13 @@ from adshelf.operators import generate
 from adshelf.operators.frames import labelled, union_all
 from adshelf.operators.ingest import audit_files
 from adshelf.operators.log_health import preview
+from adshelf.operators.traffic import Traffic
+from adshelf.plans.daily import run_daily
 from adshelf.plans.exports import export_inputs, index_exported_logs
-from adshelf.plans.ingestion import ingest, ingested_table
+from adshelf.plans.incremental import daily_counts_table
+from adshelf.plans.ingestion import count_delivery, ingest, ingested_table
 from adshelf.queries import shared_sql as sql
-from adshelf.queries.dataset import Dataset
+from adshelf.queries.dataset import LOGICAL_DATE, Dataset
 from adshelf.schemas import ADS_VIEWS, INPUT_SCHEMAS, LOG_SCHEMAS
 from adshelf.session import concurrently
 from adshelf.sources.files import materialize, scratch_folder
@@ -64,6 +67,33 @@ FROM checked WHERE finding = 'good'
 """
 
 
+def daily_run_from_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the raw CSV deliveries, add them to the daily counts, and publish a day's lists from those counts."""
+    base = scratch_folder(spark, "deliveries")
+    ingest(Dataset(spark, sf_dir)["csv_lines"], base)
+    count_delivery(spark, base)
+    traffic = Traffic(daily_counts_table(spark, base).read(), ingested_table(spark, base, "advertiser_ids").read())
+    return run_daily(spark, base, LOGICAL_DATE, traffic=traffic)
+
+
+DAILY_RUN_FROM_DELIVERIES_SQL = f"""
+WITH {_CHECKED_LINES},
+totals AS (
+    SELECT advertiser_id, product_id, DATE '2025-06-25' AS date,
+        count(*) FILTER (suffix(file_path, '/product_views.csv')) AS views,
+        count(*) FILTER (type = 'impression') AS impressions, count(*) FILTER (type = 'click') AS clicks
+    FROM checked
+    WHERE finding = 'good' AND product_id IS NOT NULL AND date_text BETWEEN '2025-06-18' AND '2025-06-24'
+        AND advertiser_id IN (
+            SELECT advertiser_id FROM checked WHERE finding = 'good' AND suffix(file_path, '/advertiser_ids.csv')
+        )
+    GROUP BY advertiser_id, product_id
+),
+{sql.RANKED_TOTALS}
+SELECT model, advertiser_id, date, product_id AS product_reco, rank FROM lists
+"""
+
+
 def csv_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered file's header check, and its bad lines counted by cause."""
     return audit_files(Dataset(spark, sf_dir)["csv_lines"])

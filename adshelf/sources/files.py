@@ -47,6 +47,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of ``folder``, without listing the rest; None if it is empty or missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return None
+    entries = file_system.listStatusIterator(location)
+    return entries.next().getPath().toString() if entries.hasNext() else None
+
+
+def finished_output(spark: SparkSession, folder: str) -> str:
+    """``folder``, if a write to it has finished. What a failed write leaves behind would read as an empty table."""
+    if any_child(spark, folder) is None or exists(spark, f"{folder}/_temporary"):
+        raise FileNotFoundError(f"{folder} is missing or was not written to the end")
+    return folder
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     file_system, location = _locate(spark, source)

@@ -14,6 +14,8 @@ from adshelf.sources.files import Ledger
 Partition = Sequence[object]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Every task may write to this many partitions without a shuffle to keep the number of files down.
 FEW_PARTITIONS = 4
 
 
@@ -60,22 +62,13 @@ class Table:
 
         Other partitions are not touched, and nothing changes before all new files are complete.
         """
-        before = {folder: files.child_names(self.spark, folder) for folder in map(self._folder, partitions)}
-        rows = self._conform(rows)
-        if not 0 < len(before) <= FEW_PARTITIONS:
-            # Gathers small partitions into few files and, unlike repartition(), splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-        for folder, old_files in before.items():
-            if old_files and files.child_names(self.spark, folder) == old_files:
-                empty_frame(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        self.recover()
+        self._overwrite(rows, partitions)
 
     def revise(self, change: str, partitions: Sequence[Partition], edit: Callable[[DataFrame], DataFrame]) -> bool:
         """Replace ``partitions`` by ``edit(their rows)``, once per name ``change``; tell whether it was new.
 
-        The result is saved beside the table before any partition is replaced. After a stop, the next change (or
+        The result is saved beside the table before any partition is replaced. After a stop, the next write (or
         ``recover``) finishes from that copy, so no row is lost and ``edit`` never sees its own output.
         """
         if self.has_applied(change):
@@ -108,10 +101,24 @@ class Table:
             return
 
         def apply() -> None:
-            self.replace(self.spark.read.schema(self.schema).parquet(self._staged_rows), note["partitions"])
+            self._overwrite(self.spark.read.schema(self.schema).parquet(self._staged_rows), note["partitions"])
 
         self.changes.once(note["change"], apply)
 
+    def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        old_files = {folder: files.any_child(self.spark, folder) for folder in map(self._folder, partitions)}
+        rows = self._conform(rows)
+        if not 0 < len(old_files) <= FEW_PARTITIONS:
+            # Gathers small partitions into few files and, unlike repartition(), splits large ones over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+        # Spark leaves a partition alone if it has no new rows for it, which shows in an old file still being there.
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                empty_frame(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+
     @property
     def _staged_rows(self) -> str:
         return f"{self.path}/_staged/rows"

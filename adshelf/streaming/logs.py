@@ -52,6 +52,7 @@ class DailyFunnel:
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         def latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+            # Totals only grow, so the larger one is the newer.
             both = stored.drop("ctr").unionByName(arrivals).groupBy("advertiser_id", "date")
             return both.agg(*(F.max(name).alias(name) for name in MEASURES)).withColumn("ctr", click_rate())
 

@@ -82,7 +82,8 @@ def _ranking_files(draw: random.Random) -> list[tuple]:
 def _csv_lines() -> list[tuple]:
     days = ["2025-06-14", '"2024-02-29"', "", '""', "2025-02-29", "2025-6-4", "20250614", " 2025-06-14", "２０２５-06-14"]
     fields = ["p1", "", '""', '"a,b"', '"tv40"""', '""""', 'tv40"', '"open', '"a"b', ' "a"', "a\\", "NA", "000042"]
-    body = [f"A,{field},{day}" for field in fields for day in days]
+    recent = [f"{advertiser},{field},2025-06-20" for advertiser in "AZ" for field in fields]
+    body = [f"A,{field},{day}" for field in fields for day in days] + recent[::2]
     body += ["", " ", ",,", "A,p1", "A,p1,2025-06-14,1", "A,p1,2025-06-14", f'A,"{"a,," * 9_000}",2025-06-14']
     files = {
         "raw/1/product_views.csv": ["advertiser_id,product_id,date", *body, "advertiser_id,product_id,date"],
@@ -93,6 +94,7 @@ def _csv_lines() -> list[tuple]:
         "raw/6/product_views.csv": ['advertiser_id,product_id,date,"', *body[:3]],
         "raw/1/ads_views.csv": ["type,advertiser_id,product_id,date", *(f"click,{line}" for line in body)],
         "raw/2/ads_views.csv": ["advertiser_id,product_id,type,date"],
+        "raw/3/ads_views.csv": ["type,advertiser_id,product_id,date", *(f"impression,{line}" for line in recent)],
         "raw/1/advertiser_ids.csv": ["advertiser_id", "A", "A", "", '""', "advertiser_id", "A,B"],
         "raw/2/advertiser_ids.csv": ["date,advertiser_id", "never,A"],
         "raw/old_advertiser_ids.csv": ["advertiser_id", "A"],

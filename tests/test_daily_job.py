@@ -69,6 +69,16 @@ def test_a_bad_input_leaves_the_last_filtered_logs_in_place(job):
     assert files_under(job.base) == filtered
 
 
+def test_the_remains_of_a_failed_step_are_not_taken_for_an_empty_day(job):
+    job.run(june(8))
+    deliver(job.base, "raw/ads_views.csv", "advertiser_id,product_id,type,date\nA,p1,click,someday\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        job.run(june(8))
+    with pytest.raises(FileNotFoundError):
+        job.run(june(8), steps=["top_product", "top_ctr", "publish"])
+    assert bag(job.published.read()) == bag(LISTS)
+
+
 def test_backfill_replaces_its_range_and_catch_up_only_fills_gaps(spark, base):
     published = published_table(spark, base)
     stale = [(model, "A", june(day), "stale", 1) for model in ("top_product", "top_ctr") for day in (2, 3, 4)]
@@ -101,7 +111,16 @@ def test_the_command_line_runs_the_job_and_prints_documents(job, capsys):
     assert document["top_ctr_history"] == [{"date": "2025-06-09", "product_reco": "p1", "rank": 1}]
     assert output("history", job.base, "A", "--today", "2025-06-16", status=1) == ""
     assert json.loads(output("stats", job.base))["total_advertisers_activos"] == 1
-    assert "product_views: 4 rows" in output("ingest", job.base, f"{job.base}/raw", "1")
+
+
+def test_ranking_from_ingested_and_counted_deliveries_gives_the_same_lists(job, capsys):
+    main(["ingest", job.base, f"{job.base}/raw", "1"])
+    assert "product_views: 4 rows" in capsys.readouterr().out
+    main(["count", job.base, "1"])
+    main(["daily", job.base, "--logical-date", "2025-06-08", "--from-counts"])
+    assert bag(job.published.read()) == bag(LISTS)
+    with pytest.raises(ValueError, match="has not been ingested"):
+        main(["count", job.base, "2"])
 
 
 def test_generating_never_replaces_existing_inputs(job):

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from adshelf import daily_lists, lists_for_dates, recommendations
+from adshelf import Traffic, daily_lists, lists_for_dates, recommendations
 from adshelf.functions.dates import date_range
+from adshelf.plans.incremental import daily_counts_table, merge_counts
 from adshelf.queries.dataset import Dataset
 from tests.support import june, plan_of
 
@@ -45,6 +46,13 @@ def test_a_year_of_lists_scans_the_log_once(data):
     assert operators(plan).count("Exchange") == 3
 
 
+def test_ranking_from_daily_counts_prunes_to_the_window(spark, data, base):
+    counts = daily_counts_table(spark, base)
+    merge_counts(counts, 1, data.all_traffic())
+    plan = plan_of(daily_lists(Traffic(counts.read(), data["advertiser_ids"]), june(25)))
+    assert re.search(r"PartitionFilters: .* IN \(2025-06-18,[^)]*2025-06-24\)", plan)
+
+
 def test_a_lookup_prunes_to_one_partition_and_pushes_the_advertiser_down(data, base):
     plan = plan_of(recommendations(data.copy_published(base).read(), "A", "top_ctr", june(21)))
     assert re.search(r"PartitionFilters: .*top_ctr.*2025-06-21", plan)

@@ -56,7 +56,7 @@ def test_a_named_change_is_applied_once(table):
     assert bag(table.read()) == bag([(10, june(1)), (2, june(2)), (30, None)])
 
 
-@pytest.mark.parametrize("owner, method", [(files, "write_text"), (Table, "replace"), (Ledger, "record")])
+@pytest.mark.parametrize("owner, method", [(files, "write_text"), (Table, "_overwrite"), (Ledger, "record")])
 def test_a_change_that_stops_at_any_step_is_applied_once_by_its_retry(table, owner, method):
     with stopping(owner, method):
         table.revise("tenfold", [(june(1),)], tenfold)
@@ -65,13 +65,21 @@ def test_a_change_that_stops_at_any_step_is_applied_once_by_its_retry(table, own
 
 
 def test_the_next_change_first_restores_a_partition_lost_in_a_stop(spark, table):
-    with stopping(Table, "replace"):
+    with stopping(Table, "_overwrite"):
         table.revise("first", [(june(1),)], tenfold)
-    table.replace(frame(spark, AMOUNTS, []), [(june(1),)])
+    table._overwrite(frame(spark, AMOUNTS, []), [(june(1),)])
     table.revise("second", [(june(1),)], tenfold)
     assert bag(table.read([(june(1),)])) == bag([(100, june(1))])
 
 
+def test_a_stopped_change_does_not_come_back_over_newer_rows(spark, table):
+    with stopping(Ledger, "record"):
+        table.revise("tenfold", [(june(1),), (june(2),)], tenfold)
+    table.replace(frame(spark, AMOUNTS, [(7, june(1))]))
+    table.recover()
+    assert bag(table.read()) == bag([(7, june(1)), (20, june(2)), (3, None)])
+
+
 def test_ledger_entries_may_hold_any_text(spark, base):
     ledger = Ledger(spark, f"{base}/ledger")
     ledger.record("scheduled__2025-06-24T01:45:00+00:00/1")

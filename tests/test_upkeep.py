@@ -57,7 +57,7 @@ def test_a_stopped_repair_is_finished_by_the_next_and_repairing_twice_equals_onc
     published = published_table(spark, base)
     damaged = [("b", 3), ("b", 3), ("a", 3), ("c", 1), ("c", 7)]
     published.replace(frame(spark, PUBLISHED, [("top_ctr", "A", june(1), *entry) for entry in damaged]))
-    with stopping(Table, "replace"):
+    with stopping(Table, "_overwrite"):
         maintenance.repair(published)
     assert published.read().count() == len(damaged)
     maintenance.repair(published)
