@@ -15,6 +15,7 @@ from adshelf.schemas import TIMESTAMP, WINDOW_DAYS
 
 Day = date | str
 
+# The time of day at which the nightly run starts.
 RUN_TIME = "INTERVAL '01:45' HOUR TO MINUTE"
 
 
@@ -55,6 +56,11 @@ def ranking_window(list_date: Day, days: int = WINDOW_DAYS) -> tuple[date, date]
     return shifted(list_date, -days), shifted(list_date, -1)
 
 
+def window_days(list_date: Day, days: int = WINDOW_DAYS) -> list[date]:
+    """Every date in the ``ranking_window``."""
+    return date_range(*ranking_window(list_date, days))
+
+
 def history_window(today: Day, days: int = WINDOW_DAYS) -> tuple[date, date]:
     """First and last date of the lists in a history. Today is included."""
     return ranking_window(shifted(today, 1), days)
@@ -66,7 +72,8 @@ def dated(days: Iterable[Day]) -> Column:
     A list prunes Parquet files better than a range does. One stray row dated 1970 or 2099 ruins a row group's minimum
     and maximum, but its dictionary still shows that it holds none of the listed days.
     """
-    return F.col("date").isin(sorted({as_date(day) for day in days}))
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(set(map(as_date, days))))
+    return F.expr(f"date IN ({literals})") if literals else F.lit(False)
 
 
 def first_run_seeing(received_at: Column) -> Column:

@@ -117,10 +117,11 @@ def segment_advertisers(
     weekend share, so that the numbers keep their meaning from one run to the next.
     """
     totals = traffic.views_only().totals(views=F.sum("views"), by_weekday=_views_by_weekday())
-    shares = array_to_vector(F.transform("by_weekday", lambda views: views / F.col("views")))
-    profiles = materialize(totals.where(F.col("views") >= least_views), "profiles").withColumn("features", shares)
-    if profiles.isEmpty():
-        return profiles.select("advertiser_id", "views", F.lit(0).alias("segment"))
+    totals = materialize(totals.where(F.col("views") >= least_views), "profiles")
+    shares = F.transform("by_weekday", lambda views: views / F.col("views"))
+    if totals.select(shares).distinct().limit(2).count() < 2:
+        return totals.select("advertiser_id", "views", F.lit(0).alias("segment"))
+    profiles = totals.withColumn("features", array_to_vector(shares))
 
     def cluster(start: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed + start, maxIter=CLUSTERING_STEPS, tol=1e-9).fit(profiles)

@@ -45,10 +45,13 @@ def backtest(traffic: Traffic, first: Day, last: Day, days: int = WINDOW_DAYS, s
 
     A product's traffic on the list date travels with its window totals, so the lists are never joined to the logs.
     """
+    windows = {name: Reach.days_before(name, days) for name in MEASURES}
     outcomes = {f"listed_{name}": Reach.same_day(name) for name in MEASURES}
-    totals = traffic.window_totals(date_range(first, last), days, **outcomes)
+    daily = traffic.between(shifted(first, -days), last).totals("product_id", "date")
+    totals = sliding_totals(daily, PAIR, windows | outcomes, first, last)
     lists = best_products(scored(totals), "score", size, "date", "model")
 
+    # The calendar gives a row of zeros to a day without any traffic.
     calendar = totals.sparkSession.tvf.explode(F.lit(date_range(first, last))).toDF("date")
     whole_days = union_all([traffic.between(first, last).totals("date").select("date", "views", "clicks"), calendar])
     parts = [lists.select("model", "date", *outcomes), whole_days.withColumn("model", F.explode(F.lit(list(MODELS))))]

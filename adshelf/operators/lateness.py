@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sum_if
-from adshelf.functions.dates import Day, list_date_of, ranking_window, run_start, shifted
+from adshelf.functions.dates import Day, dated, list_date_of, run_start, shifted, window_days
 from adshelf.operators.frames import distinct_dates
 from adshelf.operators.rankings import best_products, lists_for_dates, scored
 from adshelf.operators.traffic import Traffic
@@ -13,7 +13,7 @@ from adshelf.schemas import LIST_SIZE, MEASURES, WINDOW_DAYS
 
 def seen_by_run(list_date: Day, days: int = WINDOW_DAYS) -> Column:
     """Whether an event lay in the window of ``list_date`` and had arrived when that run started."""
-    return F.col("date").between(*ranking_window(list_date, days)) & (F.col("received_at") <= run_start(list_date))
+    return dated(window_days(list_date, days)) & (F.col("received_at") <= run_start(list_date))
 
 
 def replay_runs(traffic: Traffic, snapshots: DataFrame, days: int = WINDOW_DAYS, size: int = LIST_SIZE) -> DataFrame:

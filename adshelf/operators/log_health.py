@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sums
-from adshelf.functions.dates import first_run_seeing
+from adshelf.functions.dates import RUN_TIME
 from adshelf.operators.frames import labelled
 from adshelf.operators.joins import drop_members, join_lookup
 from adshelf.operators.ordering import first_rows
-from adshelf.schemas import ADS_VIEWS, CLICK, IMPRESSION, WINDOW_DAYS
+from adshelf.schemas import ADS_VIEWS, CLICK, IMPRESSION, TIMESTAMP, WINDOW_DAYS
 
 # The usual shapes of the two ids.
 ADVERTISER_ID_PATTERN = r"\A[A-Z0-9]{20}\z"
@@ -62,16 +62,22 @@ def arrival_delays(logs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 
     The percentiles come from a histogram by minute, whose size depends on the span of arrivals and not on the rows.
     """
-    received = F.col("received_at")
-    delay = F.datediff(received.cast("date"), "date").cast("long") * 1440 + F.hour(received) * 60 + F.minute(received)
-    days_to_first_run = F.datediff(first_run_seeing(received), "date")
+    elapsed = F.col("elapsed")
+    whole_minutes = elapsed.cast("interval minute")
+    # The cast cuts toward zero, which is one minute too high for a row that came before its day began.
+    delay = whole_minutes.cast("long") - (elapsed < whole_minutes).cast("long")
+
+    def missed_run(days_later: int) -> Column:
+        return F.count_if(elapsed > F.make_dt_interval(F.lit(days_later)) + F.expr(RUN_TIME))
+
     histogram = (
         logs.where(F.col("date").isNotNull())
+        .withColumn("elapsed", F.col("received_at") - F.col("date").cast(TIMESTAMP))
         .groupBy("log_name", "date", delay.alias("delay"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(days_to_first_run > 1).alias("missed_first_run"),
-            F.count_if(days_to_first_run > days).alias("missed_all_runs"),
+            missed_run(1).alias("missed_first_run"),
+            missed_run(days).alias("missed_all_runs"),
         )
     )
     whole_day = Window.partitionBy("date", "log_name")

@@ -13,6 +13,7 @@ from adshelf.operators.joins import join_lookup, prune_to_members
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import LIST_KEY, LIST_SIZE, MODELS, WINDOW_DAYS, checked_model
 
+# The HTTP status that each outcome of a request stands for.
 OK = 200
 BAD_MODEL = 400
 NOT_FOUND = 404
@@ -58,6 +59,7 @@ def history(
     """One advertiser's lists of the last ``days`` days, newest first, at most ``days * size`` rows per model."""
     places = _history_places(published.where(F.col("advertiser_id") == advertiser), today, days, size)
     ordered = places.select("model", "place", "date", "product_reco", "rank").orderBy(F.desc("model"), "place")
+    # The limit cuts nothing. It tells Spark that the result is small enough to sort without a shuffle.
     return ordered.limit(len(MODELS) * days * size)
 
 

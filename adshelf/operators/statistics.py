@@ -22,6 +22,8 @@ from adshelf.schemas import MODELS, TOP_PRODUCT
 ADVERTISERS = "advertisers"
 MOST_VARIED = "most_varied"
 STATISTICS = (ADVERTISERS, MOST_VARIED, *MODELS)
+
+# How many subjects a statistic names.
 LEADERS = 5
 
 

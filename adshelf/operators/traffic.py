@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sums
-from adshelf.functions.dates import Day, as_date, date_range, dated, first_run_seeing, ranking_window, shifted
+from adshelf.functions.dates import Day, as_date, date_range, dated, first_run_seeing, window_days
 from adshelf.operators.frames import union_all
 from adshelf.operators.joins import keep_members
 from adshelf.operators.sliding import Reach, sliding_totals
@@ -76,7 +76,7 @@ class Traffic:
 
     def window(self, list_date: Day, days: int = WINDOW_DAYS) -> "Traffic":
         """Only the events that the lists of ``list_date`` are made from."""
-        return self.between(*ranking_window(list_date, days))
+        return self.where(dated(window_days(list_date, days)))
 
     def views_only(self) -> "Traffic":
         """Only product views. The ad log is then not read at all."""
@@ -95,24 +95,19 @@ class Traffic:
         one_row_per_day = all(isinstance(key, str) and key == "date" for key in keys)
         return keep_members(totals, self.advertisers.select("advertiser_id"), skewed=not one_row_per_day)
 
-    def window_totals(
-        self, list_dates: Sequence[Day], days: int = WINDOW_DAYS, as_received: bool = False, **more: Reach
-    ) -> DataFrame:
-        """Per advertiser, product and list ``date``: the three measures over that date's window, and ``more`` totals.
+    def window_totals(self, list_dates: Sequence[Day], days: int = WINDOW_DAYS, as_received: bool = False) -> DataFrame:
+        """Per advertiser, product and list ``date``: the three measures over that date's window.
 
         With ``as_received``, an event counts only toward runs that started at or after its ``received_at``.
         """
-        list_dates = sorted({as_date(day) for day in list_dates})
-        totals = {name: Reach(name, "wait" if as_received else 1, days) for name in MEASURES} | more
+        list_dates = sorted(map(as_date, list_dates))
+        traffic = self.where(dated(day for list_date in list_dates for day in window_days(list_date, days)))
         if not list_dates:
-            return self.totals("product_id", "date", **{name: F.sum(r.amount) for name, r in totals.items()}).limit(0)
-
-        needed = {day for list_date in list_dates for day in date_range(*ranking_window(list_date, days))}
-        ages = {age for reach in more.values() for age in range(reach.first, reach.last + 1)}
-        traffic = self.where(dated(needed | {shifted(list_date, -age) for list_date in list_dates for age in ages}))
+            return traffic.totals("product_id", "date")
         if as_received:
             wait = F.greatest(F.lit(1), F.datediff(first_run_seeing(F.col("received_at")), "date"))
             daily = traffic.where(wait <= days).totals("product_id", "date", wait.alias("wait"))
         else:
             daily = traffic.totals("product_id", "date")
+        totals = {name: Reach(name, "wait" if as_received else 1, days) for name in MEASURES}
         return sliding_totals(daily, PAIR, totals, list_dates[0], list_dates[-1]).where(dated(list_dates))

@@ -38,7 +38,10 @@ def arrival_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ARRIVAL_DELAYS_SQL = f"""
 WITH {sql.LOGS},
-delays AS (SELECT *, floor(epoch(received_at - date::TIMESTAMP) / 60)::BIGINT AS delay FROM logs WHERE date IS NOT NULL)
+delays AS (
+    SELECT *, date_diff('minute', date::TIMESTAMP, date_trunc('minute', received_at)) AS delay
+    FROM logs WHERE date IS NOT NULL
+)
 SELECT log_name, date, count(*) AS row_count,
     count(*) FILTER (received_at > date + 1 + INTERVAL 105 MINUTE) AS missed_first_run,
     count(*) FILTER (received_at > date + 7 + INTERVAL 105 MINUTE) AS missed_all_runs,

@@ -10,6 +10,7 @@ from adshelf.queries import shared_sql as sql
 from adshelf.queries.dataset import FIRST_LIST_DATE, LAST_LIST_DATE, LIST_DATE, Dataset
 from adshelf.queries.reads import STATISTICS_AS_OF
 from adshelf.schemas import LOG_SCHEMAS, MODELS, RECEIVED_ADS_VIEWS
+from adshelf.session import concurrently
 from adshelf.sources.files import scratch_folder
 from adshelf.streaming.lists import LiveTopProduct, NightlyTopCtr
 from adshelf.streaming.logs import ClickBursts, DailyFunnel, start_active_filter
@@ -40,7 +41,7 @@ SELECT advertiser_id, product_id, type, date, received_at FROM ads_views WHERE {
 def stream_daily_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep live daily totals per active advertiser from both logs, and return the final table."""
     data, replay = Dataset(spark, sf_dir), _replay(spark)
-    views, ads = (replay.stream(log, data[log], "received_at") for log in LOG_SCHEMAS)
+    views, ads = concurrently(spark, lambda log: replay.stream(log, data[log], "received_at"), LOG_SCHEMAS)
     funnel = DailyFunnel(spark, replay.folder)
     replay.run(lambda: funnel.start(Traffic.of(views, ads, data["advertiser_ids"])), RESTART_AFTER)
     return funnel.table.read()
@@ -138,7 +139,8 @@ FROM asked LEFT JOIN found USING (model, advertiser_id, date) GROUP BY ALL
 def stream_ranking_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the four statistics current as lists are published, and return the final table."""
     data, replay = Dataset(spark, sf_dir), _replay(spark)
-    published = labelled("model", {model: replay.stream(model, data[f"stored_{model}"], "date") for model in MODELS})
+    streams = concurrently(spark, lambda model: replay.stream(model, data[f"stored_{model}"], "date"), MODELS)
+    published = labelled("model", dict(zip(MODELS, streams)))
     statistics = LiveStatistics(spark, replay.folder)
     replay.run(lambda: statistics.start(published), RESTART_AFTER)
     return statistics.table.read()

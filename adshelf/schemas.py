@@ -15,13 +15,16 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# The two ranking models, which also name their published tables.
 TOP_PRODUCT = "top_product"
 TOP_CTR = "top_ctr"
 MODELS = (TOP_PRODUCT, TOP_CTR)
 
+# By default a list is made from seven days of traffic and holds twenty products.
 WINDOW_DAYS = 7
 LIST_SIZE = 20
 
+# The event types of the ad log that count.
 IMPRESSION = "impression"
 CLICK = "click"
 

@@ -15,7 +15,7 @@ Partition = Sequence[object]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Every task may write to this many partitions without a shuffle to keep the number of files down.
+# Up to this many partitions, a write needs no shuffle to keep its number of files down.
 FEW_PARTITIONS = 4
 
 

@@ -91,6 +91,7 @@ class ClickBursts:
                 F.max("received_at").alias("last_at"),
                 F.count("*").alias("clicks"),
             )
+            .where(F.col("clicks") >= self.least_clicks)
         )
         return start_stateful(bursts, self.folder, self._alert, "append", SESSION_SETTINGS)
 
@@ -103,8 +104,7 @@ class ClickBursts:
         if files.exists(self.spark, f"{checkpoint}/state"):
             state = self.spark.read.format("statestore").load(checkpoint).select("value.*")
             still_open = state.withColumnsRenamed({"min": "first_at", "max": "last_at", "count": "clicks"})
-            self._alert(still_open, CLOSING_BATCH)
+            self._alert(still_open.where(F.col("clicks") >= self.least_clicks), CLOSING_BATCH)
 
     def _alert(self, bursts: DataFrame, batch_id: int) -> None:
-        alerts = bursts.where(F.col("clicks") >= self.least_clicks).withColumn("batch", F.lit(batch_id))
-        self.table.replace(alerts, [(batch_id,), (CLOSING_BATCH,)])
+        self.table.replace(bursts.withColumn("batch", F.lit(batch_id)), [(batch_id,), (CLOSING_BATCH,)])

@@ -150,6 +150,11 @@ def test_segments_find_planted_weekday_patterns(spark):
     assert bag(found) == bag((f"{segment}-{member}", 800, segment) for segment in range(4) for member in range(15))
 
 
+def test_advertisers_that_are_all_alike_form_one_segment(spark):
+    traffic = Traffic(frame(spark, DAILY_COUNTS, [("A", "p", june(2), 50, 0, 0), ("B", "p", june(9), 70, 0, 0)]))
+    assert bag(weekdays.segment_advertisers(traffic)) == bag([("A", 50, 0), ("B", 70, 0)])
+
+
 def test_segments_are_stable_and_explain_most_of_the_spread(spark, medium_tables):
     segments = {row.advertiser_id: row.segment for row in learning.advertiser_segments(spark, medium_tables).collect()}
     shares = ", ".join(f"avg((isodow(date) = {weekday})::INT)" for weekday in range(1, 8))
