@@ -29,25 +29,25 @@ LOG_DATES = tuple(day for day in date_range("2025-04-28", "2025-06-29") if day !
 ROWS_PER_TASK = 2_000_000
 
 
-def _row_numbers(spark: SparkSession, rows: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
-    return spark.range(0, rows, numPartitions=tasks).withColumnRenamed("id", "row_no")
+def _numbers(spark: SparkSession, name: str, count: int, rows_each: int = 1) -> DataFrame:
+    """The numbers below ``count``, in enough tasks for the rows that will be made from them."""
+    tasks = max(spark.sparkContext.defaultParallelism, count * rows_each // ROWS_PER_TASK)
+    return spark.range(0, count, numPartitions=tasks).toDF(name)
 
 
 def generate_catalog(
     spark: SparkSession, active: int, inactive: int, products: int = CATALOG_SIZE, seed: int = SEED
 ) -> DataFrame:
     """``advertiser_no, slot, advertiser_id, active, product_id`` for ``products`` slots of each advertiser."""
-    slots = _row_numbers(spark, (active + inactive) * products).select(
-        F.expr(f"row_no DIV {products}").alias("advertiser_no"), (F.col("row_no") % products).cast("int").alias("slot")
-    )
+    if products < 1:
+        raise ValueError(f"an advertiser needs at least one product, not {products}")
     draws = Draws.keyed(seed, "advertiser_no")
-    return slots.withColumns(
-        {
-            "advertiser_id": draws.fork("advertiser").identifier(ADVERTISER_ID_LENGTH),
-            "active": F.col("advertiser_no") < active,
-            "product_id": F.lower(draws.fork(F.col("slot")).identifier(PRODUCT_ID_LENGTH)),
-        }
+    return (
+        _numbers(spark, "advertiser_no", active + inactive, products)
+        .withColumn("advertiser_id", draws.fork("advertiser").identifier(ADVERTISER_ID_LENGTH))
+        .select("advertiser_no", F.explode(F.sequence(F.lit(0), F.lit(products - 1))).alias("slot"), "advertiser_id")
+        .withColumn("active", F.col("advertiser_no") < active)
+        .withColumn("product_id", F.lower(draws.fork(F.col("slot")).identifier(PRODUCT_ID_LENGTH)))
     )
 
 
@@ -93,7 +93,7 @@ def generate_logs(
 
     def log(name: str, rows: int) -> DataFrame:
         draws = Draws.keyed(seed, F.lit(name), "row_no")
-        visits = _row_numbers(spark, rows).withColumn("shop_no", 1 + draws.fork("advertiser").index(shop_count))
+        visits = _numbers(spark, "row_no", rows).withColumn("shop_no", 1 + draws.fork("advertiser").index(shop_count))
         offer_no = F.col("first_offer") + draws.fork("product").index(F.col("offers"))
         picks = join_lookup(visits, shops, ["shop_no"]).select("row_no", offer_no.alias("offer_no"))
         events = join_lookup(picks, offers, ["offer_no"]).withColumns(

@@ -11,7 +11,6 @@ from adshelf.operators.frames import distinct_dates, labelled, union_all
 from adshelf.operators.joins import drop_members
 from adshelf.operators.periods import extend_periods
 from adshelf.operators.stored_lists import newest_lists, repaired_lists
-from adshelf.operators.traffic import filter_active
 from adshelf.schemas import DATE, INT, LIST_SIZE, LONG, MODELS, PUBLISHED, STRING, extended, schema_of
 from adshelf.sources.tables import Table
 
@@ -36,15 +35,17 @@ def archive_table(spark: SparkSession, base: str) -> Table:
 def purge_inactive(published: Table, archive: Table, advertisers: DataFrame) -> None:
     """Move the rows of advertisers that are not on the active list to the archive.
 
-    The archive is written before anything is deleted. A purge takes its number from the purges that the published
+    The archive is written first and decides what is deleted. A purge takes its number from those that the published
     tables have completed, so the retry of a stopped one replaces its own archive partition and doubles nothing.
     """
     published.recover()
     number = 1 + sum(change.startswith(PURGE) for change in published.changes.entries())
     leaving = drop_members(published.read(), advertisers.select("advertiser_id"))
     archive.replace(leaving.withColumn("purge", F.lit(number)), [(number,)])
-    if affected := published.partitions_of(archive.read([(number,)])):
-        published.revise(f"{PURGE}{number}", affected, lambda rows: filter_active(rows, advertisers))
+    archived = archive.read([(number,)])
+    if affected := published.partitions_of(archived):
+        moved = archived.select("advertiser_id").distinct()
+        published.revise(f"{PURGE}{number}", affected, lambda rows: drop_members(rows, moved))
 
 
 def purge_summary(published: Table, archive: Table) -> DataFrame:

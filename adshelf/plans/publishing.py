@@ -79,6 +79,7 @@ def catch_up(
     traffic: Traffic, published: Table, first: Day, last: Day, days: int = WINDOW_DAYS, size: int = LIST_SIZE
 ) -> list[Partition]:
     """Fill the missed days in the range, touch no other, and return which they were."""
+    published.recover()
     missed = missed_days(published, first, last)
     if missed:
         lists = (

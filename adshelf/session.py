@@ -11,21 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A log row takes only a few bytes of Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Every job also gives the same results on a default session."""
-    return SparkSession.builder.appName("adshelf").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with ``settings`` and the recommended defaults. Every job gives the same results on any session."""
+    spark = SparkSession.builder.appName("adshelf").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that neither the cluster nor the session names itself, and return their keys."""
+    named = spark.conf.getAll
+    missing = [key for key in settings if key not in named]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -133,7 +134,7 @@ class EmbeddedDatabase(RankingDatabase):
 
     @classmethod
     def create(cls, spark: SparkSession, folder: str, searchable: bool = False) -> "EmbeddedDatabase":
-        """Open or make the database in a local ``folder``.
+        """Open or make the database in ``folder``, or in memory if that is not on this machine's disk.
 
         Derby cannot compare text of unlimited length. A ``searchable`` database can look advertisers up, and in return
         refuses ids of more than 32,672 characters.
@@ -141,7 +142,9 @@ class EmbeddedDatabase(RankingDatabase):
         if not is_local(spark):
             raise RuntimeError("executors cannot reach an in-process database; use the JDBC URL of a shared one")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        url = f"jdbc:derby:{folder.removeprefix('file:')};create=true"
+        location = urlsplit(folder)
+        store = "directory" if location.scheme in ("", "file") else "memory"
+        url = f"jdbc:derby:{store}:{location.path};create=true"
         database = cls(spark, url, text_type="VARCHAR(32672)" if searchable else None)
         database.create_tables()
         database._execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adshelf.functions.dates import Day, as_date, date_range, first_run_seeing, shifted
+from adshelf.operators.joins import drop_members, keep_members
 from adshelf.operators.rankings import best_products, lists_for_dates
 from adshelf.operators.traffic import Traffic
 from adshelf.plans.incremental import DAILY_COUNTS
@@ -46,7 +47,7 @@ class LiveTopProduct:
     list_date: Day
     days: int = WINDOW_DAYS
     size: int = LIST_SIZE
-    shards: int = 4
+    shards: int = 8
 
     @property
     def table(self) -> Table:
@@ -61,8 +62,11 @@ class LiveTopProduct:
 
     def _refresh(self, changed: DataFrame, batch_id: int) -> None:
         def rerank(listed: DataFrame, viewed: DataFrame) -> DataFrame:
-            contenders = listed.drop("rank").unionByName(viewed).groupBy(*PAIR, "shard")
-            return best_products(contenders.agg(F.max("views").alias("views")), "views", self.size)
+            advertisers = viewed.select("advertiser_id").distinct()
+            outdated = keep_members(listed, advertisers, skewed=False).drop("rank")
+            contenders = outdated.unionByName(viewed).groupBy(*PAIR, "shard").agg(F.max("views").alias("views"))
+            unchanged = drop_members(listed, advertisers, skewed=False)
+            return unchanged.unionByName(best_products(contenders, "views", self.size))
 
         self.table.merge(f"batch-{batch_id}", changed, rerank)
 

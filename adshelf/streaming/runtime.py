@@ -1,13 +1,12 @@
 """What the streaming jobs share: starting a query, and telling new keys from repeated ones."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adshelf.session import is_local
+from adshelf.session import is_local, set_defaults
 
 # State that grows with advertisers, products or requests is kept on disk and saved as a log of changes.
 LARGE_STATE = {
@@ -21,20 +20,6 @@ LARGE_STATE = {
 OnBatch = Callable[[DataFrame, int], None]
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session does not name itself. A query copies them when it starts."""
-    named = spark.conf.getAll
-    missing = {key: value for key, value in settings.items() if key not in named}
-    try:
-        for key, value in missing.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def start_batches(stream: DataFrame, folder: str, on_batch: OnBatch, output_mode: str = "append") -> StreamingQuery:
     """Call ``on_batch(rows, batch_id)`` for each micro-batch, with the checkpoint under ``folder``.
 
@@ -64,8 +49,13 @@ def start_stateful(
         batch.write.mode("overwrite").parquet(f"{folder}/last_batch")
         on_batch(spark.read.schema(batch.schema).parquet(f"{folder}/last_batch"), batch_id)
 
-    with _default_settings(spark, settings):
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    applied = set_defaults(spark, settings)
+    try:
         return start_batches(stream, folder, handle, output_mode)
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def count_sightings(stream: DataFrame) -> DataFrame:

@@ -53,6 +53,12 @@ def test_funnel_counts_late_rows_after_a_far_future_one_and_survives_a_crash(spa
     assert bag(funnel.table.read().select("date", "views")) == bag([(june(1), 3), (date(2099, 12, 31), 1)])
 
 
+def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, base):
+    before = spark.conf.getAll
+    feeder(spark, base, PRODUCT_VIEWS, lambda views: DailyFunnel(spark, base).start(Traffic.of(views)))()
+    assert spark.conf.getAll == before
+
+
 def test_a_product_that_dropped_out_returns_with_its_full_count(spark, base):
     lists = LiveTopProduct(spark, base, june(8), size=1)
     feed = feeder(spark, base, PRODUCT_VIEWS, lambda views: lists.start(Traffic.of(views)))
