@@ -78,7 +78,7 @@ def dated(days: Iterable[Day]) -> Column:
 
 def first_run_seeing(received_at: Column) -> Column:
     """The list date of the first run that starts at or after ``received_at``."""
-    just_before = received_at - F.expr(RUN_TIME) - F.expr("INTERVAL 1 MICROSECOND")
+    just_before = received_at - F.expr(f"{RUN_TIME} + INTERVAL 1 MICROSECOND")
     return F.date_add(just_before.cast("date"), 1)
 
 

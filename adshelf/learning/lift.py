@@ -12,6 +12,7 @@ error treats a product's days as independent.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adshelf.functions.aggregates import sum_if, sums
 from adshelf.functions.dates import Day, shifted
 from adshelf.operators.frames import distinct_dates, union_all
 from adshelf.operators.rankings import CONFIDENCE_Z
@@ -57,19 +58,24 @@ def _strata(product_days: DataFrame) -> DataFrame:
         )
         for model, other in zip(MODELS, reversed(MODELS))
     )
-    bands = (F.floor(BANDS_PER_DOUBLING * F.log2(F.col(name) + 1)).alias(f"{name}_band") for name in MEASURES)
-    listed, unlisted = (F.when(F.col("is_listed") == side, F.col("outcome")) for side in (True, False))
+    bands = {f"{name}_band": F.floor(BANDS_PER_DOUBLING * F.log2(F.col(name) + 1)) for name in MEASURES}
+    cells = (
+        product_days.withColumns(bands)
+        .groupBy("date", *bands, *MODELS, *(f"{model}_today" for model in MODELS))
+        .agg(F.count("*").alias("size"), *sums("outcome"), F.sum(F.pow("outcome", 2)).alias("squares"))
+    )
+    sides = {"listed": F.col("is_listed"), "unlisted": ~F.col("is_listed")}
+    spread = F.sum("squares") - F.pow(F.sum("outcome"), 2) / F.sum("size")
     return (
-        product_days.select("*", F.inline(F.array(*roles)))
+        cells.select("*", F.inline(F.array(*roles)))
         .groupBy("model", "date", "days_listed", "is_on_other", *bands)
         .agg(
-            F.count(listed).alias("listed"),
-            F.count(unlisted).alias("unlisted"),
-            F.avg(listed).alias("listed_mean"),
-            F.avg(unlisted).alias("unlisted_mean"),
-            F.var_samp("outcome").alias("variance"),
+            *(sum_if(on, "size").alias(side) for side, on in sides.items()),
+            *(sum_if(on, "outcome").alias(f"{side}_outcome") for side, on in sides.items()),
+            F.try_divide(spread, F.sum("size") - 1).alias("variance"),
         )
         .where(F.col("listed") > 0)
+        .withColumns({f"{side}_mean": F.try_divide(f"{side}_outcome", side) for side in sides})
     )
 
 

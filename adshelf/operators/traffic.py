@@ -105,8 +105,10 @@ class Traffic:
         if not list_dates:
             return traffic.totals("product_id", "date")
         if as_received:
-            wait = F.greatest(F.lit(1), F.datediff(first_run_seeing(F.col("received_at")), "date"))
-            daily = traffic.where(wait <= days).totals("product_id", "date", wait.alias("wait"))
+            # A row that comes after its last run waits one day longer than it reaches, and so never counts.
+            until_first_run = F.datediff(first_run_seeing(F.col("received_at")), "date")
+            wait = F.least(F.greatest(until_first_run, F.lit(1)), F.lit(days + 1))
+            daily = traffic.totals("product_id", "date", wait.alias("wait"))
         else:
             daily = traffic.totals("product_id", "date")
         totals = {name: Reach(name, "wait" if as_received else 1, days) for name in MEASURES}

@@ -73,7 +73,8 @@ class Table:
         """
         if self.has_applied(change):
             return False
-        self._conform(edit(self.read(partitions))).write.mode("overwrite").parquet(self._staged_rows)
+        revised = self._conform(edit(self.read(partitions)))
+        revised.write.mode("overwrite").options(**files.PARQUET_OPTIONS).parquet(self._staged_rows)
         note = {"change": change, "partitions": partitions}
         files.write_text(self.spark, self._staged_note, json.dumps(note, default=str))
         self.recover()
@@ -112,7 +113,7 @@ class Table:
             # Gathers small partitions into few files and, unlike repartition(), splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.mode("overwrite").options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(self.path)
 
         # Spark leaves a partition alone if it has no new rows for it, which shows in an old file still being there.
         for folder, old_file in old_files.items():

@@ -113,7 +113,7 @@ class NightlyTopCtr:
         aggregates = {name: F.sum(name) for name in MEASURES} | {"received_at": F.max("received_at")}
         counts = traffic.totals("product_id", "date", first_run.alias("first_run"), **aggregates)
         self.counts.replace(counts.withColumn("batch", F.lit(batch_id)))
-        if next_run := ads_views.agg(F.max(first_run)).first()[0]:
+        if next_run := ads_views.agg(first_run_seeing(F.max("received_at"))).first()[0]:
             self._close_through(shifted(next_run, -1))
 
     def _close_through(self, day: Day) -> None:

@@ -29,7 +29,8 @@ class Replay:
         """Lay out the deliveries of ``rows``, and return the stream on which they will arrive."""
         day = F.col(time_column).cast("date")
         number = sum((F.when(day >= as_date(cut), 1).otherwise(0) for cut in self.cuts), F.lit(1))
-        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
+        writer = rows.withColumn("delivery", number).write.options(**files.PARQUET_OPTIONS)
+        writer.partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
         files.make_folder(self.spark, f"{self.folder}/inbox/{name}")
         self.names.append(name)
         return read_inbox(self.spark, f"{self.folder}/inbox/{name}", rows.schema)
