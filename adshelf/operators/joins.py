@@ -13,16 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.session import shuffle_partitions
+from adshelf.session import planned_bytes, shuffle_partitions
 
 MEMBERSHIP_SALTS = 16
 MOST_HOT_KEYS = 1000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` is within the session's broadcast limit. Starts no job."""
+    """Whether the planner's size for ``rows`` is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return planned_bytes(rows) <= limit
 
 
 def keep_members(rows: DataFrame, members: DataFrame, skewed: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adshelf.sources import files
+from adshelf.sources.balance import gathered_by
 from adshelf.sources.files import Ledger
 
 Partition = Sequence[object]
@@ -110,8 +111,7 @@ class Table:
         old_files = {folder: files.any_child(self.spark, folder) for folder in map(self._folder, partitions)}
         rows = self._conform(rows)
         if not 0 < len(old_files) <= FEW_PARTITIONS:
-            # Gathers small partitions into few files and, unlike repartition(), splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = gathered_by(rows, self.partition_by)
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(self.path)
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from adshelf.operators import groups
 from adshelf.operators.joins import drop_members, fits_broadcast, join_lookup, keep_members, prune_to_members
 from adshelf.operators.ordering import first_rows, number_rows
-from adshelf.schemas import PRODUCT_CATALOG
-from tests.support import bag, frame, plan_of, session_with
+from adshelf.schemas import PRODUCT_CATALOG, PRODUCT_VIEWS
+from adshelf.sources.csv_files import read_written_csv, write_csv_by_date
+from adshelf.sources.tables import Table
+from tests.support import bag, frame, june, plan_of, session_with
 
 ROWS = 12_000
 
@@ -76,6 +78,17 @@ def test_lists_too_long_for_the_built_in_cut_are_still_exact(spark):
     assert numbered == cut
 
 
+def test_a_large_write_spreads_a_day_of_identical_rows_over_many_files(spark, base):
+    day = F.when(F.col("id") % 3 > 0, F.lit(june(2))).otherwise(F.lit(june(1)))
+    log = spark.range(0, 1_200_000, numPartitions=16).select(F.lit("A"), F.lit("p"), day).toDF(*PRODUCT_VIEWS.names)
+    table = Table(spark, f"{base}/table", PRODUCT_VIEWS)
+    table.replace(log)
+    write_csv_by_date(log, base, "sorted")
+    for written in (table.read(), read_written_csv(spark, f"{base}/sorted", PRODUCT_VIEWS)):
+        sizes = [row["count"] for row in written.groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 1_200_000 and max(sizes) < 0.4 * 1_200_000
+
+
 def test_a_long_chain_and_a_product_sold_by_thousands_take_few_passes(spark, monkeypatch):
     names = [f"shop{number:04}" for number in range(2000)]
     chain = [(name, side, f"link{place + side}") for place, name in enumerate(names) for side in (0, 1)]
