@@ -10,6 +10,7 @@ from adshelf.operators import groups
 from adshelf.operators.joins import drop_members, fits_broadcast, join_lookup, keep_members, prune_to_members
 from adshelf.operators.ordering import first_rows, number_rows
 from adshelf.schemas import PRODUCT_CATALOG, PRODUCT_VIEWS
+from adshelf.sources import balance
 from adshelf.sources.csv_files import read_written_csv, write_csv_by_date
 from adshelf.sources.tables import Table
 from tests.support import bag, frame, june, plan_of, session_with
@@ -89,6 +90,15 @@ def test_a_large_write_spreads_a_day_of_identical_rows_over_many_files(spark, ba
         assert sum(sizes) == 1_200_000 and max(sizes) < 0.4 * 1_200_000
 
 
+def test_a_very_large_write_splits_a_busy_day_beyond_its_salts(spark, monkeypatch):
+    monkeypatch.setattr(balance, "planned_bytes", lambda rows: 2**40)
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    one_day = session_with(spark, settings).range(0, 200_000, numPartitions=40).withColumn("date", F.lit(june(2)))
+    gathered = balance.gathered_by(one_day, ["date"]).withColumn("task", F.spark_partition_id())
+    tasks, total = gathered.agg(F.count_distinct("task"), F.sum("id")).first()
+    assert tasks > 2 * balance.SALTS and total == sum(range(200_000))
+
+
 def test_a_long_chain_and_a_product_sold_by_thousands_take_few_passes(spark, monkeypatch):
     names = [f"shop{number:04}" for number in range(2000)]
     chain = [(name, side, f"link{place + side}") for place, name in enumerate(names) for side in (0, 1)]
