@@ -65,9 +65,9 @@ class ClickHistory:
             return sum(F.col(f"{measure}_{week}") for week in range(first_week, first_week + FEATURE_WEEKS))
 
         clicks, impressions = total("clicks"), total("impressions")
-        shops = self.weeks.groupBy("advertiser_id").agg(
-            F.sum(clicks).alias("shop_clicks"), F.sum(impressions).alias("shop_impressions")
-        )
+        by_shop = {"shop_clicks": F.sum(clicks), "shop_impressions": F.sum(impressions), "shop_size": F.count("*")}
+        shops = self.weeks.groupBy("advertiser_id").agg(*(value.alias(name) for name, value in by_shop.items()))
+        shops = materialize(shops, "shops")
         all_clicks, all_impressions = shops.agg(*sums("shop_clicks", "shop_impressions")).fillna(0).first()
         overall_rate = (all_clicks + 1) / (all_impressions + 2)
 
@@ -84,7 +84,7 @@ class ClickHistory:
         }
         rows = self.weeks if products is None else products.join(self.weeks, list(PAIR), "left")
         return (
-            join_lookup(rows, shops, ["advertiser_id"], "left")
+            join_lookup(rows, shops, ["advertiser_id"], "left", weight="shop_size")
             .fillna(0)
             .withColumn("baseline_rate", rate)
             .withColumn("features", F.array(*(features[name] for name in FEATURES)))

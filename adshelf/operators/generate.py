@@ -57,7 +57,10 @@ def active_ids(catalog: DataFrame) -> DataFrame:
 
 
 def _numbered_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct offers by ``offer_no``, and by ``shop_no`` each advertiser's range of consecutive offers."""
+    """The distinct offers by ``offer_no``, and by ``shop_no`` each advertiser's range of consecutive offers.
+
+    An offer's ``chance`` is its share of its advertiser's rows.
+    """
     offers = catalog.select(*PAIR).dropna()
     entries = labelled("kind", {"offer": offers, "shop": offers.select("advertiser_id")}).distinct()
     numbered = materialize(number_rows(entries, ["kind"], PAIR, "number"), "catalog")
@@ -67,8 +70,10 @@ def _numbered_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min(F.when(is_offer, F.col("number"))).alias("first_offer"),
         F.count_if(is_offer).alias("offers"),
     )
-    shops = materialize(shops.drop("advertiser_id"), "shops")
-    return numbered.where(is_offer).select(F.col("number").alias("offer_no"), *PAIR), shops
+    shops = materialize(shops, "shops")
+    sized = join_lookup(numbered.where(is_offer), shops, ["advertiser_id"], weight="offers")
+    chances = sized.select(F.col("number").alias("offer_no"), *PAIR, (1 / F.col("offers")).alias("chance"))
+    return materialize(chances, "offers"), shops.drop("advertiser_id")
 
 
 def generate_logs(
@@ -95,8 +100,8 @@ def generate_logs(
         draws = Draws.keyed(seed, F.lit(name), "row_no")
         visits = _numbers(spark, "row_no", rows).withColumn("shop_no", 1 + draws.fork("advertiser").index(shop_count))
         offer_no = F.col("first_offer") + draws.fork("product").index(F.col("offers"))
-        picks = join_lookup(visits, shops, ["shop_no"]).select("row_no", offer_no.alias("offer_no"))
-        events = join_lookup(picks, offers, ["offer_no"]).withColumns(
+        picks = join_lookup(visits, shops, ["shop_no"], weight=F.lit(1)).select("row_no", offer_no.alias("offer_no"))
+        events = join_lookup(picks, offers, ["offer_no"], weight="chance").withColumns(
             {
                 "type": F.when(draws.fork("type").uniform() < click_share, CLICK).otherwise(IMPRESSION),
                 "date": F.get(calendar, draws.fork("date").index(len(dates)).cast("int")),

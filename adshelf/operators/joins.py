@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-The small side is broadcast if its size is within the session's ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the
-join is salted. A row's salt comes from the partition it arrives in, which also separates identical rows and does not
-depend on row order, so a retried task sends its rows where the lost one did. Both sides of a salted join are plain
-shuffles, which lets adaptive execution split whatever imbalance remains.
+The small side is measured, and broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+Otherwise the join is salted; the result is the same. A row's salt comes from the partition it arrives in, which also
+separates identical rows and does not depend on row order, so a retried task sends its rows where the lost one did. Both
+sides of a salted join are plain shuffles, which lets adaptive execution split whatever imbalance remains.
 
 Filters do not move below a salt, so filter before joining.
 """
@@ -12,17 +12,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from adshelf.session import planned_bytes, shuffle_partitions
+from adshelf.session import shuffle_partitions
+from adshelf.sources.files import materialize
 
 MEMBERSHIP_SALTS = 16
 MOST_HOT_KEYS = 1000
+WORD_BYTES = 8
+
+
+def _bytes_of(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, (StringType, BinaryType)):
+        return F.lit(WORD_BYTES)
+    return WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` is within the session's broadcast limit."""
+    """Whether ``rows``, uncompressed, are within the session's broadcast limit.
+
+    This reads them. The planner knows only the size of their files, which can be smaller by a factor of thousands.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(rows) <= limit
+    if limit < 0:
+        return False
+    [(size,)] = rows.agg(F.sum(sum(map(_bytes_of, rows.schema), WORD_BYTES))).collect()
+    return (size or 0) <= limit
 
 
 def keep_members(rows: DataFrame, members: DataFrame, skewed: bool = True) -> DataFrame:
@@ -30,33 +48,39 @@ def keep_members(rows: DataFrame, members: DataFrame, skewed: bool = True) -> Da
 
     Turn ``skewed`` off if every key is known to have few rows, which makes salting needless.
     """
-    return _test_membership(rows, members, "left_semi", skewed)
+    return _test_membership(rows, members.distinct(), "left_semi", skewed)
 
 
 def drop_members(rows: DataFrame, members: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows that ``keep_members`` leaves out."""
-    return _test_membership(rows, members, "left_anti", skewed)
+    return _test_membership(rows, members.distinct(), "left_anti", skewed)
 
 
-def prune_to_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``keep_members`` if that takes no shuffle, else all rows: saves work on rows that a later join drops anyway."""
-    return keep_members(rows, members) if fits_broadcast(members) else rows
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", weight: Column | str | None = None
+) -> DataFrame:
     """Attach the columns of ``lookup``, which has one row per key, by an ``inner`` or ``left`` join.
 
     The lookup may be as large as the rows, so only the most frequent keys are salted and have their lookup row copied.
+    ``weight`` tells from a lookup row how frequent its key is. Without it, the rows are written down and counted.
+
+    ``rows`` are computed once. ``lookup`` is read several times, so it should be a stored table.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    key_hash = F.xxhash64(*keys)
+    if weight is None:
+        rows = materialize(rows, "rows")
+        weights = rows.groupBy(key_hash).count()
+    else:
+        weights = lookup.select(key_hash, weight)
     tasks = shuffle_partitions(rows.sparkSession)
-    frequencies = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
-    hot_keys = frequencies.orderBy(F.desc("count"), "_hot_key").limit(min(tasks, MOST_HOT_KEYS)).drop("count")
+    heaviest = weights.toDF("_hot_key", "weight").orderBy(F.desc("weight"), "_hot_key").limit(min(tasks, MOST_HOT_KEYS))
+    hot_keys = heaviest.select("_hot_key").distinct()
 
     def marked(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
 
     salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(tasks)
     return _salted_join(marked(rows), marked(lookup), keys, salts, how).drop("_hot_key")
@@ -66,15 +90,16 @@ def _test_membership(rows: DataFrame, members: DataFrame, how: str, skewed: bool
     if fits_broadcast(members):
         joined = rows.join(F.broadcast(members), members.columns, how)
     elif not skewed:
-        joined = rows.join(members.distinct(), members.columns, how)
+        joined = rows.join(members.hint("merge"), members.columns, how)
     else:
         # Members are few and narrow next to the rows: copying all of them is cheaper than a pass to find hot keys.
         salts = F.lit(min(MEMBERSHIP_SALTS, shuffle_partitions(rows.sparkSession)))
-        joined = _salted_join(rows, members.distinct(), members.columns, salts, how)
+        joined = _salted_join(rows, members, members.columns, salts, how)
     return joined.select(*rows.columns)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: Column, how: str) -> DataFrame:
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # The hint keeps the planner from broadcasting, on the size of its files, what was measured as too large.
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -14,6 +14,7 @@ from adshelf.operators.frames import labelled
 from adshelf.operators.joins import drop_members, join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import ADS_VIEWS, CLICK, IMPRESSION, TIMESTAMP, WINDOW_DAYS
+from adshelf.sources.files import materialize
 
 # The usual shapes of the two ids.
 ADVERTISER_ID_PATTERN = r"\A[A-Z0-9]{20}\z"
@@ -106,5 +107,5 @@ def inactive_traffic(logs: DataFrame, advertisers: DataFrame) -> DataFrame:
     )
     plain_id = F.translate(F.trim("advertiser_id"), LOWER_CASE, LOWER_CASE.upper()).alias("plain_id")
     rejected = drop_members(counts, advertisers.select("advertiser_id"), skewed=False).select("*", plain_id)
-    matches = advertisers.groupBy(plain_id).agg(F.min("advertiser_id").alias("near_match"))
+    matches = materialize(advertisers.groupBy(plain_id).agg(F.min("advertiser_id").alias("near_match")), "matches")
     return join_lookup(rejected, matches, ["plain_id"], "left").drop("plain_id")

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import ordered_list
-from adshelf.functions.dates import Day, day_or_today, history_window
-from adshelf.operators.joins import join_lookup, prune_to_members
+from adshelf.functions.dates import Day, date_range, dated, day_or_today, history_window
+from adshelf.operators.frames import distinct_dates
+from adshelf.operators.joins import join_lookup, keep_members
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import LIST_KEY, LIST_SIZE, MODELS, WINDOW_DAYS, checked_model
+from adshelf.sources.files import materialize
 
 # The HTTP status that each outcome of a request stands for.
 OK = 200
@@ -80,10 +82,13 @@ def history_documents(
     return _history_places(published, today, days, size).groupBy("advertiser_id").agg(*arrays)
 
 
+def _calls_to(requests: DataFrame, endpoint: str) -> DataFrame:
+    return requests.where(F.col("endpoint") == endpoint).withColumn("date", F.col("requested_at").cast("date"))
+
+
 def requests_to(requests: DataFrame, endpoint: str, *arguments: str) -> DataFrame:
     """Each request to ``endpoint`` once: its ``request_id``, its day as ``date`` and the given argument columns."""
-    wanted = requests.where(F.col("endpoint") == endpoint)
-    return wanted.select("request_id", F.col("requested_at").cast("date").alias("date"), *arguments).distinct()
+    return _calls_to(requests, endpoint).select("request_id", "date", *arguments).distinct()
 
 
 def is_known_model() -> Column:
@@ -94,11 +99,12 @@ def is_known_model() -> Column:
 def answer_recommendation_requests(requests: DataFrame, published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """The ``status`` and ``recommendations`` of every list request, as of its own day.
 
-    Each list is cut and nested once, however many requests ask for it.
+    Only the days asked about are read. Each list asked for is cut and nested once, however many requests want it.
     """
+    calls = _calls_to(requests, "recommendations")
+    wanted = keep_members(published.where(dated(distinct_dates(calls))), calls.select(*LIST_KEY))
     asked = requests_to(requests, "recommendations", "advertiser_id", "model")
-    wanted = prune_to_members(published, asked.select(*LIST_KEY).distinct())
-    answers = join_lookup(asked, _nested_lists(wanted, size), LIST_KEY, "left")
+    answers = join_lookup(asked, materialize(_nested_lists(wanted, size), "lists"), LIST_KEY, "left")
     found = F.col("recommendations")
     status = F.when(~is_known_model(), BAD_MODEL).when(found.isNull(), NOT_FOUND).otherwise(OK)
     return answers.select("request_id", status.alias("status"), F.coalesce(found, F.array()).alias("recommendations"))
@@ -109,23 +115,28 @@ def answer_history_requests(
 ) -> DataFrame:
     """The ``status`` and both histories of every history request, as of its own day.
 
-    Each distinct question, an advertiser and a day, is answered once from that advertiser's nested daily lists.
+    Only the days and advertisers that some history covers are read. Each distinct question, an advertiser and a day, is
+    answered once from that advertiser's nested daily lists.
     """
     most = days * size
+    calls = _calls_to(requests, "history")
     asked = requests_to(requests, "history", "advertiser_id").withColumnRenamed("date", "today")
     needed_days = (
-        asked.select("advertiser_id", "today")
+        calls.select("advertiser_id", F.col("date").alias("today"))
         .distinct()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("date", F.date_sub("today", F.col("age")))
     )
-    daily = _list_places(published, most).groupBy(*LIST_KEY).agg(ordered_list(_history_entry(), "place").alias("day"))
+    covered = (day for today in distinct_dates(calls) for day in date_range(*history_window(today, days)))
+    wanted = keep_members(published.where(dated(covered)), needed_days.select("advertiser_id", "date"))
+    daily = _list_places(wanted, most).groupBy(*LIST_KEY).agg(ordered_list(_history_entry(), "place").alias("day"))
     arrays = (
         F.slice(F.flatten(ordered_list(F.col("day"), "age", F.col("model") == model)), 1, most).alias(column)
         for model, column in HISTORY_COLUMNS.items()
     )
     histories = needed_days.join(daily, ["advertiser_id", "date"]).groupBy("advertiser_id", "today").agg(*arrays)
-    answers = join_lookup(asked, histories.withColumn("status", F.lit(OK)), ["advertiser_id", "today"], "left")
+    found = materialize(histories.withColumn("status", F.lit(OK)), "histories")
+    answers = join_lookup(asked, found, ["advertiser_id", "today"], "left")
     return answers.select(
         "request_id",
         F.coalesce("status", F.lit(NOT_FOUND)).alias("status"),

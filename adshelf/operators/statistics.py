@@ -18,6 +18,7 @@ from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.operators.reads import requests_to
 from adshelf.schemas import MODELS, TOP_PRODUCT
+from adshelf.sources.files import materialize
 
 ADVERTISERS = "advertisers"
 MOST_VARIED = "most_varied"
@@ -157,4 +158,4 @@ def answer_stats_requests(requests: DataFrame, published: DataFrame) -> DataFram
     """The statistics document of every statistics request, as of its own day."""
     asked = requests_to(requests, "stats")
     documents = statistics_by_day(published, asked).groupBy(F.col("as_of").alias("date")).agg(*_document_fields())
-    return join_lookup(asked, documents, ["date"]).drop("date")
+    return join_lookup(asked, materialize(documents, "documents"), ["date"]).drop("date")

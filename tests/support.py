@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -96,6 +97,11 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def operators_of(result: DataFrame) -> list[str]:
+    """The names of the plan's operators, children before their parents."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+
+
 @contextmanager
 def stopping(owner: type, method: str, call: int = 1, raises: type[Exception] = Stop) -> Iterator[None]:
     """Expect the block to die just before its ``call``-th call of a method."""

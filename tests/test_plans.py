@@ -1,14 +1,19 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from adshelf import Traffic, daily_lists, lists_for_dates, recommendations
 from adshelf.functions.dates import date_range
+from adshelf.operators import generate
+from adshelf.operators.reads import answer_history_requests, answer_recommendation_requests
 from adshelf.plans.incremental import daily_counts_table, merge_counts
+from adshelf.queries import reports
 from adshelf.queries.dataset import Dataset
-from tests.support import june, plan_of
+from adshelf.schemas import API_REQUESTS
+from tests.support import at, files_under, frame, june, operators_of, plan_of
 
 
 @pytest.fixture
@@ -16,9 +21,9 @@ def data(spark, small_tables):
     return Dataset(spark, small_tables)
 
 
-def operators(plan):
-    """Operator names, children before their parents."""
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+@pytest.fixture
+def large_data(large_table_spark, small_tables):
+    return Dataset(large_table_spark, small_tables)
 
 
 def test_a_model_scans_only_its_own_log_columns_and_days(data):
@@ -28,22 +33,24 @@ def test_a_model_scans_only_its_own_log_columns_and_days(data):
 
 
 def test_both_models_share_two_shuffles_and_a_small_active_list_is_applied_at_the_scan(data):
-    steps = operators(plan_of(daily_lists(data.active_traffic(), june(25))))
-    assert steps.count("Exchange") == 2
-    assert steps.count("WindowGroupLimit") == 2
-    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
+    steps = operators_of(daily_lists(data.active_traffic(), june(25)))
+    at_the_scans, after_them = steps[: steps.index("Union")], steps[steps.index("Union") :]
+    assert at_the_scans.count("BroadcastHashJoin") == 2
+    assert after_them.count("Exchange") == 2
+    assert after_them.count("WindowGroupLimit") == 2
 
 
-def test_with_a_large_active_list_the_logs_are_aggregated_before_any_shuffle(large_table_spark, small_tables):
-    steps = operators(plan_of(daily_lists(Dataset(large_table_spark, small_tables).active_traffic(), june(25))))
+def test_with_a_large_active_list_the_logs_are_aggregated_before_any_shuffle(large_data):
+    steps = operators_of(daily_lists(large_data.active_traffic(), june(25)))
     assert steps.index("HashAggregate") < steps.index("Exchange")
     assert "BroadcastExchange" not in steps
 
 
 def test_a_year_of_lists_scans_the_log_once(data):
-    plan = plan_of(lists_for_dates(data.active_ads(), date_range("2025-01-01", "2025-12-31"), ["top_ctr"]))
-    assert plan.count("ads_views.parquet") == 1
-    assert operators(plan).count("Exchange") == 3
+    lists = lists_for_dates(data.active_ads(), date_range("2025-01-01", "2025-12-31"), ["top_ctr"])
+    steps = operators_of(lists)
+    assert plan_of(lists).count("ads_views.parquet") == 1
+    assert steps[steps.index("BroadcastHashJoin") :].count("Exchange") == 3
 
 
 def test_ranking_from_daily_counts_prunes_to_the_window(spark, data, base):
@@ -57,4 +64,30 @@ def test_a_lookup_prunes_to_one_partition_and_pushes_the_advertiser_down(data, b
     plan = plan_of(recommendations(data.copy_published(base).read(), "A", "top_ctr", june(21)))
     assert re.search(r"PartitionFilters: .*top_ctr.*2025-06-21", plan)
     assert "EqualTo(advertiser_id,A)" in plan
-    assert "Exchange" not in operators(plan)
+    assert "Exchange" not in plan
+
+
+def test_generating_a_log_makes_its_rows_once(large_table_spark):
+    logs = generate.generate_logs(generate.generate_catalog(large_table_spark, 3, 1), 100, 100)
+    assert [operators_of(log).count("Range") for log in logs.values()] == [1, 1]
+
+
+def test_the_inactive_traffic_report_scans_no_log_twice(large_table_spark, small_tables):
+    plan = plan_of(reports.inactive_traffic(large_table_spark, small_tables))
+    assert plan.count("ads_views.parquet") <= 1 and plan.count("product_views.parquet") <= 1
+
+
+@pytest.mark.parametrize(
+    "endpoint, answer, days",
+    [("recommendations", answer_recommendation_requests, [21]), ("history", answer_history_requests, range(15, 22))],
+)
+def test_requests_read_only_the_days_they_ask_about(large_data, base, endpoint, answer, days):
+    table = large_data.copy_published(base)
+    advertiser = table.read([("top_ctr", june(21))]).first().advertiser_id
+    needed = {f"date={june(day)}" for day in days}
+    for path in map(Path, files_under(table.path)):
+        if path.parent.name not in needed:
+            # Damage made up for the test: reading any other day now fails.
+            path.write_bytes(b"unreadable")
+    requests = frame(large_data.spark, API_REQUESTS, [(1, at(21), endpoint, advertiser, "top_ctr")])
+    assert [row.status for row in answer(requests, table.read()).collect()] == [200]

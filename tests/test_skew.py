@@ -7,13 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adshelf.operators import groups
-from adshelf.operators.joins import drop_members, fits_broadcast, join_lookup, keep_members, prune_to_members
+from adshelf.operators.joins import drop_members, fits_broadcast, join_lookup, keep_members
 from adshelf.operators.ordering import first_rows, number_rows
 from adshelf.schemas import PRODUCT_CATALOG, PRODUCT_VIEWS
+from adshelf.session import planned_bytes
 from adshelf.sources import balance
 from adshelf.sources.csv_files import read_written_csv, write_csv_by_date
 from adshelf.sources.tables import Table
-from tests.support import bag, frame, june, plan_of, session_with
+from tests.support import bag, frame, june, operators_of, plan_of, session_with
 
 ROWS = 12_000
 
@@ -34,11 +35,38 @@ def largest_task_share(rows):
 
 
 def test_only_a_side_within_the_limit_is_broadcast(spark):
-    small, large = even_keys(spark), spark.range(10**9).toDF("key")
+    small, large = even_keys(spark), spark.range(10**6).toDF("key")
     assert fits_broadcast(small) and not fits_broadcast(large)
     assert "_salt" not in plan_of(keep_members(large, small.select("key")))
     assert "Broadcast" not in plan_of(keep_members(large, large.alias("members")))
-    assert prune_to_members(small, large) is small
+
+
+def test_members_are_deduplicated_below_a_broadcast(spark, base):
+    spark.range(5_000_000).select((F.col("id") % 2).alias("key")).write.parquet(f"{base}/repeats")
+    repeats = spark.read.parquet(f"{base}/repeats")
+    assert planned_bytes(repeats) < 2**20 and not fits_broadcast(repeats)
+    kept = keep_members(even_keys(spark), repeats)
+    steps = operators_of(kept)
+    assert steps.index("HashAggregate") < steps.index("BroadcastExchange")
+    assert bag(kept) == bag([(0, 0)])
+
+
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, base):
+    wide = spark.range(2000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("value"))
+    wide.write.parquet(f"{base}/wide")
+    lookup = spark.read.parquet(f"{base}/wide")
+    assert planned_bytes(lookup) < 2**20
+    assert "SortMergeJoin" in operators_of(join_lookup(skewed(spark), lookup, ["key"]))
+
+
+@pytest.mark.parametrize("weight", [None, "frequency"])
+def test_a_salted_lookup_computes_its_rows_once(large_table_spark, weight):
+    computed = large_table_spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: computed.add(1) or key, "long").asNondeterministic()
+    rows = skewed(large_table_spark).withColumn("key", counted("key"))
+    lookup = even_keys(large_table_spark).withColumn("frequency", -F.col("key"))
+    assert largest_task_share(join_lookup(rows, lookup, ["key"], "left", weight)) < 0.4
+    assert computed.value == ROWS
 
 
 def test_salted_membership_splits_even_identical_rows(large_table_spark):
