@@ -23,9 +23,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
 
 
 def texts_of(rows: pa.RecordBatch | pa.Table) -> pa.Array:
-    """The ``text`` column in one piece, with empty texts for nulls."""
+    """A copy of the ``text`` column in one piece, with empty texts for nulls.
+
+    The copy starts at the first byte of its buffer, which Arrow's ``ascii_lower`` relies on and a cast slice does not.
+    """
     texts = rows["text"].cast(pa.large_string()).fill_null("")
-    return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    return pa.concat_arrays([texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts])
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
