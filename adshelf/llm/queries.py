@@ -20,6 +20,7 @@ from adshelf.llm.licenses import scan_licenses
 from adshelf.llm.line_dedup import MIN_SITES, remove_boilerplate
 from adshelf.llm.mixing import mix_domains
 from adshelf.llm.packing import ids_checksum, pack_documents
+from adshelf.llm.toxicity import fit_toxicity, score_toxicity
 from adshelf.llm.url_filter import ALLOW, BLOCK, PATTERN, SITE, judge_urls
 from adshelf.operators.frames import labelled
 from adshelf.sources.files import scratch_folder
@@ -174,6 +175,14 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the documents is ``held_out``: their labels are not learnt from."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity(documents, labels_from(read_table(spark, sf_dir, "labels").where(~held_out), "toxic"))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "witness")
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of identical texts, of which the largest id stays.
 
