@@ -132,9 +132,9 @@ def seed_regions(texts: DataFrame, counts: DataFrame, metric: Jaccard) -> DataFr
         shared.unionByName(sizes, allowMissingColumns=True)
         .groupBy("doc_id", "rarity", "pivot")
         .agg(F.sum("amount").alias("amount"))
-        .withColumn("commoner", F.sum("amount").over(commonest_first) - F.col("amount"))
+        .withColumn("as_common", F.sum("amount").over(commonest_first))
         .withColumn("size", F.max(F.when(is_size, F.col("amount"))).over(own))
-        .where(~is_size & (100 * F.col("commoner") < metric.percent * F.col("size")))
+        .where(~is_size & (100 * F.col("as_common") >= metric.percent * F.col("size")))
         .select(F.col("pivot").alias("region"), "doc_id", "size")
         .distinct()
     )
