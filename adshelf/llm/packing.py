@@ -8,19 +8,17 @@ more than its own pieces.
 import os
 import zlib
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from adshelf.functions.draws import Draws
 from adshelf.llm.arrays import binaries_of, bounds_of, bytes_of, owners_of, ranges_of, text_slices, texts_of
 from adshelf.llm.columns import literal_table
 from adshelf.llm.pack_plan import Slot, plan_slots
-from adshelf.llm.tokens import Encoder, keeps_words_apart
+from adshelf.llm.tokens import Encoder, load_encoder
 from adshelf.session import shuffle_partitions
 from adshelf.sources.files import materialize
 
@@ -28,26 +26,28 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW = 2048
 END_ID = 1
 MAX_PADDING_SHARE = 1 / 64
-GROUPS_PER_TASK = 8
+GROUPS_PER_TASK = 32
+BYTES_ENCODED_TOGETHER = 32 * 2**20
+BYTES_CUT_TOGETHER = 2**19
 
 
-def _pieces(documents: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
-    by_word = keeps_words_apart(definition)
-    highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    id_type = np.dtype("<u2" if highest_id < 2**16 else "<u4")
+def _pieces(documents: DataFrame, encoder: Encoder, window: int, end_id: int) -> DataFrame:
+    id_type = "<u2" if max(encoder.highest_id, end_id) < 2**16 else "<u4"
+
+    def pieces_of(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        doc_tokens = np.diff(bounds) + 1
+        counts = -(-doc_tokens // window)
+        owners, starts = owners_of(counts), ranges_of(np.zeros_like(counts), counts) * window
+        lengths = np.minimum(doc_tokens[owners] - starts, window)
+        piece_ids = binaries_of(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds_of(lengths))
+        columns = [doc_ids.take(owners), starts, lengths, doc_tokens[owners], piece_ids]
+        return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_slices(batches):
-            encoder = encoder or Encoder(definition, by_word, id_type)
-            ids, bounds = encoder.encode(texts_of(batch))
-            doc_tokens = np.diff(bounds) + 1
-            counts = -(-doc_tokens // window)
-            owners, starts = owners_of(counts), ranges_of(np.zeros_like(counts), counts) * window
-            lengths = np.minimum(doc_tokens[owners] - starts, window)
-            piece_ids = binaries_of(np.insert(ids, bounds[1:], end_id), bounds_of(lengths))
-            columns = [batch["doc_id"].take(owners), starts, lengths, doc_tokens[owners], piece_ids]
-            yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+        for batch in text_slices(batches, BYTES_ENCODED_TOGETHER):
+            slices = list(text_slices([batch], BYTES_CUT_TOGETHER))
+            for rows, encoded in zip(slices, encoder.encode(list(map(texts_of, slices)))):
+                yield pieces_of(rows["doc_id"], *encoded)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -116,8 +116,8 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError(f"a window holds at least one id, not {window}")
-    definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text("utf-8")
-    pieces = materialize(_pieces(documents, definition, window, end_id), "pieces")
+    encoder = load_encoder(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    pieces = materialize(_pieces(documents, encoder, window, end_id), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     plan = plan_slots(histogram, window, int(max_padding_share * window))
     slots = literal_table(documents.sparkSession, ", ".join(f"{name} long" for name in Slot._fields), plan)

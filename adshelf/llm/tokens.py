@@ -1,35 +1,98 @@
-"""Turning texts into token ids with a ``tokenizers`` file, encoding each distinct word only once."""
+"""Turning texts into the ids that a ``tokenizers`` file gives them with ``add_special_tokens=False``."""
 
 import json
 import os
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from adshelf.llm.arrays import binaries_of, bounds_of, bytes_of, ranges_of
 
-MOST_REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 32
+# How byte-level BPE splits a text, and the bytes that its files spell as themselves.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# tiktoken needs quadratic time and an unbounded stack for a very long word.
+LONGEST_WORD_BYTES = 1_000
 
+Encoded = tuple[np.ndarray, np.ndarray]
 
-def keeps_words_apart(definition: str) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, whose tokens never run from a visible character into white space."""
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    added = settings.get("added_tokens") or []
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
-        and all("!" <= character <= "~" for token in added for character in token["content"])
-    )
 
+@dataclass(frozen=True, eq=False)
+class Encoder:
+    """Any tokenizer, applied to whole texts. It is built from its ``definition`` when a task first uses it."""
+
+    definition: str
+    highest_id: int
+
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[Encoded]:
+        """For each slice of texts: all their ids end to end, and the bounds between the texts."""
+        for texts in slices:
+            ids = list(map(self._ids_of, texts.to_pylist()))
+            yield np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark has given this task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+@dataclass(frozen=True, eq=False)
+class WordEncoder(Encoder):
+    """Plain byte-level BPE, several times faster with the same ids.
+
+    Its tokens never run from a visible character into white space, so texts are cut there and each distinct word is
+    encoded once. The merges run in ``tiktoken``, from the same vocabulary.
+    """
+
+    ranks: dict[bytes, int]
+    added_tokens: dict[str, int]
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """``bounds``, and every space or line feed after a character that surely is no white space.
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[Encoded]:
+        words, text_bounds = zip(*map(_words_of, slices))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        known_ids, id_bounds = self._encode_words(coded.dictionary)
+        id_counts, all_places = np.diff(id_bounds), coded.indices.to_numpy()
+        for places, bounds in zip(np.split(all_places, bounds_of(list(map(len, words)))[1:-1]), text_bounds):
+            yield known_ids[ranges_of(id_bounds[places], id_counts[places])], bounds_of(id_counts[places])[bounds]
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        """Words that would be cut apart again anyway are encoded in one call, and told apart by their bytes."""
+        data, bounds = bytes_of(words)
+        is_long = np.diff(bounds, append=bounds[-1]) > LONGEST_WORD_BYTES
+        calls = np.flatnonzero(~_is_cut(data)[bounds] | is_long | np.roll(is_long, 1))
+        parts = [np.empty(0, np.uint32)]
+        for first, end in zip(calls, calls[1:]):
+            text = data[bounds[first] : bounds[end]].tobytes().decode()
+            parts.append(self._ids_of(text) if is_long[first] else self._merge(text))
+        ids = np.concatenate(parts)
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+
+    @cached_property
+    def _merge(self) -> Callable[[str], np.ndarray]:
+        vocabulary = {"mergeable_ranks": self.ranks, "special_tokens": self.added_tokens}
+        encoding = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_SPLIT, **vocabulary)
+        return partial(encoding.encode_to_numpy, allowed_special="all")
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        tokens = self.ranks | self.added_tokens
+        return np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int32)
+
+
+def _is_cut(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether a space or line feed follows a character that surely is no white space.
 
     Those are the visible ASCII characters and everything from U+00C0 to U+07FF. Leaving a cut out changes no id.
     """
@@ -37,54 +100,43 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    return is_cut
+
+
+def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, bounds = bytes_of(texts)
+    is_cut = _is_cut(data)
     is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut)
+    return binaries_of(data, cuts), np.searchsorted(cuts, bounds)
 
 
-class Encoder:
-    """One task's tokenizer. The ids are exactly those of ``Tokenizer.encode(text, add_special_tokens=False)``."""
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer does nothing but the usual split and merges, with its ids in the order of the merges."""
+    model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or settings["normalizer"]:
+        return False
+    plain = sorted(model["vocab"].keys() - {token["content"] for token in added}, key=model["vocab"].get)
+    return (
+        splitter["use_regex"]
+        and not splitter["add_prefix_space"]
+        and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and plain[256:] == list(map("".join, model["merges"]))
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and all("!" <= character <= "~" for token in added for character in token["content"])
+    )
 
-    def __init__(self, definition: str, by_word: bool, id_type: np.dtype) -> None:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word, self._id_type = by_word, id_type
-        self._remembered: dict[str, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between the texts."""
-        if not self._by_word:
-            return self._ids_of(texts.to_pylist(), is_pretokenized=False)
-        data, bounds = bytes_of(texts)
-        cuts = _word_bounds(data, bounds)
-        words = binaries_of(data, cuts).view(pa.string()).dictionary_encode()
-        encoded, byte_bounds = bytes_of(pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary()))
-        known_ids = encoded.view(self._id_type)
-        id_bounds, places = byte_bounds // known_ids.itemsize, words.indices.to_numpy()
-        lengths = np.diff(id_bounds)[places]
-        return known_ids[ranges_of(id_bounds[places], lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        new = [word for word, ids in zip(words, encoded) if ids is None]
-        calls = [new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL)]
-        ids, _ = self._ids_of(calls, is_pretokenized=True)
-        _, word_bounds = bytes_of(pa.array(new, pa.large_string()))
-        fresh = binaries_of(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)).to_pylist()
-        if len(self._remembered) < MOST_REMEMBERED_WORDS:
-            self._remembered.update(zip(new, fresh))
-        waiting = iter(fresh)
-        return [known or next(waiting) for known in encoded]
-
-    def _ids_of(self, inputs: list, is_pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = [], [0]
-        for item in inputs:
-            [encoding] = self._tokenizer.encode_batch_fast([item], is_pretokenized, add_special_tokens=False)
-            ids += encoding.ids
-            bounds.append(len(ids))
-        return np.array(ids, self._id_type), np.array(bounds)
+
+def load_encoder(path: str) -> Encoder:
+    """The encoder for a ``tokenizers`` file on this machine. It can be sent to tasks."""
+    tokenizer = Tokenizer.from_file(path)
+    definition, highest_id = tokenizer.to_str(), max(tokenizer.get_vocab().values())
+    settings = json.loads(definition)
+    if not _is_plain_byte_level(settings):
+        return Encoder(definition, highest_id)
+    others = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
+    byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    vocabulary = settings["model"]["vocab"].items()
+    ranks = {bytes(map(byte_of.get, token)): rank for token, rank in vocabulary if token not in added}
+    return WordEncoder(definition, highest_id, ranks, added)
