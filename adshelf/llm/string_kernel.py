@@ -4,7 +4,7 @@ Two words are alike to the degree that they share subsequences of a few characte
 characters. A subsequence may skip characters and counts less for each, so ``idxiot`` stays close to ``idiot``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,12 +15,15 @@ from adshelf.llm.arrays import bounds_of, owners_of, run_starts, slices_of
 SUBSEQUENCE_LENGTH = 4
 MOST_GAPS = 2
 GAP_DECAY = 0.7
+# The margin of a word that resembles no landmark. It is fixed on the negative side: being unknown is no evidence.
+BIAS = -1.0
 
 HASH_BITS = 21
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 DIMENSIONS = 2**HASH_BITS
 CHARACTERS_PER_BLOCK = 20_000
 NEWTON_STEPS = 20
+SMALLEST_SCALE = 1e-4
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,12 +47,17 @@ class Spectra:
         parts = (np.add.reduceat(weights[columns] * values, bounds[:-1]) for bounds, columns, values in self.blocks)
         return np.concatenate([np.empty(0), *parts])
 
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Each word's margin under a fitted machine."""
+        return self.dot(weights) + BIAS
+
     def combine(self, coefficients: np.ndarray) -> np.ndarray:
         """The dense sum of the words' vectors, each times its coefficient."""
         total, first = np.zeros(DIMENSIONS), 0
         for bounds, columns, values in self.blocks:
             sizes = np.diff(bounds)
-            np.add.at(total, columns, np.repeat(coefficients[first : first + len(sizes)], sizes) * values.astype(float))
+            own = coefficients[first : first + len(sizes)].astype(float)
+            np.add.at(total, columns, np.repeat(own, sizes) * values)
             first += len(sizes)
         return total.astype(np.float32)
 
@@ -63,7 +71,7 @@ class Spectra:
             dense[places[columns], landmark] = values
         return np.array([values @ dense[places[columns]] for columns, values in self._vectors()])
 
-    def _vectors(self):
+    def _vectors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for bounds, columns, values in self.blocks:
             yield from zip(np.split(columns, bounds[1:-1]), np.split(values.astype(np.float32), bounds[1:-1]))
 
@@ -88,10 +96,8 @@ def _block(marked: Sequence[str], lengths: np.ndarray) -> tuple[np.ndarray, np.n
     return bounds_of(np.bincount(owners)), columns.astype(np.int32), values.astype(np.float16)
 
 
-def fit_machine(
-    words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
-) -> tuple[np.ndarray, float]:
-    """The weights and the bias whose margin ``Spectra.dot(weights) + bias`` best has each word's sign.
+def fit_machine(words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]) -> np.ndarray:
+    """The weights whose ``Spectra.margins`` best have each word's sign.
 
     Words are mapped to their kernel with the landmarks, whitened by the landmarks' own kernel (Williams and Seeger,
     2001), and the squared hinge loss is minimised there by Newton's method (Chapelle, 2007). The solution is a weighted
@@ -99,13 +105,13 @@ def fit_machine(
     """
     anchors = Spectra.of(landmarks)
     scales, axes = np.linalg.eigh(anchors.kernel(anchors))
-    whitening = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
-    features = np.pad(Spectra.of(words).kernel(anchors) @ whitening, ((0, 0), (0, 1)), constant_values=1)
-    inside = np.ones(len(words), bool)
+    whitening = axes[:, scales > SMALLEST_SCALE] / np.sqrt(scales[scales > SMALLEST_SCALE])
+    features, inside = Spectra.of(words).kernel(anchors) @ whitening, np.ones(len(words), bool)
     for _ in range(NEWTON_STEPS):
         weighted = features[inside].T * costs[inside].astype(np.float32)
-        solution = np.linalg.solve(weighted @ features[inside] + np.eye(len(weighted)), weighted @ signs[inside])
-        before, inside = inside, signs * (features @ solution) < 1
+        curvature = weighted @ features[inside] + np.eye(len(weighted))
+        solution = np.linalg.solve(curvature, weighted @ (signs[inside] - BIAS))
+        before, inside = inside, signs * (features @ solution + BIAS) < 1
         if (before == inside).all():
             break
-    return anchors.combine(whitening @ solution[:-1]), float(solution[-1])
+    return anchors.combine(whitening @ solution)

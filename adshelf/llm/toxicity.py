@@ -55,16 +55,15 @@ def _summary(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarra
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The machine's ``weights`` and ``bias``, and the ``calibration`` that turns a text's margins into its score."""
+    """The machine's ``weights``, and the ``calibration`` that turns a text's margins into its score."""
 
     weights: np.ndarray
-    bias: float
     calibration: np.ndarray
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score, and its worst word if that is on the toxic side."""
         sentences = Sentences.of(texts)
-        margins = Spectra.of(sentences.vocabulary).dot(self.weights) + self.bias
+        margins = Spectra.of(sentences.vocabulary).margins(self.weights)
         witnesses, places = np.full(len(texts), None), sentences.worst_words(margins, sentences.text)
         places = places[margins[sentences.word[places]] > 0]
         witnesses[sentences.text[places]] = sentences.vocabulary[sentences.word[places]]
@@ -100,14 +99,12 @@ def _highest(values: np.ndarray, eligible: np.ndarray, size: int) -> np.ndarray:
     return places[np.argsort(-values[places], kind="stable")[:size]]
 
 
-def _fit_on(
-    sentences: Sentences, spectra: Spectra, is_toxic: np.ndarray, is_clean: np.ndarray
-) -> tuple[np.ndarray, float]:
+def _fit_on(sentences: Sentences, spectra: Spectra, is_toxic: np.ndarray, is_clean: np.ndarray) -> np.ndarray:
     """The machine for the texts marked either way. Its clean examples are the commonest words and the most suspect."""
     vocabulary = sentences.vocabulary
     toxic_uses, clean_uses = (_texts_using(sentences, marks[sentences.text]) for marks in (is_toxic, is_clean))
     if not toxic_uses.any() or not clean_uses.any():
-        return np.zeros(DIMENSIONS, np.float32), -1.0
+        return np.zeros(DIMENSIONS, np.float32)
     scores = _first_guess(spectra, toxic_uses, clean_uses)
     clean = _highest(clean_uses, clean_uses, CLEAN_EXAMPLES // ALTERNATIONS)
     for _ in range(ALTERNATIONS):
@@ -121,9 +118,9 @@ def _fit_on(
             examples += [(word, 1, uses), *((variant, 1, INSERTION_SHARE * uses / len(word)) for variant in variants)]
         words, signs, uses = zip(*examples)
         landmarks = vocabulary[np.union1d(toxic, suspects[: LANDMARKS - len(toxic)])]
-        weights, bias = fit_machine(words, np.array(signs), MARGIN_COST * np.array(uses), landmarks)
-        scores = spectra.dot(weights) + bias
-    return weights, bias
+        weights = fit_machine(words, np.array(signs), MARGIN_COST * np.array(uses), landmarks)
+        scores = spectra.margins(weights)
+    return weights
 
 
 def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -142,12 +139,12 @@ def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray, toxic_share: float)
 def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
     """One machine per fold, each judging the texts that it has not seen. The model is their mean."""
     sentences = Sentences.of(texts)
-    spectra, folds = Spectra.of(sentences.vocabulary), np.arange(len(texts)) % FOLDS
+    spectra = Spectra.of(sentences.vocabulary)
+    folds = np.argsort(np.lexsort([np.random.default_rng(0).random(len(texts)), is_toxic])) % FOLDS
     machines = [_fit_on(sentences, spectra, is_toxic & (folds != f), ~is_toxic & (folds != f)) for f in range(FOLDS)]
-    summaries = np.array([_summary(sentences, spectra.dot(weights) + bias, len(texts)) for weights, bias in machines])
-    weights, biases = zip(*machines)
+    summaries = np.array([_summary(sentences, spectra.margins(weights), len(texts)) for weights in machines])
     calibration = _calibrate(summaries[folds, np.arange(len(texts))], is_toxic, toxic_share)
-    return ToxicityModel(sum(weights) / FOLDS, sum(biases) / FOLDS, calibration)
+    return ToxicityModel(sum(machines) / FOLDS, calibration)
 
 
 def fit_toxicity(
@@ -159,8 +156,7 @@ def fit_toxicity(
     """
     labels = labels.where(F.col("label").isin(0, 1))
     [(toxic_share,)] = labels.agg((F.count_if(F.col("label") == 1) + 0.1) / (F.count("*") + 1)).collect()
-    sample = training_sample(documents, labels, sample_documents, sample_bytes).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    sample = training_sample(documents, labels, sample_documents, sample_bytes).toArrow().sort_by("doc_id")
     return _fit_sample(texts_of(sample), sample["label"].to_numpy() == 1, toxic_share)
 
 
