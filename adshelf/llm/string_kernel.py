@@ -16,7 +16,7 @@ SUBSEQUENCE_LENGTH = 4
 MOST_GAPS = 2
 GAP_DECAY = 0.7
 # The margin of a word that resembles no landmark. It is fixed on the negative side: being unknown is no evidence.
-BIAS = -1.0
+BIAS = -1.25
 
 HASH_BITS = 21
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
