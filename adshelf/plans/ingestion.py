@@ -8,7 +8,7 @@ from adshelf.operators.traffic import Traffic
 from adshelf.plans.incremental import daily_counts_table, merge_counts
 from adshelf.schemas import CSV_LINES, INPUT_SCHEMAS, INT, LOG_SCHEMAS, LONG, STRING, extended
 from adshelf.session import concurrently
-from adshelf.sources.files import Ledger
+from adshelf.sources.files import Ledger, materialize
 from adshelf.sources.tables import Table
 
 
@@ -24,8 +24,9 @@ def rejected_lines_table(spark: SparkSession, base: str) -> Table:
 
 
 def ingest(lines: DataFrame, base: str, delivery: int = 1) -> None:
-    """Parse a delivery's lines into the typed tables and the quarantine. Ingesting it again replaces its rows."""
-    spark, parsed = lines.sparkSession, parse_lines(lines)
+    """Parse a delivery's lines once, into the typed tables and the quarantine. Ingesting again replaces its rows."""
+    spark, rejected_text = lines.sparkSession, F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = materialize(parse_lines(lines).withColumn("line", rejected_text), "parsed")
     outputs = [(ingested_table(spark, base, name), accepted_rows(parsed, name)) for name in INPUT_SCHEMAS]
     outputs.append((rejected_lines_table(spark, base), rejected_lines(parsed)))
 

@@ -36,12 +36,11 @@ def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return salted.hint("rebalance", *columns, "_salt").drop("_salt")
 
 
-def sorted_across_tasks(rows: DataFrame, order: Column) -> DataFrame:
+def sorted_across_tasks(rows: DataFrame, order: Column, fewest_tasks: int, most_tasks: int) -> DataFrame:
     """``rows`` sorted within and across tasks of about equal size.
 
     The task that a row comes from is a second sort key, which lets cuts fall inside a busy value even among copies.
     """
-    tasks = _tasks_for(rows)
-    salted, keys = rows.withColumn("_salt", F.spark_partition_id()), [order, "_salt"]
-    ranges = salted.repartitionByRange(tasks, *keys) if tasks else salted.repartitionByRange(*keys)
+    tasks = max(_tasks_for(rows) or min(SALTS, rows.sparkSession.sparkContext.defaultParallelism), fewest_tasks)
+    ranges = rows.withColumn("_salt", F.spark_partition_id()).repartitionByRange(min(tasks, most_tasks), order, "_salt")
     return ranges.drop("_salt").sortWithinPartitions(order)

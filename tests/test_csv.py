@@ -6,13 +6,17 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from adshelf.operators.ingest import audit_files
+from adshelf.operators.ingest import audit_files, parse_lines
 from adshelf.plans.ingestion import ingest, ingested_table, rejected_lines_table
+from adshelf.queries.dataset import Dataset
 from adshelf.schemas import ADVERTISER_IDS, PRODUCT_VIEWS
+from adshelf.session import planned_bytes
+from adshelf.sources import csv_files
 from adshelf.sources.csv_files import read_csv, read_lines, read_written_csv, write_csv, write_csv_by_date
 from tests.odd_tables import ODD_PRODUCTS
-from tests.support import bag, deliver, files_under, frame, june, session_with
+from tests.support import bag, deliver, files_under, frame, june, operators_of, session_with
 
 AWKWARD_TEXT = st.text(st.sampled_from('a0 ,"\'\\#\t\r\n\x00é﻿ \U0001f45f'), min_size=1) | st.none()
 
@@ -103,3 +107,26 @@ def test_every_data_line_is_either_ingested_or_quarantined_with_its_reason(spark
     assert bag(audit_files(lines).drop("file_path")) == bag(
         [(True, 5, 1, 2, 1, 1), (False, 1, 0, 0, 0, 0), (False, 0, 0, 0, 0, 0)]
     )
+
+
+@pytest.mark.parametrize("most_tasks", [1, 8])
+def test_name_order_stays_date_order_with_a_tiny_row_cap(spark, base, monkeypatch, most_tasks):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 1)
+    monkeypatch.setattr(csv_files, "MOST_TASKS", most_tasks)
+    day = F.date_add(F.lit(june(1)), (F.col("id") * 7 % 1100).cast("int"))
+    write_csv_by_date(spark.range(1100).select(F.lit("A"), F.lit("p"), day).toDF(*PRODUCT_VIEWS.names), base, "log")
+    dates = [line[-10:] for path in sorted(files_under(base)) for line in Path(path).read_text().splitlines()[1:]]
+    assert len(dates) == 1100 and dates == sorted(dates)
+
+
+def test_lines_meet_their_headers_without_a_shuffle(spark, medium_tables):
+    lines = Dataset(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), medium_tables)["csv_lines"]
+    steps = operators_of(parse_lines(lines))
+    assert planned_bytes(lines) > 16 * 1024 and "Exchange" not in steps and steps.count("Scan") == 2
+
+
+def test_ingesting_reads_the_text_of_a_data_line_once(spark, small_tables, base):
+    lines, reads = Dataset(spark, small_tables)["csv_lines"], spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line_no, line: reads.add(int(line_no > 1)) or line)
+    ingest(lines.withColumn("line", counted("line_no", "line")), base)
+    assert reads.value == lines.where("line_no > 1").count()
