@@ -1,5 +1,6 @@
 """Tables fed delivery by delivery, so that a daily run reads a week of data instead of the whole history."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from adshelf.schemas import (
     schema_of,
 )
 from adshelf.session import concurrently
-from adshelf.sources.files import Ledger, finished_output
+from adshelf.sources.files import PARQUET_OPTIONS, Ledger, finished_output
 from adshelf.sources.tables import Table
 
 DAILY_COUNTS = extended(PRODUCT_VIEWS, views=LONG, impressions=LONG, clicks=LONG)
@@ -34,6 +35,8 @@ PRODUCT_SKETCHES = schema_of(advertiser_id=STRING, date=DATE, views=LONG, sketch
 WINDOW_TOTALS = schema_of(advertiser_id=STRING, product_id=STRING, views=LONG)
 WINDOW_MOVEMENTS = extended(PRODUCT_VIEWS, views_before=LONG, added=LONG, expired=LONG, views_after=LONG)
 
+ROWS_PER_TASK = 4_000_000
+
 
 def split_deliveries(log: DataFrame, cuts: Sequence[Day]) -> dict[int, DataFrame]:
     """Cut a log by ``received_at`` into deliveries numbered from 1. A new one begins on each day in ``cuts``."""
@@ -42,6 +45,29 @@ def split_deliveries(log: DataFrame, cuts: Sequence[Day]) -> dict[int, DataFrame
     return {number: log.where(begun & ~ended) for number, (begun, ended) in enumerate(bounds, start=1)}
 
 
+def flat_log_table(spark: SparkSession, base: str, log: str) -> Table:
+    """One log with all its rows, partitioned by event date alone. ``Table.compact`` merges its small files."""
+    return Table(spark, f"{base}/flat_logs/{log}", extended(LOG_SCHEMAS[log], received_at=TIMESTAMP))
+
+
+def append_by_arrival_day(table: Table, log: DataFrame) -> None:
+    """Append the rows in one job as daily deliveries would: no file mixes two days of ``received_at``.
+
+    Each day gets tasks of its own, as many as its rows call for.
+    """
+    arrival_day = F.col("received_at").cast("date")
+    tasks, total = [], 0
+    for day, rows in log.groupBy(arrival_day).count().collect():
+        count = math.ceil(rows / ROWS_PER_TASK)
+        tasks += [F.lit(day), F.struct(F.lit(total).alias("first"), F.lit(count).alias("count"))]
+        total += count
+    if total:
+        own = F.create_map(*tasks)[arrival_day]
+        numbered = log.withColumn("_task", own["first"] + F.spark_partition_id() % own["count"])
+        dealt = numbered.repartitionById(total, "_task").select(*table.schema.names)
+        dealt.write.mode("append").options(**PARQUET_OPTIONS).partitionBy(*table.partition_by).parquet(table.path)
+
+
 @dataclass(frozen=True)
 class LogStore:
     """One log, partitioned by event date and within that by delivery.

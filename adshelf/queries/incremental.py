@@ -5,16 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adshelf.functions.aggregates import sums
 from adshelf.functions.dates import shifted
-from adshelf.operators.frames import labelled
+from adshelf.operators.frames import labelled, union_all
 from adshelf.operators.traffic import Traffic
-from adshelf.plans.incremental import LogStore, RollingViews, daily_counts_table, merge_counts, split_deliveries
+from adshelf.plans.incremental import (
+    LogStore,
+    RollingViews,
+    append_by_arrival_day,
+    daily_counts_table,
+    flat_log_table,
+    merge_counts,
+    split_deliveries,
+)
 from adshelf.plans.maintenance import active_periods_table, merge_snapshots
 from adshelf.queries import shared_sql as sql
 from adshelf.queries.dataset import LIST_DATE, Dataset
 from adshelf.schemas import LOG_SCHEMAS
 from adshelf.session import concurrently
-from adshelf.sources.files import scratch_folder
+from adshelf.sources.files import materialize, scratch_folder
 
 DELIVERY_CUTS = (date(2025, 6, 9), date(2025, 6, 23))
 SNAPSHOT_CUT = date(2025, 6, 15)
@@ -43,6 +52,27 @@ FROM logs WHERE advertiser_id IS NOT NULL AND product_id IS NOT NULL AND date IS
 """
 
 
+def compact_log_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the small files that daily deliveries leave in both log tables, and count each date's rows and files."""
+    data, base = Dataset(spark, sf_dir), scratch_folder(spark, "logs")
+
+    def compacted(log: str) -> DataFrame:
+        table = flat_log_table(spark, base, log)
+        append_by_arrival_day(table, data[log])
+        before = materialize(table.file_sizes().withColumnRenamed("files", "files_before"), "files")
+        table.compact()
+        copies = table.read().groupBy(*table.schema.names).agg(F.count("*").alias("row_count"))
+        return union_all([copies, before, table.file_sizes().withColumnRenamed("files", "files_after")])
+
+    logs = labelled("log_name", dict(zip(LOG_SCHEMAS, concurrently(spark, compacted, LOG_SCHEMAS))))
+    return logs.groupBy("log_name", "date").agg(
+        *sums("row_count"),
+        F.count("row_count").alias("distinct_rows"),
+        F.count_distinct(F.col("received_at").cast("date")).alias("arrival_days"),
+        *sums("files_before", "files_after"),
+    )
+
+
 def merge_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert three deliveries into the table of daily counts, the last offered twice, and return the table."""
     data, counts = Dataset(spark, sf_dir), daily_counts_table(spark, scratch_folder(spark, "counts"))

@@ -1,13 +1,15 @@
 """Partitioned Parquet tables whose partitions are replaced as a whole."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adshelf.session import shuffle_partitions
 from adshelf.sources import files
 from adshelf.sources.balance import gathered_by
 from adshelf.sources.files import Ledger
@@ -18,6 +20,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this many partitions, a write needs no shuffle to keep its number of files down.
 FEW_PARTITIONS = 4
+TARGET_FILE_BYTES = 256 * 2**20
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -74,11 +77,7 @@ class Table:
         """
         if self.has_applied(change):
             return False
-        revised = self._conform(edit(self.read(partitions)))
-        revised.write.mode("overwrite").options(**files.PARQUET_OPTIONS).parquet(self._staged_rows)
-        note = {"change": change, "partitions": partitions}
-        files.write_text(self.spark, self._staged_note, json.dumps(note, default=str))
-        self.recover()
+        self._stage_and_apply(edit(self.read(partitions)), change=change, partitions=partitions)
         return True
 
     def merge(self, change: str, arrivals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
@@ -87,6 +86,32 @@ class Table:
             return False
         return self.revise(change, self.partitions_of(arrivals), lambda stored: combine(stored, arrivals))
 
+    def file_sizes(self) -> DataFrame:
+        """Per partition with rows: its values, and the number of its ``files`` and of their ``bytes``."""
+        if not files.exists(self.spark, self.path):
+            return self.read().select(*self.partition_by, *(F.lit(0).cast("long").alias(n) for n in ("files", "bytes")))
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        listing = rows.select(*self.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+        return listing.groupBy(*self.partition_by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
+        """Rewrite the partitions that have at least twice the files that ``target_bytes`` calls for, and return them.
+
+        Rows stay as they are, and a stop is survived as in ``revise``. Merged files often compress better, so this goes
+        on until no partition is left to merge; compacting again then changes nothing.
+        """
+        if target_bytes < 1:
+            raise ValueError(f"a file holds at least one byte, not {target_bytes}")
+        self.recover()
+        needed, rewritten = F.ceil(F.col("bytes") / target_bytes), {}
+        values = F.struct(*(F.col(name).cast("string") for name in self.partition_by))
+        while split := self.file_sizes().where(F.col("files") >= 2 * needed).select(values, needed).collect():
+            partitions, counts = [tuple(row[0]) for row in split], [row[1] for row in split]
+            change = f"compact-{uuid.uuid4().hex}"
+            self._stage_and_apply(self.read(partitions), change=change, partitions=partitions, file_counts=counts)
+            rewritten |= dict.fromkeys(partitions)
+        return list(rewritten)
+
     def has_applied(self, change: str) -> bool:
         """Whether ``change`` is in the table, after finishing any change that was stopped halfway."""
         self.recover()
@@ -103,14 +128,34 @@ class Table:
             return
 
         def apply() -> None:
-            self._overwrite(self.spark.read.schema(self.schema).parquet(self._staged_rows), note["partitions"])
+            staged = self.spark.read.schema(self.schema).parquet(self._staged_rows)
+            self._overwrite(staged, note["partitions"], note.get("file_counts"))
 
         self.changes.once(note["change"], apply)
 
-    def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        old_files = {folder: files.any_child(self.spark, folder) for folder in map(self._folder, partitions)}
-        rows = self._conform(rows)
-        if not 0 < len(old_files) <= FEW_PARTITIONS:
+    def _stage_and_apply(self, rows: DataFrame, **note: object) -> None:
+        self._conform(rows).write.mode("overwrite").options(**files.PARQUET_OPTIONS).parquet(self._staged_rows)
+        files.write_text(self.spark, self._staged_note, json.dumps(note, default=str))
+        self.recover()
+
+    def _in_files(self, rows: DataFrame, partitions: Sequence[Partition], file_counts: Sequence[int]) -> DataFrame:
+        """``rows`` with each partition in at most as many tasks as it is to have files."""
+        spelt = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.partition_by)
+        wanted = {"/".join(self._spelt(values)): count for values, count in zip(partitions, file_counts)}
+        count = F.from_json(F.lit(json.dumps(wanted)), "map<string,long>")[F.concat_ws("/", *spelt)]
+        tasks = max(shuffle_partitions(self.spark), 2 * max(file_counts))
+        salted = rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count))
+        return salted.repartition(tasks, *self.partition_by, "_file").drop("_file")
+
+    def _overwrite(
+        self, rows: DataFrame, partitions: Iterable[Partition], file_counts: Sequence[int] | None = None
+    ) -> None:
+        partitions, rows = list(partitions), self._conform(rows)
+        leaves = (leaf for values in partitions for leaf in self._leaves(self._folder(values), len(values)))
+        old_files = {leaf: files.any_child(self.spark, leaf) for leaf in leaves}
+        if file_counts:
+            rows = self._in_files(rows, partitions, file_counts)
+        elif not 0 < len(partitions) <= FEW_PARTITIONS or min(map(len, partitions)) < len(self.partition_by):
             rows = gathered_by(rows, self.partition_by)
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(self.path)
@@ -128,9 +173,22 @@ class Table:
     def _staged_note(self) -> str:
         return f"{self.path}/_staged/note.json"
 
+    def _spelt(self, values: Partition) -> list[str]:
+        if len(values) > len(self.partition_by):
+            raise ValueError(f"{tuple(values)} is no partition by {', '.join(self.partition_by)}")
+        return [NULL_PARTITION if value is None else files.plain_name(value) for value in values]
+
     def _folder(self, values: Partition) -> str:
-        spelt = (NULL_PARTITION if value is None else files.plain_name(value) for value in values)
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, spelt))])
+        return "/".join([self.path, *map("=".join, zip(self.partition_by, self._spelt(values)))])
+
+    def _leaves(self, folder: str, depth: int) -> Iterator[str]:
+        """The folders that hold the files of a partition that is addressed by ``depth`` leading values."""
+        if depth == len(self.partition_by):
+            yield folder
+            return
+        for name in files.child_names(self.spark, folder):
+            if name.startswith(f"{self.partition_by[depth]}="):
+                yield from self._leaves(f"{folder}/{name}", depth + 1)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))

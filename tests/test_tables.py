@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from adshelf.schemas import DATE, LONG, schema_of
+from adshelf import published_table
+from adshelf.schemas import DATE, LONG, PUBLISHED, schema_of
 from adshelf.sources import files
 from adshelf.sources.files import Ledger, scratch_folder
 from adshelf.sources.tables import Table
@@ -39,6 +40,43 @@ def test_replacing_empties_named_partitions_and_leaves_other_files_alone(spark,
     assert files_under(f"{table.path}/date=2025-06-01") == untouched
 
 
+def test_replacing_by_a_leading_value_keeps_the_new_rows_and_other_models(spark, base):
+    published = published_table(spark, base)
+    old = [(model, "A", june(day), "old", 1) for model in ("top_product", "top_ctr") for day in (1, 2)]
+    new = [("top_ctr", "A", june(day), "new", 1) for day in (2, 3)]
+    published.replace(frame(spark, PUBLISHED, old))
+    published.replace(frame(spark, PUBLISHED, new), [("top_ctr",)])
+    assert bag(published.read()) == bag(old[:2] + new)
+    with pytest.raises(ValueError, match="is no partition"):
+        published.replace(frame(spark, PUBLISHED, []), [("top_ctr", june(2), "A")])
+
+
+def scatter(table, rows):
+    frame(table.spark, AMOUNTS, rows).repartition(8).write.mode("append").partitionBy("date").parquet(table.path)
+
+
+@pytest.mark.parametrize("owner, method", [(Table, "_overwrite"), (Ledger, "record")])
+def test_compacting_merges_only_split_partitions_and_survives_a_stop(table, owner, method):
+    late = [(amount % 3, day) for amount in range(8) for day in (june(2), None)]
+    scatter(table, late)
+    whole = files_under(f"{table.path}/date=2025-06-01")
+    with stopping(owner, method):
+        table.compact()
+    table.compact()
+    assert bag(table.read()) == bag(START + late)
+    assert bag(table.file_sizes().select("files")) == bag([(1,)] * 3)
+    merged = files_under(table.path)
+    assert whole < merged and table.compact() == [] and files_under(table.path) == merged
+
+
+def test_a_large_partition_is_compacted_into_several_files(table):
+    scatter(table, [(amount, june(2)) for amount in range(8000)])
+    size = table.file_sizes().agg(F.max("bytes")).first()[0]
+    assert table.compact(target_bytes=size // 3) == [("2025-06-02",)]
+    assert len(files_under(f"{table.path}/date=2025-06-02")) in (2, 3, 4)
+    assert table.read().count() == 8003
+
+
 def test_a_partition_value_cannot_lead_out_of_the_table(spark, table):
     with pytest.raises(ValueError, match="cannot name a folder"):
         table.replace(frame(spark, AMOUNTS, []), [("2025-06-01/../..",)])
