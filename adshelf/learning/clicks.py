@@ -1,4 +1,4 @@
-"""Predicting the coming week's clicks from the four weeks before it.
+"""Predicting the coming week's clicks from the weeks before it, by default four.
 
 Both models are generalised linear corrections to a simple baseline: the product's own rate, shrunk toward its
 advertiser's other products, whose rate is shrunk toward everyone's. They are trained by stepping back one week, so that
@@ -36,15 +36,21 @@ RATE_MARGIN = 1e-9
 
 @dataclass(frozen=True, eq=False)
 class ClickHistory:
-    """Per product, the measures of each of the five weeks before a cut-off. Week 0 is the last."""
+    """Per product, the measures of each of the ``feature_weeks + 1`` weeks before a cut-off. Week 0 is the last."""
 
     weeks: DataFrame
+    feature_weeks: int
 
     @classmethod
-    def before(cls, traffic: Traffic, cutoff: Day) -> "ClickHistory":
-        """Count the weeks in one pass. A week's clicks are capped at its impressions, which tames robots."""
+    def before(cls, traffic: Traffic, cutoff: Day, feature_weeks: int = FEATURE_WEEKS) -> "ClickHistory":
+        """Count the weeks in one pass. A week's clicks are capped at its impressions, which tames robots.
+
+        ``feature_weeks`` is how far a prediction looks back; older traffic is not read.
+        """
+        if feature_weeks < 1:
+            raise ValueError(f"features need at least one week, not {feature_weeks}")
         weekly = {}
-        for week in range(FEATURE_WEEKS + 1):
+        for week in range(feature_weeks + 1):
             in_week = F.col("date").between(*ranking_window(shifted(cutoff, -7 * week), 7))
             views, impressions, clicks = (sum_if(in_week, name) for name in MEASURES)
             weekly |= {
@@ -52,17 +58,17 @@ class ClickHistory:
                 f"impressions_{week}": impressions,
                 f"clicks_{week}": F.least(clicks, impressions),
             }
-        totals = traffic.window(cutoff, 7 * (FEATURE_WEEKS + 1)).totals("product_id", **weekly)
-        return cls(materialize(totals, "weeks"))
+        totals = traffic.window(cutoff, 7 * (feature_weeks + 1)).totals("product_id", **weekly)
+        return cls(materialize(totals, "weeks"), feature_weeks)
 
     def features(self, first_week: int, products: DataFrame | None = None) -> DataFrame:
-        """Add ``baseline_rate`` and ``features``, made from the four weeks that begin ``first_week`` weeks back.
+        """Add ``baseline_rate`` and ``features``, made from the feature weeks that begin ``first_week`` weeks back.
 
         The rows are those of ``products``, one per product and known or not, or else all known products.
         """
 
         def total(measure: str) -> Column:
-            return sum(F.col(f"{measure}_{week}") for week in range(first_week, first_week + FEATURE_WEEKS))
+            return sum(F.col(f"{measure}_{week}") for week in range(first_week, first_week + self.feature_weeks))
 
         clicks, impressions = total("clicks"), total("impressions")
         by_shop = {"shop_clicks": F.sum(clicks), "shop_impressions": F.sum(impressions), "shop_size": F.count("*")}

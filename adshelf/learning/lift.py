@@ -9,11 +9,14 @@ It remains an observational estimate. Whatever else influences both listing and
 error treats a product's days as independent.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sum_if, sums
-from adshelf.functions.dates import Day, shifted
+from adshelf.functions.dates import dated, shifted
 from adshelf.operators.frames import distinct_dates, union_all
 from adshelf.operators.rankings import CONFIDENCE_Z
 from adshelf.operators.sliding import Reach, sliding_totals
@@ -36,15 +39,20 @@ LIFT = schema_of(
 )
 
 
-def _product_days(published: DataFrame, traffic: Traffic, first: Day, last: Day, days: int) -> DataFrame:
-    """Per product and date: the traffic and listings of the days before, and the day's own listings and clicks."""
+def _product_days(published: DataFrame, traffic: Traffic, list_dates: Sequence[date], days: int) -> DataFrame:
+    """Per product and list date: the traffic and listings of the days before, and the day's own listings and clicks.
+
+    A product without any past is there only if it is listed. Unlisted ones would show up only when they are clicked.
+    """
+    needed = dated(shifted(list_date, -age) for list_date in list_dates for age in range(days + 1))
     listings = published.groupBy("advertiser_id", F.col("product_reco").alias("product_id"), "date").agg(
         *(F.bool_or(F.col("model") == model).cast("long").alias(model) for model in MODELS)
     )
-    daily = union_all([traffic.between(shifted(first, -days), last).totals("product_id", "date"), listings]).fillna(0)
+    daily = union_all([traffic.where(needed).totals("product_id", "date"), listings]).fillna(0)
     totals = {name: Reach.days_before(name, days) for name in (*MEASURES, *MODELS)}
     totals |= {f"{model}_today": Reach.same_day(model) for model in MODELS} | {"outcome": Reach.same_day("clicks")}
-    return sliding_totals(daily, PAIR, totals, first, last).where(F.greatest(*MEASURES, *MODELS) > 0)
+    is_known = F.greatest(*(name for name in totals if name != "outcome")) > 0
+    return sliding_totals(daily, PAIR, totals, list_dates[0], list_dates[-1]).where(dated(list_dates) & is_known)
 
 
 def _strata(product_days: DataFrame) -> DataFrame:
@@ -82,13 +90,13 @@ def _strata(product_days: DataFrame) -> DataFrame:
 def list_click_lift(published: DataFrame, traffic: Traffic, days: int = WINDOW_DAYS) -> DataFrame:
     """Per model, the ``extra_clicks`` per listed product and day, with a standard error and a 95% interval.
 
-    ``listed_days`` counts listed product-days with any traffic or listing in the week before, and ``matched_days``
-    those with a comparable unlisted product. ``listed_clicks`` and ``unlisted_clicks`` are the two means compared.
+    ``listed_days`` counts all distinct listed product-days, and ``matched_days`` those with a comparable unlisted
+    product. ``listed_clicks`` and ``unlisted_clicks`` are the two means compared.
     """
     list_dates = distinct_dates(published)
     if not list_dates:
         return empty_frame(published.sparkSession, LIFT)
-    strata = _strata(_product_days(published, traffic, list_dates[0], list_dates[-1], days))
+    strata = _strata(_product_days(published, traffic, list_dates, days))
 
     weight = F.when(F.col("unlisted") > 0, F.col("listed")).otherwise(0)
 

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.draws import Draws
 from adshelf.operators import generate
-from adshelf.schemas import PRODUCT_CATALOG
-from tests.support import bag, frame
+from adshelf.queries import inputs
+from adshelf.schemas import ADVERTISER_IDS, LOG_SCHEMAS, PRODUCT_CATALOG
+from adshelf.sources.csv_files import read_written_csv
+from tests.support import bag, exact, files_under, frame
 
 SHELVES = {"big": [f"p{number}" for number in range(40)], "small": ["p1", "p1", "", None], "bare": [None]}
 CATALOG = [(advertiser, *offer) for advertiser, products in SHELVES.items() for offer in enumerate(products)] * 2
@@ -66,6 +69,27 @@ def test_rows_depend_on_the_seed_and_not_on_the_partitioning(spark, large_table_
     assert reseeded[0] != usual[0] and reseeded[1] != usual[1]
 
 
+def test_the_catalog_query_is_sized_by_the_active_list_and_writes_its_own(spark, small_tables, base, monkeypatch):
+    monkeypatch.setattr(inputs, "scratch_folder", lambda *_: base)
+    [(active,)] = exact(small_tables, "SELECT count(DISTINCT advertiser_id) FROM advertiser_ids")
+    shops = inputs.generate_catalog(spark, small_tables).select("advertiser_id", "active").distinct().collect()
+    assert Counter(row.active for row in shops) == {True: active, False: active // 4}
+    written = read_written_csv(spark, f"{base}/raw/advertiser_ids.csv", ADVERTISER_IDS)
+    assert bag(written) == bag(row[:1] for row in shops if row.active)
+
+
+def test_the_log_query_matches_the_real_sizes_and_writes_its_rows_by_date(spark, small_tables, base, monkeypatch):
+    monkeypatch.setattr(inputs, "scratch_folder", lambda *_: base)
+    logs = inputs.generate_logs(spark, small_tables)
+    for name, schema in LOG_SCHEMAS.items():
+        [(size,)] = exact(small_tables, f"SELECT count(*) FROM {name}")
+        log, folder = logs.where(F.col("log_name") == name), f"{base}/raw/{name}.csv"
+        assert sorted(row.row_no for row in log.collect()) == list(range(size))
+        assert bag(read_written_csv(spark, folder, schema)) == bag(log.select(*schema.names))
+        dates = [line[-10:] for path in sorted(files_under(folder)) for line in Path(path).read_text().splitlines()[1:]]
+        assert dates == sorted(dates)
+
+
 def test_logs_cannot_be_drawn_from_a_catalog_without_products(spark):
     with pytest.raises(ValueError, match="at least one catalog product"):
         generate.generate_logs(frame(spark, PRODUCT_CATALOG, [("bare", 0, None)]), 1, 1)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -15,7 +15,8 @@ from adshelf.queries import learning
 from adshelf.queries import shared_sql as sql
 from adshelf.queries.dataset import FIRST_LOG_DATE, Dataset
 from adshelf.schemas import LONG, PRODUCT_CATALOG, PUBLISHED, schema_of
-from tests.support import bag, exact, frame, june
+from adshelf.sources.ranking_files import RankingFiles
+from tests.support import bag, exact, frame, june, plan_of
 
 COUNTS = schema_of(impressions=LONG, clicks=LONG)
 
@@ -60,6 +61,15 @@ def test_no_point_of_a_fine_grid_is_more_likely_than_the_fitted_prior(spark, cou
     assert log_likelihood(counts, *fitted) >= best_on_grid - 1e-7
 
 
+def test_smoothed_rates_follow_from_the_counts_and_the_fitted_prior(spark, small_tables):
+    rows = learning.smoothed_ctr(spark, small_tables).collect()
+    shown = f"WITH {sql.ONE_DAY} SELECT advertiser_id, product_id, impressions, clicks FROM totals"
+    assert bag(row[:4] for row in rows) == bag(exact(small_tables, f"{shown} WHERE impressions > 0"))
+    alpha, beta = prior.fit_prior(frame(spark, COUNTS, (row[2:4] for row in rows)))
+    for _, _, n, k, *fitted in rows:
+        assert fitted == pytest.approx([alpha, beta, (min(k, n) + alpha) / (n + alpha + beta)])
+
+
 def test_exploring_lists_keep_proven_products_drop_proven_failures_and_rotate_unknown_ones(spark):
     known = [("A", f"usual{n}", june(5), 0, 100, n % 12) for n in range(30)]
     known += [("A", "winner", june(5), 0, 5000, 2500), ("A", "failure", june(5), 0, 5000, 0)]
@@ -92,8 +102,16 @@ def test_the_click_model_beats_a_constant_rate_on_the_held_out_week(spark, mediu
     assert loss(predicted) <= 0.99 * loss(exact(medium_tables, rate)[0][0])
 
 
-def test_the_learned_lists_catch_more_held_out_clicks_than_the_most_viewed(spark, medium_tables):
+def test_the_learned_lists_catch_more_held_out_clicks_than_the_most_viewed(spark, medium_tables, base, monkeypatch):
+    monkeypatch.setattr(learning, "scratch_folder", lambda *_: base)
     lists = learning.learned_ranking(spark, medium_tables).collect()
+    written = RankingFiles(spark, base).read(learning.LEARNED_MODEL, june(23))
+    assert bag(written) == bag((row.advertiser_id, june(23), row.product_id, row.rank) for row in lists)
+    places = Counter()
+    for row in sorted(lists, key=lambda row: (-row.score, row.product_id)):
+        places[row.advertiser_id] += 1
+        assert row.rank == places[row.advertiser_id]
+
     week = f"WITH {sql.lists('2025-06-23', '2025-06-23')} SELECT advertiser_id, product_id FROM"
     candidates = exact(medium_tables, f"{week} totals WHERE views + impressions > 0")
     most_viewed = exact(medium_tables, f"{week} lists WHERE model = 'top_product'")
@@ -122,6 +140,8 @@ def test_the_forecast_beats_last_weeks_mean_on_the_held_out_week(spark, medium_t
     plain = dict(exact(medium_tables, statement))
     assert bag(row[:2] for row in rows) == bag((name, june(day)) for name in plain for day in range(23, 30))
     assert all(0 <= row.forecast < math.inf for row in rows)
+    came = Counter(exact(medium_tables, f"WITH {sql.COUNTED} SELECT advertiser_id, date FROM active WHERE views = 1"))
+    assert all(row.views == came[row.advertiser_id, row.date] for row in rows)
     error = sum(abs(row.forecast - row.views) for row in rows)
     assert error <= 0.9 * sum(abs(plain[row.advertiser_id] - row.views) for row in rows)
 
@@ -182,3 +202,12 @@ def test_lift_finds_a_planted_effect_although_popular_products_are_listed_more(s
     effects = {row.model: row for row in found.collect()}
     for model, planted in {"top_product": 0.0, "top_ctr": 1.5}.items():
         assert abs(effects[model].extra_clicks - planted) < 3 * effects[model].standard_error < 0.5
+
+
+def test_lift_counts_every_listing_and_lists_only_the_days_it_needs(spark):
+    strays = [("top_ctr", "A", day, "unseen", 1) for day in (date(1970, 1, 10), date(2099, 1, 10))]
+    published = [("top_ctr", "A", june(8), product, 1) for product in ("seen", "seen", "unseen")] + strays
+    traffic = Traffic(frame(spark, DAILY_COUNTS, [("A", product, june(7), 1, 0, 0) for product in ("seen", "peer")]))
+    found = lift.list_click_lift(frame(spark, PUBLISHED, published), traffic)
+    assert len(plan_of(found)) < 50_000
+    assert bag(found.select("model", "listed_days", "matched_days")) == bag([("top_ctr", 4, 1)])
