@@ -10,8 +10,9 @@ from adshelf.functions.dates import as_date
 from adshelf.operators.frames import distinct_dates, labelled, union_all
 from adshelf.operators.joins import drop_members
 from adshelf.operators.periods import extend_periods
-from adshelf.operators.stored_lists import newest_lists, repaired_lists
+from adshelf.operators.stored_lists import audit_lists, newest_lists, repaired_lists
 from adshelf.schemas import DATE, INT, LIST_SIZE, LONG, MODELS, PUBLISHED, STRING, extended, schema_of
+from adshelf.sources.files import Ledger
 from adshelf.sources.tables import Table
 
 LATEST_LISTS = schema_of(model=STRING, advertiser_id=STRING, date=DATE, products=ArrayType(STRING))
@@ -21,10 +22,10 @@ PURGE = "purge-"
 
 
 def repair(published: Table, size: int = LIST_SIZE) -> None:
-    """Rewrite every list as a proper list. A stop halfway loses nothing: the next call finishes the work first."""
+    """Rewrite the days that have a damaged list. A stop halfway loses nothing: the next call finishes the work."""
     published.recover()
-    partitions = published.partitions_of(published.read())
-    published.revise(f"repair-{uuid.uuid4().hex}", partitions, lambda rows: repaired_lists(rows, size))
+    if damaged := published.partitions_of(audit_lists(published.read(), size)):
+        published.revise(f"repair-{uuid.uuid4().hex}", damaged, lambda rows: repaired_lists(rows, size))
 
 
 def archive_table(spark: SparkSession, base: str) -> Table:
@@ -85,9 +86,20 @@ def active_periods_table(spark: SparkSession, base: str) -> Table:
 
 
 def merge_snapshots(periods: Table, snapshots: DataFrame) -> None:
-    """Merge in the snapshots dated after the last one merged. Earlier ones are ignored, so repeats change nothing."""
+    """Merge in the snapshots that are new. Those merged before are skipped, so repeats change nothing.
+
+    A new snapshot that is older than a merged one is a ``ValueError``: the periods must then be built afresh.
+    """
     periods.recover()
-    if merged := periods.changes.entries():
-        snapshots = snapshots.where(F.col("ds") > as_date(max(merged)))
-    if days := distinct_dates(snapshots, "ds"):
-        periods.revise(str(days[-1]), [OPEN_PERIODS], lambda still_open: extend_periods(still_open, snapshots, days))
+    applied, offered = periods.changes.entries(), Ledger(periods.spark, f"{periods.path}/_snapshots")
+    # A day is noted with its change beforehand, and counts as merged once that change is applied.
+    merged = {as_date(day) for day, change in (entry.split(" in ") for entry in offered.entries()) if change in applied}
+    days = [day for day in distinct_dates(snapshots, "ds") if day not in merged]
+    if not days:
+        return
+    if merged and days[0] < max(merged):
+        raise ValueError(f"the snapshot of {days[0]} comes after that of {max(merged)} was merged")
+    change, fresh = uuid.uuid4().hex, snapshots.where(F.col("ds") >= days[0])
+    for day in days:
+        offered.record(f"{day} in {change}")
+    periods.revise(change, [OPEN_PERIODS], lambda still_open: extend_periods(still_open, fresh, days))

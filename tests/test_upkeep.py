@@ -57,11 +57,14 @@ def test_a_stopped_repair_is_finished_by_the_next_and_repairing_twice_equals_onc
     published = published_table(spark, base)
     damaged = [("b", 3), ("b", 3), ("a", 3), ("c", 1), ("c", 7)]
     published.replace(frame(spark, PUBLISHED, [("top_ctr", "A", june(1), *entry) for entry in damaged]))
+    published.replace(frame(spark, PUBLISHED, [("top_product", "A", june(1), "z", 1)]))
+    sound_day = files_under(f"{published.path}/model=top_product")
     with stopping(Table, "_overwrite"):
         maintenance.repair(published)
-    assert published.read().count() == len(damaged)
+    assert published.read().count() == len(damaged) + 1
     maintenance.repair(published)
-    assert bag(published.read().select("product_reco", "rank")) == bag([("c", 1), ("a", 2), ("b", 3)])
+    assert bag(published.read().select("product_reco", "rank")) == bag([("c", 1), ("a", 2), ("b", 3), ("z", 1)])
+    assert sound_day < files_under(published.path)
 
 
 @pytest.mark.parametrize("owner, method", [(Table, "revise"), (Ledger, "record")])
@@ -96,3 +99,5 @@ def test_periods_merged_day_by_day_skip_snapshots_that_are_in_already(spark, bas
     for day in (1, 2, 5, 5, 6):
         maintenance.merge_snapshots(periods, snapshots.where(snapshots.ds <= june(day)))
     assert bag(periods.read()) == bag([("A", june(1), june(6), 3), ("B", june(1), june(2), 1), ("B", june(5), None, 2)])
+    with pytest.raises(ValueError, match="2025-06-03 comes after"):
+        maintenance.merge_snapshots(periods, frame(spark, ADVERTISER_SNAPSHOTS, [("B", june(3))]))
