@@ -13,7 +13,7 @@ from adshelf.schemas import LOG_SCHEMAS, MODELS, RECEIVED_ADS_VIEWS
 from adshelf.session import concurrently
 from adshelf.sources.files import scratch_folder
 from adshelf.streaming.lists import LiveTopProduct, NightlyTopCtr
-from adshelf.streaming.logs import ClickBursts, DailyFunnel, start_active_filter
+from adshelf.streaming.logs import ActiveFilter, ClickBursts, DailyFunnel
 from adshelf.streaming.replay import Replay
 from adshelf.streaming.serving import LiveStatistics, RequestOutcomes
 
@@ -29,8 +29,9 @@ def stream_filter_active(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter the arriving ad log to active advertisers, and return the output table."""
     data, replay = Dataset(spark, sf_dir), _replay(spark)
     ads = replay.stream("ads_views", data["ads_views"], "received_at")
-    replay.run(lambda: start_active_filter(ads, data["advertiser_ids"], replay.folder), RESTART_AFTER)
-    return spark.read.schema(RECEIVED_ADS_VIEWS).parquet(f"{replay.folder}/rows").select(*RECEIVED_ADS_VIEWS.names)
+    kept = ActiveFilter(spark, replay.folder, RECEIVED_ADS_VIEWS)
+    replay.run(lambda: kept.start(ads, data["advertiser_ids"]), RESTART_AFTER)
+    return kept.table.read().drop("batch")
 
 
 STREAM_FILTER_ACTIVE_SQL = f"""
@@ -59,7 +60,7 @@ def stream_top_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     views = replay.stream("product_views", data["product_views"], "received_at")
     lists = LiveTopProduct(spark, replay.folder, LIST_DATE)
     replay.run(lambda: lists.start(Traffic.of(views, advertiser_ids=data["advertiser_ids"])), RESTART_AFTER)
-    return lists.table.read().drop("shard")
+    return lists.current()
 
 
 STREAM_TOP_PRODUCT_SQL = f"""

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adshelf.functions.dates import Day, as_date, date_range, first_run_seeing, shifted
-from adshelf.operators.joins import drop_members, keep_members
+from adshelf.operators.frames import union_all
+from adshelf.operators.joins import keep_members
 from adshelf.operators.rankings import best_products, lists_for_dates
 from adshelf.operators.traffic import Traffic
 from adshelf.plans.incremental import DAILY_COUNTS
@@ -29,7 +30,7 @@ from adshelf.schemas import (
 from adshelf.sources.tables import Table
 from adshelf.streaming.runtime import start_batches, start_stateful
 
-LIVE_LISTS = schema_of(advertiser_id=STRING, rank=INT, product_id=STRING, views=LONG, shard=INT)
+LIVE_LISTS = schema_of(advertiser_id=STRING, rank=INT, product_id=STRING, views=LONG, batch=LONG, slot=INT)
 CLOSED_LISTS = schema_of(advertiser_id=STRING, date=DATE, rank=INT, product_id=STRING, ctr=DOUBLE)
 
 
@@ -38,8 +39,9 @@ class LiveTopProduct:
     """The most-viewed lists of ``list_date``, kept current while views arrive.
 
     The stream's state holds every product's full count. Counts only grow, so a new list consists of products on the old
-    list or just viewed, and only those are ranked. Advertisers are hashed into ``shards``, a number that must stay the
-    same across restarts; a batch rewrites the shards that it changes.
+    list or just viewed, and only those are ranked. A batch writes nothing but the lists that it changes, into the next
+    of ``slots`` partitions, and readers take each advertiser's newest. When the slots are used up, all lists are merged
+    into the first. The number of slots must stay the same across restarts.
     """
 
     spark: SparkSession
@@ -47,28 +49,37 @@ class LiveTopProduct:
     list_date: Day
     days: int = WINDOW_DAYS
     size: int = LIST_SIZE
-    shards: int = 8
+    slots: int = 32
 
     @property
     def table(self) -> Table:
-        """The current lists."""
-        return Table(self.spark, f"{self.folder}/lists", LIVE_LISTS, ("shard",), sort_by=("advertiser_id",))
+        """Every version of the lists since they were last merged, with the batch that made it."""
+        return Table(self.spark, f"{self.folder}/lists", LIVE_LISTS, ("slot",), sort_by=("advertiser_id",))
+
+    def current(self) -> DataFrame:
+        """The newest list of every advertiser."""
+        newest = F.max("batch").over(Window.partitionBy("advertiser_id"))
+        versions = self.table.read().withColumn("newest", newest)
+        return versions.where(F.col("batch") == F.col("newest")).select("advertiser_id", "rank", "product_id", "views")
 
     def start(self, traffic: Traffic) -> StreamingQuery:
         """Start or resume on streaming ``traffic``."""
         counts = traffic.views_only().window(self.list_date, self.days).totals("product_id", views=F.sum("views"))
-        sharded = counts.withColumn("shard", F.pmod(F.xxhash64("advertiser_id"), F.lit(self.shards)))
-        return start_stateful(sharded, self.folder, self._refresh)
-
-    def _refresh(self, changed: DataFrame, batch_id: int) -> None:
-        def rerank(listed: DataFrame, viewed: DataFrame) -> DataFrame:
-            advertisers = viewed.select("advertiser_id").distinct()
-            outdated = keep_members(listed, advertisers, skewed=False).drop("rank")
-            contenders = outdated.unionByName(viewed).groupBy(*PAIR, "shard").agg(F.max("views").alias("views"))
-            unchanged = drop_members(listed, advertisers, skewed=False)
-            return unchanged.unionByName(best_products(contenders, "views", self.size))
-
-        self.table.merge(f"batch-{batch_id}", changed, rerank)
+        return start_stateful(counts, self.folder, self._refresh)
+
+    def _refresh(self, viewed: DataFrame, batch_id: int) -> None:
+        slot = batch_id % self.slots
+
+        def rerank(listed: DataFrame) -> DataFrame:
+            contenders = union_all([listed, viewed]).groupBy(*PAIR).agg(F.max("views").alias("views"))
+            lists = best_products(contenders, "views", self.size)
+            return lists.withColumns({"batch": F.lit(batch_id), "slot": F.lit(slot)})
+
+        if batch_id and not slot:
+            self.table.revise(f"batch-{batch_id}", [(used,) for used in range(self.slots)], rerank)
+        else:
+            earlier = self.table.read((used,) for used in range(slot))
+            self.table.replace(rerank(keep_members(earlier, viewed.select("advertiser_id"), skewed=False)), [(slot,)])
 
 
 @dataclass(frozen=True, eq=False)

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from adshelf.functions.dates import utc_instant
 from adshelf.functions.rates import click_rate
 from adshelf.operators.traffic import Traffic, filter_active
-from adshelf.schemas import CLICK, DATE, DOUBLE, LONG, MEASURES, PAIR, STRING, TIMESTAMP, schema_of
+from adshelf.schemas import CLICK, DATE, DOUBLE, LONG, MEASURES, PAIR, STRING, TIMESTAMP, extended, schema_of
 from adshelf.sources import files
 from adshelf.sources.tables import Table
-from adshelf.streaming.runtime import start_stateful
+from adshelf.streaming.runtime import start_batches, start_stateful, written_batch
 
 FUNNEL = schema_of(advertiser_id=STRING, date=DATE, views=LONG, impressions=LONG, clicks=LONG, ctr=DOUBLE)
 ALERTS = schema_of(
@@ -24,10 +25,28 @@ CLOSING_BATCH = -1
 SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def start_active_filter(log: DataFrame, advertisers: DataFrame, folder: str) -> StreamingQuery:
-    """Append the active advertisers' rows to the date-partitioned table ``folder/rows``, each exactly once."""
-    writer = filter_active(log, advertisers).writeStream.partitionBy("date")
-    return writer.start(f"{folder}/rows", "parquet", checkpointLocation=f"{folder}/checkpoint")
+@dataclass(frozen=True)
+class ActiveFilter:
+    """The active advertisers' rows of an arriving log with the given ``schema``, each stored exactly once.
+
+    A batch gathers its rows by date as any other write does: a few late rows make one file, and a busy day many.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    @property
+    def table(self) -> Table:
+        """The kept rows, by date and within that by the batch that brought them."""
+        return Table(self.spark, f"{self.folder}/rows", extended(self.schema, batch=LONG), ("date", "batch"))
+
+    def start(self, log: DataFrame, advertisers: DataFrame) -> StreamingQuery:
+        """Start or resume on the streaming ``log``."""
+        return start_batches(filter_active(log, advertisers), self.folder, self._store)
+
+    def _store(self, kept: DataFrame, batch_id: int) -> None:
+        self.table.replace(written_batch(self.spark, kept, self.folder).withColumn("batch", F.lit(batch_id)))
 
 
 @dataclass(frozen=True)
@@ -80,11 +99,12 @@ class ClickBursts:
 
     def start(self, ads_views: DataFrame) -> StreamingQuery:
         """Start or resume on the streaming ad log."""
+        is_click = (F.col("type") == CLICK) & F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
         bursts = (
             ads_views.withColumn("instant", utc_instant(F.col("received_at")))
             .withWatermark("instant", self.tolerance)
-            .where(F.col("type") == CLICK)
-            .dropna(subset=PAIR)
+            # A filter that names the watermark's column stays above it, so every row moves the clock, not only clicks.
+            .where(F.when(is_click, F.col("instant")).isNotNull())
             .groupBy(*PAIR, F.session_window("instant", self.gap))
             .agg(
                 F.min("received_at").alias("first_at"),

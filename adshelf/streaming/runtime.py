@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,12 @@ def start_batches(stream: DataFrame, folder: str, on_batch: OnBatch, output_mode
     return writer.foreachBatch(on_batch).start()
 
 
+def written_batch(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
+    """A micro-batch as a stored table of known size, in the place of the one before."""
+    batch.write.mode("overwrite").parquet(f"{folder}/last_batch")
+    return spark.read.schema(batch.schema).parquet(f"{folder}/last_batch")
+
+
 def start_stateful(
     stream: DataFrame,
     folder: str,
@@ -46,8 +52,7 @@ def start_stateful(
         settings = {**settings, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/last_batch")
-        on_batch(spark.read.schema(batch.schema).parquet(f"{folder}/last_batch"), batch_id)
+        on_batch(written_batch(spark, batch, folder), batch_id)
 
     # A query copies the session's settings when it starts, so they are needed only until then.
     applied = set_defaults(spark, settings)

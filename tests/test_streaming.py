@@ -11,7 +11,7 @@ from adshelf import Traffic
 from adshelf.schemas import ADVERTISER_IDS, API_REQUESTS, PRODUCT_VIEWS, PUBLISHED, RECEIVED_ADS_VIEWS
 from adshelf.sources.files import Ledger
 from adshelf.streaming.lists import LiveTopProduct, NightlyTopCtr
-from adshelf.streaming.logs import ClickBursts, DailyFunnel
+from adshelf.streaming.logs import ActiveFilter, ClickBursts, DailyFunnel
 from adshelf.streaming.replay import read_inbox
 from adshelf.streaming.serving import LiveStatistics, RequestOutcomes
 from tests.support import arrow_table, at, bag, files_under, frame, june, session_with, stopping
@@ -60,13 +60,32 @@ def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, base)
 
 
 def test_a_product_that_dropped_out_returns_with_its_full_count(spark, base):
-    lists = LiveTopProduct(spark, base, june(8), size=1)
+    lists = LiveTopProduct(spark, base, june(8), size=1, slots=3)
     feed = feeder(spark, base, PRODUCT_VIEWS, lambda views: lists.start(Traffic.of(views)))
     feed(("B", "x", june(1)), *[("A", "x", june(1))] * 2)
+    first_batch = files_under(lists.table.path)
     feed(*[("A", "y", june(7))] * 3)
-    assert bag(lists.table.read().drop("shard")) == bag([("A", 1, "y", 3), ("B", 1, "x", 1)])
+    assert bag(lists.current()) == bag([("A", 1, "y", 3), ("B", 1, "x", 1)])
     feed(*[("A", "x", june(2))] * 2)
-    assert bag(lists.table.read().drop("shard")) == bag([("A", 1, "x", 4), ("B", 1, "x", 1)])
+    assert bag(lists.current()) == bag([("A", 1, "x", 4), ("B", 1, "x", 1)])
+    assert first_batch < files_under(lists.table.path) and lists.table.read().where("advertiser_id = 'B'").count() == 1
+
+    with dying_after_its_write():
+        feed(("C", "x", june(1)))
+    feed(*[("A", "y", june(1))] * 2)
+    assert bag(lists.current()) == bag([("A", 1, "y", 5), ("B", 1, "x", 1), ("C", 1, "x", 1)])
+    assert lists.table.read().count() == 4
+
+
+def test_the_filter_writes_a_small_batch_as_one_file_per_date(spark, base):
+    kept = ActiveFilter(spark, base, PRODUCT_VIEWS)
+    rows = [(name, f"p{number}", day) for name in "AZ" for number in range(20) for day in (june(1), june(2), None)]
+    frame(spark, PRODUCT_VIEWS, rows).repartition(8).write.parquet(f"{base}/inbox")
+    query = kept.start(read_inbox(spark, f"{base}/inbox", PRODUCT_VIEWS), frame(spark, ADVERTISER_IDS, [("A",)] * 2))
+    query.processAllAvailable()
+    query.stop()
+    assert bag(kept.table.read().drop("batch")) == bag(rows[:60])
+    assert len(files_under(kept.table.path)) == 3
 
 
 def test_a_day_is_published_once_its_cut_off_has_passed_and_never_revised(spark, base):
@@ -99,6 +118,13 @@ def test_a_burst_is_reported_once_it_closes_even_if_the_stream_was_thought_to_ha
     assert bag(bursts.table.read().drop("batch")) == bag([("A", "p", at(1, "10:00"), at(1, "10:10"), 3)])
 
 
+def test_a_later_impression_closes_a_burst(spark, base):
+    bursts = ClickBursts(spark, base)
+    feed = feeder(spark, base, RECEIVED_ADS_VIEWS, bursts.start)
+    feed(*[("A", "p", "click", None, at(1))] * 5, ("B", None, "impression", None, at(2)))
+    assert bag(bursts.table.read().drop("batch")) == bag([("A", "p", at(1), at(1), 5)])
+
+
 def test_a_request_counts_once_across_batches_and_crashes(spark, base):
     outcomes = RequestOutcomes(spark, base, frame(spark, PUBLISHED, [("top_ctr", "A", june(1), "p", 1)] * 2))
     feed = feeder(spark, base, API_REQUESTS, outcomes.start)
