@@ -5,7 +5,7 @@ from adshelf.operators.reads import history, recommendations
 from adshelf.operators.statistics import stats_document
 from adshelf.operators.traffic import Traffic, filter_active
 from adshelf.plans.daily import DailyJob, run_daily
-from adshelf.plans.publishing import backfill, catch_up, published_table
+from adshelf.plans.publishing import backfill, catch_up, published_table, recover_database
 from adshelf.session import build_session
 from adshelf.sources.database import RankingDatabase
 
@@ -22,6 +22,7 @@ __all__ = [
     "lists_for_dates",
     "published_table",
     "recommendations",
+    "recover_database",
     "run_daily",
     "stats_document",
     "top_ctr",

@@ -2,9 +2,9 @@
 
 import argparse
 import inspect
-import os
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +21,22 @@ from adshelf.queries.registry import all_queries
 from adshelf.schemas import INPUT_SCHEMAS, LIST_SIZE, MODELS, WINDOW_DAYS
 from adshelf.session import build_session
 from adshelf.sources.csv_files import read_lines
-from adshelf.sources.database import RankingDatabase
+from adshelf.sources.database import CREDENTIAL_VARIABLES, RankingDatabase, credentials
+from adshelf.sources.tables import TARGET_FILE_BYTES, Table
 
-CREDENTIAL_VARIABLES = {"user": "ADSHELF_DB_USER", "password": "ADSHELF_DB_PASSWORD"}
 EXIT_NOT_FOUND = 1
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> RankingDatabase | None:
-    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return RankingDatabase(spark, args.jdbc_url, credentials) if args.jdbc_url else None
+    return RankingDatabase(spark, args.jdbc_url, credentials()) if args.jdbc_url else None
+
+
+def _database_to_write(spark: SparkSession, args: argparse.Namespace) -> RankingDatabase | None:
+    if database := _database(spark, args):
+        database.create_tables()
+    return database
 
 
 def _published(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -67,11 +72,8 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Filter, rank and publish one day."""
-    database = _database(spark, args)
-    if database:
-        database.create_tables()
     traffic = _traffic(spark, args) if args.from_counts else None
-    job = DailyJob(spark, args.base, args.days, args.size, traffic, database)
+    job = DailyJob(spark, args.base, args.days, args.size, traffic, _database_to_write(spark, args))
     steps = job.run(args.logical_date or shifted(day_or_today(None), -1), args.run_id, args.step or STEPS)
     print(f"ran: {', '.join(steps) or 'nothing'}")
 
@@ -79,15 +81,37 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute and replace the lists of a range of days."""
     published, models = publishing.published_table(spark, args.base), args.model or MODELS
-    publishing.backfill(_traffic(spark, args), published, args.first, args.last, models, args.days, args.size)
+    traffic, database = _traffic(spark, args), _database_to_write(spark, args)
+    publishing.backfill(traffic, published, args.first, args.last, models, args.days, args.size, database)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fill only the days of a range that the published tables lack."""
-    published = publishing.published_table(spark, args.base)
-    missed = publishing.catch_up(_traffic(spark, args), published, args.first, args.last, args.days, args.size)
-    for model, day in missed:
+    """Fill only the days of a range that the published tables, and the database if one is given, lack."""
+    job, traffic = DailyJob(spark, args.base), _traffic(spark, args)
+    span = args.first, args.last, args.days, args.size
+    for model, day in publishing.catch_up(traffic, job.published, *span):
         print(f"missed: {model} {day}")
+    if database := _database_to_write(spark, args):
+        files = replace(job, traffic=traffic if args.from_counts else None).rankings
+        quarantine = publishing.rejected_rankings_table(spark, args.base)
+        for model, day in publishing.recover_database(traffic, database, files, quarantine, *span):
+            print(f"missed in the database: {model} {day}")
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one published day by the CSV files in BASE/rankings/<model>/<date>, whoever wrote them."""
+    job, quarantine = DailyJob(spark, args.base), publishing.rejected_rankings_table(spark, args.base)
+    if database := _database_to_write(spark, args):
+        publishing.load_ranking_files(job.rankings, args.list_date, database, quarantine, replace=True)
+    day = publishing.day_partitions([args.list_date])
+    publishing.republish(job.rankings.read_delivered(args.list_date), job.published, quarantine, day)
+    print(f"loaded: {job.published.read(day).count()} rows; set aside: {quarantine.read(day).count()}")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a partitioned table."""
+    table = Table(spark, args.table, spark.read.parquet(args.table).schema, tuple(args.partition_by))
+    print(f"compacted: {len(table.compact(args.target_bytes))} partitions")
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,11 +201,17 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--run-id", help="pass the same id again to retry without redoing finished steps")
     command.add_argument("--step", action="append", choices=STEPS, help="run only this step; may be repeated")
 
-    add("backfill", _backfill, base, span, ranking).add_argument("--model", action="append", choices=MODELS)
-    add("catch-up", _catch_up, base, span, ranking)
+    add("backfill", _backfill, base, span, ranking, database).add_argument("--model", action="append", choices=MODELS)
+    add("catch-up", _catch_up, base, span, ranking, database)
+    add("load", _load, base, database).add_argument("list_date", type=date.fromisoformat, help="the files' date")
     add("repair", _repair, base).add_argument("--size", type=int, default=LIST_SIZE, help="length of a list")
     add("purge", _purge, base)
 
+    command = add("compact", _compact)
+    command.add_argument("table", help="the folder of a partitioned Parquet table")
+    command.add_argument("--partition-by", nargs="+", default=["date"], help="its partition columns; default: date")
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="default: %(default)s")
+
     command = add("ingest", _ingest, base)
     command.add_argument("source", help="the folder of delivered files")
     command.add_argument("delivery", type=int, help="the delivery's number; ingesting it again replaces it")

@@ -11,7 +11,9 @@ from adshelf.operators.ingest import check_ranking_rows
 from adshelf.operators.rankings import as_published, lists_for_dates
 from adshelf.operators.traffic import Traffic
 from adshelf.schemas import DELIVERED_RANKINGS, LIST_SIZE, MODELS, PUBLISHED, STRING, WINDOW_DAYS, extended
+from adshelf.session import cached
 from adshelf.sources.database import RankingDatabase
+from adshelf.sources.files import scratch_folder
 from adshelf.sources.ranking_files import RankingFiles
 from adshelf.sources.tables import Partition, Table
 
@@ -33,18 +35,27 @@ def day_partitions(list_dates: Iterable[Day], models: Sequence[str] = MODELS) ->
 
 
 def load_ranking_files(
-    files: RankingFiles, list_date: Day, database: RankingDatabase, quarantine: Table, multiline: bool = False
+    files: RankingFiles,
+    list_date: Day,
+    database: RankingDatabase,
+    quarantine: Table,
+    multiline: bool = False,
+    replace: bool = False,
 ) -> None:
-    """Append the valid rows of a day's two ranking files to the database, together or not at all."""
-    valid, rejected = check_ranking_rows(files.read_delivered(list_date, multiline))
-    quarantine.replace(rejected, day_partitions([list_date]))
-    database.append(valid)
+    """Append the valid rows of a day's two ranking files, whoever wrote them, to the database, together or not at all.
+
+    With ``replace`` they take the place of the day's earlier rows. The files are parsed once.
+    """
+    with cached(files.read_delivered(list_date, multiline)) as delivered:
+        valid, rejected = check_ranking_rows(delivered)
+        quarantine.replace(rejected, day_partitions([list_date]))
+        database.append(valid, [list_date] if replace else [])
 
 
-def republish(delivered: DataFrame, published: Table, quarantine: Table) -> None:
-    """Replace each delivered model and day by its distinct valid rows, even if none are valid."""
+def republish(delivered: DataFrame, published: Table, quarantine: Table, days: Sequence[Partition] = ()) -> None:
+    """Replace ``days``, by default each delivered model and day, by its distinct valid rows, even if there are none."""
     known = delivered.where(F.col("model").isin(*MODELS))
-    days = quarantine.partitions_of(known)
+    days = days or quarantine.partitions_of(known)
     valid, rejected = check_ranking_rows(known)
     quarantine.replace(rejected, days)
     published.replace(valid.distinct(), days)
@@ -58,14 +69,18 @@ def backfill(
     models: Sequence[str] = MODELS,
     days: int = WINDOW_DAYS,
     size: int = LIST_SIZE,
+    database: RankingDatabase | None = None,
 ) -> DataFrame:
     """Compute and replace the lists dated ``first`` through ``last`` in one job, and return them as read back.
 
     Today's active list and all rows received so far apply to every day; ``replay_runs`` gives what past runs saw.
+    With ``database`` the days are replaced there as well, in one transaction each.
     """
     list_dates = date_range(first, last)
     partitions = day_partitions(list_dates, models)
     published.replace(as_published(lists_for_dates(traffic, list_dates, models, days, size)), partitions)
+    for day in list_dates if database else ():
+        database.append(published.read(day_partitions([day], models)), [day], models)
     return published.read(partitions)
 
 
@@ -82,9 +97,47 @@ def catch_up(
     published.recover()
     missed = missed_days(published, first, last)
     if missed:
-        lists = (
-            lists_for_dates(traffic, [day for name, day in missed if name == model], [model], days, size)
-            for model in MODELS
-        )
-        published.replace(as_published(union_all(lists)))
+        published.replace(_lists_of(traffic, missed, days, size))
     return missed
+
+
+def recover_database(
+    traffic: Traffic,
+    database: RankingDatabase,
+    files: RankingFiles,
+    quarantine: Table,
+    first: Day,
+    last: Day,
+    days: int = WINDOW_DAYS,
+    size: int = LIST_SIZE,
+    multiline: bool = False,
+) -> list[Partition]:
+    """Fill the days in the range that the database lacks, touch no other, and return which they were.
+
+    A day whose ranking file is waiting gets that file's valid rows; all others are computed from ``traffic`` in one
+    job. Each day is added in one transaction, so after a stop the next call goes on with the days still missing.
+    """
+    stored = {model: database.dates(model, first, last) for model in MODELS}
+    missed = [(model, str(day)) for model in MODELS for day in date_range(first, last) if day not in stored[model]]
+    waiting = [(model, day) for model, day in missed if files.has(model, day)]
+    added = published_table(database.spark, scratch_folder(database.spark, "recovered"))
+    if waiting:
+        with cached(union_all(files.read_delivered(day, multiline, [model]) for model, day in waiting)) as delivered:
+            valid, rejected = check_ranking_rows(delivered, size)
+            quarantine.replace(rejected, waiting)
+            added.replace(valid, waiting)
+    if unranked := [partition for partition in missed if partition not in waiting]:
+        added.replace(_lists_of(traffic, unranked, days, size))
+    filled = added.partitions_of(added.read())
+    for day in sorted({day for _, day in filled}):
+        models = [model for model in MODELS if (model, day) in filled]
+        database.append(added.read(day_partitions([day], models)), models=models)
+    return sorted(missed)
+
+
+def _lists_of(traffic: Traffic, partitions: Sequence[Partition], days: int, size: int) -> DataFrame:
+    lists = (
+        lists_for_dates(traffic, [day for name, day in partitions if name == model], [model], days, size)
+        for model in MODELS
+    )
+    return as_published(union_all(lists))

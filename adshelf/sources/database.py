@@ -1,9 +1,11 @@
 """The serving database: one table of published lists per model, reached over JDBC."""
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -12,21 +14,35 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.dates import Day, as_date
 from adshelf.operators.frames import labelled
-from adshelf.schemas import LIST_SIZE, MODEL_TABLE, MODELS
+from adshelf.schemas import INT, LIST_SIZE, MODEL_TABLE, MODELS, checked_model, extended
 from adshelf.session import concurrently, is_local
 from adshelf.sources.tables import empty_frame
 
+URL_SETTING = "spark.adshelf.jdbc.url"
+CREDENTIAL_VARIABLES = {"user": "ADSHELF_DB_USER", "password": "ADSHELF_DB_PASSWORD"}
+
 ROWS_PER_TRIP = 10_000
 STAGING_ATTEMPTS = 3
+READ_SLICES = 256
+STORED_COLUMNS = extended(MODEL_TABLE, read_slice=INT)
+
+# The JDBC type codes of LONGVARCHAR, CLOB and NCLOB, which many databases can neither compare nor index.
+LARGE_TEXT_TYPES = (-1, 2005, 2011)
+
+
+def credentials() -> dict[str, str]:
+    """The JDBC user and password, as far as the environment names them."""
+    return {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
 
 
 @dataclass(frozen=True)
 class RankingDatabase:
-    """The tables ``top_product`` and ``top_ctr``, each ``advertiser_id, date, product_reco, rank``.
+    """The tables ``top_product`` and ``top_ctr`` behind a ``prefix``, each ``advertiser_id, date, product_reco, rank``.
 
     ``properties`` holds the JDBC user and password. ``connections`` is the number of tasks that read or write a table
     at once. ``text_type`` overrides the SQL type of the ids in new tables; by default it is the database's type for
-    text of any length.
+    text of any length. New tables also get a ``read_slice``, which deals their rows evenly to the tasks that read them
+    whatever the values; tables without one are divided by rank.
     """
 
     spark: SparkSession
@@ -34,47 +50,86 @@ class RankingDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
     text_type: str | None = None
+    prefix: str = ""
 
     def create_tables(self) -> None:
-        """Create both tables unless they exist."""
-        for model in MODELS:
-            self._create(model)
+        """Create the tables that are missing, with an index on the date and, if its type allows, on the advertiser."""
+        for table in map(self._table, MODELS):
+            if self._exists(table):
+                continue
+            self._create(table)
+            types = self._column_types(table)
+            keys = (name for name in ("date", "advertiser_id") if types[name] not in LARGE_TEXT_TYPES)
+            with self._transaction() as statement:
+                statement.execute(f"CREATE INDEX {table}_lookup ON {table} ({_quoted(statement, *keys)})")
 
     def read(self) -> DataFrame:
-        """Both tables behind a ``model`` column. Filters run in the database, and tasks share a table by rank."""
+        """Both tables behind a ``model`` column. Filters run in the database, except on text that it cannot compare."""
 
-        def table(model: str) -> DataFrame:
+        def rows_of(table: str) -> DataFrame:
+            types = self._column_types(table)
+            division = ("read_slice", 0, READ_SLICES) if "read_slice" in types else ("rank", 1, LIST_SIZE + 1)
             reader = self.spark.read.options(**self.properties, fetchsize=ROWS_PER_TRIP)
-            return reader.jdbc(self.url, model, "rank", 1, LIST_SIZE + 1, self.connections).select(*MODEL_TABLE.names)
+            # Spark hands on filters on plain columns only, so an expression keeps a column's filters in Spark.
+            large = {name: F.concat(name, F.lit("")) for name in types if types[name] in LARGE_TEXT_TYPES}
+            return reader.jdbc(self.url, table, *division, self.connections).withColumns(large)
 
-        return labelled("model", {model: table(model) for model in MODELS})
+        return labelled("model", {model: rows_of(self._table(model)).select(*MODEL_TABLE.names) for model in MODELS})
+
+    def dates(self, model: str, first: Day, last: Day) -> set[date]:
+        """The dates from ``first`` through ``last`` that a model's table has rows for. Only they leave the database."""
+        with self._transaction() as statement:
+            column, days = _quoted(statement, "date"), set()
+            result = statement.executeQuery(
+                f"SELECT DISTINCT {column} FROM {self._table(model)} "
+                f"WHERE {column} BETWEEN {_date_literal(first)} AND {_date_literal(last)}"
+            )
+            while result.next():
+                days.add(as_date(result.getDate(1).toString()))
+            return days
 
     def bulk_load(self, published: DataFrame) -> None:
         """Fill the empty tables directly. Tasks commit one by one, so do this before anyone reads them."""
-        if any(self._count(model) for model in MODELS):
+        if any(self._count(self._table(model)) for model in MODELS):
             raise ValueError("the tables hold rows already; use append")
-        concurrently(self.spark, lambda model: self._fill(model, _rows_of(published, model)), MODELS)
+        concurrently(self.spark, lambda model: self._fill(self._table(model), _rows_of(published, model)), MODELS)
 
-    def append(self, published: DataFrame, replace_dates: Sequence[Day] = ()) -> None:
-        """Add both models' rows so that readers see all of them or none, after deleting ``replace_dates``.
+    def append(self, published: DataFrame, replace_dates: Sequence[Day] = (), models: Sequence[str] = MODELS) -> None:
+        """Add the rows of ``models`` so that readers see all of them or none, after deleting their ``replace_dates``.
 
         Executors fill one staging table per model, and a single transaction inside the database moves them over.
         """
-        with self._staging_tables() as staging:
-            concurrently(self.spark, lambda model: self._fill(staging[model], _rows_of(published, model)), MODELS)
+        with self._staging_tables(models) as staging:
+            concurrently(self.spark, lambda model: self._fill(staging[model], _rows_of(published, model)), staging)
+            present = {model: self._column_types(self._table(model)) for model in staging}
             with self._transaction() as statement:
-                quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
-                columns = ", ".join(f"{quote}{name}{quote}" for name in MODEL_TABLE.names)
-                for model, table in staging.items():
-                    for day in replace_dates:
-                        statement.execute(f"DELETE FROM {model} WHERE {quote}date{quote} = {{d '{as_date(day)}'}}")
-                    statement.execute(f"INSERT INTO {model} ({columns}) SELECT {columns} FROM {table}")
+                for model, staged in staging.items():
+                    table, day = self._table(model), _quoted(statement, "date")
+                    columns = _quoted(statement, *(name for name in STORED_COLUMNS.names if name in present[model]))
+                    for replaced in replace_dates:
+                        statement.execute(f"DELETE FROM {table} WHERE {day} = {_date_literal(replaced)}")
+                    statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
+
+    def _table(self, model: str) -> str:
+        return f"{self.prefix}{checked_model(model)}"
+
+    def _exists(self, table: str) -> bool:
+        with self._transaction() as statement:
+            connection = statement.getConnection()
+            place, spellings = (connection.getCatalog(), connection.getSchema()), (table, table.upper(), table.lower())
+            return any(connection.getMetaData().getTables(*place, name, None).next() for name in spellings)
+
+    def _column_types(self, table: str) -> dict[str, int]:
+        with self._transaction() as statement:
+            columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            numbers = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(number).lower(): columns.getColumnType(number) for number in numbers}
 
     @contextmanager
-    def _staging_tables(self) -> Iterator[dict[str, str]]:
+    def _staging_tables(self, models: Sequence[str]) -> Iterator[dict[str, str]]:
         created = {}
         try:
-            for model in MODELS:
+            for model in dict.fromkeys(models):
                 table = f"staged_{uuid.uuid4().hex}"
                 self._create(table)
                 created[model] = table
@@ -84,10 +139,10 @@ class RankingDatabase:
                 self._execute(f"DROP TABLE {table}")
 
     def _create(self, table: str) -> None:
-        writer = empty_frame(self.spark, MODEL_TABLE).write.options(**self.properties)
+        writer = empty_frame(self.spark, STORED_COLUMNS).write.options(**self.properties)
         if self.text_type:
             writer.option("createTableColumnTypes", f"advertiser_id {self.text_type}, product_reco {self.text_type}")
-        writer.jdbc(self.url, table, "ignore")
+        writer.jdbc(self.url, table, "errorifexists")
 
     def _fill(self, table: str, rows: DataFrame) -> None:
         """Fill an empty table. A task that is lost just after its commit runs again, so the row count is verified."""
@@ -100,8 +155,9 @@ class RankingDatabase:
         raise RuntimeError(f"could not write exactly {expected} rows to {table}")
 
     def _insert(self, table: str, rows: DataFrame) -> None:
-        writer = rows.repartition(self.connections).write.options(**self.properties, batchsize=ROWS_PER_TRIP)
-        writer.jdbc(self.url, table, "append")
+        in_turn = (F.monotonically_increasing_id() % READ_SLICES).cast("int")
+        sliced = rows.repartition(self.connections).withColumn("read_slice", in_turn)
+        sliced.write.options(**self.properties, batchsize=ROWS_PER_TRIP).jdbc(self.url, table, "append")
 
     def _count(self, table: str) -> int:
         with self._transaction() as statement:
@@ -136,8 +192,8 @@ class EmbeddedDatabase(RankingDatabase):
     def create(cls, spark: SparkSession, folder: str, searchable: bool = False) -> "EmbeddedDatabase":
         """Open or make the database in ``folder``, or in memory if that is not on this machine's disk.
 
-        Derby cannot compare text of unlimited length. A ``searchable`` database can look advertisers up, and in return
-        refuses ids of more than 32,672 characters.
+        Derby cannot compare text of unlimited length, so a lookup fetches its days and Spark picks the advertiser. A
+        ``searchable`` database does that itself, and in return refuses ids of more than 32,672 characters.
         """
         if not is_local(spark):
             raise RuntimeError("executors cannot reach an in-process database; use the JDBC URL of a shared one")
@@ -156,5 +212,28 @@ class EmbeddedDatabase(RankingDatabase):
         self._execute(f"ALTER TABLE {table} LOCKSIZE TABLE")
 
 
+def fresh_database(spark: SparkSession, folder: str) -> RankingDatabase:
+    """Two new, empty tables in the database that the session names in ``spark.adshelf.jdbc.url``.
+
+    They get a prefix of their own, so the tables that are served stay untouched. Without that setting they are made in
+    an in-process database in ``folder``.
+    """
+    url = spark.conf.get(URL_SETTING, None)
+    if not url:
+        return EmbeddedDatabase.create(spark, folder)
+    database = RankingDatabase(spark, url, credentials(), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+    database.create_tables()
+    return database
+
+
+def _quoted(statement: JavaObject, *columns: str) -> str:
+    quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+    return ", ".join(f"{quote}{name}{quote}" for name in columns)
+
+
+def _date_literal(day: Day) -> str:
+    return f"{{d '{as_date(day)}'}}"
+
+
 def _rows_of(published: DataFrame, model: str) -> DataFrame:
     return published.where(F.col("model") == model).select(*MODEL_TABLE.names)

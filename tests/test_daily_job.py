@@ -7,6 +7,7 @@ import pytest
 from adshelf import DailyJob, Traffic, backfill, catch_up, published_table, run_daily
 from adshelf.cli import main
 from adshelf.schemas import PRODUCT_VIEWS, PUBLISHED
+from adshelf.sources.database import EmbeddedDatabase
 from tests.support import Stop, bag, deliver, files_under, frame, june
 
 LISTS = [
@@ -113,6 +114,36 @@ def test_the_command_line_runs_the_job_and_prints_documents(job, capsys):
     assert json.loads(output("stats", job.base))["total_advertisers_activos"] == 1
 
 
+def test_the_commands_keep_the_serving_database_current(spark, job):
+    database = EmbeddedDatabase.create(spark, f"{job.base}/database")
+    stale = [(model, "B", june(day), "stale", 1) for day in (8, 9) for model in ("top_ctr", "top_product")]
+    database.bulk_load(frame(spark, PUBLISHED, stale))
+
+    def run(command, *arguments):
+        assert main([command, job.base, *arguments, "--jdbc-url", database.url]) == 0
+        return bag(database.read())
+
+    assert run("daily", "--logical-date", "2025-06-08") == bag(stale[:2] + LISTS)
+    backfilled = [stale[0], ("top_product", "A", june(8), "p1", 1), *LISTS]
+    assert run("backfill", "2025-06-08", "2025-06-08", "--model", "top_product") == bag(backfilled)
+    next_day = [("top_product", "A", june(10), "p2", 1), ("top_ctr", "A", june(10), "p1", 1)]
+    assert run("catch-up", "2025-06-08", "2025-06-10") == bag(backfilled + next_day)
+
+    header = "advertiser_id,date,product_id,rank\n"
+    deliver(job.base, "rankings/top_product/2025-06-10/theirs.csv", header)
+    deliver(job.base, "rankings/top_ctr/2025-06-10/theirs.csv", header + "A,2025-06-10,000042,1.0\n")
+    loaded = [("top_ctr", "A", june(10), "000042", 1)]
+    assert run("load", "2025-06-10") == bag(backfilled + loaded)
+    assert bag(job.published.read().where("date = '2025-06-10'")) == bag(loaded)
+
+
+def test_the_compact_command_merges_a_tables_files(spark, base, capsys):
+    for product in "pq":
+        frame(spark, PRODUCT_VIEWS, [("A", product, june(1))]).write.mode("append").partitionBy("date").parquet(base)
+    main(["compact", base])
+    assert capsys.readouterr().out == "compacted: 1 partitions\n" and len(files_under(f"{base}/date=2025-06-01")) == 1
+
+
 def test_ranking_from_ingested_and_counted_deliveries_gives_the_same_lists(job, capsys):
     main(["ingest", job.base, f"{job.base}/raw", "1"])
     assert "product_views: 4 rows" in capsys.readouterr().out
