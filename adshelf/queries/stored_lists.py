@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adshelf.operators import stored_lists
+from adshelf.operators import missing_lists, stored_lists
 from adshelf.operators.rankings import as_published, daily_lists
 from adshelf.plans import maintenance
 from adshelf.queries import shared_sql as sql
@@ -155,3 +155,70 @@ FROM (SELECT * FROM best WHERE model = 'top_product') v
 FULL JOIN (SELECT * FROM best WHERE model = 'top_ctr') c USING (advertiser_id, date, product_reco)
 GROUP BY ALL
 """
+
+
+def fill_short_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fallbacks for the active advertisers' short or missing lists, topped up with their most viewed products."""
+    data = Dataset(spark, sf_dir)
+    tables = data.published(), data["advertiser_ids"], data["product_catalog"], data["product_views"]
+    return missing_lists.fill_short_lists(*tables, TODAY)
+
+
+FILL_SHORT_LISTS_SQL = f"""
+WITH {_BEST_RANKS},
+listed AS (SELECT * FROM best WHERE date = '2025-06-21'),
+short AS (
+    SELECT model, advertiser_id
+    FROM (SELECT DISTINCT advertiser_id, unnest(['top_product', 'top_ctr']) AS model FROM advertiser_ids)
+    LEFT JOIN listed USING (model, advertiser_id) GROUP BY ALL HAVING count(product_reco) < 20
+),
+offers AS (
+    SELECT DISTINCT advertiser_id, product_id AS product_reco, coalesce(views, 0) AS views FROM product_catalog
+    LEFT JOIN (SELECT product_id, count(*) AS views FROM product_views WHERE date < '2025-06-21' GROUP BY ALL)
+        USING (product_id)
+    WHERE product_id IS NOT NULL
+),
+candidates AS (
+    SELECT model, advertiser_id, product_reco, 'published' AS source, rank AS turn
+    FROM short JOIN listed USING (model, advertiser_id)
+    UNION ALL
+    SELECT model, advertiser_id, product_reco, 'catalog', -views
+    FROM short JOIN offers USING (advertiser_id) ANTI JOIN listed USING (model, advertiser_id, product_reco)
+)
+SELECT model, advertiser_id,
+    row_number() OVER (PARTITION BY model, advertiser_id ORDER BY source DESC, turn, product_reco)::INT AS rank,
+    product_reco, source
+FROM candidates QUALIFY rank <= 20
+"""
+
+
+def explain_missing_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cause of every list request that found nothing."""
+    data = Dataset(spark, sf_dir)
+    tables = data["api_requests"], data.published(), data["advertiser_snapshots"]
+    return missing_lists.explain_missing_lists(*tables, data.all_traffic())
+
+
+EXPLAIN_MISSING_LISTS_SQL = f"""
+WITH {sql.STORED}, {sql.COUNTED},
+unanswered AS (
+    SELECT DISTINCT request_id, advertiser_id, model, date AS list_date
+    FROM (SELECT *, requested_at::DATE AS date FROM api_requests) ANTI JOIN stored USING (model, advertiser_id, date)
+    WHERE endpoint = 'recommendations' AND model IN ('top_product', 'top_ctr')
+),
+asked AS (
+    SELECT unanswered.*, count(date) AS events, count(date) FILTER ({sql.ON_TIME}) AS timely_events
+    FROM unanswered LEFT JOIN counted ON counted.advertiser_id = unanswered.advertiser_id
+        AND date BETWEEN list_date - 7 AND list_date - 1 AND if(model = 'top_product', views, impressions) = 1
+    GROUP BY ALL
+)
+SELECT request_id,
+    CASE WHEN NOT EXISTS (FROM advertiser_snapshots WHERE advertiser_id = asked.advertiser_id) THEN 'unknown_advertiser'
+        WHEN NOT EXISTS (FROM advertiser_snapshots WHERE ds = list_date - 1) THEN 'no_run'
+        WHEN NOT EXISTS (FROM stored WHERE model = asked.model AND date = list_date) THEN 'not_loaded'
+        WHEN NOT EXISTS (FROM advertiser_snapshots WHERE advertiser_id = asked.advertiser_id AND ds = list_date - 1)
+            THEN 'inactive'
+        WHEN events = 0 THEN 'no_traffic' WHEN timely_events = 0 THEN 'late_traffic' ELSE 'unexplained' END AS cause,
+    events, timely_events
+FROM asked
+"""
