@@ -16,17 +16,15 @@ components of all links are the groups. No candidate is capped or sampled.
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sum_if
-from adshelf.llm.arrays import bounds_of, texts_of
+from adshelf.llm.columns import text_or_empty
 from adshelf.llm.components import smallest_reachable
 from adshelf.llm.jaccard_seeds import count_shingles, seed_regions
-from adshelf.llm.shingles import Jaccard, SetSpace
+from adshelf.llm.jaccard_tasks import ASSIGNED, LINKS, RegionTasks
+from adshelf.llm.shingles import Jaccard
 from adshelf.operators.frames import union_all
 from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import first_rows
@@ -42,64 +40,6 @@ WORTHWHILE_SHARE = 0.75
 WHOLE_REGION = -1
 
 
-def _join_in_task(rows: pa.Table, metric: Jaccard) -> pa.Table:
-    """``node, other`` for each label that a link within ``rows`` connects to a smaller one.
-
-    Each document in turn becomes a pivot, unless all later ones are connected with it or lie outside its window: their
-    distance from its nearest earlier pivot differs from its own by more than the radius.
-    """
-    _, places, members = np.unique(rows["label"].to_numpy(), return_inverse=True, return_counts=True)
-    rows = rows.take(np.lexsort([places, members[places]]))
-    given = rows["label"].to_numpy()
-    labels, space = given.copy(), SetSpace(texts_of(rows), metric)
-    distances = [np.ones(len(rows))]
-    home, nearest = np.zeros(len(rows), int), np.ones(len(rows))
-    for pivot in range(len(rows) - 1):
-        from_home, later = distances[home[pivot]], slice(pivot + 1, None)
-        in_window = np.abs(from_home[later] - from_home[pivot]) <= metric.radius
-        if not (in_window & (labels[later] != labels[pivot])).any():
-            continue
-        from_pivot, linked = space.compare(pivot)
-        home[from_pivot < nearest], nearest = len(distances), np.minimum(nearest, from_pivot)
-        distances.append(from_pivot)
-        joined = labels[linked]
-        if joined.min() < joined.max():
-            labels[np.isin(labels, joined, kind="sort")] = joined.min()
-    return pa.table({"node": given, "other": labels}).filter(given != labels)
-
-
-def _assign_in_task(rows: pa.Table, metric: Jaccard) -> pa.Table:
-    """Give a part of a region its ``cells``, a new ``label``, and ``is_core`` if that is the label of most pivots.
-
-    All that the parts of a region must agree on follows from the pivots alone.
-    """
-    pivots, rows = rows.filter(rows["is_pivot"]).sort_by("doc_id"), rows.filter(pc.invert(rows["is_pivot"]))
-    space, split = SetSpace(texts_of(pa.concat_tables([pivots, rows])), metric), [len(pivots)]
-    distances, linked = map(np.array, zip(*map(space.compare, range(len(pivots)))))
-    (apart, distances), (pivots_linked, linked) = np.hsplit(distances, split), np.hsplit(linked, split)
-
-    classes = pivots["label"].to_numpy()
-    for _ in range(len(pivots)):
-        classes = np.where(pivots_linked, classes, classes.max()).min(axis=1)
-    names, members = np.unique(classes, return_counts=True)
-    core = names[members.argmax()]
-    preferred = (linked * (1 + (classes == core))[:, None]).argmax(axis=0)
-    labels = np.where(linked.any(axis=0), classes[preferred], rows["label"].to_numpy())
-
-    # Pivots within two radii of each other would have all their documents in each other's windows.
-    centres = []
-    for pivot in np.argsort(apart.sum(axis=1), kind="stable"):
-        if (apart[pivot, centres] > 2 * metric.radius).all():
-            centres.append(pivot)
-    to_centres = distances[centres].T
-    in_window = to_centres - to_centres.min(axis=1, keepdims=True) <= 2 * metric.radius
-    # Of two linked documents in different cells, it is enough that the one from the later cell is copied.
-    in_cell = in_window & (np.arange(len(centres)) <= to_centres.argmin(axis=1)[:, None])
-    cells = pa.ListArray.from_arrays(bounds_of(in_cell.sum(axis=1)), in_cell.nonzero()[1].astype(np.int32))
-    kept = {name: rows[name] for name in ("region", "doc_id", "weight", "text")}
-    return pa.table({**kept, "label": labels, "is_core": labels == core, "cells": cells})
-
-
 def _tasks_by(rows: DataFrame, *keys: str) -> GroupedData:
     """Near copies compress so well that adaptive execution would crowd their groups into a few tasks."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
@@ -111,6 +51,8 @@ def _parts(load: Column, capacity: int) -> Column:
 
 def _first_regions(texts: DataFrame, seeds: DataFrame, capacity: int) -> DataFrame:
     """``region, load, doc_id, weight, text, label`` for the seed regions of at least two documents."""
+    if capacity < 4:
+        raise ValueError(f"a task must take at least four documents, not {capacity}")
     weight = F.least(F.ceil(F.col("size") / SHINGLES_PER_WEIGHT), F.lit(capacity // 4)).alias("weight")
     members = materialize(seeds.select("region", "doc_id", weight), "members")
     sized = members.groupBy("region").agg(F.sum("weight").alias("load"), F.count("*").alias("documents"))
@@ -120,16 +62,14 @@ def _first_regions(texts: DataFrame, seeds: DataFrame, capacity: int) -> DataFra
     return found.withColumn("label", F.col("doc_id"))
 
 
-def _assigned(crowded: DataFrame, metric: Jaccard, capacity: int, depth: int) -> DataFrame:
+def _assigned(crowded: DataFrame, tasks: RegionTasks, capacity: int, depth: int) -> DataFrame:
     """Measure crowded regions against their pivots, in parts that each get a copy of the pivots."""
     parts = _parts(F.col("load"), capacity)
     pivots = first_rows(crowded, ["region"], [F.xxhash64("doc_id", F.lit(depth)), "doc_id"], PIVOTS).drop("rank")
     copies = pivots.withColumns({"is_pivot": F.lit(True), "part": F.explode(F.sequence(F.lit(0), parts - 1))})
     dealt = crowded.withColumns({"is_pivot": F.lit(False), "part": F.pmod(F.hash("doc_id"), parts)})
-    return _tasks_by(dealt.unionByName(copies), "region", "part").applyInArrow(
-        lambda rows: _assign_in_task(rows, metric),
-        "region long, doc_id long, weight long, text string, label long, is_core boolean, cells array<int>",
-    )
+    with_pivots = _tasks_by(dealt.unionByName(copies), "region", "part")
+    return with_pivots.applyInArrow(lambda rows: tasks.assign(rows), ASSIGNED)
 
 
 def _plans(assigned: DataFrame) -> DataFrame:
@@ -180,8 +120,8 @@ def _tiles(planned: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _links(regions: DataFrame, metric: Jaccard, capacity: int) -> DataFrame:
-    """``node, other``: enough pairs of connected documents to connect all that link within any region."""
+def _links(regions: DataFrame, tasks: RegionTasks, capacity: int) -> DataFrame:
+    """``node, other``: divide the regions until each fits a task, and join them. A pair may come more than once."""
     links, fitting = [], []
     for depth in count():
         regions = materialize(regions, "regions")
@@ -189,13 +129,14 @@ def _links(regions: DataFrame, metric: Jaccard, capacity: int) -> DataFrame:
         crowded = regions.where(F.col("load") > capacity)
         if crowded.isEmpty():
             break
-        assigned = materialize(_assigned(crowded, metric, capacity, depth), "assigned")
+        assigned = materialize(_assigned(crowded, tasks, capacity, depth), "assigned")
         links.append(assigned.select(F.col("doc_id").alias("node"), F.col("label").alias("other")))
         planned = join_lookup(assigned, materialize(_plans(assigned), "plans"), ["region"], weight="load")
         fitting.append(_tiles(planned, capacity))
         regions = _cells(planned)
-    tasks = _tasks_by(union_all(rows.select("region", "label", "text") for rows in fitting), "region")
-    return union_all([*links, tasks.applyInArrow(lambda rows: _join_in_task(rows, metric), "node long, other long")])
+    leaves = _tasks_by(union_all(rows.select("region", "label", "text") for rows in fitting), "region")
+    links.append(leaves.applyInArrow(lambda rows: tasks.join(rows), LINKS))
+    return union_all(links).where(F.col("node") != F.col("other"))
 
 
 def near_duplicate_groups(documents: DataFrame, metric: Jaccard = Jaccard(), capacity: int = CAPACITY) -> DataFrame:
@@ -205,14 +146,35 @@ def near_duplicate_groups(documents: DataFrame, metric: Jaccard = Jaccard(), cap
     none and links with nothing. Rows that share an id are taken as copies of one document. A row without an id links
     with nothing and has no component. ``capacity`` bounds a task's work and does not change the result.
     """
-    if capacity < 4:
-        raise ValueError(f"a task must take at least four documents, not {capacity}")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     counts = materialize(count_shingles(texts, metric), "counts")
     regions = _first_regions(texts, seed_regions(texts, counts, metric), capacity)
-    roots = smallest_reachable(_links(regions, metric, capacity)).withColumnRenamed("node", "doc_id")
+    links = _links(regions, RegionTasks(metric, every_link=False), capacity)
+    roots = smallest_reachable(links).withColumnRenamed("node", "doc_id")
     return (
         counts.where(F.col("key").isNull())
         .join(roots, "doc_id", "left")
         .select("doc_id", F.col("amount").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
     )
+
+
+def similarity_join(
+    documents: DataFrame, metric: Jaccard = Jaccard(), capacity: int = CAPACITY
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, for those who need more than the groups.
+
+    The first table gives each ``doc_id`` its ``representative``, the smallest id with the very same text. The second
+    has each linked pair of representatives once, as ``doc_id, other_id, similarity``, the smaller id first. It grows
+    with the square of a group of near copies. Odd rows are as in ``near_duplicate_groups``; those without an id go.
+    """
+    named = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    digests = materialize(named.select("doc_id", F.sha2(text_or_empty(), 256).alias("digest")), "digests")
+    copies = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
+    classes = materialize(copies, "classes")
+    members = join_lookup(digests, classes, ["digest"], weight="copies").select("doc_id", "representative")
+
+    texts = materialize(named.join(classes, F.col("doc_id") == F.col("representative"), "left_semi"), "texts")
+    counts = materialize(count_shingles(texts, metric), "counts")
+    regions = _first_regions(texts, seed_regions(texts, counts, metric), capacity)
+    links = _links(regions, RegionTasks(metric, every_link=True), capacity)
+    return members, links.select("other", "node", "similarity").toDF("doc_id", "other_id", "similarity").distinct()

@@ -8,7 +8,8 @@ import pytest
 
 from adshelf.llm import components, jaccard_join, jaccard_seeds
 from adshelf.llm.arrays import texts_of
-from adshelf.llm.jaccard_join import near_duplicate_groups
+from adshelf.llm.jaccard_join import near_duplicate_groups, similarity_join
+from adshelf.llm.jaccard_tasks import RegionTasks
 from adshelf.llm.shingles import Jaccard
 from adshelf.schemas import LONG, schema_of
 from tests.llm.corpus import ODD_TEXTS, edited, prose, texts
@@ -74,6 +75,15 @@ def test_cells_tiles_and_hot_shingles_lose_no_link(spark, monkeypatch, row_count
     assert sum(row_counts["_tiles"]) > 0
 
 
+def test_the_full_join_gives_every_link_between_different_texts_once(spark):
+    first_with = {text: number for number, text in sorted(families(), reverse=True)}
+    sets = sorted((number, shingles_of(text)) for text, number in first_with.items())
+    pairs = ((a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in combinations(sets, 2))
+    members, links = similarity_join(texts(spark, families()), capacity=16)
+    assert bag(members) == bag((number, first_with[text]) for number, text in families())
+    assert bag(links) == bag(pair for pair in pairs if pair[2] >= 0.75)
+
+
 def test_a_region_of_distant_clouds_is_divided_into_cells(spark, row_counts):
     clouds = [edited(prose(cloud, 70), copy % 4, copy) for cloud in range(3) for copy in range(30)]
     documents = [(-1000, " ".join(clouds)), *shuffled(clouds)]
@@ -103,7 +113,7 @@ def test_the_cells_of_a_region_keep_every_linked_pair_together(seed):
     numbers = [*range(80), *range(6)]
     columns = {name: numbers for name in ("region", "doc_id", "weight", "label")}
     rows = pa.table({**columns, "text": documents + documents[:6], "is_pivot": [False] * 80 + [True] * 6})
-    cells = list(map(set, jaccard_join._assign_in_task(rows, metric)["cells"].to_pylist()))
+    cells = list(map(set, RegionTasks(metric, every_link=False).assign(rows)["cells"].to_pylist()))
     sets = [set(text.split()) for text in documents]
     for one, other in combinations(range(80), 2):
         assert cells[one] & cells[other] or len(sets[one] & sets[other]) < 0.8 * len(sets[one] | sets[other])
