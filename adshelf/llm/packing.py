@@ -27,6 +27,7 @@ WINDOW = 2048
 END_ID = 1
 MAX_PADDING_SHARE = 1 / 64
 GROUPS_PER_TASK = 32
+MOST_GROUPS = 250_000
 BYTES_ENCODED_TOGETHER = 32 * 2**20
 BYTES_CUT_TOGETHER = 2**19
 
@@ -56,11 +57,11 @@ def _pieces(documents: DataFrame, encoder: Encoder, window: int, end_id: int) ->
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add each piece's ``rank`` from 0 among those of its length, in the order of a repeatable draw.
 
-    A frequent length is divided into ranges of the draw, each ranked by itself and shifted by those before it. There
-    are at most as many groups as lengths plus a few per task, and the ranks do not depend on their number.
+    A frequent length is divided into ranges of the draw, each ranked by itself and shifted by those before it. The
+    number of such groups is bounded, so their shifts can be broadcast, and the ranks do not depend on it.
     """
     spark = pieces.sparkSession
-    per_group = max(1, sum(histogram.values()) // (GROUPS_PER_TASK * shuffle_partitions(spark)))
+    per_group = max(1, sum(histogram.values()) // min(GROUPS_PER_TASK * shuffle_partitions(spark), MOST_GROUPS))
     divisions = literal_table(spark, "length long, parts long", ((k, 1 + n // per_group) for k, n in histogram.items()))
     grouped = (
         pieces.join(F.broadcast(divisions), "length")
