@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from adshelf.llm.columns import ascii_lower
 from adshelf.llm.urls import host_of, path_of, query_of
-from adshelf.operators.frames import union_all
 from adshelf.operators.joins import fits_broadcast, keep_members
 from adshelf.sources.files import materialize
 
@@ -71,13 +70,21 @@ def rule_index(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return counted.groupBy(*RULE, "regex").agg(F.coalesce(rarest, F.lit(ANY_ADDRESS)).alias("token"))
 
 
-def _candidates(addresses: DataFrame, index: DataFrame) -> DataFrame:
-    """Each address with the rules filed under its tokens. A token such as ``com`` is in most addresses."""
-    probes = addresses.withColumn("token", F.explode(F.array_append(_tokens(F.col("address")), ANY_ADDRESS)))
+def _with_fitting_rules(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    """Each address once with a null ``token``, and once with every rule that is filed under a token of it and fits.
+
+    A token such as ``com`` is in most addresses, so an index too large to broadcast is joined with salt.
+    """
+    tokens = F.concat(_tokens(F.col("address")), F.array(F.lit(ANY_ADDRESS), F.lit(None)))
+    probes = addresses.withColumn("token", F.explode(tokens))
+    filed = index.withColumnRenamed("token", "filed_under")
+    fits = (F.col("token") == F.col("filed_under")) & F.regexp_like("address", "regex")
     if fits_broadcast(index):
-        return probes.join(F.broadcast(index), "token")
-    copies = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return probes.withColumn("salt", F.spark_partition_id() % SALTS).join(copies.hint("merge"), ["token", "salt"])
+        filed = F.broadcast(filed)
+    else:
+        filed = filed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+        fits &= F.col("origin") % SALTS == F.col("salt")
+    return probes.join(filed, fits, "left").where(F.col("token").isNull() | F.col("rule").isNotNull())
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -87,17 +94,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ones, blocking wins. The ``verdict`` is the site rule's action, else the pattern's, else ``default``. A null address
     is an empty one. Rules that are empty, or of an unknown kind or action, fit nothing.
     """
-    addresses = _addresses(pages)
     index = materialize(rule_index(pages, rules), "index")
-    fits = _candidates(addresses, index).where(F.regexp_like("address", "regex")).select(*addresses.columns, *RULE)
+    # The task that a row comes from keeps its copies in other tasks apart.
+    addresses = _addresses(pages).withColumn("origin", F.spark_partition_id())
     strength = F.struct(F.length("rule"), "action", "rule")
-    # Grouping the fits with the pages themselves takes one shuffle, and reduces copies of a row before it.
     judged = (
-        union_all([addresses, fits])
+        _with_fitting_rules(addresses, index)
         .groupBy(*addresses.columns)
         .agg(
             *(F.max(F.when(F.col("kind") == kind, strength)).alias(kind) for kind in (SITE, PATTERN)),
-            F.count_if(F.col("kind").isNull()).alias("rows"),
+            F.count_if(F.col("token").isNull()).alias("rows"),
         )
     )
     return judged.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
