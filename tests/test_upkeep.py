@@ -5,10 +5,13 @@ import pytest
 from adshelf import Traffic, daily_lists, published_table
 from adshelf.plans import maintenance
 from adshelf.plans.incremental import LogStore, RollingViews, daily_counts_table, merge_counts
+from adshelf.queries.incremental import compact_log_tables
+from adshelf.queries.shared_sql import LOGS
 from adshelf.schemas import ADVERTISER_IDS, ADVERTISER_SNAPSHOTS, PUBLISHED, RECEIVED_PRODUCT_VIEWS
 from adshelf.sources.files import Ledger
 from adshelf.sources.tables import Table
-from tests.support import at, bag, files_under, frame, june, stopping
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import at, bag, exact, files_under, frame, june, stopping
 
 FIRST = [("A", "p1", june(1), at(1)), ("A", "p1", june(2), at(2)), ("A", None, june(2), at(2))]
 SECOND = [("A", "p1", june(2), at(9)), ("A", "p2", june(9), at(9)), ("A", "p2", june(9), at(9))]
@@ -28,6 +31,16 @@ def test_late_rows_join_their_date_and_a_stopped_delivery_is_stored_once(spark,
     assert bag(store.quarantine.read().drop("delivery")) == bag(FIRST[2:])
 
 
+def test_compacted_logs_keep_their_rows_in_one_file_per_date(spark, base):
+    folder = write_tables(base, odd_tables())
+    rows = compact_log_tables(spark, folder).collect()
+    statement = f"""WITH {LOGS} SELECT log_name, date, count(*), count(DISTINCT logs), count(DISTINCT received_at::DATE)
+        FROM logs GROUP BY ALL"""
+    assert bag(row[:5] for row in rows) == bag(exact(folder, statement))
+    assert all(row.files_before >= row.arrival_days >= row.files_after == 1 for row in rows)
+    assert max(row.files_before for row in rows) > 1
+
+
 def test_merged_counts_touch_only_delivered_days_and_rank_like_the_log(spark, base):
     counts = daily_counts_table(spark, base)
     merge_counts(counts, 1, Traffic.of(views(spark, FIRST)))
