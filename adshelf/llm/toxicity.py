@@ -5,8 +5,9 @@ A sentence is as toxic as its worst word, so this is a multiple-instance machine
 Labelled texts may have many sentences. Those of a clean text are all clean. Of a toxic text, the worst few count as
 toxic, and training alternates between choosing them and fitting.
 
-A text's score is a logistic function of the number and the share of its words with a high margin, fitted on texts that
-the machine has not seen. Training reads a bounded sample; scoring reads every word of every text, with no shuffle.
+A text's score is that of its worst passage, so no length of clean text hides a toxic one. It is a logistic function of
+the number and the share of the passage's words with a high margin, fitted on texts that the machine has not seen.
+Training reads a bounded sample; scoring reads every word of every text, with no shuffle.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.llm.arrays import ranges_of, text_slices, texts_of
+from adshelf.llm.arrays import bounds_of, ranges_of, starts_of, text_slices, texts_of
 from adshelf.llm.samples import training_sample
 from adshelf.llm.sentences import Sentences
 from adshelf.llm.string_kernel import DIMENSIONS, Spectra, fit_machine
@@ -38,6 +39,8 @@ INSERTION_SHARE = 0.5
 # How much mass a subsequence needs before its own leaning toward toxic texts is believed.
 CUE_PRIOR = 1.0
 MARGIN_SHARPNESS = 8.0
+PASSAGE_WORDS = 512
+WORD_UNITS = 2**30
 CALIBRATION_RIDGE = 0.1
 CALIBRATION_STEPS = 30
 
@@ -47,10 +50,15 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _summary(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarray:
-    """Per text: a constant, and the logarithms of its number of toxic words and of their share per thousand."""
-    toxic = np.bincount(sentences.text, _logistic(MARGIN_SHARPNESS * margins)[sentences.word], texts)
-    share = toxic / (np.bincount(sentences.text, minlength=texts) + 1)
-    return np.column_stack([np.ones(texts), np.log1p(toxic), np.log1p(1000 * share)])
+    """Per text: a constant, and the logarithms of the toxic words in its worst passage and of their share there."""
+    lengths, worst = np.bincount(sentences.text, minlength=texts), np.zeros(texts)
+    # Summing whole numbers keeps a text's score free of rounding errors from the texts before it.
+    so_far = bounds_of(np.rint(WORD_UNITS * _logistic(MARGIN_SHARPNESS * margins)).astype(np.int64)[sentences.word])
+    ends = np.arange(1, len(so_far))
+    starts = np.maximum(ends - PASSAGE_WORDS, starts_of(lengths)[sentences.text])
+    np.maximum.at(worst, sentences.text, (so_far[ends] - so_far[starts]) / WORD_UNITS)
+    share = worst / np.clip(lengths, 1, PASSAGE_WORDS)
+    return np.column_stack([np.ones(texts), np.log1p(worst), np.log1p(PASSAGE_WORDS * share)])
 
 
 @dataclass(frozen=True, eq=False)

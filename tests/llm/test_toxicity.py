@@ -1,4 +1,4 @@
-"""The kernel is the subsequence kernel, and the machine sees through disguises. The insults are made up for the test."""
+"""The kernel is the subsequence kernel, and the machine sees through disguises. All insults here are made up."""
 
 from collections import Counter
 from itertools import combinations
@@ -51,7 +51,7 @@ def test_disguised_insults_are_caught_and_other_words_are_not(spark, model):
 
 
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_is_read(spark, model):
-    insulting_end = prose(1, 20_000) + " blockhead." * 1000
+    insulting_end = prose(1, 20_000) + " blockhead." * 10
     documents = [*enumerate(ODD_TEXTS), (None, insulting_end), (0, None)]
     rows = score_toxicity(texts(spark, documents), model).collect()
     assert bag((row.doc_id, row.predicted) for row in rows) == bag((n, int(n is None)) for n, _ in documents)
@@ -69,6 +69,7 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, medium_ta
     monkeypatch.setattr(queries, "fit_toxicity", lambda *tables: taught.append(tables[1]) or fit_toxicity(*tables))
     scored = queries.toxicity_scores(spark, medium_tables).where(F.col("held_out"))
     assert scored.join(taught[0], "doc_id").isEmpty()
-    outcomes = bag(scored.join(queries.read_table(spark, medium_tables, "labels"), "doc_id").select("toxic", "predicted"))
+    labels = queries.read_table(spark, medium_tables, "labels")
+    outcomes = bag(scored.join(labels, "doc_id").select("toxic", "predicted"))
     assert outcomes[1, 1] >= 0.7 * (outcomes[1, 1] + outcomes[1, 0]) > 0
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
