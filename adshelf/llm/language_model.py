@@ -23,7 +23,7 @@ LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else SPACE fo
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the trigram around each byte, and where each text begins. Non-letters get the bucket past the end."""
+    """The bucket of the trigram around each byte, and where each text begins. Non-letters get a spare bucket."""
     space, nothing = (pa.scalar(text, texts.type) for text in (" ", ""))
     data, bounds = bytes_of(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
     letters = LETTERS_ONLY[data]

@@ -38,8 +38,8 @@ NOTICES = (
     Notice(
         "isc",
         "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted",
     ),
     Notice("mpl", "mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     Notice("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),

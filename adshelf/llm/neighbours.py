@@ -85,7 +85,8 @@ def build_index(
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, size: int, beam: int) -> Iterator[tuple[int, int, float]]:
-    stored = {name: shard[name][0].values.to_numpy() for name in shard.column_names if pa.types.is_list(shard[name].type)}
+    arrays = (field.name for field in shard.schema if pa.types.is_list(field.type))
+    stored = {name: shard[name][0].values.to_numpy() for name in arrays}
     shapes, id_bounds = stored["layer_shapes"].reshape(-1, 2), stored["id_bounds"]
     layers = np.split(stored["links"], shapes.prod(axis=1).cumsum()[:-1])
     graph = Graph(stored["vectors"].reshape(shapes[0, 0], -1), list(map(np.reshape, layers, shapes)))

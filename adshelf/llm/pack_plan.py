@@ -1,4 +1,4 @@
-"""Planning how pieces of known lengths fill windows, from their histogram alone (Krell, Kosec, Perez, Fitzgibbon, 2021).
+"""Planning how pieces of known lengths fill windows, from their histogram alone (Krell et al., 2021).
 
 1. Lengths are rounded up into bins, and every combination of up to three bins that fills a window is listed.
 2. Non-negative least squares finds how often to repeat each so that together they use up the histogram.
@@ -124,7 +124,7 @@ def plan_recipes(histogram: Mapping[int, int], window: int) -> list[Recipe]:
 
 
 def plan_slots(histogram: Mapping[int, int], window: int, max_padding: int) -> list[Slot]:
-    """A place for every piece. Those of recipes that leave over ``max_padding`` ids free go end to end after the rest."""
+    """A place for every piece. Those of recipes that leave over ``max_padding`` ids free go last, end to end."""
     slots, placed, loose, origin = [], Counter(), Counter(), 0
 
     def place(length: int, count: int, start: int, per_run: int, stride: int) -> None:

@@ -14,7 +14,7 @@ SPELT_OUT = 4
 
 
 class Sentences(NamedTuple):
-    """For each word in reading order its place in the ``vocabulary`` and the number of its ``text`` and ``sentence``."""
+    """For each word in reading order: its place in the ``vocabulary``, the numbers of its ``text`` and ``sentence``."""
 
     vocabulary: np.ndarray
     word: np.ndarray

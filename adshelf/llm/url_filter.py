@@ -2,7 +2,7 @@
 
 Rules are rows of ``kind, rule, action``; the action is ``allow`` or ``block``. There are two kinds:
 
-``site``      a host and a path, like ``example.com/en/``. It fits that host and its subdomains where the path begins so.
+``site``      a host and a path, like ``example.com/en/``. It fits the host and its subdomains if the path begins so.
 ``pattern``   text to find in the host, path and query, in any case. ``*`` stands for anything, and ``^`` for the start,
               the end, or one character that is neither a letter nor a digit.
 

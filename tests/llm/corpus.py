@@ -83,7 +83,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         (number - 5, text, language, [None, "hot", f"site{number}"][number % 3], len(text) if text else None)
         for number, (text, language) in enumerate(written)
     ]
-    urls = [None, "", "no scheme", "HTTP://WWW.Example.COM/en/x", "https://a.net/fr/?q#f", "ftp://casino.org", "x://com"]
+    urls = [None, "", "bare", "HTTP://WWW.Example.COM/en/x", "https://a.net/fr/?q#f", "ftp://casino.org", "x://com"]
     markup = [None, "", f"<html lang='DE-at'><script>{spoken[0][0]}</script>{spoken[1][0]}"]
     vectors = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, 2.0], [1.0, 2.0], [2.0, 1.0], [1.0]]
     return {

@@ -109,7 +109,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 @pytest.mark.parametrize("seed", range(20))
 def test_the_cells_of_a_region_keep_every_linked_pair_together(seed):
     draw, metric = random.Random(seed), Jaccard(width=1, percent=80)
-    documents = [" ".join(map(str, range(start, start + draw.randint(30, 40)))) for start in draw.choices(range(90), k=80)]
+    starts = draw.choices(range(90), k=80)
+    documents = [" ".join(map(str, range(start, start + draw.randint(30, 40)))) for start in starts]
     numbers = [*range(80), *range(6)]
     columns = {name: numbers for name in ("region", "doc_id", "weight", "label")}
     rows = pa.table({**columns, "text": documents + documents[:6], "is_pivot": [False] * 80 + [True] * 6})

@@ -37,14 +37,15 @@ def test_matches_equal_brute_force(spark, percent):
             block = pairs_of(words[start : start + 2 * stride + 1])
             for notice in NOTICES:
                 template = pairs_of(words_of(notice.text))
-                if 100 * len(block & template) >= percent * len(template):
-                    expected.add((number, start, start + 2 * stride, notice.label, len(block & template) / len(template)))
+                if 100 * (overlap := len(block & template)) >= percent * len(template):
+                    expected.add((number, start, start + 2 * stride, notice.label, overlap / len(template)))
     assert len(expected) > 50
     assert bag(matching_blocks(texts(spark, documents), percent=percent)) == bag(expected)
 
 
 def test_names_are_counted_wherever_their_words_follow_each_other(spark):
-    named = ["MIT license, mit_LICENSE; general public\nlicense", "submit license", "éMIT license", "apache", "MİT license"]
+    named = ["MIT license, mit_LICENSE; general public\nlicense", "submit license", "éMIT license"]
+    named += ["apache", "MİT license"]
     documents = [*enumerate(ODD_TEXTS + named), (None, named[0]), (len(ODD_TEXTS), named[0])]
 
     def expected(number, text):

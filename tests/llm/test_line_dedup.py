@@ -41,7 +41,8 @@ def test_exact_counts_correct_a_coarse_sketch_near_the_threshold(spark):
     rows = [(spread, f"on {spread} sites", f"{spread}-{site}") for spread in spreads for site in range(spread)]
     documents = frame(spark, SITED, rows)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("source"), 7))
-    assert any((sites >= 200) != (spread >= 200) for spread, sites in documents.groupBy("doc_id").agg(estimate).collect())
+    estimates = documents.groupBy("doc_id").agg(estimate).collect()
+    assert any((sites >= 200) != (spread >= 200) for spread, sites in estimates)
     cleaned = remove_boilerplate(documents, min_sites=200, sketch_bits=7).select("doc_id", F.col("text") == "")
     assert bag(cleaned.distinct()) == bag((spread, spread >= 200) for spread in spreads)
 

@@ -19,9 +19,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_tables, monk
     monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows, n: written.setdefault(n, materialize(rows, n)))
     pieces = corpus_pipeline.run(spark, medium_tables).collect()
     documents = queries.read_table(spark, medium_tables, "documents")
-    stages = list(written.values())[:-1]
+    stages = [documents, *written.values()][:-1]
     assert all(rows.dtypes == documents.dtypes for rows in stages)
-    given, known, unique, unlike, mixed = (dict(rows.select("doc_id", "text").collect()) for rows in [documents, *stages])
+    given, known, unique, unlike, mixed = (dict(rows.select("doc_id", "text").collect()) for rows in stages)
 
     assert known.items() <= given.items() and len(known) > 0.99 * len(given)
     assert set(unique) == set({text: number for number, text in sorted(known.items())}.values())

@@ -12,7 +12,8 @@ from tests.llm.corpus import PAGES, with_clashing_columns
 from tests.support import bag, frame
 
 RULES = schema_of(kind=STRING, rule=STRING, action=STRING)
-SITES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "ads.net": "block", "net/e": "allow"}
+SITES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
+SITES |= {"ads.net": "block", "net/e": "allow"}
 PATTERNS = {"^ads^": "block", "ample": "block", "^ads^*/en^": "allow", "q=(1": "block", "ds.o": "allow"}
 
 
