@@ -145,14 +145,17 @@ def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray, toxic_share: float)
 
 
 def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    """One machine per fold, each judging the texts that it has not seen. The model is their mean."""
+    """One machine per fold judges the texts that it has not seen, for the calibration.
+
+    The model lies halfway between their mean and a machine for all texts, which damps what only one text taught.
+    """
     sentences = Sentences.of(texts)
     spectra = Spectra.of(sentences.vocabulary)
     folds = np.argsort(np.lexsort([np.random.default_rng(0).random(len(texts)), is_toxic])) % FOLDS
     machines = [_fit_on(sentences, spectra, is_toxic & (folds != f), ~is_toxic & (folds != f)) for f in range(FOLDS)]
     summaries = np.array([_summary(sentences, spectra.margins(weights), len(texts)) for weights in machines])
     calibration = _calibrate(summaries[folds, np.arange(len(texts))], is_toxic, toxic_share)
-    return ToxicityModel(sum(machines) / FOLDS, calibration)
+    return ToxicityModel((_fit_on(sentences, spectra, is_toxic, ~is_toxic) + sum(machines) / FOLDS) / 2, calibration)
 
 
 def fit_toxicity(
