@@ -51,12 +51,15 @@ def advertiser_groups(catalog: DataFrame) -> DataFrame:
     A product links each of its sellers to one of them rather than to all the others, so links grow linearly.
     """
     offers = catalog.where(F.col("product_id").isNotNull()).select("product_id", F.col("advertiser_id").alias("node"))
-    sellers = offers.groupBy("product_id").agg(F.min("node").alias("other"), F.max("node").alias("last_seller"))
-    shared = sellers.where(F.col("other") != F.col("last_seller")).select("product_id", "other")
-    roots = connected_components(join_lookup(offers, shared, ["product_id"]))
+    sellers = offers.groupBy("product_id").agg(
+        F.min("node").alias("other"), F.max("node").alias("last_seller"), F.count("*").alias("offers")
+    )
+    shared = materialize(sellers.where(F.col("other") != F.col("last_seller")).drop("last_seller"), "shared")
+    roots = connected_components(join_lookup(offers.distinct(), shared, ["product_id"], weight="offers"))
 
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = join_lookup(roots, groups, ["root"]).withColumnRenamed("node", "advertiser_id")
+    members = roots.withColumnRenamed("node", "advertiser_id")
+    linked = join_lookup(members, materialize(groups, "groups"), ["root"], weight="group_size")
     everyone = catalog.select("advertiser_id").distinct().join(linked, "advertiser_id", "left")
     return everyone.select(
         "advertiser_id",

@@ -11,7 +11,7 @@ In flat form a statistic is rows of ``statistic, place, subject, amount``; ties
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adshelf.functions.aggregates import ordered_list, sum_if
+from adshelf.functions.aggregates import ordered_list, sum_if, sums
 from adshelf.functions.dates import Day, day_or_today
 from adshelf.operators.frames import union_all
 from adshelf.operators.joins import join_lookup
@@ -36,11 +36,6 @@ def _most_viewed(published: DataFrame) -> DataFrame:
     return published.where(F.col("model") == TOP_PRODUCT)
 
 
-def advertiser_count(published: DataFrame, today: Day | None = None) -> DataFrame:
-    """One row: how many ``advertisers`` have had a most-viewed list."""
-    return _most_viewed(_up_to(published, today)).agg(F.count_distinct("advertiser_id").alias("advertisers"))
-
-
 def advertiser_variation(published: DataFrame, today: Day | None = None) -> DataFrame:
     """Per advertiser, the distinct products (``variation``) and dates (``list_days``) of its most-viewed lists."""
     return (
@@ -63,22 +58,22 @@ def leading_subjects(amounts: DataFrame, *keys: str) -> DataFrame:
 
 
 def statistics(published: DataFrame, today: Day | None = None) -> DataFrame:
-    """The four statistics as of ``today``, in flat form."""
-    variation = advertiser_variation(published, today).select(
-        F.lit(MOST_VARIED).alias("statistic"),
-        F.col("advertiser_id").alias("subject"),
-        F.col("variation").alias("amount"),
-    )
-    appearances = (
+    """The four statistics as of ``today``, in flat form. All follow from one pass over each table."""
+    owner = F.when(F.col("model") == TOP_PRODUCT, F.col("advertiser_id")).alias("owner")
+    shares = F.stack(F.lit(2), "model", "product_reco", "count", F.lit(MOST_VARIED), "owner", F.lit(1).cast("long"))
+    amounts = (
         _up_to(published, today)
-        .groupBy(F.col("model").alias("statistic"), F.col("product_reco").alias("subject"))
-        .agg(F.count("*").alias("amount"))
+        .groupBy("model", "product_reco", owner)
+        .count()
+        .select(shares.alias("statistic", "subject", "amount"))
+        .where(F.col("subject").isNotNull())
+        .groupBy("statistic", "subject")
+        .agg(*sums("amount"))
     )
-    advertisers = advertiser_count(published, today).select(
-        F.lit(ADVERTISERS).alias("statistic"), F.lit(1).alias("place"), F.col("advertisers").alias("amount")
-    )
-    flat = union_all([leading_subjects(variation.unionByName(appearances)), advertisers])
-    return flat.select("statistic", "place", "subject", "amount")
+    # Reading the amount keeps this branch's plan equal to the other's, so that Spark computes it once.
+    counted = amounts.agg(F.count(F.when(F.col("statistic") == MOST_VARIED, F.col("amount"))).alias("amount"))
+    advertisers = counted.withColumns({"statistic": F.lit(ADVERTISERS), "place": F.lit(1)})
+    return union_all([leading_subjects(amounts), advertisers]).select("statistic", "place", "subject", "amount")
 
 
 def _document_fields() -> list[Column]:
@@ -106,15 +101,17 @@ def _daily_gains(published: DataFrame) -> DataFrame:
     def gains(rows: DataFrame, statistic: Column, subject: Column) -> DataFrame:
         return rows.select(statistic.alias("statistic"), subject.alias("subject"), "date")
 
-    def first_dates(*keys: str) -> DataFrame:
-        return _most_viewed(published).groupBy(*keys).agg(F.min("date").alias("date"))
+    def counted(*units: DataFrame) -> DataFrame:
+        return union_all(units).groupBy("statistic", "subject", "date").agg(F.count("*").alias("gain"))
 
-    units = [
-        gains(first_dates("advertiser_id"), F.lit(ADVERTISERS), F.lit("")),
-        gains(first_dates("advertiser_id", "product_reco"), F.lit(MOST_VARIED), F.col("advertiser_id")),
-        gains(published, F.col("model"), F.col("product_reco")),
-    ]
-    return union_all(units).groupBy("statistic", "subject", "date").agg(F.count("*").alias("gain"))
+    def first_dates(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min("date").alias("date"))
+
+    new_products = first_dates(_most_viewed(published), "advertiser_id", "product_reco")
+    appearances = gains(published, F.col("model"), F.col("product_reco"))
+    known = materialize(counted(gains(new_products, F.lit(MOST_VARIED), F.col("advertiser_id")), appearances), "gains")
+    new_advertisers = first_dates(known.where(F.col("statistic") == MOST_VARIED), "subject")
+    return known.unionByName(counted(gains(new_advertisers, F.lit(ADVERTISERS), F.lit(""))))
 
 
 def statistics_by_day(published: DataFrame, days: DataFrame | None = None) -> DataFrame:
@@ -123,12 +120,12 @@ def statistics_by_day(published: DataFrame, days: DataFrame | None = None) -> Da
     Amounts only grow. A subject that leads on some day therefore also led, on the day it last grew, among the subjects
     that grew then. Only those five per day are carried forward, instead of every subject to every later day.
     """
-    own_past = Window.partitionBy("subject", "statistic").orderBy("date")
-    contenders = leading_subjects(_daily_gains(published).withColumn("amount", F.sum("gain").over(own_past)), "date")
+    gains, own_past = _daily_gains(published), Window.partitionBy("subject", "statistic").orderBy("date")
+    contenders = leading_subjects(gains.withColumn("amount", F.sum("gain").over(own_past)), "date")
 
     no_advertisers_yet = F.when(F.col("statistic") == ADVERTISERS, F.lit(0).cast("long"))
     questions = (
-        (published if days is None else days)
+        (gains if days is None else days)
         .select("date")
         .distinct()
         .withColumn("statistic", F.explode(F.lit(list(STATISTICS))))
