@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 
 from adshelf.llm.arrays import owners_of, run_starts
 
-LONGEST_WORD = 40
+LONGEST_WORD = 160
+ENDLESS_WORD = rf"[^\t-\r\x1c-\x1f\x85\pZ]{{{LONGEST_WORD}}}"
 # So many single letters in a row spell one word.
 SPELT_OUT = 4
 
@@ -29,8 +30,8 @@ class Sentences(NamedTuple):
         """
         texts = pc.replace_substring(pc.utf8_lower(texts), "\n", " . ")
         split = pc.utf8_split_whitespace(texts)
-        if (pc.max(pc.binary_length(split.flatten())).as_py() or 0) > 4 * LONGEST_WORD:
-            split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, rf"\S{{{4 * LONGEST_WORD}}}", r"\0 "))
+        if (pc.max(pc.binary_length(split.flatten())).as_py() or 0) > LONGEST_WORD:
+            split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, ENDLESS_WORD, r"\0 "))
         coded = split.flatten().dictionary_encode()
         tokens, text = coded.indices.to_numpy(), owners_of(pc.list_value_length(split).to_numpy())
         ends = pc.match_substring_regex(coded.dictionary, "[.!?]$").to_numpy(False)[tokens]
