@@ -1,7 +1,7 @@
 """Column expressions and tiny tables that several corpus operators share. None of them runs Python in a task."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,23 +24,34 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
-def total_of(values: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once.
 
+    A named column is not enough: to push a later filter down, Spark copies its expression into every place it is used,
+    and a chain of such steps grows exponentially.
+    """
+    return F.transform(F.array(value), use)[0]
 
-def with_softmax(rows: DataFrame, name: str, log_weights: Column) -> DataFrame:
-    """Add the array ``name`` of probabilities in proportion to the exponentials of ``log_weights``."""
-    return (
-        rows.withColumn(name, log_weights)
-        .withColumn(name, F.transform(name, lambda value: F.exp(value - F.array_max(name))))
-        .withColumn(name, F.transform(name, lambda value: value / total_of(F.col(name))))
-    )
+
+def normalised(weights: Column) -> Column:
+    """An array of doubles divided by its sum."""
+
+    def shares(values: Column) -> Column:
+        summed = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+        return _once(summed, lambda total: F.transform(values, lambda value: value / total))
+
+    return _once(weights, shares)
+
+
+def softmax(log_weights: Column) -> Column:
+    """Probabilities in proportion to the exponentials of an array."""
+    return normalised(_once(log_weights, lambda logs: F.transform(logs, lambda log: F.exp(log - F.array_max(logs)))))
 
 
 def likeliest(names: Sequence[str], probabilities: Column) -> Column:
     """The name at the place of the highest probability; of equal ones, the first."""
-    return F.element_at(F.lit(list(names)), F.array_position(probabilities, F.array_max(probabilities)).cast("int"))
+    place = _once(probabilities, lambda values: F.array_position(values, F.array_max(values)))
+    return F.element_at(F.lit(list(names)), place.cast("int"))
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

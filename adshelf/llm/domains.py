@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.llm.columns import text_or_empty, with_softmax
+from adshelf.llm.columns import softmax, text_or_empty
 from adshelf.llm.samples import training_sample
 from adshelf.sources.files import materialize
 
@@ -64,6 +64,6 @@ class DomainClassifier:
             _words(documents, "doc_id")
             .join(F.broadcast(self.weights), "word", "left")
             .groupBy("doc_id")
-            .agg(F.floor(F.count("word") / rows).alias("n_tokens"), F.array(*evidence).alias("posterior"))
+            .agg(F.floor(F.count("word") / rows).alias("n_tokens"), F.array(*evidence).alias("evidence"))
         )
-        return with_softmax(summed, "posterior", F.col("posterior"))
+        return summed.select("doc_id", "n_tokens", softmax(F.col("evidence")).alias("posterior"))

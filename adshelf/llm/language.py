@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from adshelf.llm.arrays import text_slices, texts_of
-from adshelf.llm.columns import likeliest, total_of, with_softmax
+from adshelf.llm.columns import likeliest, normalised, softmax
 from adshelf.llm.language_model import UNDETERMINED, TrigramModel
 from adshelf.llm.samples import training_sample
 from adshelf.llm.urls import host_of
@@ -73,30 +73,9 @@ def _read_texts(rows: DataFrame, model: TrigramModel) -> DataFrame:
     return rows.mapInArrow(read, extended(rows.drop("text").schema, log_likelihood=per_language, belief=per_language))
 
 
-def _others(mass: Column) -> Column:
-    """A group's summed beliefs without the row's own."""
-    return F.zip_with(mass, "belief", lambda group, own: F.greatest(group - own, F.lit(0.0)))
-
-
-def _smoothed(rows: DataFrame, name: str, mass: Column, parent: Column) -> DataFrame:
-    """Add the distribution ``name``: a group's ``mass`` shrunk toward ``parent``, or the parent if there is none."""
-    blend = F.zip_with(_others(mass), parent, lambda seen, expected: seen + PRIOR_ROWS * expected)
-    blended = rows.withColumn(name, F.coalesce(blend, parent))
-    return blended.withColumn(name, F.transform(name, lambda value: value / total_of(F.col(name))))
-
-
-def identify_languages(
-    rows: DataFrame, model: TrigramModel, keys: Sequence[str] = ("doc_id",), min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
-    """``keys``, then ``language, confidence, text_language, accepted`` for every row of ``text, declared, host``.
-
-    ``language`` has the highest posterior, which is its ``confidence``; of equal ones, the first by name is taken.
-    ``text_language`` is what the text alone suggests. Either is ``und`` for a language that the model does not know. A
-    row is ``accepted`` if it has letters and a known language of at least ``min_confidence``. Evidence that is null or
-    empty is left out. Repeated rows are each judged, and each counts toward the priors.
-    """
+def _located(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     host = F.nullif(F.col("host"), F.lit(""))
-    located = rows.select(
+    return rows.select(
         F.struct(*keys).alias("key"),
         "text",
         F.nullif(F.col("declared"), F.lit("")).alias("declared"),
@@ -104,39 +83,61 @@ def identify_languages(
         F.when(host.contains("."), F.substring_index(host, ".", -2)).alias("domain"),
         host.alias("host"),
     )
-    read = materialize(_read_texts(located, model), "evidence")
+
+
+def _with_masses(read: DataFrame, languages: int) -> DataFrame:
+    """Add the summed beliefs of each of a row's groups as ``<grouping>_mass``, and of all rows as ``corpus_mass``."""
 
     def summed(column: str) -> Column:
-        return F.array(*(F.coalesce(F.sum(F.col(column)[at]), F.lit(0.0)) for at in range(len(model.languages))))
+        return F.array(*(F.coalesce(F.sum(F.col(column)[at]), F.lit(0.0)) for at in range(languages)))
 
     memberships = read.unpivot("belief", list(GROUPINGS), "grouping", "name")
     totals = memberships.groupBy("grouping", "name").agg(summed("belief").alias("mass"), F.count("*").alias("rows"))
     groups = materialize(totals, "groups")
-    fused = read
     for grouping in GROUPINGS:
-        named = groups.where(F.col("grouping") == grouping)
-        known = F.when(F.col("name").isNotNull(), F.col("mass")).alias(f"{grouping}_mass")
-        lookup = named.select(F.col("name").alias(grouping), known, "rows")
-        fused = join_lookup(fused, lookup, [grouping], "left", weight="rows").drop("rows")
-
+        # The group of nulls matches nothing, but stays in the lookup so that the join knows to salt it.
+        lookup = groups.where(F.col("grouping") == grouping).drop("grouping").toDF(grouping, f"{grouping}_mass", "rows")
+        read = join_lookup(read, lookup, [grouping], "left", weight="rows").drop("rows")
     [(corpus_mass,)] = groups.where(F.col("grouping") == "suffix").agg(summed("mass")).collect()
-    uniform = F.lit([1 / len(model.languages)] * len(model.languages))
-    fused = _smoothed(fused, "corpus", F.lit(corpus_mass), uniform).withColumn("prior", F.col("corpus"))
+    return read.withColumn("corpus_mass", F.lit(corpus_mass))
+
+
+def _smoothed(group: str, parent: Column) -> Column:
+    """The languages of a group's other rows, shrunk toward the distribution ``parent``, which stands in for none."""
+    mass = F.coalesce(f"{group}_mass", "belief")
+    others = F.zip_with(mass, "belief", lambda everyone, own: F.greatest(everyone - own, F.lit(0.0)))
+    return normalised(F.zip_with(others, parent, lambda seen, expected: seen + PRIOR_ROWS * expected))
+
+
+def _posterior(languages: Sequence[str]) -> Column:
+    corpus = prior = _smoothed("corpus", F.lit([1 / len(languages)] * len(languages)))
     for level in HIERARCHY:
-        fused = _smoothed(fused, "prior", F.col(f"{level}_mass"), F.col("prior"))
+        prior = _smoothed(level, prior)
 
     def if_trusted(language: Column, share: Column) -> Column:
-        trust = F.when(F.col("declared").isin(*model.languages), DECLARATION_TRUST).otherwise(0.0)
+        trust = F.when(F.col("declared").isin(*languages), DECLARATION_TRUST).otherwise(0.0)
         return F.when(language == F.col("declared"), trust).otherwise(0.0) + (1 - trust) * share
 
-    trusting = F.zip_with(F.lit(list(model.languages)), "corpus", if_trusted)
-    fused = _smoothed(fused, "given_declared", F.col("declared_mass"), trusting)
+    given_declared = _smoothed("declared", F.zip_with(F.lit(list(languages)), corpus, if_trusted))
+    declaration_likelihood = F.zip_with(given_declared, corpus, lambda given, share: given / share)
+    surroundings = F.zip_with(declaration_likelihood, prior, lambda likelihood, chance: F.log(likelihood * chance))
+    return softmax(F.zip_with("log_likelihood", surroundings, lambda text, rest: text + rest))
 
-    def log_posterior(log_likelihood: Column, at: Column) -> Column:
-        return log_likelihood + F.log(F.col("prior")[at] * F.col("given_declared")[at] / F.col("corpus")[at])
 
+def identify_languages(
+    rows: DataFrame, model: TrigramModel, keys: Sequence[str] = ("doc_id",), min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """``keys``, then ``language, confidence, text_language, accepted`` for every row of ``text, declared, host``.
+
+    ``language`` has the highest posterior, which is its ``confidence``; of equal ones, the first by name is taken.
+    ``text_language`` is what the text alone suggests. Either is ``und`` for a language that the model does not know. A
+    row is ``accepted`` if it has letters and a known language of at least ``min_confidence``. Evidence that is null or
+    empty is left out. Repeated rows are each judged, and each counts toward the priors.
+    """
+    read = materialize(_read_texts(_located(rows, keys), model), "evidence")
+    fused = _with_masses(read, len(model.languages)).withColumn("posterior", _posterior(model.languages))
     has_letters = F.array_max("belief") > 0
-    judged = with_softmax(fused, "posterior", F.transform("log_likelihood", log_posterior)).withColumns(
+    judged = fused.withColumns(
         {
             "language": likeliest(model.languages, F.col("posterior")),
             "confidence": F.array_max("posterior"),
