@@ -16,6 +16,12 @@ from adshelf.sources import files
 from adshelf.sources.files import materialize
 
 
+def _distinct_texts(batch: DataFrame) -> DataFrame:
+    """One row per digest. Unless it is written down, Spark moves the anti-join below it and shuffles every copy."""
+    texts = batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return materialize(texts, "offered")
+
+
 @dataclass(frozen=True)
 class DigestIndex:
     """One row of ``digest, keep_id`` per distinct text, in Parquet files bucketed and sorted by the digest.
@@ -47,13 +53,13 @@ class DigestIndex:
         """
         digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
         batches = [materialize(documents.select("doc_id", digest), "digests") for documents in deliveries]
-        rows = union_all(batches)
+        offers = list(map(_distinct_texts, batches))
         with self._registered() as table:
-            for batch in batches:
-                self._unseen(table, batch).write.insertInto(table)
-            sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+            for offered in offers:
+                self._unseen(table, offered).write.insertInto(table)
+            sizes = union_all(offers).groupBy("digest").agg(F.sum("group_size").alias("group_size"))
             groups = materialize(self._merged_with(table, sizes, "left"), "groups")
-        return join_lookup(rows, groups, ["digest"], weight="group_size").select(
+        return join_lookup(union_all(batches), groups, ["digest"], weight="group_size").select(
             "doc_id",
             "keep_id",
             "group_size",
@@ -61,10 +67,9 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
-    def _unseen(self, table: str, batch: DataFrame) -> DataFrame:
-        """The batch's new digests, one task per bucket, so that appending them adds one file to each."""
-        offered = batch.where(F.col("doc_id").isNotNull()).groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return self._merged_with(table, offered, "left_anti")
+    def _unseen(self, table: str, offered: DataFrame) -> DataFrame:
+        """The new ones of the offered digests, one task per bucket, so that appending them adds one file to each."""
+        return self._merged_with(table, offered.select("digest", "keep_id").dropna(), "left_anti")
 
     def _merged_with(self, table: str, digests: DataFrame, how: str) -> DataFrame:
         return digests.repartition(self.buckets, "digest").join(self.spark.table(table).hint("merge"), "digest", how)

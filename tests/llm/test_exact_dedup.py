@@ -34,7 +34,7 @@ def test_the_index_is_sorted_in_buckets_and_is_not_shuffled(spark, base):
     stored = [pq.read_table(path)["digest"].to_pylist() for path in files_under(base)]
     assert len(stored) == 4 and all(digests == sorted(digests) for digests in stored)
     with index._registered() as table:
-        unseen = index._unseen(table, spark.range(9).select(F.col("id").alias("doc_id"), F.unhex("id").alias("digest")))
+        unseen = index._unseen(table, spark.range(9).select("id", F.unhex("id")).toDF("keep_id", "digest"))
         steps, plan = operators_of(unseen), plan_of(unseen)
     assert "SortMergeJoin LeftAnti" in plan and "Bucketed: true" in plan
     assert "Exchange" not in steps[steps.index("Scan") :]
