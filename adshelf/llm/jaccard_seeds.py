@@ -99,7 +99,7 @@ def _shared_shingles(texts: DataFrame, metric: Jaccard, hot: HotShingles, bucket
             order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
             firsts = run_starts(bucket[order])
             blocks = (binaries_of(column[order], np.append(firsts, len(order))) for column in (keys, doc_ids))
-            yield pa.record_batch([bucket[order[firsts]], *blocks], ["bucket", "keys", "doc_ids"])
+            yield pa.record_batch([bucket[order[firsts]].astype(np.int32), *blocks], ["bucket", "keys", "doc_ids"])
 
     def elect(blocks: pa.Table) -> pa.Table:
         keys, doc_ids = (bytes_of(blocks[name].combine_chunks())[0] for name in ("keys", "doc_ids"))
@@ -114,8 +114,9 @@ def _shared_shingles(texts: DataFrame, metric: Jaccard, hot: HotShingles, bucket
         amounts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
         return amounts.rename_columns({"count_all": "amount"})
 
-    blocks = texts.mapInArrow(deal, "bucket long, keys binary, doc_ids binary")
-    return blocks.groupBy("bucket").applyInArrow(elect, "doc_id long, rarity int, pivot long, amount long")
+    blocks = texts.mapInArrow(deal, "bucket int, keys binary, doc_ids binary")
+    in_turn = blocks.repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(elect, "doc_id long, rarity int, pivot long, amount long")
 
 
 def seed_regions(texts: DataFrame, counts: DataFrame, metric: Jaccard) -> DataFrame:
