@@ -31,8 +31,9 @@ from adshelf.operators.ordering import first_rows
 from adshelf.session import shuffle_partitions
 from adshelf.sources.files import materialize
 
-# The load that one task takes on. A document weighs 1 for every so many shingles that it has begun.
+# The most load that one task takes on. A document weighs 1 for every so many shingles that it has begun.
 CAPACITY = 512
+LEAST_WORTHWHILE_LOAD = 128
 SHINGLES_PER_WEIGHT = 4096
 PIVOTS = 32
 # Cells replace their region only if they leave at most this share of its comparisons.
@@ -51,15 +52,13 @@ def _parts(load: Column, capacity: int) -> Column:
 
 def _first_regions(texts: DataFrame, seeds: DataFrame, capacity: int) -> DataFrame:
     """``region, load, doc_id, weight, text, label`` for the seed regions of at least two documents."""
-    if capacity < 4:
-        raise ValueError(f"a task must take at least four documents, not {capacity}")
     weight = F.least(F.ceil(F.col("size") / SHINGLES_PER_WEIGHT), F.lit(capacity // 4)).alias("weight")
-    members = materialize(seeds.select("region", "doc_id", weight), "members")
+    members = seeds.select("region", "doc_id", weight)
     sized = members.groupBy("region").agg(F.sum("weight").alias("load"), F.count("*").alias("documents"))
     loads = materialize(sized.where(F.col("documents") > 1).drop("documents"), "loads")
     wanted = join_lookup(members, loads, ["region"], weight="load")
-    found = texts.join(wanted.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id", "region"])
-    return found.withColumn("label", F.col("doc_id"))
+    found = texts.where(F.col("text").rlike(r"\S")).join(wanted.hint("shuffle_hash"), "doc_id")
+    return found.dropDuplicates(["doc_id", "region"]).withColumn("label", F.col("doc_id"))
 
 
 def _assigned(crowded: DataFrame, tasks: RegionTasks, capacity: int, depth: int) -> DataFrame:
@@ -120,9 +119,14 @@ def _tiles(planned: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _links(regions: DataFrame, tasks: RegionTasks, capacity: int) -> DataFrame:
+def _links(texts: DataFrame, counts: DataFrame, tasks: RegionTasks, capacity: int) -> DataFrame:
     """``node, other``: divide the regions until each fits a task, and join them. A pair may come more than once."""
-    links, fitting = [], []
+    if capacity < 4:
+        raise ValueError(f"a task must take at least four documents, not {capacity}")
+    seeds = materialize(seed_regions(texts, counts, tasks.metric), "seeds")
+    # Pieces above a task's even share of the work would leave other tasks idle.
+    capacity = min(capacity, max(seeds.count() // shuffle_partitions(texts.sparkSession), LEAST_WORTHWHILE_LOAD))
+    regions, links, fitting = _first_regions(texts, seeds, capacity), [], []
     for depth in count():
         regions = materialize(regions, "regions")
         fitting.append(regions.where(F.col("load") <= capacity))
@@ -148,8 +152,7 @@ def near_duplicate_groups(documents: DataFrame, metric: Jaccard = Jaccard(), cap
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     counts = materialize(count_shingles(texts, metric), "counts")
-    regions = _first_regions(texts, seed_regions(texts, counts, metric), capacity)
-    links = _links(regions, RegionTasks(metric, every_link=False), capacity)
+    links = _links(texts, counts, RegionTasks(metric, every_link=False), capacity)
     roots = smallest_reachable(links).withColumnRenamed("node", "doc_id")
     return (
         counts.where(F.col("key").isNull())
@@ -175,6 +178,5 @@ def similarity_join(
 
     texts = materialize(named.join(classes, F.col("doc_id") == F.col("representative"), "left_semi"), "texts")
     counts = materialize(count_shingles(texts, metric), "counts")
-    regions = _first_regions(texts, seed_regions(texts, counts, metric), capacity)
-    links = _links(regions, RegionTasks(metric, every_link=True), capacity)
+    links = _links(texts, counts, RegionTasks(metric, every_link=True), capacity)
     return members, links.select("other", "node", "similarity").toDF("doc_id", "other_id", "similarity").distinct()
