@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions.draws import Draws
-from adshelf.llm.arrays import binaries_of, bounds_of, bytes_of, owners_of, ranges_of, text_slices, texts_of
+from adshelf.llm.arrays import binaries_of, bounds_of, bytes_of, owners_of, ranges_of, starts_of, text_slices, texts_of
 from adshelf.llm.columns import literal_table
 from adshelf.llm.pack_plan import Slot, plan_slots
 from adshelf.llm.tokens import Encoder, load_encoder
@@ -68,8 +68,10 @@ def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
         .withColumn("draw", Draws.keyed(0, "doc_id", "start").uniform())
         .withColumn("part", F.floor(F.col("draw") * F.col("parts")))
     )
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    shifts = grouped.groupBy("length", "part").count().select("length", "part", before.alias("before"))
+    groups = grouped.groupBy("length", "part").count().toArrow()
+    groups = groups.sort_by([("length", "ascending"), ("part", "ascending")])
+    lengths, starts = groups["length"].to_numpy(), starts_of(groups["count"].to_numpy())
+    shifts = spark.createDataFrame(groups.append_column("before", [starts - starts[np.searchsorted(lengths, lengths)]]))
     in_group = F.row_number().over(Window.partitionBy("length", "part").orderBy("draw", "doc_id", "start", "ids"))
     ranked = grouped.join(F.broadcast(shifts), ["length", "part"]).withColumn("rank", F.col("before") + in_group - 1)
     return ranked.select(*pieces.columns, "rank")
