@@ -15,6 +15,7 @@ from adshelf.operators.frames import labelled
 from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import number_rows
 from adshelf.schemas import CLICK, IMPRESSION, LOG_SCHEMAS, PAIR
+from adshelf.session import concurrently
 from adshelf.sources.files import materialize
 
 # The standard load test: id lengths, table sizes, share of clicks, and 62 days that leave out 31 May.
@@ -109,4 +110,5 @@ def generate_logs(
         )
         return events.select("row_no", *LOG_SCHEMAS[name].names)
 
-    return {"product_views": log("product_views", view_rows), "ads_views": log("ads_views", ad_rows)}
+    sizes = {"product_views": view_rows, "ads_views": ad_rows}
+    return dict(zip(sizes, concurrently(spark, lambda name: log(name, sizes[name]), sizes)))
