@@ -22,7 +22,7 @@ from adshelf.llm.columns import ascii_lower, literal_table, row_key, text_or_emp
 from adshelf.llm.license_notices import LICENSE_NAMES, NOTICES, Notice
 from adshelf.sources.files import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 CONTAINMENT_PERCENT = 80
 
 
