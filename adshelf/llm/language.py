@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from adshelf.llm.arrays import text_slices, texts_of
 from adshelf.llm.columns import likeliest, normalised, softmax
-from adshelf.llm.language_model import UNDETERMINED, TrigramModel
+from adshelf.llm.language_model import BYTES_AT_ONCE, UNDETERMINED, TrigramModel
 from adshelf.llm.samples import training_sample
 from adshelf.llm.urls import host_of
 from adshelf.operators.joins import join_lookup
@@ -62,7 +62,7 @@ def _read_texts(rows: DataFrame, model: TrigramModel) -> DataFrame:
     """Replace ``text`` by its ``log_likelihood`` and the ``belief`` from it alone, which is all 0 without letters."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2**20):
+        for batch in text_slices(batches, BYTES_AT_ONCE):
             log_likelihood, has_letters = model.evidence(texts_of(batch))
             belief = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
             belief *= has_letters[:, None] / belief.sum(axis=1, keepdims=True)

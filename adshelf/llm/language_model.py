@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from adshelf.llm.arrays import bytes_of
+from adshelf.llm.arrays import bytes_of, slices_of
 
 # The code of any language that the model was not taught.
 UNDETERMINED = "und"
@@ -17,6 +17,8 @@ BUCKETS = 2**HASH_BITS
 # Every language is allowed this share of arbitrary trigrams, for names, quotations and noise.
 NOISE_SHARE = 0.05
 TRIGRAM = 3
+# A byte of text takes some thirty bytes of temporary arrays.
+BYTES_AT_ONCE = 2**18
 
 SPACE = ord(" ")
 LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256)], np.uint32)
@@ -47,8 +49,9 @@ class TrigramModel:
         languages = sorted(set(labels.to_pylist()) - {UNDETERMINED})
         log_ratios = np.zeros((len(languages), BUCKETS + 1), np.float32)
         for row, language in zip(log_ratios, languages):
-            buckets, _ = _trigrams(texts.filter(pc.equal(labels, language)))
-            counts = np.bincount(buckets, minlength=BUCKETS + 1)[:BUCKETS]
+            own = texts.filter(pc.equal(labels, language))
+            slices = slices_of(pc.binary_length(own).to_numpy(), BYTES_AT_ONCE)
+            counts = sum(np.bincount(_trigrams(own[rows])[0], minlength=BUCKETS + 1)[:BUCKETS] for rows in slices)
             row[:BUCKETS] = np.log((1 - NOISE_SHARE) * BUCKETS * counts / max(counts.sum(), 1) + NOISE_SHARE)
         return cls((*languages, UNDETERMINED), log_ratios)
 
