@@ -22,6 +22,7 @@ from adshelf.schemas import INPUT_SCHEMAS, LIST_SIZE, MODELS, WINDOW_DAYS
 from adshelf.session import build_session
 from adshelf.sources.csv_files import read_lines
 from adshelf.sources.database import CREDENTIAL_VARIABLES, RankingDatabase, credentials
+from adshelf.sources.files import materialize
 from adshelf.sources.tables import TARGET_FILE_BYTES, Table
 
 EXIT_NOT_FOUND = 1
@@ -67,7 +68,8 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write synthetic inputs under BASE/raw."""
     catalog = generate.generate_catalog(spark, args.active, args.inactive, args.products, args.seed)
     logs = generate.generate_logs(catalog, args.views, args.ads, seed=args.seed)
-    export_inputs(spark, {"advertiser_ids": generate.active_ids(catalog), **logs}, args.base, by_date=True)
+    stored = {name: materialize(log, name) for name, log in logs.items()}
+    export_inputs(spark, {"advertiser_ids": generate.active_ids(catalog), **stored}, args.base, by_date=True)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
