@@ -38,3 +38,10 @@ def test_the_index_is_sorted_in_buckets_and_is_not_shuffled(spark, base):
         steps, plan = operators_of(unseen), plan_of(unseen)
     assert "SortMergeJoin LeftAnti" in plan and "Bucketed: true" in plan
     assert "Exchange" not in steps[steps.index("Scan") :]
+
+
+def test_copies_are_reduced_before_they_meet_the_index(spark, base, monkeypatch):
+    unseen, offers = DigestIndex._unseen, []
+    monkeypatch.setattr(DigestIndex, "_unseen", lambda *arguments: offers.append(arguments[-1]) or unseen(*arguments))
+    DigestIndex.open(spark, base).deduplicate([texts(spark, [(number, "same") for number in range(500)])])
+    assert offers[0].count() == 1 and "HashAggregate" not in operators_of(offers[0])

@@ -10,7 +10,7 @@ from adshelf.llm.language import fit_text_model, identify_languages, page_eviden
 from adshelf.llm.language_model import TrigramModel
 from adshelf.llm.samples import training_sample
 from tests.llm.corpus import PAGES, SYLLABLES, prose, texts, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 UNCLEAR = "hotel"
 
@@ -60,6 +60,11 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert rows[0].text_language == rows[3].language == "und"
 
 
+def test_a_filter_on_the_verdict_keeps_the_plan_small(spark, model):
+    verdicts = identify_languages(page_evidence(frame(spark, PAGES, site("a.de", "de", 3))), model, ["page_id"])
+    assert len(plan_of(verdicts.where("accepted"))) < 5 * len(plan_of(verdicts))
+
+
 def test_held_out_documents_are_identified(spark, medium_tables):
     documents, is_taught = queries.read_table(spark, medium_tables, "documents"), F.col("doc_id") % 2 == 0
     model = fit_text_model(documents, queries.labels_from(documents.where(is_taught), "lang"))
