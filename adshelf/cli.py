@@ -4,7 +4,6 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,24 +88,22 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill only the days of a range that the published tables, and the database if one is given, lack."""
-    job, traffic = DailyJob(spark, args.base), _traffic(spark, args)
+    traffic = _traffic(spark, args)
+    job = DailyJob(spark, args.base, traffic=traffic if args.from_counts else None)
     span = args.first, args.last, args.days, args.size
     for model, day in publishing.catch_up(traffic, job.published, *span):
         print(f"missed: {model} {day}")
     if database := _database_to_write(spark, args):
-        files = replace(job, traffic=traffic if args.from_counts else None).rankings
         quarantine = publishing.rejected_rankings_table(spark, args.base)
-        for model, day in publishing.recover_database(traffic, database, files, quarantine, *span):
+        for model, day in publishing.recover_database(traffic, database, job.rankings, quarantine, *span):
             print(f"missed in the database: {model} {day}")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one published day by the CSV files in BASE/rankings/<model>/<date>, whoever wrote them."""
     job, quarantine = DailyJob(spark, args.base), publishing.rejected_rankings_table(spark, args.base)
-    if database := _database_to_write(spark, args):
-        publishing.load_ranking_files(job.rankings, args.list_date, database, quarantine, replace=True)
+    publishing.replace_day(job.rankings, args.list_date, job.published, quarantine, _database_to_write(spark, args))
     day = publishing.day_partitions([args.list_date])
-    publishing.republish(job.rankings.read_delivered(args.list_date), job.published, quarantine, day)
     print(f"loaded: {job.published.read(day).count()} rows; set aside: {quarantine.read(day).count()}")
 
 

@@ -1,6 +1,7 @@
 """Getting lists into the published tables: from ranking files, for a range of days, or after an outage."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,28 +35,39 @@ def day_partitions(list_dates: Iterable[Day], models: Sequence[str] = MODELS) ->
     return [(model, str(as_date(day))) for day in list_dates for model in models]
 
 
+@contextmanager
+def _valid_rows(delivered: DataFrame, quarantine: Table, days: Sequence[Partition], size: int) -> Iterator[DataFrame]:
+    """The valid rows of the ranking files of ``days``, after the others are set aside. The files are parsed once."""
+    with cached(delivered) as rows:
+        valid, rejected = check_ranking_rows(rows, size)
+        quarantine.replace(rejected, days)
+        yield valid
+
+
 def load_ranking_files(
-    files: RankingFiles,
-    list_date: Day,
-    database: RankingDatabase,
-    quarantine: Table,
-    multiline: bool = False,
-    replace: bool = False,
+    files: RankingFiles, list_date: Day, database: RankingDatabase, quarantine: Table, multiline: bool = False
 ) -> None:
-    """Append the valid rows of a day's two ranking files, whoever wrote them, to the database, together or not at all.
+    """Append the valid rows of a day's two ranking files to the database, together or not at all."""
+    delivered = files.read_delivered(list_date, multiline)
+    with _valid_rows(delivered, quarantine, day_partitions([list_date]), LIST_SIZE) as valid:
+        database.append(valid)
 
-    With ``replace`` they take the place of the day's earlier rows. The files are parsed once.
-    """
-    with cached(files.read_delivered(list_date, multiline)) as delivered:
-        valid, rejected = check_ranking_rows(delivered)
-        quarantine.replace(rejected, day_partitions([list_date]))
-        database.append(valid, [list_date] if replace else [])
+
+def replace_day(
+    files: RankingFiles, list_date: Day, published: Table, quarantine: Table, database: RankingDatabase | None = None
+) -> None:
+    """Replace a published day, in the ``database`` too, by the valid rows of its ranking files, whoever wrote them."""
+    day = day_partitions([list_date])
+    with _valid_rows(files.read_delivered(list_date), quarantine, day, LIST_SIZE) as valid:
+        published.replace(valid, day)
+        if database:
+            database.append(valid, [list_date])
 
 
-def republish(delivered: DataFrame, published: Table, quarantine: Table, days: Sequence[Partition] = ()) -> None:
-    """Replace ``days``, by default each delivered model and day, by its distinct valid rows, even if there are none."""
+def republish(delivered: DataFrame, published: Table, quarantine: Table) -> None:
+    """Replace each delivered model and day by its distinct valid rows, even if none are valid."""
     known = delivered.where(F.col("model").isin(*MODELS))
-    days = days or quarantine.partitions_of(known)
+    days = quarantine.partitions_of(known)
     valid, rejected = check_ranking_rows(known)
     quarantine.replace(rejected, days)
     published.replace(valid.distinct(), days)
@@ -122,9 +134,8 @@ def recover_database(
     waiting = [(model, day) for model, day in missed if files.has(model, day)]
     added = published_table(database.spark, scratch_folder(database.spark, "recovered"))
     if waiting:
-        with cached(union_all(files.read_delivered(day, multiline, [model]) for model, day in waiting)) as delivered:
-            valid, rejected = check_ranking_rows(delivered, size)
-            quarantine.replace(rejected, waiting)
+        delivered = union_all(files.read_delivered(day, multiline, [model]) for model, day in waiting)
+        with _valid_rows(delivered, quarantine, waiting, size) as valid:
             added.replace(valid, waiting)
     if unranked := [partition for partition in missed if partition not in waiting]:
         added.replace(_lists_of(traffic, unranked, days, size))
