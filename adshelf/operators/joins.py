@@ -62,7 +62,7 @@ def join_lookup(
     """Attach the columns of ``lookup``, which has one row per key, by an ``inner`` or ``left`` join.
 
     The lookup may be as large as the rows, so only the most frequent keys are salted and have their lookup row copied.
-    ``weight`` tells from a lookup row how frequent its key is. Without it, the rows are written down and counted.
+    A lookup row's ``weight`` is in proportion to its key's rows. Without one, the rows are written down and counted.
 
     ``rows`` are computed once. ``lookup`` is read several times, so it should be a stored table.
     """
@@ -75,15 +75,21 @@ def join_lookup(
         weights = rows.groupBy(key_hash).count()
     else:
         weights = lookup.select(key_hash, weight)
-    tasks = shuffle_partitions(rows.sparkSession)
-    heaviest = weights.toDF("_hot_key", "weight").orderBy(F.desc("weight"), "_hot_key").limit(min(tasks, MOST_HOT_KEYS))
-    hot_keys = heaviest.select("_hot_key").distinct()
+    hot_keys = _hot_keys(weights.toDF("_hot_key", "weight"))
 
     def marked(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        return side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left").drop("_hot_key")
 
-    salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(tasks)
-    return _salted_join(marked(rows), marked(lookup), keys, salts, how).drop("_hot_key")
+    return _salted_join(marked(rows), marked(lookup), keys, F.coalesce("_salts", F.lit(1)), how).drop("_salts")
+
+
+def _hot_keys(weights: DataFrame) -> DataFrame:
+    """The heaviest keys, which share twice as many ``_salts`` as there are tasks in proportion to their weights."""
+    tasks = shuffle_partitions(weights.sparkSession)
+    heaviest = weights.where("weight > 0").orderBy(F.desc("weight"), "_hot_key").limit(min(tasks, MOST_HOT_KEYS))
+    listed = heaviest.agg(F.collect_list(F.struct("*")).alias("keys"), F.sum("weight").alias("total"))
+    salts = F.least(F.ceil(2 * tasks * F.sum(F.col("weight") / F.col("total"))), F.lit(tasks)).cast("int")
+    return listed.select(F.inline("keys"), "total").groupBy("_hot_key").agg(salts.alias("_salts"))
 
 
 def _test_membership(rows: DataFrame, members: DataFrame, how: str, skewed: bool) -> DataFrame:

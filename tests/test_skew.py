@@ -64,7 +64,8 @@ def test_a_salted_lookup_computes_its_rows_once(large_table_spark, weight):
     computed = large_table_spark.sparkContext.accumulator(0)
     counted = F.udf(lambda key: computed.add(1) or key, "long").asNondeterministic()
     rows = skewed(large_table_spark).withColumn("key", counted("key"))
-    lookup = even_keys(large_table_spark).withColumn("frequency", -F.col("key"))
+    frequencies = skewed(large_table_spark).groupBy("key").agg(F.count("*").alias("frequency"))
+    lookup = even_keys(large_table_spark).join(frequencies, "key")
     assert largest_task_share(join_lookup(rows, lookup, ["key"], "left", weight)) < 0.4
     assert computed.value == ROWS
 
