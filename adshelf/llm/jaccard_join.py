@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adshelf.functions.aggregates import sum_if
+from adshelf.functions.draws import Draws
 from adshelf.llm.columns import text_or_empty
 from adshelf.llm.components import smallest_reachable
 from adshelf.llm.jaccard_seeds import count_shingles, seed_regions
@@ -64,7 +65,9 @@ def _first_regions(texts: DataFrame, seeds: DataFrame, capacity: int) -> DataFra
 def _assigned(crowded: DataFrame, tasks: RegionTasks, capacity: int, depth: int) -> DataFrame:
     """Measure crowded regions against their pivots, in parts that each get a copy of the pivots."""
     parts = _parts(F.col("load"), capacity)
-    pivots = first_rows(crowded, ["region"], [F.xxhash64("doc_id", F.lit(depth)), "doc_id"], PIVOTS).drop("rank")
+    # About twice the pivots needed pass this draw, so a region of any size sends only a few texts to one task.
+    turn = Draws.keyed(depth, "doc_id").uniform() * F.col("load") / F.col("weight")
+    pivots = first_rows(crowded.where(turn < 2 * PIVOTS), ["region"], [turn, "doc_id"], PIVOTS).drop("rank")
     copies = pivots.withColumns({"is_pivot": F.lit(True), "part": F.explode(F.sequence(F.lit(0), parts - 1))})
     dealt = crowded.withColumns({"is_pivot": F.lit(False), "part": F.pmod(F.hash("doc_id"), parts)})
     with_pivots = _tasks_by(dealt.unionByName(copies), "region", "part")
