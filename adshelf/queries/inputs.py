@@ -150,8 +150,14 @@ def generate_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def generate_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Synthetic logs as long as the real ones, drawn from the catalog and also written as CSV in date order."""
-    data = Dataset(spark, sf_dir)
-    logs = generate.generate_logs(data["product_catalog"], data["product_views"].count(), data["ads_views"].count())
-    logs = dict(zip(logs, concurrently(spark, lambda name: materialize(logs[name], name), logs)))
-    export_inputs(spark, logs, scratch_folder(spark, "generate"), by_date=True)
+    data, base = Dataset(spark, sf_dir), scratch_folder(spark, "generate")
+    sizes = side_by_side(spark, data["product_views"].count, data["ads_views"].count)
+    drawn = generate.generate_logs(data["product_catalog"], *sizes)
+
+    def exported(name: str) -> DataFrame:
+        log = materialize(drawn[name], name)
+        export_inputs(spark, {name: log}, base, by_date=True)
+        return log
+
+    logs = dict(zip(drawn, concurrently(spark, exported, drawn)))
     return labelled("log_name", logs).select("log_name", "row_no", *ADS_VIEWS.names)

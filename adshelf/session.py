@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return missing
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``set_defaults`` until the end of the block."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's single Spark process."""
     return spark.conf.get("spark.master").split("[")[0] == "local"
@@ -63,6 +74,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of different, independent ``actions``, which run ``concurrently``."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. The lineage stays, so a lost executor only costs a recomputation."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adshelf.session import is_local, set_defaults
+from adshelf.session import is_local, temporary_defaults
 
 # State that grows with advertisers, products or requests is kept on disk and saved as a log of changes.
 LARGE_STATE = {
@@ -55,12 +55,8 @@ def start_stateful(
         on_batch(written_batch(spark, batch, folder), batch_id)
 
     # A query copies the session's settings when it starts, so they are needed only until then.
-    applied = set_defaults(spark, settings)
-    try:
+    with temporary_defaults(spark, settings):
         return start_batches(stream, folder, handle, output_mode)
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
 
 
 def count_sightings(stream: DataFrame) -> DataFrame:
