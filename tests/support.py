@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 import re
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -116,3 +118,31 @@ def stopping(owner: type, method: str, call: int = 1, raises: type[Exception] =
     with pytest.MonkeyPatch.context() as patch, pytest.raises(raises):
         patch.setattr(owner, method, counted)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Report the machine's shuffle files as lost once during each job, as the death of an executor would.
+
+    The block must make Spark run at least one stage again.
+    """
+    context, ended, struck, retried = spark.sparkContext, threading.Event(), set(), set()
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    host = engine.env().blockManager().shuffleServerId().host()
+
+    def strike() -> None:
+        while not ended.wait(0.005):
+            stages = filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds()))
+            retried.update(stage.stageId for stage in stages if stage.currentAttemptId)
+            if fresh := set(tracker.getActiveJobsIds()) - struck:
+                struck.update(fresh)
+                engine.dagScheduler().workerRemoved("worker", host, "lost for a test")
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            ended.set()
+    striking.result()
+    assert retried
