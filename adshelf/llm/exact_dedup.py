@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from adshelf.llm.columns import text_or_empty
 from adshelf.operators.frames import union_all
 from adshelf.operators.joins import join_lookup
-from adshelf.session import shuffle_partitions
+from adshelf.session import shuffle_partitions, temporary_defaults
 from adshelf.sources import files
 from adshelf.sources.files import materialize
 
+# Lets Spark rely on the order inside a bucket that has a single file. Otherwise it sorts the index for every join.
+STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 def _distinct_texts(batch: DataFrame) -> DataFrame:
     """One row per digest. Unless it is written down, Spark moves the anti-join below it and shuffles every copy."""
@@ -27,7 +30,8 @@ class DigestIndex:
     """One row of ``digest, keep_id`` per distinct text, in Parquet files bucketed and sorted by the digest.
 
     The layout lets a sort-merge join read the index where it lies: only the new digests are shuffled, however large the
-    index has grown. There is one writer at a time.
+    index has grown. Each delivery adds a file to every bucket, and buckets of several files are sorted when they are
+    read, so move on to a ``compacted`` index now and then. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -37,8 +41,11 @@ class DigestIndex:
     @classmethod
     def open(cls, spark: SparkSession, path: str, buckets: int | None = None) -> "DigestIndex":
         """The index at ``path``. A new one gets ``buckets`` for good, by default one per shuffle partition."""
+        if buckets is not None and buckets < 1:
+            raise ValueError(f"an index needs at least one bucket, not {buckets}")
         layout = f"{path}/buckets"
-        if not files.exists(spark, layout):
+        # A stop just after the file was created leaves it empty, before any digest is stored.
+        if not files.exists(spark, layout) or not files.read_text(spark, layout):
             files.make_folder(spark, f"{path}/digests")
             files.write_text(spark, layout, str(buckets or shuffle_partitions(spark)))
         return cls(spark, path, int(files.read_text(spark, layout)))
@@ -53,6 +60,8 @@ class DigestIndex:
         """
         digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
         batches = [materialize(documents.select("doc_id", digest), "digests") for documents in deliveries]
+        if not batches:
+            raise ValueError("there must be at least one delivery, though it may be empty")
         offers = list(map(_distinct_texts, batches))
         with self._registered() as table:
             for offered in offers:
@@ -67,6 +76,17 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at ``path`` with one sorted file per bucket, which a join neither shuffles nor sorts.
+
+        Name more ``buckets`` for an index that has outgrown its own. This index stays as it is. After a stop, the same
+        call adds the digests that the copy still lacks.
+        """
+        copy = DigestIndex.open(self.spark, path, buckets or self.buckets)
+        with self._registered() as source, copy._registered() as target:
+            copy._unseen(target, self.spark.table(source)).write.insertInto(target)
+        return copy
+
     def _unseen(self, table: str, offered: DataFrame) -> DataFrame:
         """The new ones of the offered digests, one task per bucket, so that appending them adds one file to each."""
         return self._merged_with(table, offered.select("digest", "keep_id").dropna(), "left_anti")
@@ -84,6 +104,7 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:
-            yield table
+            with temporary_defaults(self.spark, STORED_ORDER):
+                yield table
         finally:
             self.spark.sql(f"DROP TABLE {table}")

@@ -3,11 +3,12 @@
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from adshelf.llm.exact_dedup import DigestIndex
 from tests.llm.corpus import texts
-from tests.support import bag, files_under, operators_of, plan_of
+from tests.support import bag, deliver, files_under, operators_of, plan_of
 
 
 def fates(rows):
@@ -28,7 +29,7 @@ def test_the_largest_id_of_the_first_delivery_stays_and_a_retry_adds_nothing(spa
     assert spark.read.parquet(f"{base}/digests").count() == 4
 
 
-def test_the_index_is_sorted_in_buckets_and_is_not_shuffled(spark, base):
+def test_the_index_lies_sorted_in_buckets_and_is_neither_shuffled_nor_sorted_again(spark, base):
     index = DigestIndex.open(spark, f"{base}/it's here", buckets=4)
     index.deduplicate([texts(spark, [(number, f"text {number}") for number in range(200)])])
     stored = [pq.read_table(path)["digest"].to_pylist() for path in files_under(base)]
@@ -37,7 +38,28 @@ def test_the_index_is_sorted_in_buckets_and_is_not_shuffled(spark, base):
         unseen = index._unseen(table, spark.range(9).select("id", F.unhex("id")).toDF("keep_id", "digest"))
         steps, plan = operators_of(unseen), plan_of(unseen)
     assert "SortMergeJoin LeftAnti" in plan and "Bucketed: true" in plan
-    assert "Exchange" not in steps[steps.index("Scan") :]
+    assert "Exchange" not in steps[steps.index("Scan") :] and steps.count("Sort") == 1
+
+
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_remembers_every_text(spark, base, buckets):
+    def delivery(numbers, first_id=0):
+        return texts(spark, [(first_id + number, f"text {number}") for number in numbers])
+
+    index = DigestIndex.open(spark, f"{base}/old", buckets=2)
+    index.deduplicate([delivery(range(60)), delivery(range(40, 100))])
+    for _ in range(2):
+        copy = index.compacted(f"{base}/new", buckets)
+    stored = [digests for path in files_under(copy.path) if (digests := pq.read_table(path)["digest"].to_pylist())]
+    assert len(stored) == (buckets or 2) and all(digests == sorted(digests) for digests in stored)
+    assert sum(map(len, stored)) == 100 and len(files_under(index.path)) == 4
+    keep_ids = bag(copy.deduplicate([delivery(range(101), 1000)]).select("keep_id"))
+    assert keep_ids == bag((number,) for number in (*range(100), 1100))
+
+
+def test_an_index_whose_creation_was_stopped_is_created_again(spark, base):
+    deliver(base, "buckets", "")
+    assert DigestIndex.open(spark, base, buckets=3).buckets == 3
 
 
 def test_copies_are_reduced_before_they_meet_the_index(spark, base, monkeypatch):
