@@ -37,7 +37,7 @@ MARGIN_COST = 1.0
 INSERTED = "_"
 INSERTION_SHARE = 0.5
 # How much mass a subsequence needs before its own leaning toward toxic texts is believed.
-CUE_PRIOR = 1.0
+CUE_PRIOR = 0.3
 MARGIN_SHARPNESS = 8.0
 PASSAGE_WORDS = 512
 WORD_UNITS = 2**30
@@ -86,10 +86,13 @@ def _texts_using(sentences: Sentences, places: np.ndarray) -> np.ndarray:
 
 
 def _first_guess(spectra: Spectra, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-    """How strongly each word's subsequences lean toward the toxic texts."""
-    in_toxic, in_clean = spectra.combine(toxic_uses), spectra.combine(clean_uses)
-    leaning = np.log((in_toxic * clean_uses.sum() / toxic_uses.sum() + CUE_PRIOR) / (in_clean + CUE_PRIOR))
-    return spectra.dot(leaning)
+    """How far each word's subsequences exceed, in the toxic texts, what chance would put there.
+
+    The excess is squared, so that one telling stem outweighs the many faint cues of a long and rare word.
+    """
+    in_toxic = spectra.combine(toxic_uses)
+    by_chance = spectra.combine(toxic_uses + clean_uses) * (toxic_uses.sum() / (toxic_uses + clean_uses).sum())
+    return spectra.dot(np.log((in_toxic + CUE_PRIOR) / (by_chance + CUE_PRIOR)).clip(min=0) ** 2)
 
 
 def _witnesses(sentences: Sentences, scores: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
