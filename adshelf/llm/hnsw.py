@@ -6,6 +6,7 @@ are inserted and when queries are answered. Distances here are squared.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,24 @@ from adshelf.llm.arrays import run_starts
 NO_NODE = -1
 SEARCHES_IN_STEP = 128
 EXPANSIONS_PER_STEP = 4
+# Temporary arrays of so many numbers stay in the processor's cache, however long the vectors are.
+VALUES_AT_ONCE = 2**16
+# Up to this magnitude, and down to its inverse, squares and their sums lie well within single precision.
+SINGLE_RANGE = 2.0**40
+
+
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` in single precision if that changes none of them and can hold their distances; else as they are."""
+    magnitudes = np.abs(vectors).max(axis=1)
+    if ((magnitudes > SINGLE_RANGE) | (magnitudes < 1 / SINGLE_RANGE)).any():
+        return vectors
+    single = vectors.astype(np.float32)
+    return single if (single == vectors).all() else vectors
+
+
+def _in_cache(rows: int, values_each: int) -> Iterator[slice]:
+    step = max(VALUES_AT_ONCE // values_each, 1)
+    return (slice(first, first + step) for first in range(0, rows, step))
 
 
 def _nearest(nodes: np.ndarray, distances: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +58,7 @@ class Graph:
         while sizes[-1] > degree:
             sizes.append(math.ceil(sizes[-1] / degree))
         widths = [2 * degree] + [degree] * (len(sizes) - 1)
-        graph = cls(vectors, [np.full(shape, NO_NODE, np.int32) for shape in zip(sizes, widths)])
+        graph = cls(narrowed(vectors), [np.full(shape, NO_NODE, np.int32) for shape in zip(sizes, widths)])
         inserted = 1
         while inserted < len(vectors):
             level = sum(size > inserted for size in sizes) - 1
@@ -52,7 +71,7 @@ class Graph:
         """For each query the ``beam`` nearest nodes found, nearest first, padded with -1."""
         found = []
         for first in range(0, len(queries), SEARCHES_IN_STEP):
-            points = queries[first : first + SEARCHES_IN_STEP]
+            points = narrowed(queries[first : first + SEARCHES_IN_STEP])
             nodes = np.zeros((len(points), 1), np.int32)
             for level in reversed(range(len(self.layers))):
                 nodes, _ = self._search_layer(points, nodes, level, 1 if level else beam)
@@ -74,47 +93,63 @@ class Graph:
 
     def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """From each point to the nodes in its row; infinite for padding."""
-        distances, present = np.full(nodes.shape, np.inf), nodes != NO_NODE
-        offsets = self.vectors[nodes[present]]
-        offsets -= np.repeat(points, present.sum(axis=1), axis=0)
-        distances[present] = np.einsum("ij,ij->i", offsets, offsets)
-        return distances
+        distances, present = np.full(nodes.size, np.inf), np.flatnonzero(nodes != NO_NODE)
+        targets, sources = nodes.take(present), present // nodes.shape[1]
+        for part in _in_cache(len(present), points.shape[1]):
+            offsets = self.vectors.take(targets[part], axis=0) - points.take(sources[part], axis=0)
+            distances[present[part]] = np.einsum("ij,ij->i", offsets, offsets)
+        return distances.reshape(nodes.shape)
 
     def _search_layer(
         self, points: np.ndarray, entries: np.ndarray, level: int, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search: keep the ``beam`` nearest nodes seen, and expand them until all have been expanded."""
+        """Best-first search: keep the ``beam`` nearest nodes seen, and expand them until all have been expanded.
+
+        A candidate is one integer: the leading bits of its distance, its node plus one, and a last bit that is set
+        while it waits. Non-negative doubles are in the order of their bits, so a plain sort ranks the candidates.
+        """
         layer, rows = self.layers[level], np.arange(len(points))[:, None]
-        nodes = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
-        distances, waiting = self._distances(points, nodes), nodes != NO_NODE
-        seen = np.zeros((len(points), len(layer) + 1), bool)
-        seen[rows, nodes] = True
-        while waiting.any():
-            fresh = []
-            for place in np.argsort(~waiting, axis=1, kind="stable")[:, :EXPANSIONS_PER_STEP].T[:, :, None]:
-                neighbours = layer[nodes[rows, place][:, 0]]
-                fresh.append(np.where(waiting[rows, place] & ~seen[rows, neighbours], neighbours, NO_NODE))
-                seen[rows, fresh[-1]], waiting[rows, place] = True, False
-            reached = np.hstack(fresh)
-            distances = np.hstack([distances, self._distances(points, reached)])
-            best = np.argsort(distances, axis=1, kind="stable")[:, :beam]
-            nodes, distances = np.hstack([nodes, reached])[rows, best], distances[rows, best]
-            waiting = np.hstack([waiting, reached != NO_NODE])[rows, best]
-        return nodes, distances
+        low_bits = (2 << len(layer).bit_length()) - 1
+        seen, own_marks = np.zeros(len(points) * (len(layer) + 1), bool), rows * (len(layer) + 1) + 1
+
+        def candidates_of(nodes: np.ndarray) -> np.ndarray:
+            return self._distances(points, nodes).view(np.int64) & ~low_bits | (nodes + 1) << 1 | (nodes != NO_NODE)
+
+        def nodes_of(candidates: np.ndarray) -> np.ndarray:
+            return ((candidates & low_bits) >> 1) - 1
+
+        seen[own_marks + entries] = True
+        best = candidates_of(np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE))
+        while not (expanded := best & 1 == 0).all():
+            places, fresh = np.argsort(expanded, axis=1, kind="stable")[:, :EXPANSIONS_PER_STEP], []
+            for nodes, is_done in zip(nodes_of(best[rows, places]).T, expanded[rows, places].T):
+                neighbours = layer.take(nodes, axis=0)
+                neighbours[is_done] = NO_NODE
+                marks = own_marks + neighbours
+                fresh.append(np.where(seen.take(marks), NO_NODE, neighbours))
+                seen[marks] = True
+            best[rows, places] &= ~1
+            best = np.sort(np.hstack([best, candidates_of(np.hstack(fresh))]), axis=1)[:, :beam]
+        return nodes_of(best), (best & ~low_bits).view(np.float64)
 
     def _diverse(self, candidates: np.ndarray, distances: np.ndarray, size: int) -> np.ndarray:
         """Choose ``size`` of each row's sorted candidates, first those nearer to its node than to any chosen before.
 
         Preferring them keeps links between clusters, which the nearest candidates alone would crowd out.
         """
-        points = self.vectors[candidates]
-        products = points @ points.transpose(0, 2, 1)
-        norms = np.einsum("ijj->ij", products)
-        chosen = candidates != NO_NODE
-        for place in range(1, candidates.shape[1]):
-            apart = norms[:, :place] + norms[:, place, None] - 2 * products[:, place, :place]
-            chosen[:, place] &= ~(chosen[:, :place] & (apart < distances[:, place, None])).any(axis=1)
-        return np.take_along_axis(candidates, np.argsort(~chosen, axis=1, kind="stable")[:, :size], 1)
+        width = candidates.shape[1]
+        spares = np.empty((width, width, len(candidates)), bool)
+        for part in _in_cache(len(candidates), width * self.vectors.shape[1]):
+            # Measuring from the nearest candidate keeps the precision inside a tight cluster far from the origin.
+            points = self.vectors.take(candidates[part], axis=0) - self.vectors[candidates[part, :1]]
+            products = points @ np.ascontiguousarray(points.transpose(0, 2, 1))
+            norms = np.einsum("ijj->ij", products)
+            apart = norms[:, :, None] + norms[:, None, :] - 2 * products
+            spares[:, :, part] = (apart >= distances[part, :, None].astype(apart.dtype)).transpose(1, 2, 0)
+        chosen = np.ascontiguousarray(candidates.T != NO_NODE)
+        for place in range(1, width):
+            chosen[place] &= (spares[place, :place] | ~chosen[:place]).all(axis=0)
+        return np.take_along_axis(candidates, np.argsort(~chosen.T, axis=1, kind="stable")[:, :size], 1)
 
     def _link_back(self, layer: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
         """Link each target to its source. Targets with no room left choose their neighbours anew."""

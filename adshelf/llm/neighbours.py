@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.llm.arrays import bounds_of, ranges_of
-from adshelf.llm.hnsw import NO_NODE, Graph
+from adshelf.llm.hnsw import NO_NODE, Graph, narrowed
 from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.session import shuffle_partitions
@@ -69,7 +69,7 @@ def build_index(
         members = np.unique(np.column_stack([np.argsort(shuffled)[nodes], rows["vec_id"].to_numpy()]), axis=0)
         graph = Graph.build(vectors[shuffled], degree, beam)
         arrays = {
-            "vectors": graph.vectors.ravel(),
+            "vectors": vectors[shuffled].ravel(),
             "vec_ids": members[:, 1],
             "id_bounds": bounds_of(np.bincount(members[:, 0])),
             "links": np.concatenate([layer.ravel() for layer in graph.layers]),
@@ -89,14 +89,14 @@ def _search_shard(shard: pa.Table, queries: pa.Table, size: int, beam: int) -> I
     stored = {name: shard[name][0].values.to_numpy() for name in arrays}
     shapes, id_bounds = stored["layer_shapes"].reshape(-1, 2), stored["id_bounds"]
     layers = np.split(stored["links"], shapes.prod(axis=1).cumsum()[:-1])
-    graph = Graph(stored["vectors"].reshape(shapes[0, 0], -1), list(map(np.reshape, layers, shapes)))
-    points = _matrix(queries)
+    vectors, points = stored["vectors"].reshape(shapes[0, 0], -1), _matrix(queries)
+    graph = Graph(narrowed(vectors), list(map(np.reshape, layers, shapes)))
     for query_id, point, found in zip(queries["vec_id"].to_pylist(), points, graph.search(points, beam)):
         nodes = found[found != NO_NODE]
         # Of equal vectors the smallest ids win, and one of them may be the query's own.
         counts = np.minimum(id_bounds[nodes + 1] - id_bounds[nodes], size + 1)
         vec_ids = stored["vec_ids"][ranges_of(id_bounds[nodes], counts)]
-        scores = np.repeat(np.sqrt(np.square(graph.vectors[nodes] - point).sum(axis=1)), counts)
+        scores = np.repeat(np.sqrt(np.square(vectors[nodes] - point).sum(axis=1)), counts)
         order = np.lexsort([vec_ids, scores])
         for place in order[vec_ids[order] != query_id][:size]:
             yield query_id, vec_ids[place], scores[place]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adshelf.llm.hnsw import Graph
+from adshelf.llm.hnsw import Graph, narrowed
 from adshelf.llm.neighbours import build_index, nearest_neighbours
 from tests.llm.corpus import EMBEDDINGS, with_clashing_columns
 from tests.support import bag, frame
@@ -33,6 +33,18 @@ def test_one_graph_reaches_a_recall_of_nine_in_ten(make):
     assert np.mean([len(nearest(vectors, query, 11).keys() & nodes) - 1 for query, nodes in zip(queries, found)]) >= 9.5
 
 
+@pytest.mark.parametrize(
+    ("scale", "shift", "precision"),
+    [(1.0, 0.0, np.float32), (2.0**100, 0.0, np.float64), (2.0**-100, 0.0, np.float64), (1.0, 1e9, np.float64)],
+)
+def test_recall_does_not_depend_on_the_scale_or_the_origin(scale, shift, precision):
+    vectors = spread_out(1000) * scale + shift
+    assert narrowed(vectors).dtype == precision
+    queries = range(0, 1000, 20)
+    found = Graph.build(vectors, degree=16, beam=64).search(vectors[queries], 128)[:, :10].tolist()
+    assert np.mean([len(nearest(vectors, query, 10).keys() & nodes) for query, nodes in zip(queries, found)]) >= 9.5
+
+
 def test_shards_of_a_stored_index_merge_into_exactly_scored_lists(spark, base):
     vectors = spread_out(3000)
     embeddings = frame(spark, EMBEDDINGS, enumerate(vectors.tolist()))
