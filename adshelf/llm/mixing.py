@@ -3,12 +3,15 @@
 Document ``i`` has ``t[i]`` tokens, belongs to domain ``k`` with probability ``p[i, k]`` and is drawn ``r[i]`` times on
 average, so the domain can expect ``E[k] = sum(r[i] * t[i] * p[i, k])`` tokens. The rates minimise
 ``sum((E[k] - target[k]) ** 2 / stock[k])``, where the stock is what the domain has now, by projected gradient descent
-from equal rates. With distances weighted by tokens, a step of length 1 is always safe.
+from equal rates. With distances weighted by tokens, a step of length 1 is always safe, but it crawls where the documents
+differ little in their domains. So each step takes its length from the curvature along the one before (Birgin, Martinez
+and Raydan, 2000), and is tried again shorter if it overshoots.
 
 A step moves each rate by ``p[i] . residuals`` and clips it. It costs one aggregation over a narrow table, and only the
 residuals, one number per domain, come back; each row replays them to get its rate, so nothing is rewritten.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +23,17 @@ from adshelf.llm.domains import DomainClassifier
 from adshelf.sources.files import materialize
 
 MAX_RATE = 4.0
-# Descent ends once no domain's expected tokens move by this share of the corpus.
+# Descent ends once no domain misses its target by this share of the corpus.
 TOLERANCE = 1e-4
+# With targets out of reach, it ends once so many steps together have removed less than this share of the loss.
+RECENT_STEPS = 5
+LEAST_PROGRESS = 0.005
 MOST_STEPS = 200
+LONGEST_STEP = 10_000.0
+SHORTENING = 4
 # The last digits of a distributed sum vary from run to run; dropping them makes the rates repeatable.
 RESIDUAL_DECIMALS = 9
+LENGTH_DECIMALS = 3
 
 
 def _rate(start: float, steps: Sequence[Sequence[float]], max_rate: float) -> Column:
@@ -38,10 +47,45 @@ def _rate(start: float, steps: Sequence[Sequence[float]], max_rate: float) -> Co
     return F.aggregate(F.lit([list(residuals) for residuals in steps]), F.lit(start), step)
 
 
-def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[float]:
-    drawn = members.select((rate * F.col("n_tokens")).alias("tokens"), "posterior")
-    [totals] = drawn.agg(*(F.sum(F.col("tokens") * F.col("posterior")[domain]) for domain in range(domains))).collect()
-    return [total or 0.0 for total in totals]
+def _measured(members: DataFrame, rate: Column, earlier: Column, domains: int) -> tuple[list[float], float]:
+    """In one pass: each domain's expected tokens at ``rate``, and that rate's squared distance from the ``earlier``."""
+    rated = members.select("n_tokens", "posterior", rate.alias("rate"), earlier.alias("earlier"))
+    tokens, change = F.col("rate") * F.col("n_tokens"), F.col("rate") - F.col("earlier")
+    by_domain = (F.sum(tokens * F.col("posterior")[domain]) for domain in range(domains))
+    [totals] = rated.agg(*by_domain, F.sum(change * change * F.col("n_tokens"))).collect()
+    *expected, distance = (total or 0.0 for total in totals)
+    return expected, distance
+
+
+def _descend(
+    members: DataFrame, stocks: Sequence[float], targets: Sequence[float], start: float, max_rate: float
+) -> list[list[float]]:
+    """The steps from the rate ``start`` toward the ``targets``, each as its residuals times its length."""
+    scales, slack = [max(stock, 1.0) for stock in stocks], TOLERANCE * sum(stocks)
+
+    def squares(tokens: Sequence[float], others: Sequence[float]) -> float:
+        return sum((own - other) ** 2 / scale for own, other, scale in zip(tokens, others, scales))
+
+    expected = [start * stock for stock in stocks]
+    steps, length, losses = [], 1.0, [squares(expected, targets)]
+    for _ in range(MOST_STEPS):
+        misses = [now - target for now, target in zip(expected, targets)]
+        if max(map(abs, misses)) <= slack:
+            return steps
+        step = [length * round(miss / scale, RESIDUAL_DECIMALS) for miss, scale in zip(misses, scales)]
+        rates = _rate(start, [*steps, step], max_rate), _rate(start, steps, max_rate)
+        reached, distance = _measured(members, *rates, len(stocks))
+        loss, effect = squares(reached, targets), squares(reached, expected)
+        if length > 1 and loss > max(losses[-RECENT_STEPS:]):
+            length = max(length / SHORTENING, 1.0)
+            continue
+        steps.append(step)
+        losses.append(loss)
+        has_stalled = min(losses) > (1 - LEAST_PROGRESS) * min(losses[:-RECENT_STEPS], default=math.inf)
+        if has_stalled or not distance or not effect:
+            break
+        expected, length = reached, round(min(max(distance / effect, 1.0), LONGEST_STEP), LENGTH_DECIMALS)
+    return steps[: losses.index(min(losses))]
 
 
 def fit_rates(members: DataFrame, weights: Sequence[float], volume: float = 1.0, max_rate: float = MAX_RATE) -> Column:
@@ -52,19 +96,12 @@ def fit_rates(members: DataFrame, weights: Sequence[float], volume: float = 1.0,
     """
     if min(*weights, volume, max_rate) < 0:
         raise ValueError("weights, volume and the highest rate must not be negative")
-    stocks = _expected_tokens(members, F.lit(1.0), len(weights))
-    start, steps = float(min(volume, max_rate)), []
+    stocks, _ = _measured(members, F.lit(1.0), F.lit(1.0), len(weights))
+    start = float(min(volume, max_rate))
     if not sum(weights) or not sum(stocks):
         return F.lit(start)
     targets = [volume * sum(stocks) * weight / sum(weights) for weight in weights]
-    expected = [start * stock for stock in stocks]
-    for _ in range(MOST_STEPS):
-        misses = zip(expected, targets, stocks)
-        steps.append([round((now - target) / max(stock, 1.0), RESIDUAL_DECIMALS) for now, target, stock in misses])
-        before, expected = expected, _expected_tokens(members, _rate(start, steps, max_rate), len(weights))
-        if max(abs(now - then) for now, then in zip(expected, before)) <= TOLERANCE * sum(stocks):
-            break
-    return _rate(start, steps, max_rate)
+    return _rate(start, _descend(members, stocks, targets, start, max_rate), max_rate)
 
 
 def mix_domains(

@@ -134,6 +134,30 @@ def pack_documents(
     return _cut_at_window_ends(placed, window)
 
 
+def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = END_ID) -> DataFrame:
+    """The pieces of ``pack_documents`` as a trainer reads them: ``sequence_id, ids, n_tokens, doc_ids, offsets``.
+
+    ``ids`` holds the sequence's ``n_tokens`` ids, as wide as in its pieces, and then ``pad_id``, which must belong to
+    the same vocabulary, up to ``window``. A sequence whose length is a power of two is not padded. ``doc_ids`` and
+    ``offsets`` say whose piece begins where, for attention masks. No pieces give no sequences.
+    """
+    gathered = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
+        F.sum("length").alias("n_tokens"),
+        F.max(F.expr("octet_length(ids) div length")).cast("int").alias("id_bytes"),
+    )
+    filled = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window).cast("int")
+    padding = F.substring(F.lit(pad_id.to_bytes(4, "little")), 1, F.col("id_bytes"))
+    return gathered.select(
+        "sequence_id",
+        F.rpad(filled, size * F.col("id_bytes"), padding).alias("ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def ids_checksum() -> Column:
     """The CRC-32 of a piece's ids as little-endian 32-bit integers, whatever width they are stored in."""
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
-from adshelf.llm import queries
+from adshelf.llm import mixing, queries
 from adshelf.llm.domains import DomainClassifier
 from adshelf.llm.mixing import fit_rates, mix_domains
 from adshelf.schemas import DOUBLE, LONG, STRING, schema_of
@@ -29,6 +29,23 @@ def test_soft_members_reach_the_targets(spark):
     assert shares == pytest.approx([0.25, 0.125, 0.125], abs=1e-3) and 0 <= rates.min() < rates.max() <= 4
 
 
+def test_nearly_uniform_members_reach_the_targets_in_few_passes(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    tokens, posteriors = draw.integers(1, 500, 400), draw.dirichlet([60, 60, 60], 400)
+    reachable = np.where(posteriors[:, 0] > posteriors[:, 1], 1.8, 0.2) * tokens @ posteriors / tokens.sum()
+    monkeypatch.setattr(mixing, "MOST_STEPS", 30)
+    _, shares = fitted(spark, zip(tokens.tolist(), posteriors.tolist()), reachable.tolist(), float(reachable.sum()))
+    assert shares == pytest.approx(reachable, abs=mixing.TOLERANCE)
+
+
+def test_descent_toward_a_target_out_of_reach_ends_early(spark, monkeypatch):
+    draw, measured, passes = np.random.default_rng(0), mixing._measured, []
+    monkeypatch.setattr(mixing, "_measured", lambda *arguments: passes.append(1) or measured(*arguments))
+    tokens, posteriors = draw.integers(1, 500, 400), draw.dirichlet([0.01, 0.01, 0.01], 400)
+    _, shares = fitted(spark, zip(tokens.tolist(), posteriors.tolist()), [8, 1, 1], 1.0, 1.0)
+    assert shares == pytest.approx([tokens @ posteriors[:, 0] / tokens.sum(), 0.1, 0.1], abs=0.01) and len(passes) < 20
+
+
 def test_rates_stop_at_their_bounds(spark):
     rows = [(80, [1.0, 0.0, 0.0]), (10, [0.0, 1.0, 0.0]), (10, [0.0, 0.0, 1.0])]
     assert fitted(spark, rows, [0.4, 0.6, 0.0], 1.0, 2.0)[0] == pytest.approx([0.5, 2.0, 0.0])

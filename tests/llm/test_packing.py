@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from adshelf.llm import pack_plan
-from adshelf.llm.packing import TOKENIZER_FILE, pack_documents
+from adshelf.llm.packing import TOKENIZER_FILE, assemble_sequences, pack_documents
 from adshelf.llm.queries import packed_sequences, read_table
 from adshelf.llm.tokens import WordEncoder, load_encoder
 from tests.llm.corpus import ODD_TEXTS, prose, texts
@@ -121,3 +121,25 @@ def test_a_plan_uses_every_piece_once(histogram, window):
         assert sum(pieces.elements()) <= window and repeats > 0
         used.update({length: count * repeats for length, count in pieces.items()})
     assert used == histogram
+
+
+@pytest.mark.parametrize("end_id, id_type", [(1, "<u2"), (70_000, "<u4")])
+def test_assembled_sequences_give_the_documents_back_and_are_padded(spark, end_id, id_type):
+    documents = [(None, None), (0, ""), (0, ""), *((words, prose(words, words)) for words in range(1, 20))]
+    pieces = pack_documents(texts(spark, documents), window=100, end_id=end_id, max_padding_share=1.0)
+    found = []
+    for sequence in assemble_sequences(pieces, 100, pad_id=50_256).collect():
+        ids = np.frombuffer(sequence.ids, id_type)
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else 100 - sequence.n_tokens
+        assert ids[sequence.n_tokens :].tolist() == [50_256] * padding
+        found += zip(sequence.doc_ids, map(np.ndarray.tolist, np.split(ids[: sequence.n_tokens], sequence.offsets[1:])))
+    doc_ids, contents = zip(*documents)
+    assert bag(found) == bag(zip(doc_ids, ([*ids, end_id] for ids in ids_of(tokenizer_file(), contents))))
+    assert assemble_sequences(pieces.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("empty_texts, ids", [(3, [1, 1, 1, 0, 0, 0, 0, 0]), (4, [1, 1, 1, 1])])
+def test_only_a_power_of_two_goes_unpadded(spark, empty_texts, ids):
+    pieces = pack_documents(texts(spark, enumerate([""] * empty_texts)), window=8)
+    [sequence] = assemble_sequences(pieces, 8, pad_id=0).collect()
+    assert np.frombuffer(sequence.ids, "<u2").tolist() == ids
