@@ -3,7 +3,7 @@
 Document ``i`` has ``t[i]`` tokens, belongs to domain ``k`` with probability ``p[i, k]`` and is drawn ``r[i]`` times on
 average, so the domain can expect ``E[k] = sum(r[i] * t[i] * p[i, k])`` tokens. The rates minimise
 ``sum((E[k] - target[k]) ** 2 / stock[k])``, where the stock is what the domain has now, by projected gradient descent
-from equal rates. With distances weighted by tokens, a step of length 1 is always safe, but it crawls where the documents
+from equal rates. With distances weighted by tokens, a step of length 1 is always safe, but it crawls where documents
 differ little in their domains. So each step takes its length from the curvature along the one before (Birgin, Martinez
 and Raydan, 2000), and is tried again shorter if it overshoots.
 
