@@ -26,9 +26,9 @@ from adshelf.schemas import (
     extended,
     schema_of,
 )
-from adshelf.session import concurrently
-from adshelf.sources.files import PARQUET_OPTIONS, Ledger, finished_output
-from adshelf.sources.tables import Table
+from adshelf.session import concurrently, small_tasks
+from adshelf.sources.files import Ledger, finished_output
+from adshelf.sources.tables import TABLE_OPTIONS, Table
 
 DAILY_COUNTS = extended(PRODUCT_VIEWS, views=LONG, impressions=LONG, clicks=LONG)
 PRODUCT_SKETCHES = schema_of(advertiser_id=STRING, date=DATE, views=LONG, sketch=BinaryType())
@@ -51,11 +51,22 @@ def flat_log_table(spark: SparkSession, base: str, log: str) -> Table:
 
 
 def append_by_arrival_day(table: Table, log: DataFrame) -> None:
-    """Append the rows in one job as daily deliveries would: no file mixes two days of ``received_at``.
+    """Append the rows as daily deliveries would: no file mixes two days of ``received_at``.
 
-    Each day gets tasks of its own, as many as its rows call for.
+    Partitioning by date keeps apart the rows that arrived on their own date. Only the others are shuffled: each of
+    their arrival days gets tasks of its own, as many as its rows call for.
     """
+
+    def append(rows: DataFrame) -> None:
+        writer = rows.select(*table.schema.names).write.mode("append").options(**TABLE_OPTIONS)
+        with small_tasks(table.spark):
+            writer.partitionBy(*table.partition_by).parquet(table.path)
+
     arrival_day = F.col("received_at").cast("date")
+    if "date" in table.partition_by:
+        is_punctual = arrival_day.eqNullSafe(F.col("date"))
+        append(log.where(is_punctual))
+        log = log.where(~is_punctual)
     tasks, total = [], 0
     for day, rows in log.groupBy(arrival_day).count().collect():
         count = math.ceil(rows / ROWS_PER_TASK)
@@ -64,8 +75,7 @@ def append_by_arrival_day(table: Table, log: DataFrame) -> None:
     if total:
         own = F.create_map(*tasks)[arrival_day]
         numbered = log.withColumn("_task", own["first"] + F.spark_partition_id() % own["count"])
-        dealt = numbered.repartitionById(total, "_task").select(*table.schema.names)
-        dealt.write.mode("append").options(**PARQUET_OPTIONS).partitionBy(*table.partition_by).parquet(table.path)
+        append(numbered.repartitionById(total, "_task"))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Creating a Spark session and running work on one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+SMALL_TASK_BYTES = 16 * 2**20
+# The settings that size a task, each with the number of times that it goes into one.
+TASK_SIZE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.files.openCostInBytes": 32,
+}
+
+_task_limits: dict[SparkSession, tuple[dict[str, str | None], list[int]]] = {}
+_task_limits_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings`` and the recommended defaults. Every job gives the same results on any session."""
@@ -49,6 +61,40 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, most_bytes: int = SMALL_TASK_BYTES) -> Iterator[None]:
+    """Size the tasks of the jobs that run inside the block for at most ``most_bytes`` of files or shuffle output.
+
+    Spark sizes tasks by compressed bytes, and a row that takes a few bytes there takes about a hundred in a sort or a
+    hash table. Lower settings are kept. Blocks may overlap in time; the last to end restores the session's settings.
+    """
+    with _task_limits_lock:
+        if spark not in _task_limits:
+            _task_limits[spark] = ({key: spark.conf.get(key, None) for key in TASK_SIZE_SETTINGS}, [])
+        named, limits = _task_limits[spark]
+        limits.append(most_bytes)
+        _limit_tasks(spark, named, min(limits))
+    try:
+        yield
+    finally:
+        with _task_limits_lock:
+            limits.remove(most_bytes)
+            if not limits:
+                del _task_limits[spark]
+            _limit_tasks(spark, named, min(limits, default=None))
+
+
+def _limit_tasks(spark: SparkSession, named: Mapping[str, str | None], most_bytes: int | None) -> None:
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    for key, parts in TASK_SIZE_SETTINGS.items():
+        if most_bytes and (named[key] is None or as_bytes(named[key]) > most_bytes // parts):
+            spark.conf.set(key, most_bytes // parts)
+        elif named[key] is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, named[key])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's single Spark process."""
     return spark.conf.get("spark.master").split("[")[0] == "local"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adshelf.session import shuffle_partitions
+from adshelf.session import concurrently, small_tasks
 from adshelf.sources import files
 from adshelf.sources.balance import gathered_by
 from adshelf.sources.files import Ledger
@@ -21,6 +21,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Up to this many partitions, a write needs no shuffle to keep its number of files down.
 FEW_PARTITIONS = 4
 TARGET_FILE_BYTES = 256 * 2**20
+TABLE_OPTIONS = {**files.PARQUET_OPTIONS, "compression": "zstd"}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -98,7 +99,8 @@ class Table:
         """Rewrite the partitions that have at least twice the files that ``target_bytes`` calls for, and return them.
 
         Rows stay as they are, and a stop is survived as in ``revise``. Merged files often compress better, so this goes
-        on until no partition is left to merge; compacting again then changes nothing.
+        on until no partition is left to merge; compacting again then changes nothing. No row changes its partition, so
+        none is shuffled.
         """
         if target_bytes < 1:
             raise ValueError(f"a file holds at least one byte, not {target_bytes}")
@@ -107,8 +109,7 @@ class Table:
         values = F.struct(*(F.col(name).cast("string") for name in self.partition_by))
         while split := self.file_sizes().where(F.col("files") >= 2 * needed).select(values, needed).collect():
             partitions, counts = [tuple(row[0]) for row in split], [row[1] for row in split]
-            change = f"compact-{uuid.uuid4().hex}"
-            self._stage_and_apply(self.read(partitions), change=change, partitions=partitions, file_counts=counts)
+            self._merge_files(partitions, counts)
             rewritten |= dict.fromkeys(partitions)
         return list(rewritten)
 
@@ -128,34 +129,48 @@ class Table:
             return
 
         def apply() -> None:
-            staged = self.spark.read.schema(self.schema).parquet(self._staged_rows)
-            self._overwrite(staged, note["partitions"], note.get("file_counts"))
+            if "most_files" in note:
+                concurrently(self.spark, lambda number: self._put_back(note, number), range(len(note["partitions"])))
+            else:
+                self._overwrite(self.spark.read.schema(self.schema).parquet(self._staged_rows), note["partitions"])
 
         self.changes.once(note["change"], apply)
 
     def _stage_and_apply(self, rows: DataFrame, **note: object) -> None:
-        self._conform(rows).write.mode("overwrite").options(**files.PARQUET_OPTIONS).parquet(self._staged_rows)
+        with small_tasks(self.spark):
+            self._stage(rows, self._staged_rows)
+        self._apply(**note)
+
+    def _stage(self, rows: DataFrame, folder: str) -> None:
+        self._conform(rows).write.mode("overwrite").options(**TABLE_OPTIONS).parquet(folder)
+
+    def _apply(self, **note: object) -> None:
         files.write_text(self.spark, self._staged_note, json.dumps(note, default=str))
         self.recover()
 
-    def _in_files(self, rows: DataFrame, partitions: Sequence[Partition], file_counts: Sequence[int]) -> DataFrame:
-        """``rows`` with each partition in at most as many tasks as it is to have files."""
-        spelt = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.partition_by)
-        wanted = {"/".join(self._spelt(values)): count for values, count in zip(partitions, file_counts)}
-        count = F.from_json(F.lit(json.dumps(wanted)), "map<string,long>")[F.concat_ws("/", *spelt)]
-        tasks = max(shuffle_partitions(self.spark), 2 * max(file_counts))
-        salted = rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count))
-        return salted.repartition(tasks, *self.partition_by, "_file").drop("_file")
-
-    def _overwrite(
-        self, rows: DataFrame, partitions: Iterable[Partition], file_counts: Sequence[int] | None = None
-    ) -> None:
+    def _merge_files(self, partitions: Sequence[Partition], most_files: Sequence[int]) -> None:
+        """Save each partition in a numbered folder of its own, and replace it from there."""
+
+        def stage(number: int) -> None:
+            self._stage(self.read([partitions[number]]).coalesce(most_files[number]), f"{self._staged_rows}/{number}")
+
+        self._stage(empty_frame(self.spark, self.schema), self._staged_rows)
+        with small_tasks(self.spark):
+            concurrently(self.spark, stage, range(len(partitions)))
+            self._apply(change=f"compact-{uuid.uuid4().hex}", partitions=partitions, most_files=most_files)
+
+    def _put_back(self, note: dict, number: int) -> None:
+        partition = note["partitions"][number]
+        staged = self.spark.read.schema(self.schema).parquet(f"{self._staged_rows}/{number}")
+        # Constant partition values spare the writer from sorting by them.
+        rows = staged.withColumns(dict(zip(self.partition_by, map(F.lit, partition))))
+        self._overwrite(rows.coalesce(note["most_files"][number]), [partition])
+
+    def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         partitions, rows = list(partitions), self._conform(rows)
         leaves = (leaf for values in partitions for leaf in self._leaves(self._folder(values), len(values)))
         old_files = {leaf: files.any_child(self.spark, leaf) for leaf in leaves}
-        if file_counts:
-            rows = self._in_files(rows, partitions, file_counts)
-        elif not 0 < len(partitions) <= FEW_PARTITIONS or min(map(len, partitions)) < len(self.partition_by):
+        if not 0 < len(partitions) <= FEW_PARTITIONS or min(map(len, partitions)) < len(self.partition_by):
             rows = gathered_by(rows, self.partition_by)
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(self.path)
