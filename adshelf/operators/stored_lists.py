@@ -1,7 +1,7 @@
 """Checking, repairing and comparing published lists.
 
 A list is the rows of one model, advertiser and date. Loads that only append can leave any number of rows in it, so
-every operator here first reduces the rows per product, which spreads even one enormous list over all tasks.
+every operator here first cuts it or reduces its rows per product, which spreads even one enormous list over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,8 @@ from adshelf.operators.ordering import first_rows
 from adshelf.schemas import LIST_KEY, LIST_SIZE, PUBLISHED, TOP_CTR, TOP_PRODUCT
 
 SERIES = ("advertiser_id", "model")
+# A list with fewer rows may be handed to one task whole.
+LONG_LIST_ROWS = 500
 
 
 def _best_rank(condition: Column) -> Column:
@@ -65,6 +67,22 @@ def audit_lists(published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     return audit.where(F.greatest(*faults) > 0)
 
 
+def list_health(published: DataFrame, size: int = LIST_SIZE) -> DataFrame:
+    """Per list, whether it ``is_damaged`` by the rules of ``audit_lists``, and whether it ``is_long``.
+
+    A list's first rows settle both, so this takes one shuffle, which no task sends more than those rows.
+    """
+    rows, rank, enough = F.count("*"), F.col("rank"), max(LONG_LIST_ROWS, size + 2)
+    heads = first_rows(published, LIST_KEY, [F.asc_nulls_last("rank")], enough, "place")
+    is_damaged = (
+        (F.count_if((rank != F.col("place")) | (rank > size)) > 0)
+        | (F.count_if(rank.isNull()) > 1)
+        | (F.count(rank) == 0)
+        | (F.size(F.collect_set(F.struct("product_reco"))) < rows)
+    )
+    return heads.groupBy(*LIST_KEY).agg(is_damaged.alias("is_damaged"), (rows == enough).alias("is_long"))
+
+
 def rank_changes(published: DataFrame, today: Day) -> DataFrame:
     """The products that ``entered``, ``dropped`` out, or moved ``up`` or ``down`` between yesterday and ``today``."""
     yesterday, today = shifted(today, -1), as_date(today)

@@ -10,8 +10,9 @@ from adshelf.functions.dates import as_date
 from adshelf.operators.frames import distinct_dates, labelled, union_all
 from adshelf.operators.joins import drop_members
 from adshelf.operators.periods import extend_periods
-from adshelf.operators.stored_lists import audit_lists, newest_lists, repaired_lists
-from adshelf.schemas import DATE, INT, LIST_SIZE, LONG, MODELS, PUBLISHED, STRING, extended, schema_of
+from adshelf.operators.stored_lists import list_health, newest_lists, repaired_lists
+from adshelf.schemas import DATE, INT, LIST_KEY, LIST_SIZE, LONG, MODELS, PUBLISHED, STRING, extended, schema_of
+from adshelf.session import small_tasks
 from adshelf.sources.files import Ledger
 from adshelf.sources.tables import Table
 
@@ -24,8 +25,18 @@ PURGE = "purge-"
 def repair(published: Table, size: int = LIST_SIZE) -> None:
     """Rewrite the days that have a damaged list. A stop halfway loses nothing: the next call finishes the work."""
     published.recover()
-    if damaged := published.partitions_of(audit_lists(published.read(), size)):
-        published.revise(f"repair-{uuid.uuid4().hex}", damaged, lambda rows: repaired_lists(rows, size))
+    partition = F.struct(*(F.col(name).cast("string") for name in published.partition_by))
+    flags = (F.bool_or(name).alias(name) for name in ("is_damaged", "is_long"))
+    with small_tasks(published.spark):
+        days = list_health(published.read(), size).groupBy(*published.partition_by).agg(*flags)
+        damaged = days.where("is_damaged").select(partition, "is_long").collect()
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        # With each list in one task, a single shuffle serves both the products and their ranks.
+        return repaired_lists(rows if any(day.is_long for day in damaged) else rows.repartition(*LIST_KEY), size)
+
+    if damaged:
+        published.revise(f"repair-{uuid.uuid4().hex}", [tuple(day[0]) for day in damaged], repaired)
 
 
 def archive_table(spark: SparkSession, base: str) -> Table:

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from adshelf.plans import incremental
-from adshelf.schemas import RECEIVED_PRODUCT_VIEWS
+from adshelf import published_table
+from adshelf.operators import stored_lists
+from adshelf.plans import incremental, maintenance
+from adshelf.schemas import PUBLISHED, RECEIVED_PRODUCT_VIEWS
 from adshelf.session import small_tasks
 from tests.support import at, bag, frame, june, operators_of, session_with
 
@@ -45,3 +47,23 @@ def test_overlapping_task_limits_keep_lower_settings_and_restore_the_session(spa
         first.__exit__(None, None, None)
         assert session.conf.get(scan) == "8192"
     assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (600, 2)])
+def test_a_repair_takes_one_shuffle_unless_a_list_must_be_spread(spark, base, writes, copies, shuffles):
+    published = published_table(spark, base)
+    published.replace(frame(spark, PUBLISHED, [("top_ctr", "A", june(1), "p", 2)] * copies))
+    maintenance.repair(published)
+    assert [steps.count("Exchange") for path, steps in writes if "_staged" in path] == [shuffles]
+    assert bag(published.read()) == bag([("top_ctr", "A", june(1), "p", 1)])
+
+
+def test_one_shuffle_finds_the_same_damaged_lists_as_the_audit(spark):
+    entries = [(product, rank) for product in ("a", "b", None) for rank in (None, 0, 1, 2, 3)]
+    lists = [[one] for one in entries] + [[one, other] for one in entries for other in entries]
+    lists += [[("c", 1), *rest] for rest in lists]
+    rows = [("top_ctr", str(number), june(1), *entry) for number, listed in enumerate(lists) for entry in listed]
+    published = frame(spark, PUBLISHED, rows)
+    damaged = stored_lists.list_health(published, 2).where("is_damaged").select("advertiser_id")
+    assert operators_of(damaged).count("Exchange") == 1
+    assert bag(damaged) == bag(stored_lists.audit_lists(published, 2).select("advertiser_id"))
