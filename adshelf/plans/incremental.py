@@ -27,6 +27,7 @@ from adshelf.schemas import (
     schema_of,
 )
 from adshelf.session import concurrently, small_tasks
+from adshelf.sources.balance import is_busy, shuffled_in_order
 from adshelf.sources.files import Ledger, finished_output
 from adshelf.sources.tables import TABLE_OPTIONS, Table
 
@@ -115,14 +116,22 @@ class LogStore:
 
 def daily_counts_table(spark: SparkSession, base: str) -> Table:
     """Views, impressions and clicks per product and day. ``Traffic(table.read(), active)`` ranks straight from it."""
-    return Table(spark, f"{base}/daily_counts", DAILY_COUNTS)
+    return Table(spark, f"{base}/daily_counts", DAILY_COUNTS, sort_by=PAIR)
 
 
 def merge_counts(counts: Table, delivery: int, traffic: Traffic) -> bool:
-    """Add a delivery's events to the days they belong to, once; tell whether it was new."""
+    """Add a delivery's events to the days they belong to, once; tell whether it was new.
+
+    An advertiser's rows of a day travel together and in order, so that their ids compress in shuffles and files. Those
+    of a busy advertiser are combined before the shuffle instead, and spread over all tasks.
+    """
 
     def add(stored: DataFrame, events: DataFrame) -> DataFrame:
-        return Traffic(stored.unionByName(events), traffic.advertisers).totals("product_id", "date")
+        rows, order = stored.unionByName(events), ("advertiser_id", "date", "product_id")
+        busy = is_busy(rows, "advertiser_id")
+        parts = shuffled_in_order(rows.where(~busy), order[:2], order), rows.where(busy)
+        totals = union_all(Traffic(part, traffic.advertisers).totals("product_id", "date") for part in parts)
+        return totals.sortWithinPartitions(*order)
 
     return counts.merge(f"delivery-{delivery}", traffic.events.select(*DAILY_COUNTS.names), add)
 

@@ -14,6 +14,7 @@ from adshelf.session import planned_bytes, shuffle_partitions
 SMALL_WRITE_BYTES = 16 * 2**20
 BYTES_PER_TASK = 32 * 2**20
 SALTS = 8
+BUSY_ROWS = 500_000
 
 
 def _tasks_for(rows: DataFrame) -> int | None:
@@ -24,6 +25,21 @@ def _tasks_for(rows: DataFrame) -> int | None:
     return min(max(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
+def is_busy(rows: DataFrame, column: str) -> Column:
+    """Whether a row's value of ``column`` has too many ``rows`` to keep in one task. This counts them."""
+    counts = rows.groupBy(column).count().where(F.col("count") > BUSY_ROWS)
+    busy = [value for value, _ in counts.collect()]
+    named = F.col(column).isin([value for value in busy if value is not None])
+    return F.when(F.col(column).isNull(), None in busy).otherwise(named) if busy else F.lit(False)
+
+
+def shuffled_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``rows`` partitioned by ``keys``. Each task sends them in ``order``, in which repeated values compress well."""
+    # Spark drops a sort that a shuffle follows, unless something in between depends on the order.
+    ordered = rows.sortWithinPartitions(*order).where(F.monotonically_increasing_id() >= 0)
+    return ordered.repartition(*keys)
+
+
 def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``rows`` with each value of ``columns`` in a few tasks, or in as many as its size calls for."""
     tasks = _tasks_for(rows)

@@ -173,7 +173,8 @@ class Table:
         if not 0 < len(partitions) <= FEW_PARTITIONS or min(map(len, partitions)) < len(self.partition_by):
             rows = gathered_by(rows, self.partition_by)
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(self.path)
+        with small_tasks(self.spark):
+            writer.mode("overwrite").options(**TABLE_OPTIONS, partitionOverwriteMode="dynamic").parquet(self.path)
 
         # Spark leaves a partition alone if it has no new rows for it, which shows in an old file still being there.
         for folder, old_file in old_files.items():

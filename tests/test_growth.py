@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from adshelf import published_table
+from adshelf import Traffic, published_table
 from adshelf.operators import stored_lists
 from adshelf.plans import incremental, maintenance
 from adshelf.schemas import PUBLISHED, RECEIVED_PRODUCT_VIEWS
 from adshelf.session import small_tasks
+from adshelf.sources import balance
 from tests.support import at, bag, frame, june, operators_of, session_with
 
 
@@ -67,3 +68,15 @@ def test_one_shuffle_finds_the_same_damaged_lists_as_the_audit(spark):
     damaged = stored_lists.list_health(published, 2).where("is_damaged").select("advertiser_id")
     assert operators_of(damaged).count("Exchange") == 1
     assert bag(damaged) == bag(stored_lists.audit_lists(published, 2).select("advertiser_id"))
+
+
+def test_counts_are_shuffled_in_order_and_a_busy_advertiser_is_counted_too(spark, base, writes, monkeypatch):
+    monkeypatch.setattr(balance, "BUSY_ROWS", 5)
+    views = {("busy", "p"): 9, ("busy", "q"): 1, ("quiet", "p"): 2}
+    rows = [(*pair, june(1), at(1)) for pair, count in views.items() for _ in range(count)]
+    frame(spark, RECEIVED_PRODUCT_VIEWS, rows).write.parquet(f"{base}/log")
+    counts = incremental.daily_counts_table(spark, base)
+    for delivery in (1, 2):
+        incremental.merge_counts(counts, delivery, Traffic.of(spark.read.parquet(f"{base}/log")))
+    assert [steps.index("Sort") < steps.index("Exchange") for path, steps in writes if "_staged" in path] == [True] * 2
+    assert bag(counts.read()) == bag((*pair, june(1), 2 * count, 0, 0) for pair, count in views.items())
