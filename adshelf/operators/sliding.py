@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import Day, as_date
+from adshelf.sources.balance import partitioned_by
+
+# Bytes of stored log per task for a single total. Each further total adds steps and widens them.
+BYTES_PER_TASK = 12 * 2**20
 
 
 class Reach(NamedTuple):
@@ -52,13 +56,14 @@ def sliding_totals(
 
     ``daily`` must be aggregated by day already, which bounds a key's rows by the calendar. Each row becomes a step up
     where its reach begins and a step down after it ends; running sums of the steps are the totals. That takes one
-    shuffle of the daily rows, whatever the length of the windows.
+    shuffle of the daily rows, whatever the length of the windows. The rows multiply after it, which adaptive execution
+    cannot foresee, so the number of tasks follows the size of the log.
     """
     # Sorting is quickest when its first key tells the most rows apart.
     finest_first = list(reversed(keys))
     by_day = Window.partitionBy(*finest_first).orderBy("_day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = daily.repartition(*finest_first).select(*keys, F.inline(_steps(totals)))
+    steps = partitioned_by(daily, finest_first, BYTES_PER_TASK // len(totals)).select(*keys, F.inline(_steps(totals)))
     stretches = steps.select(
         *keys,
         F.greatest("_day", F.unix_date(F.lit(as_date(first)))).alias("_from"),

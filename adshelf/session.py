@@ -110,6 +110,14 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, leaving out those of unknown size. Starts no job."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the independent Spark jobs ``action(item)`` side by side and wait for all of them.
 

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.session import planned_bytes, shuffle_partitions
+from adshelf.session import planned_bytes, shuffle_partitions, source_bytes
 
 SMALL_WRITE_BYTES = 16 * 2**20
 BYTES_PER_TASK = 32 * 2**20
 SALTS = 8
 BUSY_ROWS = 500_000
+MOST_TASKS = 100_000
 
 
 def _tasks_for(rows: DataFrame) -> int | None:
@@ -25,6 +26,18 @@ def _tasks_for(rows: DataFrame) -> int | None:
     return min(max(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
+def tasks_beyond_cores(rows: DataFrame, bytes_per_task: int) -> int | None:
+    """One task per ``bytes_per_task`` of the tables behind ``rows``; None if one task per core is enough."""
+    tasks = min(source_bytes(rows) // bytes_per_task, MOST_TASKS)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def partitioned_by(rows: DataFrame, keys: Sequence[str], bytes_per_task: int) -> DataFrame:
+    """``rows`` partitioned by ``keys``, for a step that multiplies them: larger tables make more tasks, not larger."""
+    tasks = tasks_beyond_cores(rows, bytes_per_task)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def is_busy(rows: DataFrame, column: str) -> Column:
     """Whether a row's value of ``column`` has too many ``rows`` to keep in one task. This counts them."""
     counts = rows.groupBy(column).count().where(F.col("count") > BUSY_ROWS)

@@ -1,15 +1,17 @@
 """Tasks stay small and rows are moved sparingly as the tables grow."""
 
+import re
+
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, functions as F
 
 from adshelf import Traffic, published_table
-from adshelf.operators import stored_lists
+from adshelf.operators import evaluation, sliding, stored_lists
 from adshelf.plans import incremental, maintenance
-from adshelf.schemas import PUBLISHED, RECEIVED_PRODUCT_VIEWS
+from adshelf.schemas import PUBLISHED, RECEIVED_PRODUCT_VIEWS, TIMESTAMP
 from adshelf.session import small_tasks
 from adshelf.sources import balance
-from tests.support import at, bag, frame, june, operators_of, session_with
+from tests.support import at, bag, frame, june, operators_of, plan_of, session_with
 
 
 @pytest.fixture
@@ -80,3 +82,27 @@ def test_counts_are_shuffled_in_order_and_a_busy_advertiser_is_counted_too(spark
         incremental.merge_counts(counts, delivery, Traffic.of(spark.read.parquet(f"{base}/log")))
     assert [steps.index("Sort") < steps.index("Exchange") for path, steps in writes if "_staged" in path] == [True] * 2
     assert bag(counts.read()) == bag((*pair, june(1), 2 * count, 0, 0) for pair, count in views.items())
+
+
+def stored_views(spark, base, rows):
+    """Traffic of which one advertiser has half."""
+    number, day = F.col("id"), F.date_add(F.lit(june(1)), (F.col("id") % 9).cast("int"))
+    ids = (number % 2 * (number % 50), F.xxhash64(number % (rows // 4)))
+    log = spark.range(0, rows, numPartitions=1).select(*(key.cast("string") for key in ids), day, day.cast(TIMESTAMP))
+    log.toDF(*RECEIVED_PRODUCT_VIEWS.names).write.parquet(f"{base}/views-{rows}")
+    return Traffic.of(spark.read.parquet(f"{base}/views-{rows}"))
+
+
+def most_tasks(result):
+    return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(result))))
+
+
+def test_a_sweep_of_a_larger_log_takes_more_tasks_for_the_same_result(spark, base, monkeypatch):
+    def sweep(traffic):
+        return evaluation.sweep_windows(traffic, june(2), june(9), [1, 3], [2, 5])
+
+    small, large = stored_views(spark, base, 2000), stored_views(spark, base, 8000)
+    expected = bag(sweep(large))
+    monkeypatch.setattr(sliding, "BYTES_PER_TASK", 2400)
+    assert most_tasks(sweep(large)) > 2 * most_tasks(sweep(small))
+    assert bag(sweep(large)) == expected
