@@ -106,3 +106,12 @@ def test_a_sweep_of_a_larger_log_takes_more_tasks_for_the_same_result(spark, bas
     monkeypatch.setattr(sliding, "BYTES_PER_TASK", 2400)
     assert most_tasks(sweep(large)) > 2 * most_tasks(sweep(small))
     assert bag(sweep(large)) == expected
+
+
+def test_a_backtest_of_a_larger_log_takes_more_tasks_for_the_same_result(spark, base, monkeypatch):
+    logs = stored_views(spark, base, 2000), stored_views(spark, base, 8000)
+    expected = bag(evaluation.backtest(logs[1], june(2), june(9)))
+    monkeypatch.setattr(sliding, "BYTES_PER_TASK", 4800)
+    small, large = (evaluation.backtest(traffic, june(2), june(9)) for traffic in logs)
+    assert most_tasks(large) > 2 * most_tasks(small)
+    assert bag(large) == expected
