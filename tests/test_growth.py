@@ -1,6 +1,8 @@
 """Tasks stay small and rows are moved sparingly as the tables grow."""
 
+import gzip
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter, functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import DataFrameWriter, functions as F
 from adshelf import Traffic, published_table
 from adshelf.operators import evaluation, sliding, stored_lists
 from adshelf.plans import incremental, maintenance
+from adshelf.plans.exports import export_inputs
 from adshelf.schemas import PUBLISHED, RECEIVED_PRODUCT_VIEWS, TIMESTAMP
 from adshelf.session import small_tasks
-from adshelf.sources import balance
-from tests.support import at, bag, frame, june, operators_of, plan_of, session_with
+from adshelf.sources import balance, csv_files
+from tests.support import at, bag, files_under, frame, june, operators_of, plan_of, session_with
 
 
 @pytest.fixture
@@ -115,3 +118,13 @@ def test_a_backtest_of_a_larger_log_takes_more_tasks_for_the_same_result(spark,
     small, large = (evaluation.backtest(traffic, june(2), june(9)) for traffic in logs)
     assert most_tasks(large) > 2 * most_tasks(small)
     assert bag(large) == expected
+
+
+def test_a_large_log_is_exported_as_compressed_headed_csv_in_date_order(spark, base, monkeypatch):
+    monkeypatch.setattr(csv_files, "PLAIN_LOG_BYTES", 1000)
+    export_inputs(spark, {"product_views": stored_views(spark, base, 2000).events}, base, by_date=True)
+    paths = sorted(files_under(f"{base}/raw"))
+    texts = [gzip.decompress(Path(path).read_bytes()).decode().splitlines() for path in paths]
+    assert {lines[0] for lines in texts} == {"advertiser_id,product_id,date"}
+    dates = [line[-10:] for lines in texts for line in lines[1:]]
+    assert len(dates) == 2000 and dates == sorted(dates)
