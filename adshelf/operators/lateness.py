@@ -8,7 +8,7 @@ from adshelf.functions.dates import Day, dated, list_date_of, run_start, shifted
 from adshelf.operators.frames import distinct_dates
 from adshelf.operators.rankings import best_products, lists_for_dates, scored
 from adshelf.operators.traffic import Traffic
-from adshelf.schemas import LIST_SIZE, MEASURES, WINDOW_DAYS
+from adshelf.schemas import LIST_KEY, LIST_SIZE, MEASURES, MODELS, WINDOW_DAYS
 
 
 def seen_by_run(list_date: Day, days: int = WINDOW_DAYS) -> Column:
@@ -24,7 +24,9 @@ def replay_runs(traffic: Traffic, snapshots: DataFrame, days: int = WINDOW_DAYS,
     list_dates = [list_date_of(logical_date) for logical_date in distinct_dates(snapshots, "ds")]
     active = snapshots.select("advertiser_id", F.date_add("ds", 1).alias("date")).distinct()
     lists = lists_for_dates(traffic, list_dates, days=days, size=size, as_received=True)
-    return lists.join(active, ["advertiser_id", "date"]).select(*lists.columns)
+    # A join on a list's whole key finds the lists where they were ranked, without another shuffle.
+    wanted = active.withColumn("model", F.explode(F.lit(list(MODELS))))
+    return lists.join(wanted.hint("merge"), list(LIST_KEY)).select(*lists.columns)
 
 
 def restatement(traffic: Traffic, list_date: Day, days: int = WINDOW_DAYS, size: int = LIST_SIZE) -> DataFrame:

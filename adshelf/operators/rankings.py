@@ -74,7 +74,7 @@ def lists_for_dates(
     size: int = LIST_SIZE,
     as_received: bool = False,
 ) -> DataFrame:
-    """What ``daily_lists`` gives for each of ``list_dates``, from a single pass over the logs."""
+    """What ``daily_lists`` gives for each of ``list_dates``, from a single aggregation of the logs."""
     totals = traffic_for(traffic, models).window_totals(list_dates, days, as_received)
     return best_products(scored(totals, models), "score", size, "date", "model").select(*LIST_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import Day, as_date
-from adshelf.sources.balance import partitioned_by
+from adshelf.sources.balance import partitioned_by, tasks_beyond_cores
 
 # Bytes of stored log per task for a single total. Each further total adds steps and widens them.
 BYTES_PER_TASK = 12 * 2**20
@@ -49,21 +49,33 @@ def _steps(totals: Mapping[str, Reach]) -> Column:
     return F.array(*map(step, changes))
 
 
+def takes_many_tasks(daily: DataFrame, totals: Mapping[str, Reach]) -> bool:
+    """Whether ``sliding_totals`` needs more than one task per core."""
+    return tasks_beyond_cores(daily, BYTES_PER_TASK // len(totals)) is not None
+
+
 def sliding_totals(
-    daily: DataFrame, keys: Sequence[str], totals: Mapping[str, Reach], first: Day, last: Day
+    daily: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Reach],
+    first: Day,
+    last: Day,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The named ``totals`` per key and ``date`` from ``first`` through ``last``, wherever any of them is not zero.
 
     ``daily`` must be aggregated by day already, which bounds a key's rows by the calendar. Each row becomes a step up
     where its reach begins and a step down after it ends; running sums of the steps are the totals. That takes one
     shuffle of the daily rows, whatever the length of the windows. The rows multiply after it, which adaptive execution
-    cannot foresee, so the number of tasks follows the size of the log.
+    cannot foresee, so the number of tasks follows the size of the log. Rows that agree in ``together``, some of the
+    keys, come out in the same task.
     """
     # Sorting is quickest when its first key tells the most rows apart.
     finest_first = list(reversed(keys))
     by_day = Window.partitionBy(*finest_first).orderBy("_day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = partitioned_by(daily, finest_first, BYTES_PER_TASK // len(totals)).select(*keys, F.inline(_steps(totals)))
+    shuffled = partitioned_by(daily, together or finest_first, BYTES_PER_TASK // len(totals))
+    steps = shuffled.select(*keys, F.inline(_steps(totals)))
     stretches = steps.select(
         *keys,
         F.greatest("_day", F.unix_date(F.lit(as_date(first)))).alias("_from"),

@@ -14,8 +14,9 @@ from adshelf.functions.aggregates import sums
 from adshelf.functions.dates import Day, as_date, date_range, dated, first_run_seeing, window_days
 from adshelf.operators.frames import union_all
 from adshelf.operators.joins import keep_members
-from adshelf.operators.sliding import Reach, sliding_totals
+from adshelf.operators.sliding import Reach, sliding_totals, takes_many_tasks
 from adshelf.schemas import CLICK, IMPRESSION, MEASURES, PAIR, WINDOW_DAYS
+from adshelf.sources.balance import is_busy
 
 
 def filter_active(log: DataFrame, advertisers: DataFrame) -> DataFrame:
@@ -112,4 +113,10 @@ class Traffic:
         else:
             daily = traffic.totals("product_id", "date")
         totals = {name: Reach(name, "wait" if as_received else 1, days) for name in MEASURES}
-        return sliding_totals(daily, PAIR, totals, list_dates[0], list_dates[-1]).where(dated(list_dates))
+        keys, together = PAIR, ()
+        if takes_many_tasks(daily, totals):
+            # Scattered over many tasks, an advertiser's products could not be cut to a list before the next shuffle.
+            daily = daily.withColumn("_spread", F.when(is_busy(traffic.events, "advertiser_id"), F.hash("product_id")))
+            keys, together = ("_spread", *PAIR), ("advertiser_id", "_spread")
+        windows = sliding_totals(daily, keys, totals, list_dates[0], list_dates[-1], together)
+        return windows.where(dated(list_dates)).drop("_spread")

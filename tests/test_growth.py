@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter, functions as F
 
 from adshelf import Traffic, published_table
-from adshelf.operators import evaluation, sliding, stored_lists
+from adshelf.operators import evaluation, lateness, sliding, stored_lists
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.exports import export_inputs
-from adshelf.schemas import PUBLISHED, RECEIVED_PRODUCT_VIEWS, TIMESTAMP
+from adshelf.schemas import ADVERTISER_SNAPSHOTS, PUBLISHED, RECEIVED_PRODUCT_VIEWS, TIMESTAMP
 from adshelf.session import small_tasks
 from adshelf.sources import balance, csv_files
 from tests.support import at, bag, files_under, frame, june, operators_of, plan_of, session_with
@@ -128,3 +128,16 @@ def test_a_large_log_is_exported_as_compressed_headed_csv_in_date_order(spark, b
     assert {lines[0] for lines in texts} == {"advertiser_id,product_id,date"}
     dates = [line[-10:] for lines in texts for line in lines[1:]]
     assert len(dates) == 2000 and dates == sorted(dates)
+
+
+def test_a_large_replay_spreads_only_busy_advertisers_and_joins_lists_in_place(large_table_spark, base, monkeypatch):
+    traffic = stored_views(large_table_spark, base, 8000)
+    snapshots = frame(large_table_spark, ADVERTISER_SNAPSHOTS, [(name, june(day)) for name in "0113" for day in (3, 8)])
+    expected = bag(lateness.replay_runs(traffic, snapshots))
+    monkeypatch.setattr(sliding, "BYTES_PER_TASK", 4800)
+    monkeypatch.setattr(balance, "BUSY_ROWS", 1000)
+    replayed = lateness.replay_runs(traffic, snapshots)
+    assert len(re.findall(r"hashpartitioning\(advertiser_id#\d+, date#\d+, model#", plan_of(replayed))) == 2
+    assert expected and bag(replayed) == expected
+    placed = traffic.window_totals([june(9)]).select("advertiser_id", F.spark_partition_id()).distinct()
+    assert bag(placed.groupBy("advertiser_id").count().where("count > 1").drop("count")) == bag([("0",)])
