@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, functions as F
 
-from adshelf import Traffic, published_table
+from adshelf import Traffic, lists_for_dates, published_table
 from adshelf.operators import evaluation, lateness, sliding, stored_lists
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.exports import export_inputs
@@ -141,3 +141,12 @@ def test_a_large_replay_spreads_only_busy_advertisers_and_joins_lists_in_place(l
     assert expected and bag(replayed) == expected
     placed = traffic.window_totals([june(9)]).select("advertiser_id", F.spark_partition_id()).distinct()
     assert bag(placed.groupBy("advertiser_id").count().where("count > 1").drop("count")) == bag([("0",)])
+
+
+def test_most_viewed_lists_of_a_larger_log_take_more_tasks_for_the_same_result(spark, base, monkeypatch):
+    logs, days = (stored_views(spark, base, 2000), stored_views(spark, base, 8000)), [june(4), june(9)]
+    expected = bag(lists_for_dates(logs[1], days, ["top_product"]))
+    monkeypatch.setattr(sliding, "BYTES_PER_TASK", 2400)
+    small, large = (lists_for_dates(traffic, days, ["top_product"]) for traffic in logs)
+    assert most_tasks(large) > 2 * most_tasks(small)
+    assert expected and bag(large) == expected
