@@ -10,8 +10,16 @@ from pyspark.sql import DataFrameWriter, functions as F
 from adshelf import Traffic, lists_for_dates, published_table
 from adshelf.operators import evaluation, lateness, sliding, stored_lists
 from adshelf.plans import incremental, maintenance
+from adshelf.plans.daily import DailyJob
 from adshelf.plans.exports import export_inputs
-from adshelf.schemas import ADVERTISER_SNAPSHOTS, PUBLISHED, RECEIVED_PRODUCT_VIEWS, TIMESTAMP
+from adshelf.schemas import (
+    ADVERTISER_IDS,
+    ADVERTISER_SNAPSHOTS,
+    PRODUCT_VIEWS,
+    PUBLISHED,
+    RECEIVED_PRODUCT_VIEWS,
+    TIMESTAMP,
+)
 from adshelf.session import small_tasks
 from adshelf.sources import balance, csv_files
 from tests.support import at, bag, files_under, frame, june, operators_of, plan_of, session_with
@@ -150,3 +158,12 @@ def test_most_viewed_lists_of_a_larger_log_take_more_tasks_for_the_same_result(s
     small, large = (lists_for_dates(traffic, days, ["top_product"]) for traffic in logs)
     assert most_tasks(large) > 2 * most_tasks(small)
     assert expected and bag(large) == expected
+
+
+def test_a_large_filtered_log_is_compressed_and_keeps_its_text(spark, base, monkeypatch):
+    monkeypatch.setattr(csv_files, "PLAIN_LOG_BYTES", -1)
+    kept = [("A", product, june(1)) for product in (' a,"b"\\', "two\nlines", "NA", "000042", "é", None)] * 2
+    job, log = DailyJob(spark, base), frame(spark, PRODUCT_VIEWS, [*kept, ("B", "p", june(1))])
+    job.filter_log("product_views", log, frame(spark, ADVERTISER_IDS, [("A",)]))
+    assert {Path(path).suffix for path in files_under(base)} == {".gz"}
+    assert bag(job.filtered("product_views")) == bag(kept)
