@@ -12,6 +12,7 @@ from adshelf.operators import evaluation, lateness, sliding, stored_lists
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.daily import DailyJob
 from adshelf.plans.exports import export_inputs
+from adshelf.queries import daily
 from adshelf.schemas import (
     ADVERTISER_IDS,
     ADVERTISER_SNAPSHOTS,
@@ -22,7 +23,8 @@ from adshelf.schemas import (
 )
 from adshelf.session import small_tasks
 from adshelf.sources import balance, csv_files
-from tests.support import at, bag, files_under, frame, june, operators_of, plan_of, session_with
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import at, bag, exact, files_under, frame, june, operators_of, plan_of, session_with
 
 
 @pytest.fixture
@@ -167,3 +169,12 @@ def test_a_large_filtered_log_is_compressed_and_keeps_its_text(spark, base, monk
     job.filter_log("product_views", log, frame(spark, ADVERTISER_IDS, [("A",)]))
     assert {Path(path).suffix for path in files_under(base)} == {".gz"}
     assert bag(job.filtered("product_views")) == bag(kept)
+
+
+def test_the_daily_job_gives_the_same_lists_from_compressed_logs(spark, base, monkeypatch):
+    monkeypatch.setattr(csv_files, "PLAIN_LOG_BYTES", -1)
+    monkeypatch.setattr(daily, "scratch_folder", lambda *_: f"{base}/job")
+    folder = write_tables(base, odd_tables())
+    assert bag(daily.daily_recommendations(spark, folder)) == bag(exact(folder, daily.DAILY_RECOMMENDATIONS_SQL))
+    for step, suffix in {"raw/ads_views.csv": ".gz", "filtered": ".gz", "rankings": ".csv"}.items():
+        assert {Path(path).suffix for path in files_under(f"{base}/job/{step}")} == {suffix}
