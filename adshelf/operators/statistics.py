@@ -18,6 +18,8 @@ from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.operators.reads import requests_to
 from adshelf.schemas import MODELS, TOP_PRODUCT
+from adshelf.session import LIST_TASK_BYTES, small_tasks
+from adshelf.sources.balance import partitioned_by
 from adshelf.sources.files import materialize
 
 ADVERTISERS = "advertisers"
@@ -109,7 +111,9 @@ def _daily_gains(published: DataFrame) -> DataFrame:
 
     new_products = first_dates(_most_viewed(published), "advertiser_id", "product_reco")
     appearances = gains(published, F.col("model"), F.col("product_reco"))
-    known = materialize(counted(gains(new_products, F.lit(MOST_VARIED), F.col("advertiser_id")), appearances), "gains")
+    variety = gains(new_products, F.lit(MOST_VARIED), F.col("advertiser_id"))
+    with small_tasks(published.sparkSession, LIST_TASK_BYTES):
+        known = materialize(counted(variety, appearances), "gains")
     new_advertisers = first_dates(known.where(F.col("statistic") == MOST_VARIED), "subject")
     return known.unionByName(counted(gains(new_advertisers, F.lit(ADVERTISERS), F.lit(""))))
 
@@ -121,7 +125,8 @@ def statistics_by_day(published: DataFrame, days: DataFrame | None = None) -> Da
     that grew then. Only those five per day are carried forward, instead of every subject to every later day.
     """
     gains, own_past = _daily_gains(published), Window.partitionBy("subject", "statistic").orderBy("date")
-    contenders = leading_subjects(gains.withColumn("amount", F.sum("gain").over(own_past)), "date")
+    by_subject = partitioned_by(gains, ["subject", "statistic"], 2 * LIST_TASK_BYTES)
+    contenders = leading_subjects(by_subject.withColumn("amount", F.sum("gain").over(own_past)), "date")
 
     no_advertisers_yet = F.when(F.col("statistic") == ADVERTISERS, F.lit(0).cast("long"))
     questions = (

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import DataFrameWriter, functions as F
 
 from adshelf import Traffic, lists_for_dates, published_table
-from adshelf.operators import evaluation, lateness, sliding, stored_lists
+from adshelf.operators import evaluation, lateness, sliding, statistics, stored_lists
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.daily import DailyJob
 from adshelf.plans.exports import export_inputs
-from adshelf.queries import daily
+from adshelf.queries import daily, reads
 from adshelf.schemas import (
     ADVERTISER_IDS,
     ADVERTISER_SNAPSHOTS,
@@ -178,3 +178,16 @@ def test_the_daily_job_gives_the_same_lists_from_compressed_logs(spark, base, mo
     assert bag(daily.daily_recommendations(spark, folder)) == bag(exact(folder, daily.DAILY_RECOMMENDATIONS_SQL))
     for step, suffix in {"raw/ads_views.csv": ".gz", "filtered": ".gz", "rankings": ".csv"}.items():
         assert {Path(path).suffix for path in files_under(f"{base}/job/{step}")} == {suffix}
+
+
+def test_statistics_requests_are_answered_in_small_tasks(spark, base, monkeypatch):
+    limits, materialize = {}, statistics.materialize
+
+    def noted(rows, label):
+        limits[label] = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return materialize(rows, label)
+
+    monkeypatch.setattr(statistics, "materialize", noted)
+    folder = write_tables(base, odd_tables())
+    assert bag(reads.answer_stats_requests(spark, folder)) == bag(exact(folder, reads.ANSWER_STATS_REQUESTS_SQL))
+    assert limits["gains"] == str(statistics.LIST_TASK_BYTES)
