@@ -191,3 +191,15 @@ def test_statistics_requests_are_answered_in_small_tasks(spark, base, monkeypatc
     folder = write_tables(base, odd_tables())
     assert bag(reads.answer_stats_requests(spark, folder)) == bag(exact(folder, reads.ANSWER_STATS_REQUESTS_SQL))
     assert limits["gains"] == str(statistics.LIST_TASK_BYTES)
+
+
+def test_daily_statistics_of_more_lists_take_more_tasks_for_the_same_result(spark, monkeypatch):
+    def by_day(count):
+        rows = [("top_product", str(n % 50), june(1 + n % 3), str(n**5 % 10**9), 1) for n in range(count)]
+        return statistics.statistics_by_day(frame(spark, PUBLISHED, rows))
+
+    expected = bag(by_day(20_000))
+    monkeypatch.setattr(statistics, "LIST_TASK_BYTES", 8192)
+    small, large = by_day(2000), by_day(20_000)
+    assert most_tasks(large) > 2 * most_tasks(small)
+    assert bag(large) == expected
