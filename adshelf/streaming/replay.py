@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from adshelf.functions.dates import Day, as_date
+from adshelf.session import small_tasks
 from adshelf.sources import files
 
 
@@ -30,7 +31,8 @@ class Replay:
         day = F.col(time_column).cast("date")
         number = sum((F.when(day >= as_date(cut), 1).otherwise(0) for cut in self.cuts), F.lit(1))
         writer = rows.withColumn("delivery", number).write.options(**files.PARQUET_OPTIONS)
-        writer.partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
+        with small_tasks(self.spark):
+            writer.partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
         files.make_folder(self.spark, f"{self.folder}/inbox/{name}")
         self.names.append(name)
         return read_inbox(self.spark, f"{self.folder}/inbox/{name}", rows.schema)
@@ -43,13 +45,14 @@ class Replay:
         deliveries = range(1, len(self.cuts) + 2)
         sittings = [deliveries] if restart_after is None else [deliveries[:restart_after], deliveries[restart_after:]]
         for sitting in sittings:
-            query = start()
-            try:
-                for number in sitting:
-                    self._deliver(number)
-                    query.processAllAvailable()
-            finally:
-                query.stop()
+            with small_tasks(self.spark):
+                query = start()
+                try:
+                    for number in sitting:
+                        self._deliver(number)
+                        query.processAllAvailable()
+                finally:
+                    query.stop()
 
     def _deliver(self, number: int) -> None:
         for name in self.names:

@@ -12,7 +12,7 @@ from adshelf.operators import evaluation, lateness, sliding, statistics, stored_
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.daily import DailyJob
 from adshelf.plans.exports import export_inputs
-from adshelf.queries import daily, reads
+from adshelf.queries import daily, reads, streams
 from adshelf.schemas import (
     ADVERTISER_IDS,
     ADVERTISER_SNAPSHOTS,
@@ -21,10 +21,10 @@ from adshelf.schemas import (
     RECEIVED_PRODUCT_VIEWS,
     TIMESTAMP,
 )
-from adshelf.session import small_tasks
+from adshelf.session import SMALL_TASK_BYTES, small_tasks
 from adshelf.sources import balance, csv_files
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import at, bag, exact, files_under, frame, june, operators_of, plan_of, session_with
+from tests.support import Stop, at, bag, exact, files_under, frame, june, operators_of, plan_of, session_with
 
 
 @pytest.fixture
@@ -203,3 +203,23 @@ def test_daily_statistics_of_more_lists_take_more_tasks_for_the_same_result(spar
     small, large = by_day(2000), by_day(20_000)
     assert most_tasks(large) > 2 * most_tasks(small)
     assert bag(large) == expected
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_click_bursts,
+    ],
+)
+def test_deliveries_are_laid_out_in_small_tasks(spark, base, monkeypatch, query):
+    session, limits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1g"}), set()
+
+    def noted(writer, path):
+        limits.add(session.conf.get("spark.sql.files.maxPartitionBytes"))
+        raise Stop
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with pytest.raises(Stop):
+        query(session, write_tables(base, {}))
+    assert limits == {str(SMALL_TASK_BYTES)}
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
