@@ -209,6 +209,7 @@ def test_daily_statistics_of_more_lists_take_more_tasks_for_the_same_result(spar
     "query",
     [
         streams.stream_click_bursts,
+        streams.stream_daily_funnel,
     ],
 )
 def test_deliveries_are_laid_out_in_small_tasks(spark, base, monkeypatch, query):
