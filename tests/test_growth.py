@@ -211,6 +211,7 @@ def test_daily_statistics_of_more_lists_take_more_tasks_for_the_same_result(spar
         streams.stream_click_bursts,
         streams.stream_daily_funnel,
         streams.stream_filter_active,
+        streams.stream_top_ctr,
     ],
 )
 def test_deliveries_are_laid_out_in_small_tasks(spark, base, monkeypatch, query):
