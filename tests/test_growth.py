@@ -12,7 +12,8 @@ from adshelf.operators import evaluation, lateness, sliding, statistics, stored_
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.daily import DailyJob
 from adshelf.plans.exports import export_inputs
-from adshelf.queries import daily, reads, streams
+from adshelf.queries import daily, publishing, reads, streams
+from adshelf.queries.dataset import Dataset
 from adshelf.schemas import (
     ADVERTISER_IDS,
     ADVERTISER_SNAPSHOTS,
@@ -226,3 +227,11 @@ def test_deliveries_are_laid_out_in_small_tasks(spark, base, monkeypatch, query)
         query(session, write_tables(base, {}))
     assert limits == {str(SMALL_TASK_BYTES)}
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_a_click_rate_backfill_in_many_tasks_is_exact(spark, base, monkeypatch):
+    folder, cores = write_tables(base, odd_tables()), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(balance, "source_bytes", lambda rows: cores * sliding.BYTES_PER_TASK)
+    monkeypatch.setattr(balance, "BUSY_ROWS", 50)
+    assert most_tasks(lists_for_dates(Dataset(spark, folder).active_ads(), [june(9)], ["top_ctr"])) == 3 * cores
+    assert bag(publishing.backfill_top_ctr(spark, folder)) == bag(exact(folder, publishing.BACKFILL_TOP_CTR_SQL))
