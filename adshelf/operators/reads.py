@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from adshelf.functions.aggregates import ordered_list
 from adshelf.functions.dates import Day, date_range, dated, day_or_today, history_window
 from adshelf.operators.frames import distinct_dates
-from adshelf.operators.joins import join_lookup, keep_members
+from adshelf.operators.joins import fits_broadcast, join_lookup, keep_members
 from adshelf.operators.ordering import first_rows
 from adshelf.schemas import LIST_KEY, LIST_SIZE, MODELS, WINDOW_DAYS, checked_model
+from adshelf.session import LIST_TASK_BYTES, small_tasks
 from adshelf.sources.files import materialize
 
 # The HTTP status that each outcome of a request stands for.
@@ -115,8 +116,8 @@ def answer_history_requests(
 ) -> DataFrame:
     """The ``status`` and both histories of every history request, as of its own day.
 
-    Only the days and advertisers that some history covers are read. Each distinct question, an advertiser and a day, is
-    answered once from that advertiser's nested daily lists.
+    Only the days that some history covers are read, and if the questions are few, only their advertisers. Each distinct
+    question, an advertiser and a day, is answered once from that advertiser's nested daily lists.
     """
     most = days * size
     calls = _calls_to(requests, "history")
@@ -128,14 +129,19 @@ def answer_history_requests(
         .withColumn("date", F.date_sub("today", F.col("age")))
     )
     covered = (day for today in distinct_dates(calls) for day in date_range(*history_window(today, days)))
-    wanted = keep_members(published.where(dated(covered)), needed_days.select("advertiser_id", "date"))
+    wanted, members = published.where(dated(covered)), needed_days.select("advertiser_id", "date").distinct()
+    if fits_broadcast(members):
+        wanted = wanted.join(F.broadcast(members), members.columns, "left_semi")
     daily = _list_places(wanted, most).groupBy(*LIST_KEY).agg(ordered_list(_history_entry(), "place").alias("day"))
     arrays = (
         F.slice(F.flatten(ordered_list(F.col("day"), "age", F.col("model") == model)), 1, most).alias(column)
         for model, column in HISTORY_COLUMNS.items()
     )
-    histories = needed_days.join(daily, ["advertiser_id", "date"]).groupBy("advertiser_id", "today").agg(*arrays)
-    found = materialize(histories.withColumn("status", F.lit(OK)), "histories")
+    # A join on a list's whole key finds the lists where they were nested, without another shuffle.
+    needed_lists = needed_days.withColumn("model", F.explode(F.lit(list(MODELS)))).hint("merge")
+    histories = needed_lists.join(daily, list(LIST_KEY)).groupBy("advertiser_id", "today").agg(*arrays)
+    with small_tasks(published.sparkSession, LIST_TASK_BYTES):
+        found = materialize(histories.withColumn("status", F.lit(OK)), "histories")
     answers = join_lookup(asked, found, ["advertiser_id", "today"], "left")
     return answers.select(
         "request_id",

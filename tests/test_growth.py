@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter, functions as F
 
 from adshelf import Traffic, lists_for_dates, published_table
 from adshelf.operators import evaluation, lateness, sliding, statistics, stored_lists
+from adshelf.operators.reads import answer_history_requests
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.daily import DailyJob
 from adshelf.plans.exports import export_inputs
@@ -17,6 +18,7 @@ from adshelf.queries.dataset import Dataset
 from adshelf.schemas import (
     ADVERTISER_IDS,
     ADVERTISER_SNAPSHOTS,
+    API_REQUESTS,
     PRODUCT_VIEWS,
     PUBLISHED,
     RECEIVED_PRODUCT_VIEWS,
@@ -235,3 +237,11 @@ def test_a_click_rate_backfill_in_many_tasks_is_exact(spark, base, monkeypatch):
     monkeypatch.setattr(balance, "BUSY_ROWS", 50)
     assert most_tasks(lists_for_dates(Dataset(spark, folder).active_ads(), [june(9)], ["top_ctr"])) == 3 * cores
     assert bag(publishing.backfill_top_ctr(spark, folder)) == bag(exact(folder, publishing.BACKFILL_TOP_CTR_SQL))
+
+
+def test_many_histories_are_built_with_a_single_join(large_table_spark, writes):
+    published = frame(large_table_spark, PUBLISHED, [("top_ctr", name, june(2), "p", 1) for name in "AB"])
+    calls = [(number, at(3), "history", name, None) for number, name in enumerate(["A", "C", None])]
+    answers = answer_history_requests(frame(large_table_spark, API_REQUESTS, calls), published)
+    assert [steps.count("SortMergeJoin") for path, steps in writes if "-histories-" in path] == [1]
+    assert bag(answers) == bag([(0, 200, [], [("2025-06-02", "p", 1)]), (1, 404, [], []), (2, 404, [], [])])
