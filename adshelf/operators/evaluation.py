@@ -10,7 +10,7 @@ from adshelf.functions.dates import Day, date_range, dated, shifted
 from adshelf.operators.frames import distinct_dates, labelled, union_all
 from adshelf.operators.ordering import first_rows
 from adshelf.operators.rankings import best_products, scored
-from adshelf.operators.sliding import Reach, sliding_totals
+from adshelf.operators.sliding import Reach
 from adshelf.operators.traffic import Traffic
 from adshelf.schemas import LIST_KEY, LIST_SIZE, MEASURES, MODELS, PAIR, TOP_CTR, TOP_PRODUCT, WINDOW_DAYS
 
@@ -44,11 +44,11 @@ def backtest(traffic: Traffic, first: Day, last: Day, days: int = WINDOW_DAYS, s
     """Per model and date, the share of that day's traffic that fell on the products the model would have listed.
 
     A product's traffic on the list date travels with its window totals, so the lists are never joined to the logs.
+    For large logs, compute the report inside ``small_tasks_for(report)``.
     """
     windows = {name: Reach.days_before(name, days) for name in MEASURES}
     outcomes = {f"listed_{name}": Reach.same_day(name) for name in MEASURES}
-    daily = traffic.between(shifted(first, -days), last).totals("product_id", "date")
-    totals = sliding_totals(daily, PAIR, windows | outcomes, first, last)
+    totals = traffic.between(shifted(first, -days), last).sliding(windows | outcomes, first, last)
     lists = best_products(scored(totals), "score", size, "date", "model")
 
     # The calendar gives a row of zeros to a day without any traffic.
@@ -71,8 +71,8 @@ def sweep_windows(traffic: Traffic, first: Day, last: Day, windows: Sequence[int
     """
     windows, sizes, traffic = sorted(set(windows)), sorted(set(sizes)), traffic.views_only()
     reaches = {f"last_{days}": Reach.days_before("views", days) for days in windows}
-    daily = traffic.between(shifted(first, -windows[-1]), last).totals("product_id", "date")
-    totals = sliding_totals(daily, PAIR, reaches | {"hits": Reach.same_day("views")}, first, last)
+    in_reach = traffic.between(shifted(first, -windows[-1]), last)
+    totals = in_reach.sliding(reaches | {"hits": Reach.same_day("views")}, first, last)
     by_window = (F.struct(F.lit(days).alias("window_days"), F.col(f"last_{days}").alias("score")) for days in windows)
     scores = totals.select(*PAIR, "date", "hits", F.inline(F.array(*by_window))).where(F.col("score") > 0)
 

@@ -4,7 +4,7 @@ The counting rules are the same everywhere: repeated rows all count, rows with a
 match exactly, so anything but ``impression`` and ``click`` is ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -105,18 +105,20 @@ class Traffic:
         traffic = self.where(dated(day for list_date in list_dates for day in window_days(list_date, days)))
         if not list_dates:
             return traffic.totals("product_id", "date")
+        waits = []
         if as_received:
             # A row that comes after its last run waits one day longer than it reaches, and so never counts.
             until_first_run = F.datediff(first_run_seeing(F.col("received_at")), "date")
-            wait = F.least(F.greatest(until_first_run, F.lit(1)), F.lit(days + 1))
-            daily = traffic.totals("product_id", "date", wait.alias("wait"))
-        else:
-            daily = traffic.totals("product_id", "date")
+            waits = [F.least(F.greatest(until_first_run, F.lit(1)), F.lit(days + 1)).alias("wait")]
         totals = {name: Reach(name, "wait" if as_received else 1, days) for name in MEASURES}
+        return traffic.sliding(totals, list_dates[0], list_dates[-1], *waits).where(dated(list_dates))
+
+    def sliding(self, totals: Mapping[str, Reach], first: Day, last: Day, *offsets: Column) -> DataFrame:
+        """``sliding_totals`` per active advertiser and product. ``offsets`` are the columns that reaches begin at."""
+        daily = self.totals("product_id", "date", *offsets)
         keys, together = PAIR, ()
         if takes_many_tasks(daily, totals):
             # Scattered over many tasks, an advertiser's products could not be cut to a list before the next shuffle.
-            daily = daily.withColumn("_spread", F.when(is_busy(traffic.events, "advertiser_id"), F.hash("product_id")))
+            daily = daily.withColumn("_spread", F.when(is_busy(self.events, "advertiser_id"), F.hash("product_id")))
             keys, together = ("_spread", *PAIR), ("advertiser_id", "_spread")
-        windows = sliding_totals(daily, keys, totals, list_dates[0], list_dates[-1], together)
-        return windows.where(dated(list_dates)).drop("_spread")
+        return sliding_totals(daily, keys, totals, first, last, together).drop("_spread")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adshelf.operators import evaluation
 from adshelf.queries import shared_sql as sql
 from adshelf.queries.dataset import FIRST_LIST_DATE, LAST_LOG_DATE, LIST_DATE, Dataset
+from adshelf.session import small_tasks_for
+from adshelf.sources.files import materialize
 
 SWEEP_FIRST_DATE = date(2025, 6, 2)
 SWEEP_WINDOWS = (1, 3, 7, 14)
@@ -34,7 +36,9 @@ FROM marked GROUP BY ALL
 
 def backtest_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each day's views and clicks fell on the products that each model would have listed."""
-    return evaluation.backtest(Dataset(spark, sf_dir).active_traffic(), FIRST_LIST_DATE, LAST_LOG_DATE)
+    report = evaluation.backtest(Dataset(spark, sf_dir).active_traffic(), FIRST_LIST_DATE, LAST_LOG_DATE)
+    with small_tasks_for(report):
+        return materialize(report, "backtest")
 
 
 BACKTEST_MODELS_SQL = f"""
@@ -57,7 +61,9 @@ LEFT JOIN whole USING (date) LEFT JOIN listed USING (model, date)
 def window_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Several window lengths and list sizes of the most-viewed model, tried against the next day's views."""
     traffic = Dataset(spark, sf_dir).active_views()
-    return evaluation.sweep_windows(traffic, SWEEP_FIRST_DATE, LAST_LOG_DATE, SWEEP_WINDOWS, SWEEP_SIZES)
+    report = evaluation.sweep_windows(traffic, SWEEP_FIRST_DATE, LAST_LOG_DATE, SWEEP_WINDOWS, SWEEP_SIZES)
+    with small_tasks_for(report):
+        return materialize(report, "sweep")
 
 
 WINDOW_SWEEP_SQL = f"""

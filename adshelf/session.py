@@ -1,9 +1,9 @@
 """Creating a Spark session and running work on one."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,8 +31,12 @@ TASK_SIZE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
     "spark.sql.files.openCostInBytes": 32,
 }
+SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Rows take at least this many times the bytes in a shuffle that they take in Parquet.
+SHUFFLE_GROWTH = 2
+MOST_TASKS = 100_000
 
-_task_limits: dict[SparkSession, tuple[dict[str, str | None], list[int]]] = {}
+_task_limits: dict[SparkSession, tuple[dict[str, str | None], list[tuple[int, int]]]] = {}
 _task_limits_lock = threading.Lock()
 
 
@@ -64,37 +68,54 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 @contextmanager
-def small_tasks(spark: SparkSession, most_bytes: int = SMALL_TASK_BYTES) -> Iterator[None]:
+def small_tasks(spark: SparkSession, most_bytes: int = SMALL_TASK_BYTES, shuffle_tasks: int = 0) -> Iterator[None]:
     """Size the tasks of the jobs that run inside the block for at most ``most_bytes`` of files or shuffle output.
 
     Spark sizes tasks by compressed bytes, and a row that takes a few bytes there takes about a hundred in a sort or a
-    hash table. Lower settings are kept. Blocks may overlap in time; the last to end restores the session's settings.
+    hash table. Shuffles start out with at least ``shuffle_tasks`` partitions. Settings that make smaller tasks are
+    kept. Blocks may overlap in time; the last to end restores the session's settings.
     """
     with _task_limits_lock:
         if spark not in _task_limits:
-            _task_limits[spark] = ({key: spark.conf.get(key, None) for key in TASK_SIZE_SETTINGS}, [])
+            keys = (*TASK_SIZE_SETTINGS, SHUFFLE_TASKS_SETTING)
+            _task_limits[spark] = ({key: spark.conf.get(key, None) for key in keys}, [])
         named, limits = _task_limits[spark]
-        limits.append(most_bytes)
-        _limit_tasks(spark, named, min(limits))
+        limits.append((most_bytes, shuffle_tasks))
+        _limit_tasks(spark, named, limits)
     try:
         yield
     finally:
         with _task_limits_lock:
-            limits.remove(most_bytes)
+            limits.remove((most_bytes, shuffle_tasks))
             if not limits:
                 del _task_limits[spark]
-            _limit_tasks(spark, named, min(limits, default=None))
+            _limit_tasks(spark, named, limits)
 
 
-def _limit_tasks(spark: SparkSession, named: Mapping[str, str | None], most_bytes: int | None) -> None:
-    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    for key, parts in TASK_SIZE_SETTINGS.items():
-        if most_bytes and (named[key] is None or as_bytes(named[key]) > most_bytes // parts):
-            spark.conf.set(key, most_bytes // parts)
-        elif named[key] is None:
+def small_tasks_for(rows: DataFrame, most_bytes: int = SMALL_TASK_BYTES) -> AbstractContextManager[None]:
+    """``small_tasks`` for computing ``rows``: the larger their tables, the more partitions each shuffle gets.
+
+    Adaptive execution merges the small partitions of an aggregate or a window, but never splits a large one.
+    """
+    shuffle_tasks = min(SHUFFLE_GROWTH * source_bytes(rows) // most_bytes, MOST_TASKS)
+    return small_tasks(rows.sparkSession, most_bytes, shuffle_tasks)
+
+
+def _limit_tasks(spark: SparkSession, named: Mapping[str, str | None], limits: Sequence[tuple[int, int]]) -> None:
+    settings: dict[str, str | int | None] = dict(named)
+    if limits:
+        as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+        most_bytes, shuffle_tasks = min(size for size, _ in limits), max(tasks for _, tasks in limits)
+        for key, parts in TASK_SIZE_SETTINGS.items():
+            if named[key] is None or as_bytes(named[key]) > most_bytes // parts:
+                settings[key] = most_bytes // parts
+        if shuffle_tasks > int(named[SHUFFLE_TASKS_SETTING] or shuffle_partitions(spark)):
+            settings[SHUFFLE_TASKS_SETTING] = shuffle_tasks
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
         else:
-            spark.conf.set(key, named[key])
+            spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:

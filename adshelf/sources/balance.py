@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.session import planned_bytes, shuffle_partitions, source_bytes
+from adshelf.session import MOST_TASKS, planned_bytes, shuffle_partitions, source_bytes
 
 SMALL_WRITE_BYTES = 16 * 2**20
 BYTES_PER_TASK = 32 * 2**20
 SALTS = 8
 BUSY_ROWS = 500_000
-MOST_TASKS = 100_000
 
 
 def _tasks_for(rows: DataFrame) -> int | None:
