@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adshelf.session import concurrently, small_tasks
+from adshelf.session import concurrently, small_tasks, small_tasks_for
 from adshelf.sources import files
 from adshelf.sources.balance import gathered_by
 from adshelf.sources.files import Ledger
@@ -173,7 +173,7 @@ class Table:
         if not 0 < len(partitions) <= FEW_PARTITIONS or min(map(len, partitions)) < len(self.partition_by):
             rows = gathered_by(rows, self.partition_by)
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        with small_tasks(self.spark):
+        with small_tasks_for(rows):
             writer.mode("overwrite").options(**TABLE_OPTIONS, partitionOverwriteMode="dynamic").parquet(self.path)
 
         # Spark leaves a partition alone if it has no new rows for it, which shows in an old file still being there.
