@@ -18,7 +18,7 @@ from adshelf.operators.joins import join_lookup
 from adshelf.operators.ordering import first_rows
 from adshelf.operators.reads import requests_to
 from adshelf.schemas import MODELS, TOP_PRODUCT
-from adshelf.session import LIST_TASK_BYTES, small_tasks
+from adshelf.session import LIST_TASK_BYTES, small_tasks_for
 from adshelf.sources.balance import partitioned_by
 from adshelf.sources.files import materialize
 
@@ -112,7 +112,7 @@ def _daily_gains(published: DataFrame) -> DataFrame:
     new_products = first_dates(_most_viewed(published), "advertiser_id", "product_reco")
     appearances = gains(published, F.col("model"), F.col("product_reco"))
     variety = gains(new_products, F.lit(MOST_VARIED), F.col("advertiser_id"))
-    with small_tasks(published.sparkSession, LIST_TASK_BYTES):
+    with small_tasks_for(published, LIST_TASK_BYTES):
         known = materialize(counted(variety, appearances), "gains")
     new_advertisers = first_dates(known.where(F.col("statistic") == MOST_VARIED), "subject")
     return known.unionByName(counted(gains(new_advertisers, F.lit(ADVERTISERS), F.lit(""))))
