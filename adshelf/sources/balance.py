@@ -13,6 +13,8 @@ from adshelf.session import MOST_TASKS, planned_bytes, shuffle_partitions, sourc
 
 SMALL_WRITE_BYTES = 16 * 2**20
 BYTES_PER_TASK = 32 * 2**20
+# Up to this many bytes of tables per core, a write's rows can be sorted in a fixed number of tasks.
+SORTED_BYTES_PER_CORE = 4 * 2**20
 SALTS = 8
 BUSY_ROWS = 500_000
 
@@ -58,7 +60,7 @@ def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if tasks is None:
         return rows.hint("rebalance", *columns)
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    if tasks <= 3 * SALTS:
+    if tasks <= 3 * SALTS and not tasks_beyond_cores(rows, SORTED_BYTES_PER_CORE):
         # The salts alone cut a third of all rows down to a task's fair share.
         return salted.repartition(tasks, *columns, "_salt").drop("_salt")
     return salted.hint("rebalance", *columns, "_salt").drop("_salt")

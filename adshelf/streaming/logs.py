@@ -11,6 +11,7 @@ from adshelf.functions.dates import utc_instant
 from adshelf.functions.rates import click_rate
 from adshelf.operators.traffic import Traffic, filter_active
 from adshelf.schemas import CLICK, DATE, DOUBLE, LONG, MEASURES, PAIR, STRING, TIMESTAMP, extended, schema_of
+from adshelf.session import small_tasks_for
 from adshelf.sources import files
 from adshelf.sources.tables import Table
 from adshelf.streaming.runtime import start_batches, start_stateful, written_batch
@@ -43,10 +44,13 @@ class ActiveFilter:
 
     def start(self, log: DataFrame, advertisers: DataFrame) -> StreamingQuery:
         """Start or resume on the streaming ``log``."""
-        return start_batches(filter_active(log, advertisers), self.folder, self._store)
+        # A stream's own join has a fixed number of tasks, while that of a batch can follow the batch's size.
+        return start_batches(log, self.folder, lambda rows, batch: self._store(filter_active(rows, advertisers), batch))
 
     def _store(self, kept: DataFrame, batch_id: int) -> None:
-        self.table.replace(written_batch(self.spark, kept, self.folder).withColumn("batch", F.lit(batch_id)))
+        with small_tasks_for(kept):
+            written = written_batch(self.spark, kept, self.folder)
+        self.table.replace(written.withColumn("batch", F.lit(batch_id)))
 
 
 @dataclass(frozen=True)
