@@ -61,6 +61,7 @@ def sliding_totals(
     first: Day,
     last: Day,
     together: Sequence[str] = (),
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """The named ``totals`` per key and ``date`` from ``first`` through ``last``, wherever any of them is not zero.
 
@@ -68,13 +69,19 @@ def sliding_totals(
     where its reach begins and a step down after it ends; running sums of the steps are the totals. That takes one
     shuffle of the daily rows, whatever the length of the windows. The rows multiply after it, which adaptive execution
     cannot foresee, so the number of tasks follows the size of the log. Rows that agree in ``together``, some of the
-    keys, come out in the same task.
+    keys, come out in the same task. With ``members``, distinct values of ``together``, only their rows count; they are
+    matched in those same tasks.
     """
     # Sorting is quickest when its first key tells the most rows apart.
     finest_first = list(reversed(keys))
     by_day = Window.partitionBy(*finest_first).orderBy("_day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shuffled = partitioned_by(daily, together or finest_first, BYTES_PER_TASK // len(totals))
+    task_bytes = BYTES_PER_TASK // len(totals)
+    if members is None:
+        shuffled = partitioned_by(daily, together or finest_first, task_bytes)
+    else:
+        # The join doubles a task's sorts. A semi join would be moved below the shuffle, and need one of its own.
+        shuffled = partitioned_by(daily, together, task_bytes // 2).join(members.hint("merge"), list(together))
     steps = shuffled.select(*keys, F.inline(_steps(totals)))
     stretches = steps.select(
         *keys,

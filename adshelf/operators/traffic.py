@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from adshelf.functions.aggregates import sums
 from adshelf.functions.dates import Day, as_date, date_range, dated, first_run_seeing, window_days
 from adshelf.operators.frames import union_all
-from adshelf.operators.joins import keep_members
+from adshelf.operators.joins import fits_broadcast, keep_members
 from adshelf.operators.sliding import Reach, sliding_totals, takes_many_tasks
 from adshelf.schemas import CLICK, IMPRESSION, MEASURES, PAIR, WINDOW_DAYS
-from adshelf.sources.balance import is_busy
+from adshelf.sources.balance import busy_parts
 
 
 def filter_active(log: DataFrame, advertisers: DataFrame) -> DataFrame:
@@ -116,9 +116,16 @@ class Traffic:
     def sliding(self, totals: Mapping[str, Reach], first: Day, last: Day, *offsets: Column) -> DataFrame:
         """``sliding_totals`` per active advertiser and product. ``offsets`` are the columns that reaches begin at."""
         daily = self.totals("product_id", "date", *offsets)
-        keys, together = PAIR, ()
-        if takes_many_tasks(daily, totals):
-            # Scattered over many tasks, an advertiser's products could not be cut to a list before the next shuffle.
-            daily = daily.withColumn("_spread", F.when(is_busy(self.events, "advertiser_id"), F.hash("product_id")))
-            keys, together = ("_spread", *PAIR), ("advertiser_id", "_spread")
-        return sliding_totals(daily, keys, totals, first, last, together).drop("_spread")
+        if not takes_many_tasks(daily, totals):
+            return sliding_totals(daily, PAIR, totals, first, last)
+        # Scattered over many tasks, an advertiser's products could not be cut to a list before the next shuffle.
+        parts, members = busy_parts(self.events, "advertiser_id"), None
+        if self.advertisers is not None:
+            active = self.advertisers.select("advertiser_id").distinct()
+            if not fits_broadcast(active):
+                # A join of its own would sort a busy advertiser's rows in a fixed number of tasks.
+                daily = Traffic(self.events).totals("product_id", "date", *offsets)
+                members = active.withColumn("_spread", F.explode(F.sequence(F.lit(0), parts - 1)))
+        daily = daily.withColumn("_spread", F.pmod(F.hash("product_id"), parts))
+        keys, together = ("_spread", *PAIR), ("advertiser_id", "_spread")
+        return sliding_totals(daily, keys, totals, first, last, together, members).drop("_spread")

@@ -12,7 +12,7 @@ from adshelf.operators.ingest import check_ranking_rows
 from adshelf.operators.rankings import as_published, lists_for_dates
 from adshelf.operators.traffic import Traffic
 from adshelf.schemas import DELIVERED_RANKINGS, LIST_SIZE, MODELS, PUBLISHED, STRING, WINDOW_DAYS, extended
-from adshelf.session import cached
+from adshelf.session import COUNT_TASK_BYTES, cached, small_tasks
 from adshelf.sources.database import RankingDatabase
 from adshelf.sources.files import scratch_folder
 from adshelf.sources.ranking_files import RankingFiles
@@ -90,7 +90,9 @@ def backfill(
     """
     list_dates = date_range(first, last)
     partitions = day_partitions(list_dates, models)
-    published.replace(as_published(lists_for_dates(traffic, list_dates, models, days, size)), partitions)
+    lists = as_published(lists_for_dates(traffic, list_dates, models, days, size))
+    with small_tasks(published.spark, COUNT_TASK_BYTES):
+        published.replace(lists, partitions)
     for day in list_dates if database else ():
         database.append(published.read(day_partitions([day], models)), [day], models)
     return published.read(partitions)

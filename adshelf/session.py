@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
 SMALL_TASK_BYTES = 16 * 2**20
 # Lists repeat their advertiser, date and ranks, so their files hold several times the rows that a log's do.
 LIST_TASK_BYTES = 4 * 2**20
+# Counting by product and day holds an entry in memory for nearly every row that a task reads from a large log.
+COUNT_TASK_BYTES = 8 * 2**20
 # The settings that size a task, each with the number of times that it goes into one.
 TASK_SIZE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": 1,

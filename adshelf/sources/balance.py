@@ -4,6 +4,7 @@ Adaptive execution sizes tasks by compressed shuffle bytes, and so overlooks mil
 writes are left to it alone.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ BYTES_PER_TASK = 32 * 2**20
 SORTED_BYTES_PER_CORE = 4 * 2**20
 SALTS = 8
 BUSY_ROWS = 500_000
+# A busy value is cut into at least this many parts per BUSY_ROWS, so that a task may receive several.
+BUSY_PARTS = 16
 
 
 def _tasks_for(rows: DataFrame) -> int | None:
@@ -39,14 +42,26 @@ def partitioned_by(rows: DataFrame, keys: Sequence[str], bytes_per_task: int) ->
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def _busy_counts(rows: DataFrame, column: str) -> dict[object, int]:
+    return dict(rows.groupBy(column).count().where(F.col("count") > BUSY_ROWS).collect())
+
+
 def is_busy(rows: DataFrame, column: str) -> Column:
     """Whether a row's value of ``column`` has too many ``rows`` to keep in one task. This counts them."""
-    counts = rows.groupBy(column).count().where(F.col("count") > BUSY_ROWS)
-    busy = [value for value, _ in counts.collect()]
+    busy = _busy_counts(rows, column)
     named = F.col(column).isin([value for value in busy if value is not None])
     return F.when(F.col(column).isNull(), None in busy).otherwise(named) if busy else F.lit(False)
 
 
+def busy_parts(rows: DataFrame, column: str) -> Column:
+    """How many parts a non-null value of ``column`` needs: one unless it is busy. This counts the ``rows``."""
+    # Powers of two keep the expression to a few set lookups, however many values are busy.
+    values = defaultdict(list)
+    for value, count in _busy_counts(rows, column).items():
+        values[2 ** (BUSY_PARTS * count // BUSY_ROWS).bit_length()].append(value)
+    return F.coalesce(*(F.when(F.col(column).isin(values[parts]), parts) for parts in sorted(values)), F.lit(1))
+
+
 def shuffled_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``rows`` partitioned by ``keys``. Each task sends them in ``order``, in which repeated values compress well."""
     # Spark drops a sort that a shuffle follows, unless something in between depends on the order.
