@@ -1,6 +1,7 @@
 """Creating a Spark session and running work on one."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -40,6 +41,8 @@ MOST_TASKS = 100_000
 
 _task_limits: dict[SparkSession, tuple[dict[str, str | None], list[tuple[int, int]]]] = {}
 _task_limits_lock = threading.Lock()
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_users_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -60,13 +63,19 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """``set_defaults`` until the end of the block."""
-    applied = set_defaults(spark, settings)
+    """``set_defaults`` until the end of the block. Of overlapping blocks, the last that needs a default removes it."""
+    with _default_users_lock:
+        held = {key for key in settings if _default_users[spark, key]} | set(set_defaults(spark, settings))
+        _default_users.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _default_users_lock:
+            for key in held:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

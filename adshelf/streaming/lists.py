@@ -27,6 +27,7 @@ from adshelf.schemas import (
     extended,
     schema_of,
 )
+from adshelf.session import COUNT_TASK_BYTES, small_tasks
 from adshelf.sources.tables import Table
 from adshelf.streaming.runtime import start_batches, start_stateful
 
@@ -135,6 +136,7 @@ class NightlyTopCtr:
         windows = self.counts.read((d,) for d in date_range(shifted(due[0], -self.days), shifted(due[-1], -1)))
         traffic = Traffic(windows, self.advertisers)
         lists = lists_for_dates(traffic, due, [TOP_CTR], self.days, self.size, as_received=True)
-        self.table.replace(lists.withColumnRenamed("score", "ctr"))
+        with small_tasks(self.spark, COUNT_TASK_BYTES):
+            self.table.replace(lists.withColumnRenamed("score", "ctr"))
         for list_date in due:
             self.table.changes.record(str(list_date))

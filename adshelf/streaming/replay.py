@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from adshelf.functions.dates import Day, as_date
-from adshelf.session import small_tasks
+from adshelf.session import small_tasks, temporary_defaults
 from adshelf.sources import files
 
+# With a file open for each delivery, a task need not sort its rows. It sorts the rest once this many are open.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream."""
@@ -31,7 +34,7 @@ class Replay:
         day = F.col(time_column).cast("date")
         number = sum((F.when(day >= as_date(cut), 1).otherwise(0) for cut in self.cuts), F.lit(1))
         writer = rows.withColumn("delivery", number).write.options(**files.PARQUET_OPTIONS)
-        with small_tasks(self.spark):
+        with small_tasks(self.spark), temporary_defaults(self.spark, OPEN_FILES):
             writer.partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
         files.make_folder(self.spark, f"{self.folder}/inbox/{name}")
         self.names.append(name)
