replay_past_runs: count, rank and match an advertiser in one task

Symptom: A replay shuffled almost six times the bytes of its input.
Evidence: At 0.09 GB, the rows crossed three shuffles: 222 MB to be counted, 156 MB to be summed over windows and 112 MB to be ranked. The active lists took 27 MB more.
Fix: A large log is partitioned by advertiser once, and all later steps run in those tasks. Busy advertisers are still spread over many tasks, and events that repeat often are still counted before they move. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 1526 s, shuffle 5.68 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 2.56 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 6032 -> 5695 s, shuffle 34.70 -> 9.34 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 15.28 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1369 -> 1359 s, shuffle 5.36 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.33 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -7,6 +7,7 @@ from adshelf.functions.aggregates import sum_if
 from adshelf.functions.dates import Day, dated, list_date_of, run_start, shifted, window_days
 from adshelf.operators.frames import distinct_dates
 from adshelf.operators.rankings import best_products, lists_for_dates, scored
+from adshelf.operators.sliding import sliding_tasks
 from adshelf.operators.traffic import Traffic
 from adshelf.schemas import LIST_KEY, LIST_SIZE, MEASURES, MODELS, WINDOW_DAYS
 
@@ -20,15 +21,38 @@ def replay_runs(traffic: Traffic, snapshots: DataFrame, days: int = WINDOW_DAYS,
     """The lists of every run in ``snapshots``, from that run's own active list and the rows received by then.
 
     Advertisers are ranked independently, so the active lists are applied to the finished lists, where no key is large.
+    Of a large log, only the busy advertisers are spread over tasks and gathered again. Each of the others is counted,
+    ranked and matched with its runs in a single task.
     """
     list_dates = [list_date_of(logical_date) for logical_date in distinct_dates(snapshots, "ds")]
-    active = snapshots.select("advertiser_id", F.date_add("ds", 1).alias("date")).distinct()
-    lists = lists_for_dates(traffic, list_dates, days=days, size=size, as_received=True)
+    active = snapshots.select("advertiser_id", F.date_add("ds", 1).alias("date"))
+
+    def lists_of(part: Traffic) -> DataFrame:
+        return lists_for_dates(part, list_dates, days=days, size=size, as_received=True)
+
+    in_reach = traffic.windows(list_dates, days)
+    tasks = sliding_tasks(in_reach.events, MEASURES)
+    if tasks is None:
+        return _matched_by_list(lists_of(traffic), active)
+    # A task that also counts and joins gets half the rows.
+    quiet, busy = in_reach.quiet_and_busy(2 * tasks)
+    busy_lists = _matched_by_list(lists_of(busy), active.where(busy.parts > 1))
+    return _matched_by_advertiser(lists_of(quiet), active, quiet.tasks).unionByName(busy_lists)
+
+
+def _matched_by_list(lists: DataFrame, active: DataFrame) -> DataFrame:
     # A join on a list's whole key finds the lists where they were ranked, without another shuffle.
-    wanted = active.withColumn("model", F.explode(F.lit(list(MODELS))))
+    wanted = active.distinct().withColumn("model", F.explode(F.lit(list(MODELS))))
     return lists.join(wanted.hint("merge"), list(LIST_KEY)).select(*lists.columns)
 
 
+def _matched_by_advertiser(lists: DataFrame, active: DataFrame, tasks: int) -> DataFrame:
+    # Lists that are partitioned by advertiser stay in their tasks only in a join on the advertiser alone.
+    runs = active.groupBy("advertiser_id").agg(F.collect_set("date").alias("list_dates"))
+    joined = lists.join(runs.repartition(tasks, "advertiser_id").hint("merge"), "advertiser_id")
+    return joined.where(F.array_contains("list_dates", F.col("date"))).select(*lists.columns)
+
+
 def restatement(traffic: Traffic, list_date: Day, days: int = WINDOW_DAYS, size: int = LIST_SIZE) -> DataFrame:
     """The places at which a day's lists as run (``product_then``) differ from lists of all rows (``product_now``)."""
     versions = {"then": seen_by_run(list_date, days), "now": F.lit(True)}

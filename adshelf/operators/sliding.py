@@ -1,7 +1,7 @@
 """Totals over sliding windows of days, for many dates in one pass."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,9 +49,14 @@ def _steps(totals: Mapping[str, Reach]) -> Column:
     return F.array(*map(step, changes))
 
 
+def sliding_tasks(rows: DataFrame, totals: Collection[str]) -> int | None:
+    """How many tasks ``sliding_totals`` needs for the tables behind ``rows``; None if one per core is enough."""
+    return tasks_beyond_cores(rows, BYTES_PER_TASK // len(totals))
+
+
 def takes_many_tasks(daily: DataFrame, totals: Mapping[str, Reach]) -> bool:
     """Whether ``sliding_totals`` needs more than one task per core."""
-    return tasks_beyond_cores(daily, BYTES_PER_TASK // len(totals)) is not None
+    return sliding_tasks(daily, totals) is not None
 
 
 def sliding_totals(
@@ -62,6 +67,7 @@ def sliding_totals(
     last: Day,
     together: Sequence[str] = (),
     members: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The named ``totals`` per key and ``date`` from ``first`` through ``last``, wherever any of them is not zero.
 
@@ -70,18 +76,19 @@ def sliding_totals(
     shuffle of the daily rows, whatever the length of the windows. The rows multiply after it, which adaptive execution
     cannot foresee, so the number of tasks follows the size of the log. Rows that agree in ``together``, some of the
     keys, come out in the same task. With ``members``, distinct values of ``together``, only their rows count; they are
-    matched in those same tasks.
+    matched in those same tasks. ``tasks`` fixes their number; rows that are partitioned so already stay where they are.
     """
     # Sorting is quickest when its first key tells the most rows apart.
     finest_first = list(reversed(keys))
     by_day = Window.partitionBy(*finest_first).orderBy("_day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    task_bytes = BYTES_PER_TASK // len(totals)
-    if members is None:
-        shuffled = partitioned_by(daily, together or finest_first, task_bytes)
-    else:
-        # The join doubles a task's sorts. A semi join would be moved below the shuffle, and need one of its own.
-        shuffled = partitioned_by(daily, together, task_bytes // 2).join(members.hint("merge"), list(together))
+    # A join doubles a task's sorts.
+    task_bytes = BYTES_PER_TASK // len(totals) // (1 if members is None else 2)
+    placed_by = together or finest_first
+    shuffled = daily.repartition(tasks, *placed_by) if tasks else partitioned_by(daily, placed_by, task_bytes)
+    if members is not None:
+        # A semi join would be moved below the shuffle, and need one of its own.
+        shuffled = shuffled.join(members.hint("merge"), list(together))
     steps = shuffled.select(*keys, F.inline(_steps(totals)))
     stretches = steps.select(
         *keys,

@@ -17,6 +17,10 @@ from adshelf.operators.joins import fits_broadcast, keep_members
 from adshelf.operators.sliding import Reach, sliding_totals, takes_many_tasks
 from adshelf.schemas import CLICK, IMPRESSION, MEASURES, PAIR, WINDOW_DAYS
 from adshelf.sources.balance import busy_parts
+from adshelf.sources.files import materialize
+
+# Counting ahead of a shuffle takes a shuffle of its own, which pays only if a count stands for more events than this.
+EVENTS_PER_COUNT = 3
 
 
 def filter_active(log: DataFrame, advertisers: DataFrame, hashed: bool = False) -> DataFrame:
@@ -46,10 +50,13 @@ class Traffic:
 
     The active list is applied last, to aggregated rows. If it is small enough to broadcast, Spark moves it down to the
     scan; if not, the logs are reduced before anything is shuffled.
+
+    ``parts`` holds the advertisers' ``busy_parts`` if they have been counted already.
     """
 
     events: DataFrame
     advertisers: DataFrame | None = None
+    parts: Column | None = None
 
     @classmethod
     def of(
@@ -82,6 +89,20 @@ class Traffic:
         """Only the events that the lists of ``list_date`` are made from."""
         return self.where(dated(window_days(list_date, days)))
 
+    def windows(self, list_dates: Sequence[Day], days: int = WINDOW_DAYS) -> "Traffic":
+        """Only the events that the lists of any of ``list_dates`` are made from."""
+        return self.where(dated(day for list_date in list_dates for day in window_days(list_date, days)))
+
+    def quiet_and_busy(self, tasks: int) -> tuple["QuietTraffic", "Traffic"]:
+        """The advertisers that each fit one of ``tasks`` tasks, and those that need several. This counts the events."""
+        # The estimate only chooses between two plans with the same result, so a rough one will do.
+        daily_counts = F.approx_count_distinct(F.xxhash64("product_id", "date"), rsd=0.2)
+        loads = materialize(Traffic(self.events).totals(events=F.count("*"), counts=daily_counts), "loads")
+        parts = busy_parts(loads, "advertiser_id", weight="events")
+        [(repeats,)] = loads.where(parts == 1).agg(F.sum("events") > EVENTS_PER_COUNT * F.sum("counts")).collect()
+        quiet = QuietTraffic(self.events.where(parts == 1), self.advertisers, tasks=tasks, count_first=bool(repeats))
+        return quiet, Traffic(self.events.where(parts > 1), self.advertisers, parts)
+
     def views_only(self) -> "Traffic":
         """Only product views. The ad log is then not read at all."""
         return self.where(F.col("views") > 0)
@@ -105,7 +126,7 @@ class Traffic:
         With ``as_received``, an event counts only toward runs that started at or after its ``received_at``.
         """
         list_dates = sorted(map(as_date, list_dates))
-        traffic = self.where(dated(day for list_date in list_dates for day in window_days(list_date, days)))
+        traffic = self.windows(list_dates, days)
         if not list_dates:
             return traffic.totals("product_id", "date")
         waits = []
@@ -122,7 +143,8 @@ class Traffic:
         if not takes_many_tasks(daily, totals):
             return sliding_totals(daily, PAIR, totals, first, last)
         # Scattered over many tasks, an advertiser's products could not be cut to a list before the next shuffle.
-        parts, members = busy_parts(self.events, "advertiser_id"), None
+        parts = busy_parts(self.events, "advertiser_id") if self.parts is None else self.parts
+        members = None
         if self.advertisers is not None:
             active = self.advertisers.select("advertiser_id").distinct()
             if not fits_broadcast(active):
@@ -132,3 +154,23 @@ class Traffic:
         daily = daily.withColumn("_spread", F.pmod(F.hash("product_id"), parts))
         keys, together = ("_spread", *PAIR), ("advertiser_id", "_spread")
         return sliding_totals(daily, keys, totals, first, last, together, members).drop("_spread")
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class QuietTraffic(Traffic):
+    """Traffic without a busy advertiser, so that each advertiser can be kept whole in one of ``tasks`` tasks.
+
+    Events are sent there and then counted. ``count_first`` suits events that repeat often: only their counts are sent.
+    """
+
+    tasks: int
+    count_first: bool
+
+    def sliding(self, totals: Mapping[str, Reach], first: Day, last: Day, *offsets: Column) -> DataFrame:
+        """As ``Traffic.sliding``, but partitioned by advertiser: ranking the totals takes no further shuffle."""
+        events = self.events.select(*PAIR, "date", *offsets, *MEASURES)
+        keys = events.drop("advertiser_id", *MEASURES).columns
+        if not self.count_first:
+            events = events.repartition(self.tasks, "advertiser_id")
+        daily = Traffic(events, self.advertisers).totals(*keys)
+        return sliding_totals(daily, PAIR, totals, first, last, ["advertiser_id"], tasks=self.tasks)

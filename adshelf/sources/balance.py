@@ -42,8 +42,9 @@ def partitioned_by(rows: DataFrame, keys: Sequence[str], bytes_per_task: int) ->
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def _busy_counts(rows: DataFrame, column: str) -> dict[object, int]:
-    return dict(rows.groupBy(column).count().where(F.col("count") > BUSY_ROWS).collect())
+def _busy_counts(rows: DataFrame, column: str, weight: str | None = None) -> dict[object, int]:
+    count = F.sum(weight) if weight else F.count("*")
+    return dict(rows.groupBy(column).agg(count.alias("count")).where(F.col("count") > BUSY_ROWS).collect())
 
 
 def is_busy(rows: DataFrame, column: str) -> Column:
@@ -53,11 +54,14 @@ def is_busy(rows: DataFrame, column: str) -> Column:
     return F.when(F.col(column).isNull(), None in busy).otherwise(named) if busy else F.lit(False)
 
 
-def busy_parts(rows: DataFrame, column: str) -> Column:
-    """How many parts a non-null value of ``column`` needs: one unless it is busy. This counts the ``rows``."""
+def busy_parts(rows: DataFrame, column: str, weight: str | None = None) -> Column:
+    """How many parts a non-null value of ``column`` needs: one unless it is busy.
+
+    This counts the ``rows``, each as often as its column ``weight`` says, or else once.
+    """
     # Powers of two keep the expression to a few set lookups, however many values are busy.
     values = defaultdict(list)
-    for value, count in _busy_counts(rows, column).items():
+    for value, count in _busy_counts(rows, column, weight).items():
         values[2 ** (BUSY_PARTS * count // BUSY_ROWS).bit_length()].append(value)
     return F.coalesce(*(F.when(F.col(column).isin(values[parts]), parts) for parts in sorted(values)), F.lit(1))
 

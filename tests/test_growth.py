@@ -13,7 +13,7 @@ from adshelf.operators.reads import answer_history_requests
 from adshelf.plans import incremental, maintenance
 from adshelf.plans.daily import DailyJob
 from adshelf.plans.exports import export_inputs
-from adshelf.queries import daily, publishing, reads, streams
+from adshelf.queries import daily, publishing, rankings, reads, streams
 from adshelf.queries.dataset import Dataset
 from adshelf.schemas import (
     ADVERTISER_IDS,
@@ -156,6 +156,38 @@ def test_a_large_replay_spreads_only_busy_advertisers_and_joins_lists_in_place(l
     assert bag(placed.groupBy("advertiser_id").count().where("count > 1").drop("count")) == bag([("0",)])
 
 
+@pytest.fixture
+def large_logs(spark, monkeypatch):
+    """Every log passes for one that needs three tasks per core for its three measures."""
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(balance, "source_bytes", lambda rows: cores * sliding.BYTES_PER_TASK)
+
+
+@pytest.mark.parametrize("copies, shuffles", [(1, 1), (20, 2)])
+def test_a_replay_shuffles_quiet_advertisers_once_or_else_only_their_counts(spark, large_logs, copies, shuffles):
+    views = [(name, product, june(1), at(1)) for name in "AB" for product in "pqq"] * copies
+    snapshots = frame(spark, ADVERTISER_SNAPSHOTS, [("A", june(1)), ("A", june(1)), ("B", june(2)), (None, june(3))])
+    replayed = lateness.replay_runs(Traffic.of(frame(spark, RECEIVED_PRODUCT_VIEWS, views)), snapshots)
+    assert len(re.findall(r"\) Exchange\nInput .*product_id#", plan_of(replayed))) == shuffles
+    assert "Broadcast" not in plan_of(replayed)
+    assert bag(replayed.select("advertiser_id", "date", "product_id", "rank")) == bag(
+        [("A", june(2), "q", 1), ("A", june(2), "p", 2), ("B", june(3), "q", 1), ("B", june(3), "p", 2)]
+    )
+
+
+@pytest.mark.parametrize("busy_rows", [1, 50, 10**6])
+def test_a_large_replay_of_odd_rows_is_exact_whoever_is_busy(spark, base, large_logs, monkeypatch, busy_rows):
+    monkeypatch.setattr(balance, "BUSY_ROWS", busy_rows)
+    folder = write_tables(base, odd_tables())
+    assert bag(rankings.replay_past_runs(spark, folder)) == bag(exact(folder, rankings.REPLAY_PAST_RUNS_SQL))
+
+
+@pytest.mark.parametrize("filled", [["advertiser_snapshots"], ["product_views", "ads_views"]])
+def test_a_large_replay_without_events_or_without_runs_is_empty(spark, base, large_logs, filled):
+    folder = write_tables(base, {name: odd_tables()[name] for name in filled})
+    assert not bag(rankings.replay_past_runs(spark, folder))
+
+
 def test_most_viewed_lists_of_a_larger_log_take_more_tasks_for_the_same_result(spark, base, monkeypatch):
     logs, days = (stored_views(spark, base, 2000), stored_views(spark, base, 8000)), [june(4), june(9)]
     expected = bag(lists_for_dates(logs[1], days, ["top_product"]))
