compact_log_tables: count distinct rows in small tasks

Symptom: On large tables, counting each date's distinct rows spills to disk.
Evidence: Nearly every row is distinct, so a task holds all that it gets, and the number of shuffle partitions did not follow the tables. At 0.09 GB these tasks already peaked at 134 MB before the shuffle and 151 MB after it.
Fix: The counts are computed in tasks that read 2 MB of files each, with shuffle partitions in proportion to the tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2094 -> 2139 s, shuffle 4.33 -> 4.73 GB, spill 1.46 -> 0.00 GB, read 5.15 -> 5.17 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 10698 -> 9871 s, shuffle 25.43 -> 30.12 GB, spill 14.40 -> 0.00 GB, read 31.32 -> 31.48 GB, longest task 89 -> 37 s, peak JVM execution memory of a task 1611 -> 268 MB; with hot keys, at 1 GB of input CPU 2381 -> 2250 s, shuffle 3.93 -> 4.23 GB, spill 1.42 -> 0.00 GB, read 4.70 -> 4.71 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -22,7 +22,7 @@ from adshelf.plans.maintenance import active_periods_table, merge_snapshots
 from adshelf.queries import shared_sql as sql
 from adshelf.queries.dataset import LIST_DATE, Dataset
 from adshelf.schemas import LOG_SCHEMAS
-from adshelf.session import concurrently
+from adshelf.session import COUNT_TASK_BYTES, DISTINCT_TASK_BYTES, concurrently, small_tasks, small_tasks_for
 from adshelf.sources.files import materialize, scratch_folder
 
 DELIVERY_CUTS = (date(2025, 6, 9), date(2025, 6, 23))
@@ -65,12 +65,16 @@ def compact_log_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         return union_all([copies, before, table.file_sizes().withColumnRenamed("files", "files_after")])
 
     logs = labelled("log_name", dict(zip(LOG_SCHEMAS, concurrently(spark, compacted, LOG_SCHEMAS))))
-    return logs.groupBy("log_name", "date").agg(
+    counts = logs.groupBy("log_name", "date").agg(
         *sums("row_count"),
         F.count("row_count").alias("distinct_rows"),
         F.count_distinct(F.col("received_at").cast("date")).alias("arrival_days"),
         *sums("files_before", "files_after"),
     )
+    # Each task reads a small piece, and the shuffles follow the size of the tables. Both hold only inside the block, so
+    # the counts, one row per log and date, are computed here.
+    with small_tasks(spark, DISTINCT_TASK_BYTES), small_tasks_for(counts, COUNT_TASK_BYTES):
+        return materialize(counts, "counts")
 
 
 def merge_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

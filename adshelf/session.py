@@ -28,6 +28,8 @@ SMALL_TASK_BYTES = 16 * 2**20
 LIST_TASK_BYTES = 4 * 2**20
 # Counting by product and day holds an entry in memory for nearly every row that a task reads from a large log.
 COUNT_TASK_BYTES = 8 * 2**20
+# Telling whole rows apart holds nearly all of them in memory, and compacted files take the fewest bytes for a row.
+DISTINCT_TASK_BYTES = 2 * 2**20
 # The settings that size a task, each with the number of times that it goes into one.
 TASK_SIZE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": 1,

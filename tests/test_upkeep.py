@@ -1,17 +1,20 @@
 """Incremental and maintenance jobs lose and double nothing when they are repeated or stopped halfway."""
 
+import re
+
 import pytest
 
 from adshelf import Traffic, daily_lists, published_table
 from adshelf.plans import maintenance
 from adshelf.plans.incremental import LogStore, RollingViews, daily_counts_table, merge_counts
+from adshelf.queries import incremental
 from adshelf.queries.incremental import compact_log_tables
 from adshelf.queries.shared_sql import LOGS
 from adshelf.schemas import ADVERTISER_IDS, ADVERTISER_SNAPSHOTS, PUBLISHED, RECEIVED_PRODUCT_VIEWS
-from adshelf.sources.files import Ledger
+from adshelf.sources.files import Ledger, materialize
 from adshelf.sources.tables import Table
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import at, bag, exact, files_under, frame, june, stopping
+from tests.support import at, bag, exact, files_under, frame, june, plan_of, stopping
 
 FIRST = [("A", "p1", june(1), at(1)), ("A", "p1", june(2), at(2)), ("A", None, june(2), at(2))]
 SECOND = [("A", "p1", june(2), at(9)), ("A", "p2", june(9), at(9)), ("A", "p2", june(9), at(9))]
@@ -41,6 +44,26 @@ def test_compacted_logs_keep_their_rows_in_one_file_per_date(spark, base):
     assert max(row.files_before for row in rows) > 1
 
 
+@pytest.mark.parametrize("table_mb, partitions", [(40, 10), (160, 40)])
+def test_compacted_rows_are_told_apart_in_small_tasks_at_any_size(spark, base, monkeypatch, table_mb, partitions):
+    computed, before = {}, spark.conf.getAll
+
+    def noted(rows, label):
+        computed[label] = plan_of(rows), spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return materialize(rows, label)
+
+    monkeypatch.setattr(incremental, "materialize", noted)
+    monkeypatch.setattr("adshelf.session.source_bytes", lambda rows: table_mb * 2**20)
+    dated = [("A", product, june(1), at(1)) for product in ("p", "p", "P", "", None, None)]
+    undated = [(None, None, None, at(day)) for day in (1, 1, 2)]
+    counts = compact_log_tables(spark, write_tables(base, {"product_views": dated + undated}))
+    assert bag(counts) == bag([("product_views", june(1), 6, 4, 1, 1, 1), ("product_views", None, 3, 2, 2, 2, 1)])
+    plan, read_bytes = computed["counts"]
+    assert int(read_bytes) <= 2 * 2**20
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)) == {str(partitions)}
+    assert spark.conf.getAll == before
+
+
 def test_merged_counts_touch_only_delivered_days_and_rank_like_the_log(spark, base):
     counts = daily_counts_table(spark, base)
     merge_counts(counts, 1, Traffic.of(views(spark, FIRST)))
